@@ -1,0 +1,2 @@
+-- with: gender_counts
+SELECT * FROM gender_counts ORDER BY counts, type NULLS FIRST

@@ -1,0 +1,2 @@
+-- with: artist
+SELECT artist_id, try(end_year - begin_year) AS n_years FROM artist

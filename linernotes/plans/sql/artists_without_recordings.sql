@@ -1,0 +1,2 @@
+-- with: artist
+SELECT artist_id, artist_name FROM artist WHERE artist_id NOT IN (SELECT artist_id FROM flat_recording)

@@ -1,0 +1,16 @@
+-- with: area, artist, label, place, event
+WITH parts AS (
+    SELECT 'area' AS entity, area_id AS entity_id, COLUMNS('_(year|month|day)$') FROM area
+    UNION ALL SELECT 'artist', artist_id, COLUMNS('_(year|month|day)$') FROM artist
+    UNION ALL SELECT 'label', label_id, COLUMNS('_(year|month|day)$') FROM label
+    UNION ALL SELECT 'place', place_id, COLUMNS('_(year|month|day)$') FROM place
+    UNION ALL SELECT 'event', event_id, COLUMNS('_(year|month|day)$') FROM event),
+years AS (
+    SELECT range AS written, range + CASE WHEN range <= 20 THEN 2000 WHEN range <= 99 THEN 1900 ELSE 0 END AS meant
+    FROM range(10000) WHERE range NOT BETWEEN 100 AND 999)
+SELECT entity, entity_id,
+       try(make_date(first.meant, begin_month, begin_day)) AS begin_date,
+       try(make_date(last.meant, end_month, end_day)) AS end_date
+FROM parts
+LEFT JOIN years first ON first.written = begin_year
+LEFT JOIN years last ON last.written = end_year

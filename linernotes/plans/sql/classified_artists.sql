@@ -1,0 +1,2 @@
+-- with: artist_classes
+SELECT * FROM artist_classes

@@ -1,0 +1,2 @@
+-- with: label_classes
+SELECT * FROM label_classes

@@ -1,0 +1,2 @@
+-- with: url
+SELECT url_id, link FROM url

@@ -1,0 +1,2 @@
+-- with: url
+SELECT DISTINCT url_id, link FROM url

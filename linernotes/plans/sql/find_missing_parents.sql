@@ -1,0 +1,2 @@
+-- with: missing_parents
+SELECT * FROM missing_parents

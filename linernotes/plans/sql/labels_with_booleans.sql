@@ -1,0 +1,2 @@
+-- with: label_booleans
+SELECT * FROM label_booleans

@@ -1,0 +1,2 @@
+-- with: label_nulls
+SELECT * FROM label_nulls

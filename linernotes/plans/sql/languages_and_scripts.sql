@@ -1,0 +1,2 @@
+-- with: release
+SELECT language, script FROM release GROUP BY language, script

@@ -1,0 +1,2 @@
+-- with: recording
+SELECT avg(length) AS mean_length FROM recording

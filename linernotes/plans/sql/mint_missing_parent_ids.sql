@@ -1,0 +1,2 @@
+-- with: minted
+SELECT * FROM minted

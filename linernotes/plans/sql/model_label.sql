@@ -1,0 +1,2 @@
+-- with: label_rows
+SELECT * FROM label_rows

@@ -1,0 +1,2 @@
+-- with: sublabel
+SELECT * FROM sublabel

@@ -1,0 +1,2 @@
+-- with: start_cities
+SELECT * FROM start_cities

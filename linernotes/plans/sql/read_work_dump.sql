@@ -1,0 +1,2 @@
+-- with: staged_work
+SELECT * FROM staged_work

@@ -1,0 +1,2 @@
+-- with: url_links
+SELECT * FROM url_links

@@ -1,0 +1,64 @@
+"""A Parquet table that takes upserts at the cost of the batch, not of the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from linernotes.operators import versions
+from linernotes.storage import filesystem
+
+# Changes are folded into a new base once they reach this share of its size, or this many folders.
+FOLD_AT_SHARE = 0.25
+FOLD_AT_COUNT = 200
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key: the greatest by ``order`` of all rows ever upserted.
+
+    The table is its last ``-base`` folder plus the ``-changes`` folders after it. Folders are only
+    ever added and count once committed, and taking a greatest row twice changes nothing. So a
+    batch may be stopped, repeated or delivered out of order.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def read(self) -> DataFrame:
+        live = self._live_folders()
+        if not live:
+            return self.spark.createDataFrame([], self.schema)
+        base, *changes = live
+        if not changes:
+            return self._scan(base)
+        return versions.upsert(self._scan(base), self._scan(*changes), self.keys, self.order)
+
+    def upsert(self, batch: DataFrame) -> None:
+        winners = versions.latest_per_key(batch, self.keys, self.order)
+        self._add(winners, "changes" if self._live_folders() else "base")
+        base, *changes = (filesystem.size_in_bytes(self.spark, f) for f in self._live_folders())
+        if sum(changes) > FOLD_AT_SHARE * base or len(changes) >= FOLD_AT_COUNT:
+            self._add(self.read(), "base")
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _add(self, rows: DataFrame, role: str) -> None:
+        names = filesystem.child_names(self.spark, self.folder)
+        number = int(names[-1].partition("-")[0]) + 1 if names else 1
+        rows.write.parquet(f"{self.folder}/{number:010d}-{role}")
+
+    def _live_folders(self) -> list[str]:
+        """The last committed base, then the committed changes since."""
+        live = []
+        for name in reversed(filesystem.child_names(self.spark, self.folder)):
+            if filesystem.is_complete(self.spark, f"{self.folder}/{name}"):
+                live.append(f"{self.folder}/{name}")
+                if name.endswith("-base"):
+                    break
+        return live[::-1]
