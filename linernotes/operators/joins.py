@@ -78,7 +78,8 @@ def fanout_join(
     keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
 
     def tiled(side: DataFrame, chosen: str, crossed: str) -> DataFrame:
-        choices = F.when(keyless, tasks).otherwise(F.coalesce(f"{chosen}s", F.lit(1)))
+        # A row without a key meets nothing, so any tile will do.
+        choices = F.when(keyless, 2**30).otherwise(F.coalesce(f"{chosen}s", F.lit(1)))
         crossings = F.sequence(F.lit(0), F.coalesce(f"{crossed}s", F.lit(1)) - 1)
         return (
             side.withColumn("_digest", F.xxhash64(*keys))

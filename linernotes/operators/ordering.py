@@ -1,15 +1,14 @@
 """Ranking and numbering that never sort a whole table in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.storage.scratch import materialize
 
-# monotonically_increasing_id() keeps the row's place in its partition in these low bits.
-_POSITION_BITS = 33
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -20,21 +19,29 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     return rows.orderBy(*order, *rows.columns).limit(k)
 
 
+def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
+    """Add ``name``, counting from 1 through ordered stretches of rows, without a shuffle.
+
+    Each value of ``run`` must be one unbroken stretch of one partition, such as a file split. The
+    rows are stored so that their places cannot change. Then one summary per run is collected, and
+    a run is shifted by the sizes of those that sort before it.
+    """
+    placed = materialize(rows.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}))
+    sizes = placed.groupBy("_run").agg(F.min("_place").alias("first"), F.count("*").alias("size"))
+    runs = sizes.toArrow().sort_by("_run")
+    n_rows = runs["size"].to_numpy()
+    shift = 1 + n_rows.cumsum() - n_rows - runs["first"].to_numpy()
+    shifts = rows.sparkSession.createDataFrame(pa.table({"_run": runs["_run"], "_shift": shift}))
+    if runs.nbytes <= MAX_BROADCAST_BYTES:
+        shifts = F.broadcast(shifts)
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return placed.join(shifts, "_run").select(*rows.columns, number)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, counting from 1 without gaps in the given order.
 
-    Rows are sorted into ranges and numbered within each; a range then adds the sizes of those
-    before it. Range bounds are sampled, so the sorted rows are stored before they are counted.
-    Rows that tie share a range: end ``order`` with a column that tells them apart.
+    Rows that tie are sorted by one task, so end ``order`` with a column that tells them apart.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
-    )
-    range_no = F.shiftright("_place", _POSITION_BITS).cast("int")
-    position = F.col("_place") % (1 << _POSITION_BITS)
-    sizes = dict(ranges.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    first_numbers = F.from_json(F.lit(str(list(starts))), "array<bigint>")
-    return ranges.withColumn(name, first_numbers[range_no] + position).drop("_place")
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_runs(ranges, F.spark_partition_id(), name)

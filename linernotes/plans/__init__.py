@@ -1,5 +1,5 @@
 """Ready-to-run plans: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the staged tables (see :mod:`linernotes.sources.staged`). A plan that stores
-tables also takes ``out``, the root of a warehouse, and uses new scratch space without it.
+``data_dir`` holds the staged tables (see :mod:`linernotes.sources.staged`) or is a built warehouse.
+A plan that stores tables also takes ``out``, a warehouse's root, and uses scratch space without it.
 """

@@ -9,7 +9,7 @@ from linernotes.operators.integrity import ForeignKey
 from linernotes.operators.profiling import completeness
 from linernotes.operators.sets import stack
 from linernotes.operators.sketches import estimate_cardinality
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.schemas.flat import ENTITIES, FLAT_TABLES
 from linernotes.schemas.nested import DOCUMENTS
 
@@ -23,7 +23,7 @@ _SCREENED_COLUMNS = {
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of staged rows in each of the twenty flat and two nested tables."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     flat = {name: data.raw(name) for name in FLAT_TABLES}
     nested = {f"nested_{kind}": data.documents(kind) for kind in DOCUMENTS}
     return integrity.audit_row_counts(flat | nested)
@@ -31,42 +31,42 @@ def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_flat_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the id of each staged flat entity is a key, and how many ids repeat."""
-    return audits.flat_primary_keys(Inputs(spark, data_dir).raw, ENTITIES)
+    return audits.flat_primary_keys(open_inputs(spark, data_dir).raw, ENTITIES)
 
 
 def audit_flat_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and dangling values along the seventeen relationships of the flat catalogue."""
-    return audits.flat_foreign_keys(Inputs(spark, data_dir).typed)
+    return audits.flat_foreign_keys(open_inputs(spark, data_dir).typed)
 
 
 def audit_nested_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which natural keys of the tables modeled from nested documents hold."""
-    return audits.nested_primary_keys(Inputs(spark, data_dir).modeled)
+    return audits.nested_primary_keys(open_inputs(spark, data_dir).modeled)
 
 
 def audit_nested_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and dangling values among the modeled nested tables, before any repair."""
-    return audits.nested_foreign_keys(Inputs(spark, data_dir).modeled)
+    return audits.nested_foreign_keys(open_inputs(spark, data_dir).modeled)
 
 
 def unused_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that no row uses, in the nine lists that a relationship points to."""
-    return audits.unused_codes(Inputs(spark, data_dir).typed)
+    return audits.unused_codes(open_inputs(spark, data_dir).typed)
 
 
 def audit_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a barcode would do as the key of a release."""
-    return integrity.audit_key(Inputs(spark, data_dir).typed("release"), "barcode")
+    return integrity.audit_key(open_inputs(spark, data_dir).typed("release"), "barcode")
 
 
 def audit_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether artist and band together would do as the key of a membership."""
-    return integrity.audit_key(Inputs(spark, data_dir).modeled("artist"), "id", "band_id")
+    return integrity.audit_key(open_inputs(spark, data_dir).modeled("artist"), "id", "band_id")
 
 
 def audit_end_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the area where an artist's career ended is missing or unknown."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     tables = {name: data.typed(name) for name in ("artist", "area")}
     link = ForeignKey("artist", "end_area_id", "area", "area_id")
     return integrity.audit_foreign_keys(tables, [link])
@@ -74,7 +74,7 @@ def audit_end_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unused_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of the writing systems in which no release is titled."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     tables = {name: data.typed(name) for name in ("release", "script")}
     link = ForeignKey("release", "script", "script", "code")
     return integrity.unused_parent_values(tables, [link]).select(F.col("value").alias("code"))
@@ -82,7 +82,7 @@ def unused_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_artist_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs with several rows in the artist URL table, and how many artists and bands cause it."""
-    entries = Inputs(spark, data_dir).modeled("artist_url").where(F.isnotnull("url"))
+    entries = open_inputs(spark, data_dir).modeled("artist_url").where(F.isnotnull("url"))
     return (
         entries.groupBy("url")
         .agg(
@@ -96,7 +96,7 @@ def repeated_artist_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each catalogue describes its artists and labels, column by column."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     flat = {f"flat_{kind}": data.typed(kind) for kind in DOCUMENTS}
     nested = {f"nested_{kind}": data.trusted(kind).drop("doc_no") for kind in DOCUMENTS}
     return stack({name: completeness(rows) for name, rows in (flat | nested).items()}, "table_name")
@@ -104,7 +104,7 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of the large tables' key columns: a screen before the exact audit."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     estimates = {
         name: estimate_cardinality(data.typed(name), columns)
         for name, columns in _SCREENED_COLUMNS.items()

@@ -11,14 +11,14 @@ from linernotes.catalog import enrichment
 from linernotes.jobs.cleaning import clean_table, model_code_lists, try_cleaning
 from linernotes.operators import cleaning
 from linernotes.operators.sets import stack
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.schemas.flat import CODE_LISTS, ENTITIES, LANGUAGE, LANGUAGE_COLUMN_NAMES
-from linernotes.sources.staged import ARCHIVED_DUMPS
+from linernotes.sources.staged import STAGED_ENTITIES
 from linernotes.storage.warehouse import Warehouse
 
 
 def _clean(name: str, spark: SparkSession, data_dir: str, out: str | None, **options) -> DataFrame:
-    staged = Inputs(spark, data_dir).raw(name)
+    staged = open_inputs(spark, data_dir).raw(name)
     return clean_table(Warehouse(spark, out), name, staged, ENTITIES[name], **options).rows
 
 
@@ -48,7 +48,7 @@ def clean_language(
     spark: SparkSession, data_dir: str, out: str | None = None, **options
 ) -> DataFrame:
     """Store the language list as ``typed_language``; short names such as ``nan`` stay text."""
-    staged = Inputs(spark, data_dir).raw("language").withColumnsRenamed(LANGUAGE_COLUMN_NAMES)
+    staged = open_inputs(spark, data_dir).raw("language").withColumnsRenamed(LANGUAGE_COLUMN_NAMES)
     return clean_table(Warehouse(spark, out), "typed_language", staged, LANGUAGE, **options).rows
 
 
@@ -92,7 +92,7 @@ def trial_clean_area(
     spark: SparkSession, data_dir: str, out: str | None = None, n_rows: int = 500
 ) -> DataFrame:
     """Try the area job on a sample, and count the trial table's rows, ids and unknown types."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     trial = try_cleaning(Warehouse(spark, out), "area", data.raw("area"), ENTITIES["area"], n_rows)
     decoded = trial.rows.join(data.typed("area_type"), F.col("area_type") == F.col("code"), "left")
     return decoded.agg(
@@ -104,10 +104,9 @@ def trial_clean_area(
 
 def strict_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text in the staged entities that would stop a strict cleaning run."""
-    data = Inputs(spark, data_dir)
-    staged = [name for name in ENTITIES if name not in ARCHIVED_DUMPS]
+    data = open_inputs(spark, data_dir)
     return cleaning.cast_rejects(
-        {name: (data.raw(name), ENTITIES[name].modeled_schema) for name in staged}
+        {name: (data.raw(name), ENTITIES[name].modeled_schema) for name in STAGED_ENTITIES}
     )
 
 
@@ -115,7 +114,7 @@ def model_lookups(
     spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Store the ten code lists, uncleaned, with only their modeled columns; return them together."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     staged = {name: data.raw(name) for name in CODE_LISTS}
     stored = model_code_lists(staged, Warehouse(spark, out).flat_modeled, replace)
 
@@ -128,7 +127,7 @@ def model_lookups(
 
 def assemble_dates(spark: SparkSession, data_dir: str, pivot: int = 20) -> DataFrame:
     """The real begin and end date of every dated row; two-digit years up to ``pivot`` are 20xx."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     dated = {
         name: enrichment.with_dates(data.typed(name), pivot).select(
             F.col(ENTITIES[name].key).alias("entity_id"), "begin_date", "end_date"
@@ -140,19 +139,19 @@ def assemble_dates(spark: SparkSession, data_dir: str, pivot: int = 20) -> DataF
 
 def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's latitude and longitude."""
-    places = enrichment.with_position(Inputs(spark, data_dir).typed("place"))
+    places = enrichment.with_position(open_inputs(spark, data_dir).typed("place"))
     return places.select("place_id", "latitude", "longitude")
 
 
 def parse_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's start time as text and in seconds since midnight."""
-    events = enrichment.with_start_seconds(Inputs(spark, data_dir).typed("event"))
+    events = enrichment.with_start_seconds(open_inputs(spark, data_dir).typed("event"))
     return events.select("event_id", "start_time", "start_seconds")
 
 
 def labels_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning step by step, first: the staged labels with only their modeled columns."""
-    staged = Inputs(spark, data_dir).raw("label")
+    staged = open_inputs(spark, data_dir).raw("label")
     return cleaning.project_model(staged, ENTITIES["label"].modeled_schema)
 
 

@@ -10,42 +10,42 @@ from linernotes.operators.joins import any_key_join, cast_key_join, fanout_join,
 from linernotes.operators.nesting import flatten_fields, unnest, unnest_product
 from linernotes.operators.ordering import number_rows, top_k
 from linernotes.operators.sets import tag_rows, union_all
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.schemas.flat import PERSON_ARTIST_TYPE
 
 
 def preview_artists(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
     """Any few typed artists."""
-    return Inputs(spark, data_dir).typed("artist").limit(n_rows)
+    return open_inputs(spark, data_dir).typed("artist").limit(n_rows)
 
 
 def artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public and the real name in every artist document."""
-    artists = Inputs(spark, data_dir).documents("artist")
+    artists = open_inputs(spark, data_dir).documents("artist")
     return flatten_fields(artists, id="id.val", name="name.val", real_name="realname.val")
 
 
 def trusted_label_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label documents that pass the quality filter, with their rating if they have one."""
-    labels = Inputs(spark, data_dir).trusted("label")
+    labels = open_inputs(spark, data_dir).trusted("label")
     return flatten_fields(labels, doc_no="doc_no", data_quality="data_quality.val")
 
 
 def keyed_label_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable key for every label document, also those whose id is missing or repeated."""
-    labels = Inputs(spark, data_dir).documents("label")
+    labels = open_inputs(spark, data_dir).documents("label")
     return flatten_fields(labels, uuid=surrogate_key("label", "doc_no"), label_id="id.val")
 
 
 def listed_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alias that a trusted artist lists, in a band or not."""
-    aliases = unnest(Inputs(spark, data_dir).trusted("artist"), "aliases.name", "alias")
+    aliases = unnest(open_inputs(spark, data_dir).trusted("artist"), "aliases.name", "alias")
     return flatten_fields(aliases, artist_id="id.val", alias_id="alias.zid", alias="alias.val")
 
 
 def band_member_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band name with each web address of each of its members."""
-    artists = Inputs(spark, data_dir).trusted("artist")
+    artists = open_inputs(spark, data_dir).trusted("artist")
     pairs = unnest_product(artists, band="groups.name", url="urls.url")
     return flatten_fields(pairs, band_name="band.val", member_id="id.val", url="url.val")
 
@@ -54,20 +54,20 @@ def disbanded_acts(spark: SparkSession, data_dir: str, formed_after: int = 1990)
     """Acts other than persons that formed after a year and are flagged or dated as ended."""
     is_ensemble = F.col("artist_type") != PERSON_ARTIST_TYPE
     is_over = F.col("ended") | F.col("end_year").isNotNull()
-    artist = Inputs(spark, data_dir).typed("artist")
+    artist = open_inputs(spark, data_dir).typed("artist")
     over = artist.where(is_ensemble & (F.col("begin_year") > formed_after) & is_over)
     return over.select("artist_id", "artist_name", "begin_year", "end_year")
 
 
 def flat_labels_as_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat labels tagged with their source and an empty parent, to set beside nested ones."""
-    labels = Inputs(spark, data_dir).typed("label").select("label_id", "label_name")
+    labels = open_inputs(spark, data_dir).typed("label").select("label_id", "label_name")
     return tag_rows(labels, source="flat", par_id=F.lit(None).cast("long"))
 
 
 def all_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and names of all flat artists, labels and places in one list."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return union_all(
         flatten_fields(data.typed(kind), entity=F.lit(kind), id=f"{kind}_id", name=f"{kind}_name")
         for kind in ("artist", "label", "place")
@@ -76,7 +76,7 @@ def all_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def releases_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title of each release beside that of its group."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     in_group = F.col("rel_group") == F.col("rel_gr_id")
     grouped = data.typed("release").join(data.typed("release_group"), in_group)
     return grouped.select("rel_id", "rel_name", "rel_gr_id", "rel_gr_name")
@@ -84,14 +84,14 @@ def releases_with_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_with_home_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist, with the name of their home area if it is known."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     located = data.typed("artist").join(data.typed("area"), "area_id", "left")
     return located.select("artist_id", "artist_name", "area_name")
 
 
 def areas_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area type with its areas, or once without any."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     of_type = F.col("area_type") == F.col("code")
     typed = data.typed("area").join(data.typed("area_type"), of_type, "right")
     return flatten_fields(typed, type_name="name", area_id="area_id", area_name="area_name")
@@ -99,7 +99,7 @@ def areas_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_places_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places whose area can be found before any cleaning."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     places = flatten_fields(data.raw("place"), place_id="place_id", area_text="area_id")
     areas = data.raw("area").select("area_id", "area_name")
     return cast_key_join(places, areas, "area_text", "area_id")
@@ -107,7 +107,7 @@ def staged_places_with_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_without_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists to whom no recording is credited."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     credited = data.typed("recording").select("artist_id").distinct()
     silent = data.typed("artist").join(credited, "artist_id", "left_anti")
     return silent.select("artist_id", "artist_name")
@@ -115,7 +115,7 @@ def artists_without_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_with_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists to whom a release is credited."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     credited = data.typed("release").select("artist_id").distinct()
     released = data.typed("artist").join(credited, "artist_id", "left_semi")
     return released.select("artist_id", "artist_name")
@@ -123,14 +123,14 @@ def artists_with_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested labels whose id is certainly not one that a label lists as a sublabel."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     listed = flatten_fields(data.modeled("sublabel"), label_id="sub_id").dropna()
     return not_in(data.modeled("label").select("label_id", "label_name"), listed, "label_id")
 
 
 def labels_named_after_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat label with each artist who has its name as a name or sort name."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     labels = data.typed("label").select("label_id", "label_name")
     artists = data.typed("artist").select("artist_id", "artist_name", "sort_name")
     namesakes = any_key_join(labels, artists, "label_name", ["artist_name", "sort_name"])
@@ -139,7 +139,7 @@ def labels_named_after_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labels_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct nested label with what it calls its parent and what the parent calls itself."""
-    label = Inputs(spark, data_dir).modeled("label")
+    label = open_inputs(spark, data_dir).modeled("label")
     children = label.select("label_id", "par_id", "par_name").distinct()
     parents = flatten_fields(label, par_id="label_id", own_name="label_name").distinct()
     return fanout_join(children, parents, ["par_id"], "left")
@@ -147,7 +147,7 @@ def labels_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release of a known artist, with where that artist lives and began."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     area = data.typed("area")
     homes = flatten_fields(area, area_id="area_id", home_area="area_name")
     starts = flatten_fields(area, begin_area_id="area_id", start_area="area_name")
@@ -158,97 +158,97 @@ def release_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas that have places, and how many."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     counts = data.typed("place").groupBy("area_id").agg(F.count("*").alias("n_places"))
     return data.typed("area").select("area_id", "area_name").join(counts, "area_id")
 
 
 def longest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recording or recordings of the greatest length."""
-    recording = Inputs(spark, data_dir).typed("recording").select("rec_id", "rec_name", "length")
+    recording = open_inputs(spark, data_dir).typed("recording").select("rec_id", "rec_name", "length")
     return recording.where(F.col("length") == recording.agg(F.max("length")).scalar())
 
 
 def count_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of recording rows, and of those with a length."""
-    recording = Inputs(spark, data_dir).typed("recording")
+    recording = open_inputs(spark, data_dir).typed("recording")
     return recording.agg(F.count("*").alias("n_rows"), F.count("length").alias("n_timed"))
 
 
 def count_recorded_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of artist ids that recordings are credited to."""
-    recording = Inputs(spark, data_dir).typed("recording")
+    recording = open_inputs(spark, data_dir).typed("recording")
     return recording.agg(F.count_distinct("artist_id").alias("n_artists"))
 
 
 def mean_recording_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean length, in milliseconds, of the recordings that have one."""
-    return Inputs(spark, data_dir).typed("recording").agg(F.avg("length").alias("mean_length"))
+    return open_inputs(spark, data_dir).typed("recording").agg(F.avg("length").alias("mean_length"))
 
 
 def greatest_label_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest id of a trusted nested label, above which new ids are safe."""
-    return Inputs(spark, data_dir).modeled("label").agg(F.max("label_id").alias("max_id"))
+    return open_inputs(spark, data_dir).modeled("label").agg(F.max("label_id").alias("max_id"))
 
 
 def distinct_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed releases without exact copies."""
-    return Inputs(spark, data_dir).typed("release").distinct()
+    return open_inputs(spark, data_dir).typed("release").distinct()
 
 
 def languages_and_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of language and writing system in which releases are titled."""
-    return Inputs(spark, data_dir).typed("release").select("language", "script").distinct()
+    return open_inputs(spark, data_dir).typed("release").select("language", "script").distinct()
 
 
 def releases_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of releases of each status and quality."""
-    release = Inputs(spark, data_dir).typed("release")
+    release = open_inputs(spark, data_dir).typed("release")
     return release.groupBy("status", "quality").agg(F.count("*").alias("n_releases"))
 
 
 def repeated_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The barcodes that several release rows carry."""
-    release = Inputs(spark, data_dir).typed("release")
+    release = open_inputs(spark, data_dir).typed("release")
     counts = release.groupBy("barcode").agg(F.count("barcode").alias("n_releases"))
     return counts.where(F.col("n_releases") > 1)
 
 
 def commonest_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The titles with most recordings."""
-    titled = Inputs(spark, data_dir).typed("recording").where(F.isnotnull("rec_name"))
+    titled = open_inputs(spark, data_dir).typed("recording").where(F.isnotnull("rec_name"))
     counts = titled.groupBy("rec_name").agg(F.count("*").alias("n_recordings"))
     return top_k(counts, [F.desc("n_recordings")], k)
 
 
 def artists_by_debut(spark: SparkSession, data_dir: str) -> DataFrame:
     """All artists, the latest to begin first and the undated last."""
-    artist = Inputs(spark, data_dir).typed("artist").select("artist_id", "artist_name", "begin_year")
+    artist = open_inputs(spark, data_dir).typed("artist").select("artist_id", "artist_name", "begin_year")
     return artist.orderBy(F.desc("begin_year"), "artist_id")
 
 
 def label_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat labels, numbered from 1 by name."""
-    label = Inputs(spark, data_dir).typed("label").select("label_id", "label_name")
+    label = open_inputs(spark, data_dir).typed("label").select("label_id", "label_name")
     return number_rows(label, ["label_name", "label_id"], "entry_no")
 
 
 def artist_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years between each artist's beginning and end."""
     span = year_span(F.col("begin_year"), F.col("end_year"))
-    return Inputs(spark, data_dir).typed("artist").select("artist_id", span.alias("n_years"))
+    return open_inputs(spark, data_dir).typed("artist").select("artist_id", span.alias("n_years"))
 
 
 def artist_name_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many artist names there are of each length in characters."""
     length = F.length("artist_name").cast("long").alias("n_characters")
-    artist = Inputs(spark, data_dir).typed("artist")
+    artist = open_inputs(spark, data_dir).typed("artist")
     return artist.groupBy(length).agg(F.count("*").alias("n_artists"))
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's trade number as it was delivered and as it is read."""
-    label = Inputs(spark, data_dir).raw("label")
+    label = open_inputs(spark, data_dir).raw("label")
     code = safe_integer(F.col("label_code"))
     return flatten_fields(label, label_id="label_id", code_text="label_code", code=code)
 
@@ -256,5 +256,5 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recordings that a strict load accepts; a null length here is missing, not unreadable."""
     length = F.col("length")
-    accepted = Inputs(spark, data_dir).raw("recording").where(~is_unreadable_integer(length))
+    accepted = open_inputs(spark, data_dir).raw("recording").where(~is_unreadable_integer(length))
     return accepted.select("rec_id", strict_integer(length, "length").alias("length"))

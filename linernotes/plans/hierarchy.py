@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.catalog import hierarchy
 from linernotes.jobs import label_repair
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.storage.warehouse import Warehouse
 
 
 def find_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parents that labels name but that have no document, and how many labels name each."""
-    return hierarchy.find_missing_parents(Inputs(spark, data_dir).modeled("label"))
+    return hierarchy.find_missing_parents(open_inputs(spark, data_dir).modeled("label"))
 
 
 def mint_missing_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new id for each missing parent, consecutive above all ids in use and the same in each run."""
-    return hierarchy.mint_parent_ids(Inputs(spark, data_dir).modeled("label"))
+    return hierarchy.mint_parent_ids(open_inputs(spark, data_dir).modeled("label"))
 
 
 def append_parent_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels plus a stub for each missing parent, with the children's links left as stated."""
-    label = Inputs(spark, data_dir).modeled("label")
+    label = open_inputs(spark, data_dir).modeled("label")
     return hierarchy.backfill_parents(label, hierarchy.mint_parent_ids(label), relink=False)
 
 
 def repair_label_parents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store and audit the label table in which every named parent exists and is pointed to."""
-    data, modeled = Inputs(spark, data_dir), Warehouse(spark, out).nested_modeled
+    data, modeled = open_inputs(spark, data_dir), Warehouse(spark, out).nested_modeled
     repaired = label_repair.repair_labels(modeled, data.modeled("label"))
     label_repair.audit_repair(modeled, repaired, data.modeled("label_url"))
     return repaired
@@ -34,20 +34,20 @@ def repair_label_parents(spark: SparkSession, data_dir: str, out: str | None = N
 
 def label_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's direct sublabels, from what the children say alone."""
-    return hierarchy.direct_children(Inputs(spark, data_dir).modeled("label"))
+    return hierarchy.direct_children(open_inputs(spark, data_dir).modeled("label"))
 
 
 def sublabel_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the parents' lists of sublabels and the children's parents disagree."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return hierarchy.link_conflicts(data.modeled("label"), data.modeled("sublabel"))
 
 
 def label_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label's topmost owner and depth, with ownership cycles flagged."""
-    return hierarchy.topmost_owners(Inputs(spark, data_dir).trusted("label"))
+    return hierarchy.topmost_owners(open_inputs(spark, data_dir).trusted("label"))
 
 
 def label_family_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label's number of direct and indirect sublabels."""
-    return hierarchy.label_families(Inputs(spark, data_dir).trusted("label"))
+    return hierarchy.label_families(open_inputs(spark, data_dir).trusted("label"))

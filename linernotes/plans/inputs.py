@@ -1,11 +1,18 @@
-"""What the plans read."""
+"""What the plans read: a folder of staged tables, or a warehouse that the build jobs filled."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linernotes.catalog import modeling
+from linernotes.errors import TableNotFoundError
+from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.sources.lines import unpack_files
 from linernotes.sources.staged import StagedData
+from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path
+from linernotes.storage.warehouse import Warehouse
 
 
 class Inputs(StagedData):
@@ -23,3 +30,32 @@ class Inputs(StagedData):
     def files(self, feed: str) -> str:
         """A new folder into which the feed's archived files have been restored."""
         return unpack_files(self.lines(feed), scratch_path(self.spark, feed))
+
+
+class WarehouseInputs(Inputs):
+    """The same tables from a warehouse. Its typed tables are stored, so filters reach the scan."""
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
+
+    def lines(self, feed: str) -> DataFrame:
+        raise TableNotFoundError(f"{self.folder} is a warehouse and has no archive of {feed} lines.")
+
+    def raw(self, table: str) -> DataFrame:
+        fields = FLAT_TABLES[table].staged_schema
+        staged = self.warehouse.flat_staging.table(table)
+        return staged.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
+
+    def typed(self, table: str) -> DataFrame:
+        return self.warehouse.flat_modeled.table(table)
+
+    def documents(self, kind: str) -> DataFrame:
+        return self.warehouse.nested_staging.table(kind).drop("file_name")
+
+
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """Open a folder as a warehouse if it has a staging layer, and as staged tables otherwise."""
+    entries = filesystem.child_names(spark, data_dir)
+    is_warehouse = "flat_staging" in entries or "nested_staging" in entries
+    return (WarehouseInputs if is_warehouse else Inputs)(spark, data_dir)

@@ -7,13 +7,13 @@ from linernotes.learning.artist_kind import classify_artists
 from linernotes.learning.evaluation import publish_predictions
 from linernotes.learning.release_groups import propose_groups
 from linernotes.learning.release_language import predict_languages
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.storage.warehouse import Warehouse
 
 
 def classify_artist_kind(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Whether each flat artist is a person or a band, also where the catalogue does not say."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return publish_predictions(
         Warehouse(spark, out).reporting,
         "artist_kind",
@@ -27,7 +27,7 @@ def predict_release_language(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """The likeliest language of each release title, measured against always guessing the commonest."""
-    predictions, commonest = predict_languages(Inputs(spark, data_dir).typed("release"))
+    predictions, commonest = predict_languages(open_inputs(spark, data_dir).typed("release"))
     return publish_predictions(
         Warehouse(spark, out).reporting,
         "release_language",
@@ -40,7 +40,7 @@ def predict_release_language(
 
 def recover_release_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A proposed release group for each orphan release, and for each held-out one."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return publish_predictions(
         Warehouse(spark, out).reporting,
         "recovered_groups",

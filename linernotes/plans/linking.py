@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.catalog import identities, linking
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 
 
 def link_event_setlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists and works that each concert's set list mentions."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return linking.setlist_mentions(data.typed("event"), data.raw("artist"), data.raw("work"))
 
 
 def link_works_to_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each composition, the recordings and performers that share its title."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return linking.recordings_of_works(data.typed("work"), data.typed("recording"))
 
 
 def link_urls_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flat URL with the flat artist or label whose name the address itself spells."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return linking.owners_by_wording(data.typed("url"), data.typed("artist"), data.typed("label"))
 
 
 def alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested artist ids that are one act under different names."""
-    return identities.cluster_aliases(Inputs(spark, data_dir).trusted("artist"))
+    return identities.cluster_aliases(open_inputs(spark, data_dir).trusted("artist"))
 
 
 def label_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of both catalogues, grouped into candidate identities by names and URLs."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return identities.cluster_labels(data.typed("label"), data.trusted("label"))

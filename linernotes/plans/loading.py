@@ -11,7 +11,7 @@ from linernotes.jobs.xml_conversion import convert_xml
 from linernotes.operators.joins import lookup_join
 from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import union_all
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.schemas.flat import ENTITIES
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.sources.budget import DUMP_BUDGET, enforce_bad_record_budget
@@ -25,7 +25,7 @@ from linernotes.storage.warehouse import Warehouse
 
 def ingest_flat_dumps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stage the event and work dumps, and report for each file what was read, refused and loaded."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     lines = {feed: data.lines(feed) for feed in ARCHIVED_DUMPS}
     load = loading.load_dumps(lines, Warehouse(spark, out).flat_staging)
     return loading.with_totals_per_file(load.files, load.tables, n_loaded=F.lit(1))
@@ -33,7 +33,7 @@ def ingest_flat_dumps(spark: SparkSession, data_dir: str, out: str | None = None
 
 def ingest_nested_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stage the JSON deliveries with a trusted copy of each, and report on every file."""
-    data, staging = Inputs(spark, data_dir), Warehouse(spark, out).nested_staging
+    data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging
     load = loading.load_documents({kind: data.lines(f"{kind}_json") for kind in DOCUMENTS}, staging)
     trusted = loading.store_trusted(load.tables, staging)
     report = loading.with_totals_per_file(load.files, load.tables, n_loaded=F.lit(1))
@@ -45,7 +45,7 @@ def ingest_nested_json(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def infer_dump_schema(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stage the event and work dumps without their layouts, and describe the fields detected."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     lines = {feed: data.lines(feed) for feed in ARCHIVED_DUMPS}
     return loading.load_undeclared_dumps(lines, Warehouse(spark, out).flat_staging)
 
@@ -74,7 +74,7 @@ def _conversion_report(outcomes: DataFrame, kind: str) -> DataFrame:
 
 def convert_nested_xml(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Convert the XML deliveries to JSON files in ``out``, and say what became of every record."""
-    data, folder = Inputs(spark, data_dir), out or scratch_path(spark, "converted")
+    data, folder = open_inputs(spark, data_dir), out or scratch_path(spark, "converted")
     outcomes = run_for_each(
         spark, DOCUMENTS, lambda kind: convert_xml(data.lines(f"{kind}_xml"), kind, folder)
     )
@@ -83,7 +83,7 @@ def convert_nested_xml(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def build_nested_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the nested catalogue from the archived JSON files, and count each table's rows and ids."""
-    files = run_for_each(spark, ["artist_json", "label_json"], Inputs(spark, data_dir).files)
+    files = run_for_each(spark, ["artist_json", "label_json"], open_inputs(spark, data_dir).files)
     return nested_catalog.build_nested_catalog(
         Warehouse(spark, out), files["artist_json"], files["label_json"]
     )
@@ -91,23 +91,23 @@ def build_nested_catalog(spark: SparkSession, data_dir: str, out: str | None = N
 
 def read_work_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed rows of the work dump's files, under their declared layout."""
-    return read_dump(spark, Inputs(spark, data_dir).files("work"), ENTITIES["work"])
+    return read_dump(spark, open_inputs(spark, data_dir).files("work"), ENTITIES["work"])
 
 
 def read_event_dump_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the event dump's files, with columns named by detected type and position."""
-    return read_dump_inferred(spark, Inputs(spark, data_dir).files("event"))
+    return read_dump_inferred(spark, open_inputs(spark, data_dir).files("event"))
 
 
 def read_label_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the delivered JSON files hold, whatever their quality."""
-    files = Inputs(spark, data_dir).files("label_json")
+    files = open_inputs(spark, data_dir).files("label_json")
     return label_table(read_nested_json(spark, files, DOCUMENTS["label"]))
 
 
 def read_label_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the delivered XML files hold, whatever their quality."""
-    files = Inputs(spark, data_dir).files("label_xml")
+    files = open_inputs(spark, data_dir).files("label_xml")
     return label_table(read_nested_xml(spark, files, "label", DOCUMENTS["label"]))
 
 
@@ -115,7 +115,7 @@ def malformed_dump_lines(
     spark: SparkSession, data_dir: str, max_bad: int = DUMP_BUDGET
 ) -> DataFrame:
     """Every malformed dump line, and whether its file would still be accepted. Loads nothing."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     feeds = {feed: parse_dump(data.lines(feed), ENTITIES[feed]) for feed in ARCHIVED_DUMPS}
     screening = enforce_bad_record_budget(feeds, max_bad)
     verdicts = screening.files.select("feed", "file_name", "accepted")

@@ -12,7 +12,7 @@ from linernotes.jobs.nested_catalog import model_table
 from linernotes.jobs.storing import store_checked
 from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import stack
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.storage.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def drop_incorrect_documents(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Store both kinds of document without the discredited ones, and list those that remain."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     staged = {kind: data.documents(kind) for kind in DOCUMENTS}
     remaining = {
         kind: flatten_fields(
@@ -33,7 +33,7 @@ def drop_incorrect_documents(
 
 
 def _model(name: str, kind: str, spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
-    documents = Inputs(spark, data_dir).trusted(kind)
+    documents = open_inputs(spark, data_dir).trusted(kind)
     return model_table(Warehouse(spark, out).nested_modeled, name, documents).rows
 
 
@@ -75,12 +75,12 @@ def model_variations(spark: SparkSession, data_dir: str, out: str | None = None)
 def model_band(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the bands that artists list, then replace that table with its own distinct rows."""
     modeled = Warehouse(spark, out).nested_modeled
-    per_member = modeled.replace("band", band_mentions(Inputs(spark, data_dir).trusted("artist")))
+    per_member = modeled.replace("band", band_mentions(open_inputs(spark, data_dir).trusted("artist")))
     return store_checked(modeled, "band", per_member.distinct(), "id").rows
 
 
 def merge_label_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the staged labels, then insert, update and remove labels as the JSON delivery says."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)
     label_delivery.store_current_labels(warehouse, data.documents("label"))
     return label_delivery.merge_delivery(warehouse, data.lines("label_json"))

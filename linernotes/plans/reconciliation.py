@@ -12,13 +12,13 @@ from linernotes.concurrency import run_together
 from linernotes.jobs.label_repair import repair_labels
 from linernotes.jobs.publishing import publish_overlap
 from linernotes.operators.sets import classify_overlap
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.storage.warehouse import Warehouse
 
 
 def reconcile_catalogs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store what the artist, label and URL comparisons read, publish them and count their classes."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)
     flat, nested = warehouse.flat_modeled, warehouse.nested_modeled
     run_together(
         spark,
@@ -34,38 +34,38 @@ def reconcile_catalogs(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def shared_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested person and band names that the flat catalogue has as a name or sort name."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reconciliation.shared_artist_names(data.typed("artist"), data.trusted("artist"))
 
 
 def artist_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk from nested persons and bands to the flat artists of their name."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reconciliation.artist_match_pairs(data.typed("artist"), data.trusted("artist"))
 
 
 def classified_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist name as flat only, nested only or shared. View ``v_classified_artists``."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     members = reconciliation.persons(data.trusted("artist"))
     return views.classified_artists().over(flat=data.typed("artist"), nested=members)
 
 
 def unmatched_nested_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested band members whose id certainly has no namesake in the flat catalogue."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reconciliation.unmatched_members(data.typed("artist"), data.trusted("artist"))
 
 
 def artists_that_are_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flat artists have a name that the nested catalogue knows as a band."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reconciliation.count_bands(data.typed("artist"), data.trusted("artist"))
 
 
 def shared_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat URLs with the nested band members and labels that list them. View ``v_shared_urls``."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return views.shared_urls().over(
         url=data.typed("url"),
         artist_url=reconciliation.listed_urls(band_members(data.trusted("artist")), "artist_id"),
@@ -80,7 +80,7 @@ def shared_url_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classified_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL as flat only, nested only or shared."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     listed = reconciliation.url_listings(data.trusted("artist"), data.trusted("label"))
     flat = data.typed("url").select(F.col("link").alias("url"))
     return classify_overlap(flat, listed.select("url"), views.overlap_classes("URLs"), "domain")
@@ -88,21 +88,21 @@ def classified_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flat URL with its nested owner, or as unclaimed or contested."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     artists, labels = data.trusted("artist"), data.trusted("label")
     return reconciliation.url_owners(data.typed("url"), artists, labels)
 
 
 def shared_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label names that both catalogues hold, counting repaired parents as nested labels."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     nested = repaired_label_names(data.modeled("label"))
     return reconciliation.shared_label_names(data.typed("label"), nested)
 
 
 def classified_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label name as flat only, nested only or shared. View ``v_classified_labels``."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     nested = repaired_label_names(data.modeled("label"))
     return views.classified_labels().over(flat=data.typed("label"), nested=nested)
 
@@ -117,24 +117,24 @@ def label_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redundant_flat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label names with several flat ids, and how many ids the nested catalogue has for them."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reconciliation.redundant_labels(data.typed("label"), data.modeled("label"))
 
 
 def label_urls_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat labels with their flat URLs, found by way of the nested label of the same name."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reconciliation.label_urls(data.typed("label"), data.typed("url"), data.trusted("label"))
 
 
 def fuzzy_label_matches(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The label names that the two catalogues spell almost alike, with their trigram similarity."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return reconciliation.near_label_names(data.typed("label"), data.modeled("label"), threshold)
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the artist names, label names and URLs that the catalogues share, without a join."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     flat = (data.typed(name) for name in ("artist", "label", "url"))
     return reconciliation.estimated_overlap(*flat, data.trusted("artist"), data.trusted("label"))

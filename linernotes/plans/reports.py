@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from linernotes.catalog import reports, summaries, views
 from linernotes.concurrency import run_for_each
 from linernotes.jobs.publishing import publish_dashboards
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.storage.warehouse import Warehouse
 
 
 def _typed(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     return {name: data.typed(name) for name in names}
 
 

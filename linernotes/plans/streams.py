@@ -5,7 +5,7 @@ Run again with the same ``out``, a plan resumes from its saved progress.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.storage.warehouse import Warehouse
 from linernotes.streaming import jobs
 from linernotes.streaming.arrivals import replay_lines, replay_rows
@@ -14,14 +14,14 @@ from linernotes.streaming.sinks import catch_up
 
 def _folders(spark: SparkSession, out: str | None, name: str) -> tuple[str, str]:
     """Where a stream's replayed files arrive, and where the stream writes."""
-    folder = f"{Warehouse(spark, out).root}/streams/{name}"
+    folder = Warehouse(spark, out).stream_folder(name)
     return f"{folder}/arrivals", folder
 
 
 def stream_clean_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean releases as they arrive, appending each row to the typed table exactly once."""
-    inbox, folder = _folders(spark, out, "release")
-    arrivals = replay_rows(Inputs(spark, data_dir).raw("release"), inbox)
+    inbox, folder = _folders(spark, out, "clean_release")
+    arrivals = replay_rows(open_inputs(spark, data_dir).raw("release"), inbox)
     return catch_up(jobs.cleaned_rows("release", arrivals, folder))
 
 
@@ -30,7 +30,7 @@ def stream_ingest_artist_json(
 ) -> DataFrame:
     """Append the band memberships in artist JSON files as they arrive; quarantine bad lines."""
     inbox, folder = _folders(spark, out, "artist_intake")
-    arrivals = replay_lines(Inputs(spark, data_dir).lines("artist_json"), inbox)
+    arrivals = replay_lines(open_inputs(spark, data_dir).lines("artist_json"), inbox)
     return jobs.memberships(catch_up(jobs.artist_intake(arrivals, folder)))
 
 
@@ -39,7 +39,7 @@ def stream_upsert_recordings(
 ) -> DataFrame:
     """Keep each recording's current version while late and repeated rows arrive."""
     inbox, folder = _folders(spark, out, "current_recordings")
-    arrivals = replay_rows(Inputs(spark, data_dir).raw("recording").drop("gid"), inbox)
+    arrivals = replay_rows(open_inputs(spark, data_dir).raw("recording").drop("gid"), inbox)
     return catch_up(jobs.current_recordings(arrivals, folder))
 
 
@@ -47,7 +47,7 @@ def stream_artist_recording_counts(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Keep each artist's number of recordings current, without counting a redelivered one twice."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     inbox, folder = _folders(spark, out, "recording_counts")
     arrivals = replay_rows(data.raw("recording").select("rec_id", "artist_id"), inbox)
     counts = catch_up(jobs.recording_counts(arrivals, folder))
@@ -56,7 +56,7 @@ def stream_artist_recording_counts(
 
 def stream_shared_urls(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Link flat URLs to their nested owners as they arrive, emitting each link once."""
-    data = Inputs(spark, data_dir)
+    data = open_inputs(spark, data_dir)
     inbox, folder = _folders(spark, out, "url_links")
     arrivals = replay_rows(data.raw("url").select("url_id", "link"), inbox)
     return catch_up(jobs.url_links(arrivals, data.trusted("artist"), data.trusted("label"), folder))

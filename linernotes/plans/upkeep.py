@@ -10,7 +10,7 @@ from linernotes.jobs.publishing import publish
 from linernotes.operators.cleaning import cleaning_stages
 from linernotes.operators.integrity import audit_row_counts
 from linernotes.operators.sets import stack
-from linernotes.plans.inputs import Inputs
+from linernotes.plans.inputs import open_inputs
 from linernotes.schemas.flat import ALBUM_GROUP_TYPE, ENTITIES
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.storage.snapshots import snapshot_stages
@@ -21,7 +21,7 @@ _GAZETTEER = "place_id bigint, place_name string, latitude double, longitude dou
 
 def stage_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create the nested staging layer if it is missing, copy the documents there and count them."""
-    data, staging = Inputs(spark, data_dir), Warehouse(spark, out).nested_staging
+    data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging
     copies = run_for_each(spark, DOCUMENTS, lambda kind: staging.replace(kind, data.documents(kind)))
     return audit_row_counts(copies)
 
@@ -30,13 +30,13 @@ def stored_places(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """The warehouse's typed places, read through the catalog; stored first if they are missing."""
     modeled = Warehouse(spark, out).flat_modeled
     if not modeled.has_table("place"):
-        modeled.create("place", Inputs(spark, data_dir).typed("place"))
+        modeled.create("place", open_inputs(spark, data_dir).typed("place"))
     return modeled.table("place")
 
 
 def extract_albums(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the release groups that are albums as a new table; fail if there is one already."""
-    groups = Inputs(spark, data_dir).typed("release_group")
+    groups = open_inputs(spark, data_dir).typed("release_group")
     albums = groups.where(F.col("rel_gr_type") == ALBUM_GROUP_TYPE).drop("rel_gr_type")
     return Warehouse(spark, out).reporting.create("album", albums)
 
@@ -45,20 +45,20 @@ def deduplicate_urls(spark: SparkSession, data_dir: str, out: str | None = None)
     """Replace the warehouse's typed URLs, stored first if missing, with their own distinct rows."""
     modeled = Warehouse(spark, out).flat_modeled
     if not modeled.has_table("url"):
-        modeled.create("url", Inputs(spark, data_dir).typed("url"))
+        modeled.create("url", open_inputs(spark, data_dir).typed("url"))
     return modeled.replace("url", modeled.table("url").distinct())
 
 
 def store_gazetteer(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each place's name, position and opening date under a declared schema."""
-    places = enrichment.with_dates(enrichment.with_position(Inputs(spark, data_dir).typed("place")))
+    places = enrichment.with_dates(enrichment.with_position(open_inputs(spark, data_dir).typed("place")))
     schema = StructType.fromDDL(_GAZETTEER)
     return Warehouse(spark, out).reporting.replace("gazetteer", places, schema)
 
 
 def snapshot_area_cleaning(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the areas at each stage of cleaning as text, and show their type and flag as written."""
-    stages = cleaning_stages(Inputs(spark, data_dir).raw("area"), ENTITIES["area"].modeled_schema)
+    stages = cleaning_stages(open_inputs(spark, data_dir).raw("area"), ENTITIES["area"].modeled_schema)
     folder = snapshot_stages(stages, f"{Warehouse(spark, out).snapshot_folder}/area")
     shown = "area_id bigint, area_type string, ended string"
     return stack({stage: spark.read.json(f"{folder}/{stage}", shown) for stage in stages}, "stage")
@@ -66,7 +66,7 @@ def snapshot_area_cleaning(spark: SparkSession, data_dir: str, out: str | None =
 
 def publish_start_cities(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the typed artists and areas, and publish only the view of start cities over them."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, out)
+    data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)
     modeled = warehouse.flat_modeled
     run_for_each(spark, ["artist", "area"], lambda name: modeled.replace(name, data.typed(name)))
     view = views.top_start_cities()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.ordering import number_rows
+from linernotes.operators.ordering import number_runs
 
 Paths = str | Sequence[str]
 
@@ -37,14 +37,9 @@ def read_lines(spark: SparkSession, paths: Paths, separator: str = "\n") -> Data
 
 
 def read_lines_in_order(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files with ``line_id`` counting through them by file name. This costs a sort."""
-    lines = _scan(spark, paths, "\n").select(
-        "*",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    numbered = number_rows(lines, ["file_name", "split", "position"], "line_id")
-    return numbered.drop("split", "position")
+    """Read files with ``line_id`` counting through them by path. This costs a scratch copy."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return number_runs(_scan(spark, paths, "\n"), split, "line_id")
 
 
 def unpack_files(lines: DataFrame, folder: str) -> str:

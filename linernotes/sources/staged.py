@@ -13,17 +13,26 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from linernotes.operators.cleaning import clean
 from linernotes.schemas import nested
-from linernotes.schemas.flat import CODE_LISTS, FLAT_TABLES
+from linernotes.schemas.flat import CODE_LISTS, ENTITIES, FLAT_TABLES
 from linernotes.sources.dumps import parse_dump
 from linernotes.sources.lines import records
 
-# Flat entities that exist only as dump lines in the archive.
+# Two flat entities exist only as dump lines in the archive; the others have a table.
 ARCHIVED_DUMPS = ("event", "work")
+STAGED_ENTITIES = tuple(name for name in ENTITIES if name not in ARCHIVED_DUMPS)
 
-_ARCHIVE_SCHEMA = "line_id bigint, feed string, file_name string, raw_line string"
-_CODE_LISTS_SCHEMA = StructType(
-    [StructField("list_name", StringType()), *CODE_LISTS["language"].staged_schema]
-)
+TABLE_SCHEMAS = {
+    **{f"flat_{name}": ENTITIES[name].staged_schema for name in STAGED_ENTITIES},
+    **{f"nested_{kind}": nested.staged_schema(kind) for kind in nested.DOCUMENTS},
+    "flat_lookup": StructType(
+        [StructField("list_name", StringType()), *CODE_LISTS["script"].staged_schema]
+    ),
+    "source_lines": StructType()
+    .add("line_id", "long")
+    .add("feed", "string")
+    .add("file_name", "string")
+    .add("raw_line", "string"),
+}
 
 
 @dataclass(frozen=True)
@@ -33,22 +42,20 @@ class StagedData:
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def lines(self, feed: str) -> DataFrame:
         """The archived lines of one feed; ``line_id`` is their delivery order."""
-        archive = self._read("source_lines", _ARCHIVE_SCHEMA)
-        return archive.where(F.col("feed") == feed).drop("feed")
+        return self._read("source_lines").where(F.col("feed") == feed).drop("feed")
 
     def raw(self, table: str) -> DataFrame:
         """The uncleaned rows of a flat entity or code list."""
         if table in CODE_LISTS:
-            code_lists = self._read("flat_lookup", _CODE_LISTS_SCHEMA)
-            return code_lists.where(F.col("list_name") == table).drop("list_name")
+            return self._read("flat_lookup").where(F.col("list_name") == table).drop("list_name")
         if table in ARCHIVED_DUMPS:
             return records(parse_dump(self.lines(table), FLAT_TABLES[table]))
-        return self._read(f"flat_{table}", FLAT_TABLES[table].staged_schema)
+        return self._read(f"flat_{table}")
 
     def typed(self, table: str) -> DataFrame:
         """The cleaned rows of a flat entity or code list. Only the columns used are computed."""
@@ -56,4 +63,4 @@ class StagedData:
 
     def documents(self, kind: str) -> DataFrame:
         """All nested ``artist`` or ``label`` documents, whatever their quality."""
-        return self._read(f"nested_{kind}", nested.staged_schema(kind))
+        return self._read(f"nested_{kind}")

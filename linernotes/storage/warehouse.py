@@ -7,6 +7,7 @@ replaced by a query that reads it. Earlier folders are kept for queries that sti
 
 import re
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,6 +38,9 @@ class Layer:
         self.folder = folder
         self._registered: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_sql_string(folder)}")
+        location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        if filesystem.qualified(spark, location) != folder:
+            raise CatalogError(f"Namespace {namespace} belongs to {location}; choose another name.")
 
     def full_name(self, name: str) -> str:
         """The name under which SQL finds a table or view of this layer."""
@@ -159,3 +163,7 @@ class Warehouse:
     @property
     def snapshot_folder(self) -> str:
         return f"{self.root}/snapshots"
+
+    def stream_folder(self, name: str) -> str:
+        """Where a streaming job keeps its table and its progress."""
+        return f"{self.root}/streams/{name}"
