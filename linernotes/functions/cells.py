@@ -1,5 +1,7 @@
 """Read the raw text of a dump cell as a typed value."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ def null_if_empty(text: Column) -> Column:
 def safe_integer(text: Column) -> Column:
     """Signed ASCII digits that fit 64 bits, ignoring outer white space; otherwise null.
 
-    The pattern comes first because a failing cast costs a JVM exception, and in sparse columns
-    most cells would fail.
+    A failing cast costs a JVM exception and a pattern costs ten casts, so comparisons settle most
+    cells. Null markers and words sort after every integer. Only padded text needs the pattern,
+    because the cast would skip control characters as well as white space.
     """
-    return F.when((text != NULL_TOKEN) & text.rlike(_INTEGER_TEXT), text.try_cast("long"))
+    unpadded = (text >= "+") & F.lit(string.digits).contains(F.substring(text, -1, 1))
+    return F.when((text < ":") & (unpadded | text.rlike(_INTEGER_TEXT)), text.try_cast("long"))
 
 
 def is_unreadable_integer(text: Column) -> Column:

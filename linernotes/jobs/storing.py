@@ -4,9 +4,9 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linernotes.operators.integrity import count_ids
 from linernotes.storage.warehouse import Layer
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def store_checked(
     Deliveries overlap, so repeated ids are logged as a warning and kept.
     """
     written = layer.replace(name, rows, schema)
-    stored = StoredTable(written, *written.agg(F.count("*"), F.count_distinct(key)).first())
+    stored = StoredTable(written, *count_ids(written, key).first())
     log.log(
         logging.INFO if stored.is_key else logging.WARNING,
         "%s.%s has %d rows and %d distinct %s values.",

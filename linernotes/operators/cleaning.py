@@ -1,6 +1,7 @@
 """Turn staged text into typed columns. Every cleaner is one projection and works on streams."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,18 @@ def _text_meant_as(staged: DataFrame, schema: StructType, data_type: DataType) -
     return [name for name in _columns_of(schema, data_type) if name in text]
 
 
-def _integer(name: str, strict: bool) -> Column:
-    return cells.strict_integer(F.col(name), name) if strict else cells.safe_integer(F.col(name))
+@cache
+def _read_as(name: str, data_type: DataType, strict: bool = False) -> Column:
+    """A text column as its typed value. Expressions are slow to build, and can be used again."""
+    text = F.col(name)
+    match data_type:
+        case LongType():
+            value = cells.strict_integer(text, name) if strict else cells.safe_integer(text)
+        case BooleanType():
+            value = cells.flag(text)
+        case _:
+            value = cells.null_if_token(text)
+    return value.alias(name)
 
 
 def project_model(staged: DataFrame, schema: StructType) -> DataFrame:
@@ -42,12 +53,12 @@ def normalize_flags(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cast_integers(rows: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
     """Read text columns as integers. Unreadable text is null, or an error if ``strict``."""
-    return rows.withColumns({name: _integer(name, strict) for name in columns})
+    return rows.withColumns({name: _read_as(name, LongType(), strict) for name in columns})
 
 
 def cast_booleans(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text columns as flags."""
-    return rows.withColumns({name: cells.flag(F.col(name)) for name in columns})
+    return rows.withColumns({name: _read_as(name, BooleanType()) for name in columns})
 
 
 def clean(staged: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
@@ -55,15 +66,11 @@ def clean(staged: DataFrame, schema: StructType, strict: bool = False) -> DataFr
     text = _columns_of(staged.schema, StringType())
 
     def typed(field: StructField) -> Column:
-        if field.name not in text:
-            return F.col(field.name).cast(field.dataType)
-        if field.dataType == LongType():
-            return _integer(field.name, strict)
-        if field.dataType == BooleanType():
-            return cells.flag(F.col(field.name))
-        return cells.null_if_token(F.col(field.name))
+        if field.name in text:
+            return _read_as(field.name, field.dataType, strict)
+        return F.col(field.name).cast(field.dataType)
 
-    return staged.select(*(typed(field).alias(field.name) for field in schema))
+    return staged.select(*map(typed, schema))
 
 
 def cleaning_stages(staged: DataFrame, schema: StructType) -> dict[str, DataFrame]:
@@ -75,21 +82,20 @@ def cleaning_stages(staged: DataFrame, schema: StructType) -> dict[str, DataFram
 
 
 def _rejected_cells(staged: DataFrame, schema: StructType) -> DataFrame:
+    """``(id, column_name, bad_text)`` for each cell that should hold an integer and does not."""
     names = _text_meant_as(staged, schema, LongType())
-    bad_texts = [F.when(cells.is_unreadable_integer(F.col(name)), F.col(name)) for name in names]
-    by_column = F.map_from_arrays(F.lit(names), F.array(*bad_texts)).cast("map<string,string>")
-    return (
-        staged.where(F.coalesce(*bad_texts, F.lit(None)).isNotNull())
-        .select(
-            F.col(schema.names[0]).alias("id"), F.explode(by_column).alias("column_name", "bad_text")
-        )
-        .where(F.isnotnull("bad_text"))
-    )
+    keyed = staged.select(F.col(schema.names[0]).alias("id"), *names)
+    if not names:
+        return keyed.limit(0).withColumns({"column_name": F.lit(""), "bad_text": F.lit("")})
+    every_cell = keyed.unpivot("id", names, "column_name", "bad_text")
+    return every_cell.where(cells.is_unreadable_integer(F.col("bad_text")))
 
 
 def cast_rejects(tables: Mapping[str, tuple[DataFrame, StructType]]) -> DataFrame:
     """Every distinct text that would stop strict cleaning, its row count and its smallest id."""
-    rejected = stack({name: _rejected_cells(*table) for name, table in tables.items()}, "table_name")
-    return rejected.groupBy("table_name", "column_name", "bad_text").agg(
-        F.count("*").alias("n_rows"), F.min("id").alias("first_id")
+    rejected = {name: _rejected_cells(*table) for name, table in tables.items()}
+    return (
+        stack(rejected, "table_name")
+        .groupBy("table_name", "column_name", "bad_text")
+        .agg(F.count("*").alias("n_rows"), F.min("id").alias("first_id"))
     )

@@ -11,8 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from linernotes.operators.sets import literal_rows, stack, union_all
+from linernotes.functions.bits import word_bit, word_number
+from linernotes.operators.sets import has_null, literal_rows, stack, union_all
 
 
 class ForeignKey(NamedTuple):
@@ -34,26 +36,45 @@ def _total(count: Column) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def _key_values(candidate: DataFrame) -> DataFrame:
+def _per_check(rows: DataFrame, number: str, n_checks: int, *measures: Column) -> DataFrame:
+    """Aggregate by the column that numbers the checks; a check without rows is reported too."""
+    every_check = literal_rows(rows.sparkSession, ([n] for n in range(n_checks)), f"{number} int")
+    padded = rows.unionByName(every_check, allowMissingColumns=True)
+    return padded.groupBy(number).agg(*measures).drop(number)
+
+
+def count_ids(rows: DataFrame, key: str) -> DataFrame:
+    """One row, ``(n_rows, n_ids)``: all rows, and the exact number of non-null values of ``key``.
+
+    Integer ids are mostly dense, so they are gathered as bits, up to 64 to a shuffled row.
+    """
+    if rows.schema[key].dataType != LongType():
+        return rows.agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_ids"))
+    words = rows.groupBy(word_number(key)).agg(
+        F.count("*").alias("n_rows"), F.bit_count(F.bit_or(word_bit(key))).alias("n_ids")
+    )
+    return words.agg(*(_total(F.col(name)).alias(name) for name in ("n_rows", "n_ids")))
+
+
+def _key_values(candidate: DataFrame, number: int) -> DataFrame:
     """Name the key columns by position and type, so that different candidates can be stacked."""
-    has_null = reduce(lambda found, key: found | F.isnull(key), candidate.columns, F.lit(False))
-    is_value = F.lit(True) if len(candidate.columns) > 1 else ~has_null
     parts = [
         F.col(field.name).alias(f"key_{position}_{field.dataType.typeName()}")
         for position, field in enumerate(candidate.schema)
     ]
-    return candidate.select(has_null.alias("has_null"), is_value.alias("is_value"), *parts)
+    incomplete = has_null(candidate.columns).alias("has_null")
+    return candidate.select(F.lit(number).alias("candidate_no"), incomplete, *parts)
 
 
-def _key_measures() -> list[Column]:
+def _key_measures(is_composite: Column) -> list[Column]:
     """The audit's figures, over one row per key value with its ``count``."""
-    count = F.col("count")
-    n_rows, n_distinct = _total(count), F.count_if("is_value")
+    count, is_value = F.col("count"), ~F.col("has_null") | (F.col("has_null") & is_composite)
+    n_rows, n_distinct = _total(count), F.count_if(is_value)
     return [
         n_rows.alias("n_rows"),
         n_distinct.alias("n_distinct"),
         _total(F.when(F.col("has_null"), count)).alias("n_null"),
-        F.count_if(F.col("is_value") & (count > 1)).alias("n_repeated_ids"),
+        F.count_if(is_value & (count > 1)).alias("n_repeated_ids"),
         (n_rows == n_distinct).alias("is_key"),
     ]
 
@@ -63,21 +84,21 @@ def audit_key(rows: DataFrame, *key: str) -> DataFrame:
 
     A null is no value of a single column, but a combination that holds nulls is a value.
     """
-    values = _key_values(rows.select(*key))
-    return values.groupBy(*values.columns).count().agg(*_key_measures())
+    counts = rows.groupBy(*key).count().withColumn("has_null", has_null(key))
+    return counts.agg(*_key_measures(F.lit(len(key) > 1)))
 
 
 def audit_keys(candidates: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """:func:`audit_key` for many candidates at once; each frame holds only its key columns."""
     values = reduce(
         lambda stacked, more: stacked.unionByName(more, allowMissingColumns=True),
-        (_key_values(rows).withColumn(label, F.lit(name)) for name, rows in candidates.items()),
+        (_key_values(rows, number) for number, rows in enumerate(candidates.values())),
     )
-    everyone = literal_rows(values.sparkSession, ([name] for name in candidates), f"{label} string")
+    number = F.col("candidate_no")
+    name = F.lit(list(candidates))[number].alias(label)
+    is_composite = F.lit([len(rows.columns) > 1 for rows in candidates.values()])[number]
     counts = values.groupBy(*values.columns).count()
-    return (
-        counts.unionByName(everyone, allowMissingColumns=True).groupBy(label).agg(*_key_measures())
-    )
+    return _per_check(counts, "candidate_no", len(candidates), name, *_key_measures(is_composite))
 
 
 def _value_usage(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
@@ -106,21 +127,17 @@ def _of_link(links: Sequence[ForeignKey], part: str) -> Column:
 
 def audit_foreign_keys(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
     """Per link: its child rows, those with a null there and those whose value has no parent."""
-    usage = _value_usage(tables, links)
-    every_link = literal_rows(usage.sparkSession, ([n] for n in range(len(links))), "link_no int")
     children, is_null = F.col("n_children"), F.isnull("value")
-    return (
-        usage.unionByName(every_link, allowMissingColumns=True)
-        .groupBy("link_no")
-        .agg(
-            _of_link(links, "child").alias("child_table"),
-            _of_link(links, "column").alias("child_column"),
-            _of_link(links, "parent").alias("parent"),
-            _total(children).alias("n_rows"),
-            _total(F.when(is_null, children)).alias("n_null_fk"),
-            _total(F.when(~is_null & ~F.col("in_parent"), children)).alias("n_orphans"),
-        )
-        .drop("link_no")
+    return _per_check(
+        _value_usage(tables, links),
+        "link_no",
+        len(links),
+        _of_link(links, "child").alias("child_table"),
+        _of_link(links, "column").alias("child_column"),
+        _of_link(links, "parent").alias("parent"),
+        _total(children).alias("n_rows"),
+        _total(F.when(is_null, children)).alias("n_null_fk"),
+        _total(F.when(~is_null & ~F.col("in_parent"), children)).alias("n_orphans"),
     )
 
 

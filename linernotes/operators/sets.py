@@ -2,11 +2,17 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def has_null(columns: Iterable[str]) -> Column:
+    """Whether any of the columns is null, so that the row equals no other."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few constant rows under a DDL schema, made without starting a Python worker."""
     structs = [F.struct(*map(F.lit, row)) for row in rows]
@@ -37,11 +43,10 @@ def classify_overlap(
     """
     left_only, right_only, shared = labels
     on_left = F.col("_on_left")
-    has_null = reduce(lambda found, key: found | F.isnull(key), left.columns, F.lit(False))
     label = F.when(F.bool_and(on_left), left_only).when(F.bool_or(on_left), shared)
     return (
         union_all([tag_rows(left, _on_left=True), tag_rows(right, _on_left=False)])
-        .groupBy(*left.columns, (has_null & on_left).alias("_apart"))
+        .groupBy(*left.columns, (has_null(left.columns) & on_left).alias("_apart"))
         .agg(label.otherwise(right_only).alias(label_column))
         .drop("_apart")
     )
