@@ -3,7 +3,9 @@
 With each set's tokens sorted from rare to common, two similar sets must share two of their first
 few tokens (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). So sets are joined on
 pairs of rare tokens, which far fewer sets have in common than any single token of a small
-vocabulary, and every candidate is then verified. No qualifying pair is missed.
+vocabulary. Inside the join, one 64-bit word per set rules out nearly all chance meetings (Sandes,
+Teodoro and Melo, "Bitmap filter", 2020). The few that remain are verified, and no qualifying pair
+is missed.
 """
 
 from fractions import Fraction
@@ -11,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.bits import word_bit
 from linernotes.functions.text import jaccard
 from linernotes.operators.joins import fanout_join
 from linernotes.operators.sets import stack
@@ -25,19 +28,25 @@ LARGE_SET = 64
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
-    """``(side, id, tokens)`` with the tokens hashed and sorted from rare to common."""
+    """``(side, id, tokens, bits)`` with the tokens hashed and sorted from rare to common.
+
+    Each token flips one of the ``bits``, so two sets differ in at least as many tokens as bits.
+    """
     tokens = sets.select("side", "id", F.explode("tokens").alias("token"))
     tokens = tokens.withColumn("token", F.xxhash64("token"))
     common = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(RANKED_TOKENS)
     return (
         tokens.join(F.broadcast(common), "token", "left")
         .groupBy("side", "id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
+            F.bit_xor(word_bit("token")).alias("bits"),
+        )
     )
 
 
 def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(side, signature, id, size, reach)``; reach is the overlap still possible from there on."""
+    """One row per set and ``signature``; ``reach`` is the overlap still possible from there on."""
     size = F.size("tokens").cast("long")
     overlap = F.ceil(size * threshold.numerator / threshold.denominator)
 
@@ -46,9 +55,8 @@ def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 
     def described(rows: DataFrame, signature: Column, n_shared: int) -> DataFrame:
         reach = n_shared + size - F.col("position") - 1
-        return rows.select(
-            "side", signature.alias("signature"), "id", size.alias("size"), reach.alias("reach")
-        )
+        measured = rows.withColumns({"signature": signature, "size": size, "reach": reach})
+        return measured.select("side", "signature", "id", "bits", "size", "reach")
 
     pairs = (
         ordered.where(overlap <= LARGE_SET)
@@ -70,6 +78,14 @@ def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
     return rows.where(F.col("side") == side).select(*shared, *renamed)
 
 
+def _can_qualify(threshold: Fraction) -> Column:
+    """Whether two sets that met on a signature may still share enough tokens."""
+    both_sizes = F.col("left_size") + F.col("right_size")
+    unshared = F.bit_count(F.col("left_bits").bitwiseXOR(F.col("right_bits")))
+    overlap = F.least("left_reach", "right_reach", F.shiftright(both_sizes - unshared, 1))
+    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
+
+
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """``(left_item, right_item, similarity)`` for all pairs at or above the threshold.
 
@@ -84,17 +100,13 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         .withColumn("id", F.monotonically_increasing_id())
     )
     signatures = _signatures(materialize(_rare_first(sets)), exact)
-    reach = F.least("left_reach", "right_reach")
-    can_qualify = reach * (exact.numerator + exact.denominator) >= exact.numerator * (
-        F.col("left_size") + F.col("right_size")
-    )
     candidates = (
         fanout_join(
             _side(signatures, "left", "signature"),
             _side(signatures, "right", "signature"),
             ["signature"],
         )
-        .where(can_qualify)
+        .where(_can_qualify(exact))
         .select("left_id", "right_id")
         .distinct()
     )
