@@ -28,3 +28,9 @@ def upsert(
     untouched = stored.join(changed_keys, list(keys), "left_anti")
     contested = stored.join(changed_keys, list(keys), "left_semi").unionByName(changes)
     return untouched.unionByName(latest_per_key(contested, keys, order)).select(*stored.columns)
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that equal no stored row in all columns; here null equals null."""
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in rows.columns]
+    return rows.alias("new").join(stored.alias("stored"), same, "left_anti")

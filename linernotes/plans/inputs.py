@@ -1,5 +1,6 @@
 """What the plans read: a folder of staged tables, or a warehouse that the build jobs filled."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from linernotes.sources.staged import StagedData
 from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path
 from linernotes.storage.warehouse import Warehouse
+from linernotes.streaming.arrivals import replay_rows, replay_table
 
 
 class Inputs(StagedData):
@@ -31,6 +33,11 @@ class Inputs(StagedData):
         """A new folder into which the feed's archived files have been restored."""
         return unpack_files(self.lines(feed), scratch_path(self.spark, feed))
 
+    def replay(self, entity: str, columns: Sequence[str], inbox: str) -> DataFrame:
+        """Some columns of all staged rows of a flat entity, as a stream of several batches."""
+        schema = self.raw(entity).select(*columns).schema
+        return replay_table(self.spark, self._path(f"flat_{entity}"), schema, inbox)
+
 
 class WarehouseInputs(Inputs):
     """The same tables from a warehouse. Its typed tables are stored, so filters reach the scan."""
@@ -40,7 +47,7 @@ class WarehouseInputs(Inputs):
         return Warehouse(self.spark, self.folder)
 
     def lines(self, feed: str) -> DataFrame:
-        raise TableNotFoundError(f"{self.folder} is a warehouse and has no archive of {feed} lines.")
+        raise TableNotFoundError(f"{self.folder} is a warehouse and archives no {feed} lines.")
 
     def raw(self, table: str) -> DataFrame:
         fields = FLAT_TABLES[table].staged_schema
@@ -53,6 +60,10 @@ class WarehouseInputs(Inputs):
     def documents(self, kind: str) -> DataFrame:
         return self.warehouse.nested_staging.table(kind).drop("file_name")
 
+    def replay(self, entity: str, columns: Sequence[str], inbox: str) -> DataFrame:
+        # A reload moves the table to another folder, so a stream that must resume needs a copy.
+        return replay_rows(self.raw(entity).select(*columns), inbox)
+
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Open a folder as a warehouse if it has a staging layer, and as staged tables otherwise."""

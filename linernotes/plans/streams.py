@@ -6,9 +6,10 @@ Run again with the same ``out``, a plan resumes from its saved progress.
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans.inputs import open_inputs
+from linernotes.schemas.flat import ENTITIES
 from linernotes.storage.warehouse import Warehouse
 from linernotes.streaming import jobs
-from linernotes.streaming.arrivals import replay_lines, replay_rows
+from linernotes.streaming.arrivals import replay_lines
 from linernotes.streaming.sinks import catch_up
 
 
@@ -21,7 +22,8 @@ def _folders(spark: SparkSession, out: str | None, name: str) -> tuple[str, str]
 def stream_clean_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean releases as they arrive, appending each row to the typed table exactly once."""
     inbox, folder = _folders(spark, out, "clean_release")
-    arrivals = replay_rows(open_inputs(spark, data_dir).raw("release"), inbox)
+    columns = ENTITIES["release"].modeled_schema.names
+    arrivals = open_inputs(spark, data_dir).replay("release", columns, inbox)
     return catch_up(jobs.cleaned_rows("release", arrivals, folder))
 
 
@@ -39,7 +41,8 @@ def stream_upsert_recordings(
 ) -> DataFrame:
     """Keep each recording's current version while late and repeated rows arrive."""
     inbox, folder = _folders(spark, out, "current_recordings")
-    arrivals = replay_rows(open_inputs(spark, data_dir).raw("recording").drop("gid"), inbox)
+    columns = [*ENTITIES["recording"].modeled_schema.names, "last_up"]
+    arrivals = open_inputs(spark, data_dir).replay("recording", columns, inbox)
     return catch_up(jobs.current_recordings(arrivals, folder))
 
 
@@ -49,7 +52,7 @@ def stream_artist_recording_counts(
     """Keep each artist's number of recordings current, without counting a redelivered one twice."""
     data = open_inputs(spark, data_dir)
     inbox, folder = _folders(spark, out, "recording_counts")
-    arrivals = replay_rows(data.raw("recording").select("rec_id", "artist_id"), inbox)
+    arrivals = data.replay("recording", ["rec_id", "artist_id"], inbox)
     counts = catch_up(jobs.recording_counts(arrivals, folder))
     return data.typed("artist").select("artist_id", "artist_name").join(counts, "artist_id")
 
@@ -58,5 +61,5 @@ def stream_shared_urls(spark: SparkSession, data_dir: str, out: str | None = Non
     """Link flat URLs to their nested owners as they arrive, emitting each link once."""
     data = open_inputs(spark, data_dir)
     inbox, folder = _folders(spark, out, "url_links")
-    arrivals = replay_rows(data.raw("url").select("url_id", "link"), inbox)
+    arrivals = data.replay("url", ["url_id", "link"], inbox)
     return catch_up(jobs.url_links(arrivals, data.trusted("artist"), data.trusted("label"), folder))

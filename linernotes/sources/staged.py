@@ -42,8 +42,11 @@ class StagedData:
     spark: SparkSession
     folder: str
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
     def lines(self, feed: str) -> DataFrame:
         """The archived lines of one feed; ``line_id`` is their delivery order."""

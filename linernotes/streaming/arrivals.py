@@ -1,52 +1,79 @@
 """Streams of arriving files, and replays of stored rows as such streams for a backfill."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linernotes.sources.lines import as_lines
+from linernotes.sources.lines import as_lines, read_lines, unpack_files
 from linernotes.storage import filesystem
 
 # The most files that one batch reads.
 FILES_PER_BATCH = 1_000
 
-# A replay is cut into this many batches or more, out of files of at most this many rows.
+# A replay aims at this many batches. Rows that have to be cut into files for that get small row
+# groups, so that the few files of a batch still spread over many tasks.
 REPLAY_BATCHES = 3
 REPLAY_FILE_ROWS = 5_000_000
+REPLAY_ROW_GROUP_BYTES = 8 * 2**20
 
 
 def watch_rows(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of Parquet files as they appear in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(schema).parquet(folder)
 
 
 def watch_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """``(file_name, raw_line)`` of text files as they appear in a folder."""
+    """``(file_name, raw_line)`` of text files as they appear in or below a folder."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return as_lines(reader.text(folder, lineSep="\n"))
+    return as_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def _deliver(rows: DataFrame, folder: str, file_format: str) -> int:
-    """Write rows as several files, unless an earlier run did; returns the files for one batch."""
-    spark = rows.sparkSession
-    if not filesystem.is_complete(spark, folder):
+def _files_per_batch(scan: DataFrame) -> int:
+    return min(math.ceil(len(scan.inputFiles()) / REPLAY_BATCHES), FILES_PER_BATCH) or 1
+
+
+def _deliver_once(spark: SparkSession, inbox: str, write: Callable[[str], object]) -> str:
+    """The folder of ``inbox`` that an earlier run finished, or else a new one made by ``write``."""
+    attempts = [f"{inbox}/{name}" for name in filesystem.child_names(spark, inbox)]
+    if attempts and filesystem.is_complete(spark, attempts[-1]):
+        return attempts[-1]
+    folder = f"{inbox}/attempt-{len(attempts) + 1:04d}"
+    write(folder)
+    return folder
+
+
+def replay_rows(rows: DataFrame, inbox: str) -> DataFrame:
+    """All rows, unchanged, as a stream of several files that are kept in ``inbox``."""
+
+    def cut_into_files(folder: str) -> None:
         file_rows = min(math.ceil(rows.count() / REPLAY_BATCHES), REPLAY_FILE_ROWS)
-        rows.write.format(file_format).option("maxRecordsPerFile", file_rows).save(folder)
-    n_files = sum(name.startswith("part-") for name in filesystem.child_names(spark, folder))
-    return min(math.ceil(n_files / REPLAY_BATCHES), FILES_PER_BATCH) or 1
+        writer = rows.write.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES)
+        writer.option("maxRecordsPerFile", file_rows).parquet(folder)
+
+    spark = rows.sparkSession
+    folder = _deliver_once(spark, inbox, cut_into_files)
+    delivered = spark.read.schema(rows.schema).parquet(folder)
+    return watch_rows(spark, folder, rows.schema, _files_per_batch(delivered))
 
 
-def replay_rows(rows: DataFrame, folder: str) -> DataFrame:
-    """All rows, unchanged, as a stream of several batches that are kept in ``folder``."""
-    return watch_rows(rows.sparkSession, folder, rows.schema, _deliver(rows, folder, "parquet"))
+def replay_table(spark: SparkSession, path: str, schema: StructType, inbox: str) -> DataFrame:
+    """A Parquet table as a stream. It is read in place, unless its files are too few to batch."""
+    stored = spark.read.schema(schema).parquet(path)
+    if len(stored.inputFiles()) < REPLAY_BATCHES or filesystem.exists(spark, inbox):
+        return replay_rows(stored, inbox)
+    return watch_rows(spark, path, schema, _files_per_batch(stored))
 
 
-def replay_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """All archived lines, unchanged, as a stream of text files that are kept in ``folder``."""
-    files_per_batch = _deliver(lines.select("raw_line"), folder, "text")
-    return watch_lines(lines.sparkSession, folder, files_per_batch)
+def replay_lines(lines: DataFrame, inbox: str) -> DataFrame:
+    """Archived lines as a stream of the files they came in, which are restored to ``inbox``."""
+    spark = lines.sparkSession
+    folder = _deliver_once(spark, inbox, partial(unpack_files, lines))
+    return watch_lines(spark, folder, _files_per_batch(read_lines(spark, folder)))

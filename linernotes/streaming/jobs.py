@@ -12,7 +12,7 @@ from linernotes.schemas.flat import ENTITIES, NO_ARTIST, UNKNOWN_ARTIST
 from linernotes.schemas.nested import DISCREDITED, DOCUMENTS
 from linernotes.sources.json_documents import parse_json
 from linernotes.storage.scratch import materialize
-from linernotes.streaming.sinks import AppendedStream, UpsertedStream
+from linernotes.streaming.sinks import AppendedStream, InsertedStream, UpsertedStream
 
 
 def cleaned_rows(entity: str, staged: DataFrame, folder: str) -> AppendedStream:
@@ -85,12 +85,18 @@ def recording_counts(staged: DataFrame, folder: str) -> UpsertedStream:
 
 def url_links(
     staged: DataFrame, artists: DataFrame, labels: DataFrame, folder: str
-) -> AppendedStream:
+) -> InsertedStream:
     """Append each link between an arriving URL and a trusted document that lists it, once.
 
-    The documents are unnested once, not for each batch, and only URLs that match become state.
+    The documents are unnested once, not for each batch. A batch is joined to them as a table,
+    because inside a stateful stream Spark would not split the join of a popular address.
     """
-    owners = materialize(url_listings(artists, labels).distinct())
+    owners = materialize(url_listings(artists, labels).dropna(subset="url").distinct())
     arriving = clean(staged, ENTITIES["url"].modeled_schema).toDF("flat_id", "url")
-    links = arriving.join(owners, "url").select("url", "flat_id", "nested_id", "url_type")
-    return AppendedStream(links.dropDuplicates(), folder)
+
+    def link(batch: DataFrame) -> DataFrame:
+        links = batch.dropna(subset="url").distinct().join(owners, "url")
+        return links.select("url", "flat_id", "nested_id", "url_type")
+
+    schema = "url string, flat_id bigint, nested_id bigint, url_type string"
+    return InsertedStream(arriving, folder, link, schema)

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 from linernotes.operators import versions
 from linernotes.storage import filesystem
 
-# Changes are folded into a new base once they reach this share of its size, or this many folders.
+# Changes are folded into a new base once a few folders of them reach this share of its size, so a
+# run of large batches does not rewrite the table each time. Many folders are folded at any size.
 FOLD_AT_SHARE = 0.25
-FOLD_AT_COUNT = 200
+FEW_FOLDERS = 4
+MANY_FOLDERS = 200
 
 
 @dataclass(frozen=True)
@@ -36,15 +38,22 @@ class KeyedTable:
         base, *changes = live
         if not changes:
             return self._scan(base)
+        if self._are_large(changes, base):
+            return versions.latest_per_key(self._scan(*live), self.keys, self.order)
         return versions.upsert(self._scan(base), self._scan(*changes), self.keys, self.order)
 
     def upsert(self, batch: DataFrame) -> None:
         winners = versions.latest_per_key(batch, self.keys, self.order)
         self._add(winners, "changes" if self._live_folders() else "base")
-        base, *changes = (filesystem.size_in_bytes(self.spark, f) for f in self._live_folders())
-        if sum(changes) > FOLD_AT_SHARE * base or len(changes) >= FOLD_AT_COUNT:
+        base, *changes = self._live_folders()
+        is_worthwhile = len(changes) >= FEW_FOLDERS and self._are_large(changes, base)
+        if is_worthwhile or len(changes) >= MANY_FOLDERS:
             self._add(self.read(), "base")
 
+    def _are_large(self, changes: Sequence[str], base: str) -> bool:
+        changed_bytes = sum(filesystem.size_in_bytes(self.spark, folder) for folder in changes)
+        return changed_bytes > FOLD_AT_SHARE * filesystem.size_in_bytes(self.spark, base)
+
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 

@@ -1,11 +1,13 @@
-"""The two ways in which a stream ends: appended exactly once, or upserted by key."""
+"""The ways in which a stream ends: appended exactly once, upserted by key, or added if new."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linernotes.operators.versions import not_yet_stored
+from linernotes.storage import filesystem
 from linernotes.streaming.keyed_table import KeyedTable
 
 # State that is never expired outgrows the heap, so it is kept on the executors' disks.
@@ -14,6 +16,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for a metric would cost a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -46,7 +50,8 @@ class AppendedStream:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running at an interval like ``1 minute``."""
         writer = self.rows.writeStream.format("parquet").option("path", f"{self.folder}/table")
-        return _start(self.rows.sparkSession, writer.partitionBy(*self.partition_by), self.folder, every)
+        writer = writer.partitionBy(*self.partition_by)
+        return _start(self.rows.sparkSession, writer, self.folder, every)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -78,7 +83,39 @@ class UpsertedStream:
         return self.table.read()
 
 
-Stream = AppendedStream | UpsertedStream
+@dataclass(frozen=True)
+class InsertedStream:
+    """A stream of whose ``derive``d rows ``<folder>/table`` gets those that it lacks.
+
+    The table itself is the memory of what was emitted. A repeated or half-written batch therefore
+    adds just the missing rows, and ``derive`` may use any batch operator. Its rows must be distinct.
+    """
+
+    rows: DataFrame
+    folder: str
+    derive: Callable[[DataFrame], DataFrame]
+    schema: str
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Process what has arrived and stop, or keep running at an interval like ``1 minute``."""
+        writer = self.rows.writeStream.foreachBatch(lambda batch, _: self._insert(batch))
+        return _start(self.rows.sparkSession, writer, self.folder, every)
+
+    def read(self) -> DataFrame:
+        """The rows added so far."""
+        spark = self.rows.sparkSession
+        paths = [self._table] if filesystem.exists(spark, self._table) else []
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    @property
+    def _table(self) -> str:
+        return f"{self.folder}/table"
+
+    def _insert(self, batch: DataFrame) -> None:
+        not_yet_stored(self.derive(batch), self.read()).write.parquet(self._table, mode="append")
+
+
+Stream = AppendedStream | UpsertedStream | InsertedStream
 
 
 def catch_up(stream: Stream) -> DataFrame:
