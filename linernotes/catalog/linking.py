@@ -1,12 +1,13 @@
 """Links for the flat tables that have no foreign keys: events, works and URLs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions import urls
 from linernotes.functions.text import title_key
 from linernotes.operators.joins import lookup_join
 from linernotes.operators.sets import stack
+from linernotes.storage.scratch import materialize
 
 # A set list entry that names an artist (@) or a work (*); a backslash and "n" separate entries.
 _MENTION = r"(?:\A|\\n)([@*] \[[0-9a-f-]{36})\|"
@@ -42,34 +43,47 @@ def setlist_mentions(event: DataFrame, artist: DataFrame, work: DataFrame) -> Da
 def recordings_of_works(work: DataFrame, recording: DataFrame) -> DataFrame:
     """For each work, how many recordings and performers share its title, notes and case aside.
 
-    Recordings are counted per title first, so a common title never pairs works with recordings.
+    Only recordings with the title of some work are counted, and they are counted per title before
+    they meet the works, so a common title never pairs the two.
     """
-    titles = work.select("work_id", title_key(F.col("work_name")).alias("title_key")).distinct()
-    per_title = recording.groupBy(title_key(F.col("rec_name")).alias("title_key")).agg(
-        F.count_distinct("rec_id").alias("n_recordings"),
-        F.count_distinct("artist_id").alias("n_artists"),
-        F.min("rec_id").alias("first_rec_id"),
+
+    def by_title(rows: DataFrame, title: str, *kept: str) -> DataFrame:
+        # Spark would compute a key that may be null a second time, to filter on it before the join.
+        return rows.select(*kept, F.coalesce(title_key(F.col(title)), F.lit("")).alias("title_key"))
+
+    works = by_title(work, "work_name", "work_id").where(F.col("title_key") != "")
+    works = materialize(works.distinct())
+    recordings = by_title(recording, "rec_name", "rec_id", "artist_id")
+    per_title = (
+        lookup_join(recordings, works.select("title_key").distinct(), ["title_key"])
+        .groupBy("title_key")
+        .agg(
+            F.count_distinct("rec_id").alias("n_recordings"),
+            F.count_distinct("artist_id").alias("n_artists"),
+            F.min("rec_id").alias("first_rec_id"),
+        )
     )
-    return lookup_join(titles.where(F.col("title_key") != ""), per_title, ["title_key"]).select(
+    return lookup_join(works, per_title, ["title_key"]).select(
         "work_id", "title_key", "n_recordings", "n_artists", "first_rec_id"
     )
 
 
-def _wordings(link: Column) -> Column:
-    """``(evidence, slug)`` for the parts of an address that may be a name, most telling first."""
-    page = F.try_element_at(urls.path_segments(link), F.lit(-1))
+def _wordings(url: DataFrame) -> DataFrame:
+    """A ``slug`` for each part of an address that may be a name; a low ``rank`` is most telling."""
+    link, page = F.col("link"), F.col("page")
     parts = [
         ("path", page),
-        ("path", urls.without_serial_number(page)),
+        ("path", F.nullif(urls.without_serial_number(page), page)),
         ("host", urls.site_name(link)),
     ]
-    return F.array_distinct(
-        F.array(
-            *(
-                F.struct(F.lit(evidence).alias("evidence"), urls.slug(text).alias("slug"))
-                for evidence, text in parts
-            )
-        )
+    return (
+        url.withColumn("page", F.try_element_at(urls.path_segments(link), F.lit(-1)))
+        .withColumn("section", F.regexp_extract(F.lower(link), "/(artist|label)s?/", 1))
+        .select("*", F.posexplode(F.array(*(text for _, text in parts))).alias("rank", "text"))
+        # Bare numbers are a site's own ids, even if some act happens to be called that.
+        .where(F.col("text").rlike(r"\p{L}"))
+        .withColumn("evidence", F.lit([evidence for evidence, _ in parts])[F.col("rank")])
+        .withColumn("slug", urls.slug(F.col("text")))
     )
 
 
@@ -96,14 +110,7 @@ def owners_by_wording(url: DataFrame, artist: DataFrame, label: DataFrame) -> Da
             *(F.when(F.count("*") == 1, F.max(column)).alias(column) for column in owner),
         )
     )
-    wordings = url.select(
-        "url_id",
-        "link",
-        F.regexp_extract(F.lower("link"), "/(artist|label)s?/", 1).alias("section"),
-        F.posexplode(_wordings(F.col("link"))).alias("rank", "wording"),
-    ).select("url_id", "link", "section", "rank", "wording.*")
-    # Bare numbers are a site's own ids, even if some act happens to be called that.
-    matches = lookup_join(wordings.where(F.col("slug").rlike(r"\p{L}")), bearers, ["slug", "section"])
+    matches = lookup_join(_wordings(url), bearers, ["slug", "section"])
     found = ["evidence", "n_candidates", *owner]
     return (
         matches.select("url_id", "link", F.struct("rank", *found).alias("match"))

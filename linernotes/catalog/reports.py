@@ -12,6 +12,9 @@ from linernotes.operators.ordering import top_k
 from linernotes.schemas.flat import ALBUM_GROUP_TYPE, NO_ARTIST, UNKNOWN_ARTIST, VARIOUS_ARTISTS
 from linernotes.storage.scratch import materialize
 
+# How many of the lowest ids a ranking by id tries before it looks at all of them.
+IDS_TRIED_FIRST = 2_000
+
 
 def long_place_names(place: DataFrame, area: DataFrame, longer_than: int) -> DataFrame:
     """Distinct place names of more than ``longer_than`` characters, by area."""
@@ -152,9 +155,17 @@ def artists_by_lifespan(artist: DataFrame, area: DataFrame, area_id: int, k: int
 def recent_artist_recordings(
     artist: DataFrame, recording: DataFrame, after: int, k: int
 ) -> DataFrame:
-    """The first recordings, by id, of artists who began after a year."""
+    """The first recordings, by id, of artists who began after a year.
+
+    Joining every recording to find ``k`` of them would shuffle the largest table. So the lowest ids
+    are tried first: if ``k`` of them qualify, no greater id can win. If not, all are joined.
+    """
+    recent = artist.where(F.col("begin_year") > after)
+    lowest = top_k(recording.select("rec_id", "artist_id"), ["rec_id"], IDS_TRIED_FIRST)
+    found = lowest.join(recent, "artist_id")
+    last_possible = found.agg(F.when(F.count("*") >= k, F.max("rec_id")).otherwise(2**63 - 1))
     recorded = flatten_fields(
-        recording.join(artist.where(F.col("begin_year") > after), "artist_id"),
+        recording.where(F.col("rec_id") <= last_possible.scalar()).join(recent, "artist_id"),
         art_id="artist_id",
         name="artist_name",
         begin_date="begin_year",

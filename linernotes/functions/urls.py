@@ -19,9 +19,10 @@ _BASE_LETTERS = {
 
 
 def slug(text: Column) -> Column:
-    """Only the letters and digits of a text, in lower case and without accents."""
-    plain = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
+    """Only the letters and digits of a text, in lower case and without accents; never null."""
+    unaccented = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    plain = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(unaccented)
+    return F.coalesce(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", ""), F.lit(""))
 
 
 def site_name(url: Column) -> Column:

@@ -2,15 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.storage.scratch import materialize_measured
+# The most distinct combinations of features and outcome that a model may be given.
+MAX_PATTERNS = 50_000
 
-REGULARIZATION = 0.001
-TOLERANCE = 1e-4
+REGULARIZATION = 1e-4
+MAX_STEPS = 100
+TOLERANCE = 1e-9
+
+
+def _fit_weights(values: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Newton's method on the ridge-penalised log loss."""
+    shares, weights = counts / counts.sum(), np.zeros(values.shape[1])
+    penalty = REGULARIZATION * np.eye(len(weights))
+    for _ in range(MAX_STEPS):
+        predicted = 1 / (1 + np.exp(-values @ weights))
+        slope = values.T @ (shares * (predicted - outcomes)) + penalty @ weights
+        curvature = values.T * (shares * predicted * (1 - predicted)) @ values + penalty
+        step = np.linalg.solve(curvature, slope)
+        weights -= step
+        if np.abs(step).max() < TOLERANCE:
+            break
+    return weights
 
 
 def fit_probability(
@@ -18,20 +34,19 @@ def fit_probability(
 ) -> Column:
     """Learn the probability of ``outcome``, as an expression over the feature columns.
 
-    Examples with equal features are counted once and fitted as one weighted row, so the data is
-    read once however many iterations the optimizer takes. If all examples have the same outcome,
-    that outcome is certain; without examples the result is ``untrained``.
+    How often each pattern of features occurs with each outcome says all there is to learn. One
+    aggregation counts that, so the examples are read once and not once per step of the optimizer.
+    If all have the same outcome, it is certain; without examples the result is ``untrained``.
     """
-    values = [F.col(name).cast("double") for name in features]
-    counts = examples.groupBy(
-        F.array(*values).alias("values"), outcome.cast("double").alias("label")
-    ).count()
-    patterns, seen = materialize_measured(
-        counts.sortWithinPartitions("values", "label"), least=F.min("label"), most=F.max("label")
-    )
-    if seen["least"] == seen["most"]:
-        return untrained if seen["most"] is None else F.lit(seen["most"])
-    learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE)
-    model = learner.fit(patterns.withColumn("features", array_to_vector(F.col("values"))))
-    terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    values = [F.lit(1.0), *(F.col(name).cast("double") for name in features)]
+    patterns = examples.groupBy(*values, outcome.cast("double")).count()
+    counted = np.array(sorted(patterns.take(MAX_PATTERNS + 1)))
+    if len(counted) > MAX_PATTERNS:
+        raise ValueError(f"{', '.join(features)} form too many patterns; round them more coarsely.")
+    if not len(counted):
+        return untrained
+    outcomes, counts = counted[:, -2], counted[:, -1]
+    if outcomes.min() == outcomes.max():
+        return F.lit(float(outcomes[0]))
+    weights = _fit_weights(counted[:, :-2], outcomes, counts)
+    return 1 / (1 + F.exp(-sum(value * weight for value, weight in zip(values, weights.tolist()))))

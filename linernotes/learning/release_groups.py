@@ -1,15 +1,19 @@
 """Propose a release group for the releases that lost theirs.
 
 Placeholder artists own so many groups that comparing a release with each of them is out of the
-question. Instead every title is broken into clues: the whole title, the title without edition
-notes, its words, its word pairs, and the empty clue that all titles share. Within an artist, each
-clue nominates the group whose title it accounts for best. The work is thus linear in the words of
-all titles. A model learned from the intact links then scores a release's nominees.
+question. Instead titles are broken into clues, and within an artist each clue nominates the group
+whose title it accounts for best. The whole title, with and without edition notes, settles most
+releases. The others go by words, word pairs and the empty clue that all titles share. The work is
+thus linear in the words of all titles. A model learned from the intact links scores the nominees.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.concurrency import run_together
 from linernotes.functions.text import jaccard, trigram_set, words
 from linernotes.learning.evaluation import split_by_id
 from linernotes.learning.logistic import fit_probability
@@ -21,74 +25,82 @@ _CASE = ["rel_id", "artist_id", "rel_group", "split"]
 _FEATURES = ["same_title", "same_core", "similarity", "rivalry"]
 
 
-def _title_forms(title: str, prefix: str) -> list[Column]:
+def _title_forms(title: str, side: str) -> list[Column]:
     """A title's words, with and without its edition notes."""
     text = F.coalesce(title, F.lit(""))
     forms = {"title": text, "core": F.regexp_replace(text, _EDITION_NOTES, " ")}
-    return [F.array_join(words(form), " ").alias(f"{prefix}_{name}") for name, form in forms.items()]
+    return [F.array_join(words(form), " ").alias(f"{side}_{name}") for name, form in forms.items()]
+
+
+def _title_clues(side: str) -> Column:
+    return F.array(f"{side}_title", f"{side}_core")
 
 
-def _clues(prefix: str) -> Column:
-    title, core = F.col(f"{prefix}_title"), F.col(f"{prefix}_core")
+def _word_clues(side: str) -> Column:
+    core = F.col(f"{side}_core")
     word_pairs = F.regexp_extract_all(core, F.lit(r"(?<!\S)(?=(\S+ \S+))"))
-    clues = F.concat(F.array(title, core, F.lit("")), F.split(core, " "), word_pairs)
-    return F.explode(F.array_distinct(clues)).alias("clue")
+    return F.concat(F.array(F.lit("")), F.split(core, " "), word_pairs)
 
 
-def _nominations(cases: DataFrame, groups: DataFrame) -> DataFrame:
+def _nominate(cases: DataFrame, groups: DataFrame, clues: Callable[[str], Column]) -> DataFrame:
     """``(case_no, rel_gr_id, n_rivals)``: how many groups share the best clue behind a nominee."""
-    group_clues = groups.select(
-        "artist_id", "rel_gr_id", F.length("group_title").alias("length"), _clues("group")
-    )
-    nominees = group_clues.groupBy("artist_id", "clue").agg(
-        F.min(F.struct("length", "rel_gr_id"))["rel_gr_id"].alias("rel_gr_id"),
-        F.count("*").alias("n_groups"),
-    )
-    case_clues = cases.select("case_no", "artist_id", _clues("release"))
-    return (
-        lookup_join(case_clues, nominees, ["artist_id", "clue"])
-        .groupBy("case_no", "rel_gr_id")
-        .agg(F.min("n_groups").alias("n_rivals"))
+
+    def with_clues(rows: DataFrame, side: str) -> DataFrame:
+        spelled = rows.withColumn("clue", F.explode(F.array_distinct(clues(side))))
+        return spelled.withColumn("clue", F.xxhash64("clue"))
+
+    shortest = F.min(F.struct(F.length("group_title"), "rel_gr_id"))
+    nominees = (
+        with_clues(groups, "group")
+        .groupBy("clue", "artist_id")
+        .agg(shortest["rel_gr_id"].alias("rel_gr_id"), F.count("*").alias("n_rivals"))
     )
+    nominated = lookup_join(with_clues(cases, "release"), nominees, ["clue", "artist_id"])
+    return nominated.groupBy("case_no", "rel_gr_id").agg(F.min("n_rivals").alias("n_rivals"))
 
 
 def _compare(cases: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per case and nominee, with features in coarse steps."""
-    cores = (trigram_set(F.col(core)) for core in ("release_core", "group_core"))
+    by_title = materialize(_nominate(cases, groups, _title_clues))
+    by_words = _nominate(cases.join(by_title, "case_no", "left_anti"), groups, _word_clues)
+    cores = F.col("release_core"), F.col("group_core")
+    same_core = F.equal_null(*cores)
+    similarity = F.when(same_core, 1.0).otherwise(F.round(jaccard(*map(trigram_set, cores)), 1))
     return (
-        _nominations(cases, groups)
+        by_title.union(by_words)
         .join(groups.drop("artist_id"), "rel_gr_id")
         .join(cases, "case_no")
         .select(
             *_CASE,
             "rel_gr_id",
             (F.col("release_title") == F.col("group_title")).alias("same_title"),
-            (F.col("release_core") == F.col("group_core")).alias("same_core"),
-            F.coalesce(F.round(jaccard(*cores), 1), F.lit(0.0)).alias("similarity"),
+            same_core.alias("same_core"),
+            F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
             F.ceil(F.log2("n_rivals")).alias("rivalry"),
         )
     )
 
 
 def propose_groups(release: DataFrame, release_group: DataFrame) -> DataFrame:
-    """The likeliest group of the same artist, with its ``score``, for orphans and held-out releases.
+    """The likeliest group of the same artist, and its ``score``, for orphans and held-out releases.
 
     Only the training releases' links are learned from. Without any, title similarity decides.
     """
-    groups = materialize(
-        release_group.select("rel_gr_id", "artist_id", *_title_forms("rel_gr_name", "group"))
-    )
-    cases = materialize(
+    is_linked = F.col("rel_gr_id") == F.col("rel_group")
+    groups = release_group.select("rel_gr_id", "artist_id", *_title_forms("rel_gr_name", "group"))
+    cases = (
         release.select("rel_id", "artist_id", "rel_group", "rel_name")
         .distinct()
-        .join(groups.select("rel_gr_id"), F.col("rel_group") == F.col("rel_gr_id"), "left")
+        .join(release_group.select("rel_gr_id"), is_linked, "left")
         .withColumn("split", split_by_id(F.col("rel_id"), F.isnotnull("rel_gr_id"), "orphan"))
         .select(*_CASE, *_title_forms("rel_name", "release"))
         .withColumn("case_no", F.monotonically_increasing_id())
     )
+    cases, groups = run_together(
+        release.sparkSession, partial(materialize, cases), partial(materialize, groups)
+    )
     pairs = materialize(_compare(cases, groups))
     is_training = F.col("split") == "train"
-    is_linked = F.col("rel_gr_id") == F.col("rel_group")
     score = fit_probability(pairs.where(is_training), _FEATURES, is_linked, F.col("similarity"))
     proposal = F.struct(score.alias("score"), "similarity", "rel_gr_id").alias("proposal")
     return (

@@ -5,7 +5,6 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.text import character_grams, words
 from linernotes.learning.evaluation import split_by_id
 from linernotes.storage.scratch import materialize
 
@@ -19,9 +18,9 @@ SMOOTHING = 0.1
 
 
 def _letter_groups(title: Column) -> Column:
-    """The single letters of a title, which give away its script, and its trigrams."""
-    padded = F.concat(F.lit(" "), F.array_join(words(F.coalesce(title, F.lit(""))), " "), F.lit(" "))
-    return F.concat(F.array_distinct(F.split(padded, "")), character_grams(padded, 3))
+    """All of a title cut into pairs of letters and word endings, which give its language away."""
+    text = F.concat(F.lower(F.coalesce(title, F.lit(""))), F.lit(" "))
+    return F.regexp_extract_all(text, F.lit(r"\p{L}{1,3}+ |\p{L}{1,2}+"), 0)
 
 
 def _learnable_languages(training: DataFrame) -> list[int]:
