@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 from linernotes.errors import CatalogError, TableExistsError, TableNotFoundError
 from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path, write_and_read
-
-_VERSION = re.compile(r"v[0-9]{8}")
+from linernotes.storage.series import FolderSeries
 
 
 def _identifier(name: str) -> str:
@@ -47,14 +46,15 @@ class Layer:
         return f"`{self.namespace}`.`{_identifier(name)}`"
 
     def has_table(self, name: str) -> bool:
-        return self._current_folder(name) is not None
+        """Whether the table has ever been written completely."""
+        return self._versions(name).latest() is not None
 
     def register(self, name: str) -> str:
         """Make the catalog show the table's current contents, and return its full name.
 
         The folders decide, so this also works in a session whose catalog started empty.
         """
-        folder = self._current_folder(name)
+        folder = self._versions(name).latest()
         if folder is None:
             raise TableNotFoundError(f"{self.folder} holds no table {name}.")
         if self._registered.get(name) != folder:
@@ -71,6 +71,7 @@ class Layer:
         return self.replace(name, rows)
 
     def require_absent(self, *names: str) -> None:
+        """Fail if any of the tables exists."""
         taken = [name for name in names if self.has_table(name)]
         if taken:
             raise TableExistsError(f"{self.namespace} already holds {', '.join(taken)}.")
@@ -80,9 +81,7 @@ class Layer:
 
         With a ``schema``, columns are picked by name and stored in its order and types.
         """
-        versions = self._versions(name)
-        number = int(versions[-1].removeprefix("v")) + 1 if versions else 1
-        folder = f"{self.folder}/{name}/v{number:08d}"
+        folder = self._versions(name).new_folder()
         stored = write_and_read(rows.to(schema) if schema else rows, folder)
         self._point(name, folder, stored.schema)
         return stored
@@ -94,22 +93,12 @@ class Layer:
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders older than the table's current contents, which a retention job may expire."""
-        current = self._current_folder(name)
-        folders = self._folders(name)
+        current = self._versions(name).latest()
+        folders = self._versions(name).folders()
         return folders[: folders.index(current)] if current else []
 
-    def _versions(self, name: str) -> list[str]:
-        entries = filesystem.child_names(self.spark, f"{self.folder}/{_identifier(name)}")
-        return [entry for entry in entries if _VERSION.fullmatch(entry)]
-
-    def _folders(self, name: str) -> list[str]:
-        return [f"{self.folder}/{name}/{version}" for version in self._versions(name)]
-
-    def _current_folder(self, name: str) -> str | None:
-        for folder in reversed(self._folders(name)):
-            if filesystem.is_complete(self.spark, folder):
-                return folder
-        return None
+    def _versions(self, name: str) -> FolderSeries:
+        return FolderSeries(self.spark, f"{self.folder}/{_identifier(name)}")
 
     def _point(self, name: str, folder: str, schema: StructType) -> None:
         table, catalog = self.full_name(name), self.spark.catalog

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from linernotes.sources.lines import as_lines, read_lines, unpack_files
 from linernotes.storage import filesystem
+from linernotes.storage.series import FolderSeries
 
 # The most files that one batch reads.
 FILES_PER_BATCH = 1_000
@@ -42,11 +43,10 @@ def _files_per_batch(scan: DataFrame) -> int:
 
 def _deliver_once(spark: SparkSession, inbox: str, write: Callable[[str], object]) -> str:
     """The folder of ``inbox`` that an earlier run finished, or else a new one made by ``write``."""
-    attempts = [f"{inbox}/{name}" for name in filesystem.child_names(spark, inbox)]
-    if attempts and filesystem.is_complete(spark, attempts[-1]):
-        return attempts[-1]
-    folder = f"{inbox}/attempt-{len(attempts) + 1:04d}"
-    write(folder)
+    attempts = FolderSeries(spark, inbox)
+    if not (folder := attempts.latest()):
+        folder = attempts.new_folder()
+        write(folder)
     return folder
 
 

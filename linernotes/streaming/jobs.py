@@ -98,5 +98,5 @@ def url_links(
         links = batch.dropna(subset="url").distinct().join(owners, "url")
         return links.select("url", "flat_id", "nested_id", "url_type")
 
-    schema = "url string, flat_id bigint, nested_id bigint, url_type string"
+    schema = StructType.fromDDL("url string, flat_id bigint, nested_id bigint, url_type string")
     return InsertedStream(arriving, folder, link, schema)

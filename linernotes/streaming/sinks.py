@@ -5,10 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from linernotes.operators.versions import not_yet_stored
-from linernotes.storage import filesystem
-from linernotes.streaming.keyed_table import KeyedTable
+from linernotes.streaming.tables import DistinctTable, KeyedTable
 
 # State that is never expired outgrows the heap, so it is kept on the executors' disks.
 _STATE_SETTINGS = {
@@ -85,34 +84,29 @@ class UpsertedStream:
 
 @dataclass(frozen=True)
 class InsertedStream:
-    """A stream of whose ``derive``d rows ``<folder>/table`` gets those that it lacks.
+    """A stream whose batches ``derive`` distinct rows; ``<folder>/table`` gets the new ones.
 
-    The table itself is the memory of what was emitted. A repeated or half-written batch therefore
-    adds just the missing rows, and ``derive`` may use any batch operator. Its rows must be distinct.
+    The table is the only memory of what was emitted, so the stream keeps no state.
     """
 
     rows: DataFrame
     folder: str
     derive: Callable[[DataFrame], DataFrame]
-    schema: str
+    schema: StructType
+
+    @property
+    def table(self) -> DistinctTable:
+        return DistinctTable(self.rows.sparkSession, f"{self.folder}/table", self.schema)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running at an interval like ``1 minute``."""
-        writer = self.rows.writeStream.foreachBatch(lambda batch, _: self._insert(batch))
+        table, derive = self.table, self.derive
+        writer = self.rows.writeStream.foreachBatch(lambda batch, _: table.insert(derive(batch)))
         return _start(self.rows.sparkSession, writer, self.folder, every)
 
     def read(self) -> DataFrame:
-        """The rows added so far."""
-        spark = self.rows.sparkSession
-        paths = [self._table] if filesystem.exists(spark, self._table) else []
-        return spark.read.schema(self.schema).parquet(*paths)
-
-    @property
-    def _table(self) -> str:
-        return f"{self.folder}/table"
-
-    def _insert(self, batch: DataFrame) -> None:
-        not_yet_stored(self.derive(batch), self.read()).write.parquet(self._table, mode="append")
+        """The table after the last finished batch."""
+        return self.table.read()
 
 
 Stream = AppendedStream | UpsertedStream | InsertedStream

@@ -12,9 +12,9 @@ from linernotes.plans.modeling import drop_incorrect_documents
 from linernotes.plans.plain_sql import plain_sql
 from linernotes.sources.staged import StagedData
 from linernotes.streaming import jobs
-from linernotes.streaming.arrivals import replay_rows
-from linernotes.streaming.keyed_table import KeyedTable
+from linernotes.streaming.arrivals import replay_rows, replay_table
 from linernotes.streaming.sinks import catch_up
+from linernotes.streaming.tables import DistinctTable, KeyedTable
 from linernotes.streaming.watchers import watch
 from tests.helpers import bag, run_sql
 
@@ -76,6 +76,27 @@ def test_a_replay_comes_in_several_batches(spark, awkward_dir, tmp_path):
     assert [batch.numInputRows for batch in query.recentProgress] == [30, 30, 30]
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_dir, tmp_path):
+    rows, stored = StagedData(spark, awkward_dir).raw("url"), str(tmp_path / "stored")
+    rows.repartition(6).write.parquet(stored)
+    arrivals = replay_table(spark, stored, rows.schema, str(tmp_path / "inbox"))
+    stream = jobs.cleaned_rows("url", arrivals, str(tmp_path))
+    query = stream.start()
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert bag(stream.read()) == bag(StagedData(spark, awkward_dir).typed("url"))
+    assert not (tmp_path / "inbox").exists()
+
+
+def test_a_replay_that_died_while_cutting_its_files_starts_afresh(spark, awkward_dir, tmp_path):
+    rows = StagedData(spark, awkward_dir).raw("url")
+    half_written = tmp_path / "inbox" / "v00000001"
+    rows.limit(7).write.parquet(str(half_written))
+    (half_written / "_SUCCESS").unlink()
+    arrivals = replay_rows(rows, str(tmp_path / "inbox"))
+    assert catch_up(jobs.cleaned_rows("url", arrivals, str(tmp_path))).count() == rows.count()
+
+
 def test_a_finished_backfill_adds_nothing_when_run_again(spark, awkward_dir, warehouse):
     first = bag(streams.stream_clean_release(spark, awkward_dir, warehouse.root))
     assert bag(streams.stream_clean_release(spark, awkward_dir, warehouse.root)) == first
@@ -102,3 +123,17 @@ def test_small_upserts_leave_the_base_alone_until_they_add_up(spark, tmp_path):
     table.upsert(rows(10_000, F.lit(1)))
     assert folders()[-1] == "base"
     assert bag(table.read().groupBy("version").count()) == bag([(1, 19_995), (2, 5)])
+
+
+def test_an_insert_adds_only_new_rows_and_ignores_an_unfinished_one(spark, tmp_path):
+    schema = StructType.fromDDL("url string, owner bigint")
+    table = DistinctTable(spark, str(tmp_path), schema)
+    links = [("a", 1), ("a", None), ("b", None), ("c", 2)]
+    table.insert(spark.createDataFrame(links[:2], schema))
+    table.insert(spark.createDataFrame(links[1:3], schema))
+    (tmp_path / "v00000002-changes" / "_SUCCESS").unlink()
+    assert bag(table.read()) == bag(links[:2])
+    for _ in range(5):
+        table.insert(spark.createDataFrame(links, schema))
+        assert bag(table.read()) == bag(links)
+    assert len(list(tmp_path.glob("*-base"))) == 2
