@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where each group of a UUID's hexadecimal digits starts, and how long it is.
+_UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+
 
 def surrogate_key(table: str, *parts: Column | str) -> Column:
     """A UUID-shaped key derived from non-null integers that identify a row of ``table``.
@@ -10,4 +13,4 @@ def surrogate_key(table: str, *parts: Column | str) -> Column:
     Unlike a random UUID it comes out the same in a retried task and in a rerun of the job.
     """
     digest = F.md5(F.concat_ws("/", F.lit(table), *parts))
-    return F.regexp_replace(digest, r"\A(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    return F.concat_ws("-", *(F.substring(digest, start, length) for start, length in _UUID_GROUPS))

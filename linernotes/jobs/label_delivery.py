@@ -15,8 +15,7 @@ from linernotes.concurrency import run_together
 from linernotes.operators.versions import latest_per_key
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.sources.json_documents import parse_json
-from linernotes.sources.lines import records
-from linernotes.storage.scratch import materialize
+from linernotes.sources.lines import parse_once, records
 from linernotes.storage.warehouse import Warehouse
 
 
@@ -46,13 +45,10 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     for an id does not depend on what was stored, so merging a delivery again changes nothing.
     """
     staging, modeled = warehouse.nested_staging, warehouse.nested_modeled
-    parsed = parse_json(lines, DOCUMENTS["label"])
+    parsed = parse_once(parse_json(lines, DOCUMENTS["label"]))
     malformed = parsed.where(~F.col("well_formed")).select(*lines.columns)
-    delivered, _ = run_together(
-        warehouse.spark,
-        partial(materialize, _latest_documents(records(parsed, F.col("line_id").alias("doc_no")))),
-        partial(staging.replace, "malformed_delivery_lines", malformed),
-    )
+    staging.replace("malformed_delivery_lines", malformed)
+    delivered = _latest_documents(records(parsed, F.col("line_id").alias("doc_no")))
     revised = modeled.table("label_staged_ids").withColumn("origin", F.lit("updated"))
     upserts = (
         label_table(trusted(delivered))

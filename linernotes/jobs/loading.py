@@ -14,7 +14,7 @@ from linernotes.schemas.nested import DOCUMENTS
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET, enforce_bad_record_budget
 from linernotes.sources.dumps import DetectedField, apply_layout, detect_layout, parse_dump
 from linernotes.sources.json_documents import parse_json
-from linernotes.sources.lines import records
+from linernotes.sources.lines import parse_once, records
 from linernotes.storage.warehouse import Layer
 
 
@@ -48,8 +48,10 @@ def load_dumps(lines: Mapping[str, DataFrame], staging: Layer, max_bad: int = DU
 def load_documents(
     lines: Mapping[str, DataFrame], staging: Layer, max_bad: int = JSON_BUDGET
 ) -> Load:
-    """Stage ``artist`` and ``label`` JSON lines with their nesting; a line's id is its ``doc_no``."""
-    feeds = {kind: parse_json(lines[kind], DOCUMENTS[kind]) for kind in lines}
+    """Stage ``artist`` and ``label`` JSON lines, nesting intact; ``doc_no`` is the line's id."""
+    feeds = run_for_each(
+        staging.spark, lines, lambda kind: parse_once(parse_json(lines[kind], DOCUMENTS[kind]))
+    )
     doc_no = F.col("line_id").alias("doc_no")
     return _stage(feeds, staging, max_bad, lambda parsed: records(parsed, "file_name", doc_no))
 

@@ -2,14 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
+from linernotes.functions.arrays import element_count
+from linernotes.operators.nesting import flatten_fields
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.sources.json_documents import to_json_line
+from linernotes.sources.lines import parse_once
 from linernotes.sources.xml_documents import parse_xml
-from linernotes.storage.scratch import materialize
 
 
 def convert_xml(lines: DataFrame, kind: str, folder: str) -> DataFrame:
@@ -19,14 +21,7 @@ def convert_xml(lines: DataFrame, kind: str, folder: str) -> DataFrame:
     ``(line_id, converted, record)`` for every input row, with a null record if it was lost.
     """
     converted = F.col("well_formed")
-    outcomes = materialize(
-        parse_xml(lines, kind, DOCUMENTS[kind]).withColumns(
-            {
-                "record": F.when(converted, F.col("record")),
-                "raw_line": F.when(~converted, F.col("raw_line")),
-            }
-        )
-    )
+    outcomes = parse_once(parse_xml(lines, kind, DOCUMENTS[kind]))
     documents = outcomes.where(converted).select(to_json_line(F.col("record"), DOCUMENTS[kind]))
     malformed = outcomes.where(~converted).select(*lines.columns)
     run_together(
@@ -35,3 +30,27 @@ def convert_xml(lines: DataFrame, kind: str, folder: str) -> DataFrame:
         partial(malformed.write.json, f"{folder}/{kind}_malformed"),
     )
     return outcomes.select("line_id", converted.alias("converted"), "record")
+
+
+def conversion_report(outcomes: DataFrame, kind: str) -> DataFrame:
+    """Each record's main fields and list sizes, in one layout for artists and labels."""
+
+    def size(field: str, element: str) -> Column:
+        exists = field in DOCUMENTS[kind].names
+        n_elements = element_count(f"record.{field}.{element}") if exists else F.lit(0)
+        return F.when(F.col("converted"), n_elements).cast("long")
+
+    return flatten_fields(
+        outcomes,
+        line_id="line_id",
+        feed=F.lit(f"{kind}_xml"),
+        converted="converted",
+        id="record.id.val",
+        name="record.name.val",
+        profile="record.profile.val",
+        data_quality="record.data_quality.val",
+        parent_id="record.parentlabel.zid" if kind == "label" else F.lit(None).cast("long"),
+        n_groups=size("groups", "name"),
+        n_aliases=size("aliases", "name"),
+        n_urls=size("urls", "url"),
+    )

@@ -8,17 +8,15 @@ thus linear in the words of all titles. A model learned from the intact links sc
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.concurrency import run_together
 from linernotes.functions.text import jaccard, trigram_set, words
 from linernotes.learning.evaluation import split_by_id
 from linernotes.learning.logistic import fit_probability
 from linernotes.operators.joins import lookup_join
-from linernotes.storage.scratch import materialize
+from linernotes.storage.scratch import materialize, materialize_all
 
 _EDITION_NOTES = r"(?i)\([^()]*\)|\[[^\[\]]*\]|\b(?:disc|disk|cd) *[0-9]+"
 _CASE = ["rel_id", "artist_id", "rel_group", "split"]
@@ -63,19 +61,23 @@ def _compare(cases: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per case and nominee, with features in coarse steps."""
     by_title = materialize(_nominate(cases, groups, _title_clues))
     by_words = _nominate(cases.join(by_title, "case_no", "left_anti"), groups, _word_clues)
-    cores = F.col("release_core"), F.col("group_core")
-    same_core = F.equal_null(*cores)
-    similarity = F.when(same_core, 1.0).otherwise(F.round(jaccard(*map(trigram_set, cores)), 1))
+    same_core = F.col("release_core") == F.col("group_core")
+    trigrams = {
+        f"{side}_trigrams": F.when(~same_core, trigram_set(F.col(f"{side}_core")))
+        for side in ("release", "group")
+    }
+    similarity = F.coalesce(F.round(jaccard(*map(F.col, trigrams)), 1), same_core.cast("double"))
     return (
         by_title.union(by_words)
         .join(groups.drop("artist_id"), "rel_gr_id")
         .join(cases, "case_no")
+        .withColumns(trigrams)
         .select(
             *_CASE,
             "rel_gr_id",
             (F.col("release_title") == F.col("group_title")).alias("same_title"),
             same_core.alias("same_core"),
-            F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+            similarity.alias("similarity"),
             F.ceil(F.log2("n_rivals")).alias("rivalry"),
         )
     )
@@ -96,9 +98,7 @@ def propose_groups(release: DataFrame, release_group: DataFrame) -> DataFrame:
         .select(*_CASE, *_title_forms("rel_name", "release"))
         .withColumn("case_no", F.monotonically_increasing_id())
     )
-    cases, groups = run_together(
-        release.sparkSession, partial(materialize, cases), partial(materialize, groups)
-    )
+    cases, groups = materialize_all(cases, groups)
     pairs = materialize(_compare(cases, groups))
     is_training = F.col("split") == "train"
     score = fit_probability(pairs.where(is_training), _FEATURES, is_linked, F.col("similarity"))

@@ -1,15 +1,14 @@
 """Plans that take delivered files into the warehouse."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.catalog.modeling import label_table
 from linernotes.concurrency import run_for_each
 from linernotes.functions.arrays import element_count
 from linernotes.jobs import loading, nested_catalog
-from linernotes.jobs.xml_conversion import convert_xml
+from linernotes.jobs.xml_conversion import conversion_report, convert_xml
 from linernotes.operators.joins import lookup_join
-from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import union_all
 from linernotes.plans.inputs import open_inputs
 from linernotes.schemas.flat import ENTITIES
@@ -50,35 +49,13 @@ def infer_dump_schema(spark: SparkSession, data_dir: str, out: str | None = None
     return loading.load_undeclared_dumps(lines, Warehouse(spark, out).flat_staging)
 
 
-def _conversion_report(outcomes: DataFrame, kind: str) -> DataFrame:
-    def size(field: str, element: str) -> Column:
-        exists = field in DOCUMENTS[kind].names
-        n_elements = element_count(f"record.{field}.{element}") if exists else F.lit(0)
-        return F.when(F.col("converted"), n_elements).cast("long")
-
-    return flatten_fields(
-        outcomes,
-        line_id="line_id",
-        feed=F.lit(f"{kind}_xml"),
-        converted="converted",
-        id="record.id.val",
-        name="record.name.val",
-        profile="record.profile.val",
-        data_quality="record.data_quality.val",
-        parent_id="record.parentlabel.zid" if kind == "label" else F.lit(None).cast("long"),
-        n_groups=size("groups", "name"),
-        n_aliases=size("aliases", "name"),
-        n_urls=size("urls", "url"),
-    )
-
-
 def convert_nested_xml(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Convert the XML deliveries to JSON files in ``out``, and say what became of every record."""
     data, folder = open_inputs(spark, data_dir), out or scratch_path(spark, "converted")
     outcomes = run_for_each(
         spark, DOCUMENTS, lambda kind: convert_xml(data.lines(f"{kind}_xml"), kind, folder)
     )
-    return union_all(_conversion_report(outcomes[kind], kind) for kind in outcomes)
+    return union_all(conversion_report(outcomes[kind], kind) for kind in outcomes)
 
 
 def build_nested_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

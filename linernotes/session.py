@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for each expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build compiles several hundred stages. Keeping them, under one class loader for all
+    # streams, lets later batches and passes run code that is already optimized.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

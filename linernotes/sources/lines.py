@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.ordering import number_runs
+from linernotes.storage.scratch import materialize
 
 Paths = str | Sequence[str]
 
@@ -61,6 +62,16 @@ def with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:
     return lines.withColumn("parsed", F.explode(F.array(parsed)))
 
 
+def parse_once(parsed_lines: DataFrame) -> DataFrame:
+    """Store a costly parse for several readers: each line's record if it has one, else its text."""
+    well_formed = F.col("well_formed")
+    outcome = {
+        "record": F.when(well_formed, F.col("record")),
+        "raw_line": F.when(~well_formed, F.col("raw_line")),
+    }
+    return materialize(parsed_lines.withColumns(outcome))
+
+
 def records(parsed_lines: DataFrame, *kept: Column | str) -> DataFrame:
     """The records of the well-formed lines, after any ``kept`` line columns."""
     return parsed_lines.where("well_formed").select(*kept, "record.*")

@@ -4,12 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from linernotes.concurrency import run_together
 from linernotes.errors import CatalogError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,6 +53,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, "step"))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent results side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also returning aggregates that are taken during the same pass."""
     observation = Observation()
