@@ -58,6 +58,21 @@ def backfill_parents(label: DataFrame, minted: DataFrame, relink: bool = True) -
     return label.withColumn("is_stub", F.lit(False)).unionByName(stubs, allowMissingColumns=True)
 
 
+def clear_dangling_parents(label: DataFrame) -> DataFrame:
+    """Remove the id and name of each parent that has no row, and mark it as ``was_cleared``."""
+    known = label.select(F.col("label_id").alias("par_id"), F.lit(True).alias("is_known"))
+    pointing = lookup_join(label.where(F.isnotnull("par_id")), known.distinct(), ["par_id"], "left")
+    checked = pointing.unionByName(label.where(F.isnull("par_id")), allowMissingColumns=True)
+    names_parent = F.isnotnull("par_id") | F.isnotnull("par_name")
+    return checked.withColumns(
+        {
+            "was_cleared": names_parent & F.isnull("is_known"),
+            "par_id": F.when(F.col("is_known"), F.col("par_id")),
+            "par_name": F.when(F.col("is_known"), F.col("par_name")),
+        }
+    ).select(*label.columns, "was_cleared")
+
+
 def repaired_label_names(label: DataFrame) -> DataFrame:
     """The ``label_name`` column of the repaired table, without the cost of minting ids."""
     return label.select("label_name").union(find_missing_parents(label).select("par_name"))

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linernotes.functions.arrays import has_elements
 from linernotes.functions.keys import surrogate_key
@@ -76,6 +77,17 @@ def band_table(artists: DataFrame) -> DataFrame:
     return band_mentions(artists).distinct()
 
 
+def canonical_bands(artists: DataFrame) -> DataFrame:
+    """One row per band id, under its most listed spelling; the first in sort order wins a tie."""
+    spellings = band_mentions(artists).where(F.isnotnull("id")).groupBy("id", "name").count()
+    ranked = F.when(F.isnotnull("name"), F.struct(-F.col("count"), "name"))
+    return spellings.groupBy("id").agg(
+        F.min(ranked)["name"].alias("name"),
+        F.count("name").alias("n_spellings"),
+        F.sum("count").alias("n_mentions"),
+    )
+
+
 def artist_url_table(artists: DataFrame) -> DataFrame:
     """One keyed row per band and web address of an artist."""
     return flatten_fields(

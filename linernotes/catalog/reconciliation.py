@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from linernotes.catalog.modeling import band_members, band_mentions
 from linernotes.functions.text import trigram_set
+from linernotes.functions.urls import page_key
 from linernotes.operators.joins import any_key_join, fanout_join, lookup_join, not_in
 from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import stack
 from linernotes.operators.similarity import jaccard_join
 from linernotes.operators.sketches import estimate_overlap
+from linernotes.storage.scratch import materialize_all
 
 
 def persons(artists: DataFrame) -> DataFrame:
@@ -111,6 +113,23 @@ def url_owners(flat_url: DataFrame, artists: DataFrame, labels: DataFrame) -> Da
     )
 
 
+def near_urls(flat_url: DataFrame, artists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Flat and nested URLs that are written differently but lead to the same page."""
+
+    def by_page(rows: DataFrame, url: str) -> DataFrame:
+        return rows.dropna(subset=url).distinct().withColumn("page", page_key(F.col(url)))
+
+    flat, nested = materialize_all(
+        by_page(flatten_fields(flat_url, flat_id="url_id", flat_url="link"), "flat_url"),
+        by_page(url_listings(artists, labels).withColumnRenamed("url", "nested_url"), "nested_url"),
+    )
+    return (
+        fanout_join(flat.where(F.col("page") != ""), nested, ["page"])
+        .where(F.col("flat_url") != F.col("nested_url"))
+        .select("flat_id", "flat_url", "url_type", "nested_id", "nested_url")
+    )
+
+
 def shared_label_names(flat_label: DataFrame, nested_label: DataFrame) -> DataFrame:
     """The label names that both catalogues hold."""
     flat, nested = (side.select("label_name").distinct() for side in (flat_label, nested_label))

@@ -1,4 +1,4 @@
-"""Names as web addresses spell them."""
+"""Comparable forms of web addresses, and names as addresses spell them."""
 
 import unicodedata
 
@@ -10,6 +10,9 @@ _HOST = rf"{_AUTHORITY}(?:www\d?\.)?([^./?#:]+)\."
 _PATH = rf"{_AUTHORITY}[^/?#]*/?([^?#]*)"
 _PAGE_SUFFIX = r"\.(?:html?|php|aspx?)\z"
 
+# A query made only of parameters that say where a visitor came from.
+_TRACKING_QUERY = r"\?(?:(?:ref|utm_[a-z]+)=[^&]*+&?)++\z"
+
 # Accented Latin letters and the ASCII letter that each is built on.
 _BASE_LETTERS = {
     letter: base
@@ -18,6 +21,13 @@ _BASE_LETTERS = {
 }
 
 
+def page_key(url: Column) -> Column:
+    """The address without its case, scheme, ``www``, fragment, tracking query and final slashes."""
+    page = F.substring_index(F.lower(F.trim(url)), "#", 1)
+    bare = F.regexp_replace(page, rf"{_AUTHORITY}(?:www\.)?", "")
+    return F.rtrim(F.regexp_replace(bare, _TRACKING_QUERY, ""), F.lit("/"))
+
+
 def slug(text: Column) -> Column:
     """Only the letters and digits of a text, in lower case and without accents; never null."""
     unaccented = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))

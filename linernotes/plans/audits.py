@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.catalog import audits
+from linernotes.catalog import audits, quality
 from linernotes.operators import integrity
 from linernotes.operators.integrity import ForeignKey
 from linernotes.operators.profiling import completeness
 from linernotes.operators.sets import stack
 from linernotes.operators.sketches import estimate_cardinality
 from linernotes.plans.inputs import open_inputs
-from linernotes.schemas.flat import ENTITIES, FLAT_TABLES
+from linernotes.schemas.flat import DATED_ENTITIES, ENTITIES, FLAT_TABLES
 from linernotes.schemas.nested import DOCUMENTS
 
+# The entities whose deliveries overlap, so that an id may come more than once.
+_REDELIVERED = ("recording", "release", "url", "event", "work")
+
 _SCREENED_COLUMNS = {
     "recording": ["rec_id", "artist_id"],
     "release": ["rel_id", "artist_id", "rel_group", "barcode"],
@@ -81,17 +84,42 @@ def unused_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_artist_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URLs with several rows in the artist URL table, and how many artists and bands cause it."""
-    entries = open_inputs(spark, data_dir).modeled("artist_url").where(F.isnotnull("url"))
-    return (
-        entries.groupBy("url")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("artist_id").alias("n_artists"),
-            F.count_distinct("group_id").alias("n_groups"),
-        )
-        .where(F.col("n_rows") > 1)
-    )
+    """Why the URL is no key of the artist URL table.
+
+    Lists each URL with several rows. ``n_artists`` above one means that artists share it; otherwise
+    it repeats because its artist plays in several bands or was delivered again.
+    """
+    return quality.repeated_urls(open_inputs(spark, data_dir).modeled("artist_url"))
+
+
+def repeated_flat_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that fail the primary key audit, and whether their rows differ.
+
+    With one version the rows are copies and any may go. With more, someone has to pick a winner.
+    """
+    data = open_inputs(spark, data_dir)
+    repeats = {
+        name: quality.repeated_ids(data.typed(name), ENTITIES[name].key) for name in _REDELIVERED
+    }
+    return stack(repeats, "table_name")
+
+
+def duplicate_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The studios and venues entered again under a new id, each with the id to merge it into.
+
+    They pass the key audit, but inflate every count and pairing of places.
+    """
+    return quality.duplicate_places(open_inputs(spark, data_dir).typed("place"))
+
+
+def audit_dates(spark: SparkSession, data_dir: str, pivot: int = 20) -> DataFrame:
+    """How many dates of each entity are sound, and why the others are not.
+
+    Explains the nulls of ``assemble_dates``: a date is ``missing``, ``partial`` or ``impossible``.
+    One that can be assembled is ``before_begin``, ``century_restored`` or ``sound``.
+    """
+    data = open_inputs(spark, data_dir)
+    return quality.date_verdicts({name: data.typed(name) for name in DATED_ENTITIES}, pivot)
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,14 @@ from linernotes.jobs.cleaning import clean_table, model_code_lists, try_cleaning
 from linernotes.operators import cleaning
 from linernotes.operators.sets import stack
 from linernotes.plans.inputs import open_inputs
-from linernotes.schemas.flat import CODE_LISTS, ENTITIES, LANGUAGE, LANGUAGE_COLUMN_NAMES
+from linernotes.schemas.flat import (
+    CODE_LISTS,
+    DATE_PARTS,
+    DATED_ENTITIES,
+    ENTITIES,
+    LANGUAGE,
+    LANGUAGE_COLUMN_NAMES,
+)
 from linernotes.sources.staged import STAGED_ENTITIES
 from linernotes.storage.warehouse import Warehouse
 
@@ -128,13 +135,11 @@ def model_lookups(
 def assemble_dates(spark: SparkSession, data_dir: str, pivot: int = 20) -> DataFrame:
     """The real begin and end date of every dated row; two-digit years up to ``pivot`` are 20xx."""
     data = open_inputs(spark, data_dir)
-    dated = {
-        name: enrichment.with_dates(data.typed(name), pivot).select(
-            F.col(ENTITIES[name].key).alias("entity_id"), "begin_date", "end_date"
-        )
-        for name in ("area", "artist", "label", "place", "event")
+    parts = {
+        name: data.typed(name).select(F.col(ENTITIES[name].key).alias("entity_id"), *DATE_PARTS)
+        for name in DATED_ENTITIES
     }
-    return stack(dated, "entity")
+    return enrichment.with_dates(stack(parts, "entity"), pivot).drop(*DATE_PARTS)
 
 
 def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ def repair_label_parents(spark: SparkSession, data_dir: str, out: str | None = N
     return repaired
 
 
+def clear_dangling_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the parents that have no document.
+
+    The other way to make ``par_id`` a valid reference, for users who want no invented labels.
+    """
+    return hierarchy.clear_dangling_parents(open_inputs(spark, data_dir).modeled("label"))
+
+
 def label_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's direct sublabels, from what the children say alone."""
     return hierarchy.direct_children(open_inputs(spark, data_dir).modeled("label"))

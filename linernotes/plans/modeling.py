@@ -5,7 +5,7 @@ Each ``model_*`` plan replaces one table, checks its key and returns the stored
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.catalog.modeling import band_mentions
+from linernotes.catalog import modeling
 from linernotes.jobs import label_delivery
 from linernotes.jobs.loading import store_trusted
 from linernotes.jobs.nested_catalog import model_table
@@ -75,10 +75,19 @@ def model_variations(spark: SparkSession, data_dir: str, out: str | None = None)
 def model_band(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the bands that artists list, then replace that table with its own distinct rows."""
     modeled = Warehouse(spark, out).nested_modeled
-    per_member = modeled.replace("band", band_mentions(open_inputs(spark, data_dir).trusted("artist")))
+    artists = open_inputs(spark, data_dir).trusted("artist")
+    per_member = modeled.replace("band", modeling.band_mentions(artists))
     return store_checked(modeled, "band", per_member.distinct(), "id").rows
 
 
+def canonical_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each band id once, under the spelling that most of its members use.
+
+    The band table keeps every spelling, so joining it on ``id`` multiplies rows. This does not.
+    """
+    return modeling.canonical_bands(open_inputs(spark, data_dir).trusted("artist"))
+
+
 def merge_label_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the staged labels, then insert, update and remove labels as the JSON delivery says."""
     data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)

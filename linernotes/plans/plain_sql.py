@@ -1,12 +1,14 @@
 """What each plan returns, stated as plainly as possible in DuckDB's SQL.
 
-``sql/<plan>.sql`` reads the staged tables under their own names and uses none of the plan's
-rewrites, so the tests compare two independent accounts. A first line ``-- with: a, b`` makes the
-shared relations ``sql/inputs/a.sql`` and ``sql/inputs/b.sql`` available.
+``sql/<module>/<plan>.sql`` reads the staged tables under their own names and uses none of the
+plan's rewrites, so the tests compare two independent accounts. A first line ``-- with: a, b`` makes
+the shared relations ``sql/inputs/a.sql`` and ``sql/inputs/b.sql`` available.
 """
 
 from importlib.resources import files
 
+from linernotes.plans.registry import all_plans, topic_of
+
 _FOLDER = files("linernotes.plans") / "sql"
 _HEADER = "-- with:"
 
@@ -34,5 +36,5 @@ def with_inputs(sql: str) -> str:
 
 def plain_sql(plan_name: str) -> str | None:
     """The statement for a plan, or ``None`` if its result is an estimate or otherwise open."""
-    path = _FOLDER / f"{plan_name}.sql"
+    path = _FOLDER / topic_of(all_plans()[plan_name]) / f"{plan_name}.sql"
     return with_inputs(path.read_text()) if path.is_file() else None

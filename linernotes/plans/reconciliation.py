@@ -78,6 +78,16 @@ def shared_url_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_urls(spark, data_dir).agg(F.count("*").alias("n_links"))
 
 
+def near_shared_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that ``shared_urls`` misses because the catalogues write an address differently.
+
+    Case, scheme, ``www``, a fragment, a tracking query and final slashes are overlooked.
+    """
+    data = open_inputs(spark, data_dir)
+    artists, labels = data.trusted("artist"), data.trusted("label")
+    return reconciliation.near_urls(data.typed("url"), artists, labels)
+
+
 def classified_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL as flat only, nested only or shared."""
     data = open_inputs(spark, data_dir)

@@ -48,3 +48,8 @@ def all_plans() -> dict[str, Plan]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def topic_of(plan: Plan) -> str:
+    """The name of the module that a plan is written in."""
+    return plan.__module__.rpartition(".")[2]

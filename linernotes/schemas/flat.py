@@ -81,7 +81,9 @@ def _code_list(*kept: str) -> FlatTable:
     )
 
 
-_DATES = {f"{end}_{part}": INTEGER for end in ("begin", "end") for part in ("year", "month", "day")}
+DATE_PARTS = [f"{end}_{part}" for end in ("begin", "end") for part in ("year", "month", "day")]
+
+_DATES = dict.fromkeys(DATE_PARTS, INTEGER)
 _EDITS = {"edits_pend": UNMODELED_NUMBER, "last_up": UNMODELED_TIME}
 _EDITS_AS_TEXT = dict.fromkeys(_EDITS, UNMODELED_TEXT)
 
@@ -191,6 +193,8 @@ ENTITIES = {
     ),
 }
 
+DATED_ENTITIES = [name for name, table in ENTITIES.items() if "begin_year" in table.columns]
+
 CODE_LISTS = {
     "area_type": _code_list("comment"),
     "artist_type": _code_list(),
