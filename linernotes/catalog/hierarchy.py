@@ -123,7 +123,7 @@ def _ownership(labels: DataFrame) -> DataFrame:
 
 
 def topmost_owners(labels: DataFrame) -> DataFrame:
-    """Every label's root owner and depth, or ``reaches_cycle`` if its chain of owners never ends."""
+    """Every label's root owner and depth, or ``reaches_cycle`` if its owners never end."""
     ownership = _ownership(labels)
     roots = ownership.where(F.isnull("parent")).select(F.col("node").alias("root"), "name")
     return flatten_fields(

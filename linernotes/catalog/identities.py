@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.cells import null_if_empty
 from linernotes.operators.components import connected_components, describe_clusters
-from linernotes.operators.joins import lookup_join
 from linernotes.operators.sets import stack
 from linernotes.storage.scratch import materialize
 
 
 def cluster_aliases(artists: DataFrame) -> DataFrame:
-    """``(artist_id, cluster_id, cluster_size)`` for every artist id and every id it is aliased to."""
+    """``(artist_id, cluster_id, cluster_size)`` for every artist id and each of its aliases."""
     links = artists.where(F.isnotnull("id.val")).select(
         F.col("id.val").alias("src"), F.explode_outer("aliases.name.zid").alias("dst")
     )
@@ -65,9 +64,11 @@ def cluster_labels(flat_label: DataFrame, labels: DataFrame) -> DataFrame:
     members = (
         stack({"flat": flat_members, "nested": nested_members}, "source")
         .join(components.withColumn("in_graph", F.lit(True)), ["in_graph", "node"], "left")
-        .select("source", "label_id", "in_graph", F.coalesce("component", "node").alias("component"))
+        .withColumn("component", F.coalesce("component", "node"))
+        .select("source", "label_id", "in_graph", "component")
     )
-    clustered = describe_clusters(members, F.struct("source", "label_id"), ["in_graph", "component"])
+    record = F.struct("source", "label_id")
+    clustered = describe_clusters(members, record, ["in_graph", "component"])
     return clustered.select(
         "source",
         "label_id",

@@ -31,7 +31,8 @@ def listed_urls(documents: DataFrame, id_name: str) -> DataFrame:
 def url_listings(artists: DataFrame, labels: DataFrame) -> DataFrame:
     """``(url_type, url, nested_id)`` for the addresses of band members and of labels."""
     owners = {"Artist": band_members(artists), "Label": labels}
-    return stack({kind: listed_urls(rows, "nested_id") for kind, rows in owners.items()}, "url_type")
+    listings = {kind: listed_urls(rows, "nested_id") for kind, rows in owners.items()}
+    return stack(listings, "url_type")
 
 
 def _nested_entries(artists: DataFrame) -> DataFrame:
@@ -47,13 +48,15 @@ def shared_artist_names(flat_artist: DataFrame, artists: DataFrame) -> DataFrame
 
 
 def artist_match_pairs(flat_artist: DataFrame, artists: DataFrame) -> DataFrame:
-    """The id crosswalk: each nested person or band with each flat artist of its name or sort name."""
+    """The id crosswalk: each nested person or band with the flat artists named or sorted so."""
     spellings = ["artist_name", "sort_name"]
     flat = flat_artist.select(F.col("artist_id").alias("flat_id"), *spellings)
     pairs = any_key_join(_nested_entries(artists).distinct(), flat, "nested_name", spellings)
     by_name, by_sort_name = (F.col(spelling) == F.col("nested_name") for spelling in spellings)
     matched_on = F.when(by_name & by_sort_name, "both").when(by_name, "name").otherwise("sort_name")
-    return pairs.select("kind", "nested_id", "nested_name", "flat_id", matched_on.alias("matched_on"))
+    return pairs.withColumn("matched_on", matched_on).select(
+        "kind", "nested_id", "nested_name", "flat_id", "matched_on"
+    )
 
 
 def unmatched_members(flat_artist: DataFrame, artists: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def count_bands(flat_artist: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def url_owners(flat_url: DataFrame, artists: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each flat URL with the number of artists and labels claiming it, and its owner if just one."""
+    """Each flat URL with how many artists and labels claim it, and its owner if just one does."""
 
     def claims_of(documents: DataFrame) -> DataFrame:
         claims = flatten_fields(

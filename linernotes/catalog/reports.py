@@ -12,7 +12,7 @@ from linernotes.operators.ordering import top_k
 from linernotes.schemas.flat import ALBUM_GROUP_TYPE, NO_ARTIST, UNKNOWN_ARTIST, VARIOUS_ARTISTS
 from linernotes.storage.scratch import materialize
 
-# How many of the lowest ids a ranking by id tries before it looks at all of them.
+# How many low ids a ranking by id tries before it looks at all of them.
 IDS_TRIED_FIRST = 2_000
 
 
@@ -152,20 +152,31 @@ def artists_by_lifespan(artist: DataFrame, area: DataFrame, area_id: int, k: int
     return top_k(residents, [year_span(F.col("begin_date"), F.col("end_date")).desc(), "id"], k)
 
 
+def _last_id_that_can_win(recording: DataFrame, artist: DataFrame, k: int) -> Column:
+    """An id that none of the artists' first ``k`` recordings exceeds.
+
+    The lowest id of each of a fixed number of buckets is tried. If ``k`` of those belong to the
+    artists, the k-th is such an id. If not, nothing is ruled out.
+    """
+    lowest = recording.groupBy(F.pmod("rec_id", IDS_TRIED_FIRST)).agg(
+        F.min("rec_id").alias("rec_id"), F.min_by("artist_id", "rec_id").alias("artist_id")
+    )
+    kth = F.get(F.sort_array(F.collect_list("rec_id")), k - 1)
+    found = artist.join(F.broadcast(lowest), "artist_id")
+    return found.agg(F.coalesce(kth, F.lit(2**63 - 1))).scalar()
+
+
 def recent_artist_recordings(
     artist: DataFrame, recording: DataFrame, after: int, k: int
 ) -> DataFrame:
     """The first recordings, by id, of artists who began after a year.
 
-    Joining every recording to find ``k`` of them would shuffle the largest table. So the lowest ids
-    are tried first: if ``k`` of them qualify, no greater id can win. If not, all are joined.
+    Ids that provably cannot win stay out of the join, which spares a shuffle of the largest table.
     """
     recent = artist.where(F.col("begin_year") > after)
-    lowest = top_k(recording.select("rec_id", "artist_id"), ["rec_id"], IDS_TRIED_FIRST)
-    found = lowest.join(recent, "artist_id")
-    last_possible = found.agg(F.when(F.count("*") >= k, F.max("rec_id")).otherwise(2**63 - 1))
+    contenders = recording.where(F.col("rec_id") <= _last_id_that_can_win(recording, recent, k))
     recorded = flatten_fields(
-        recording.where(F.col("rec_id") <= last_possible.scalar()).join(recent, "artist_id"),
+        contenders.join(recent, "artist_id"),
         art_id="artist_id",
         name="artist_name",
         begin_date="begin_year",

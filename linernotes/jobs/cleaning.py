@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from linernotes.concurrency import run_for_each, run_together
+from linernotes.concurrency import run_together
 from linernotes.errors import UnreadableValueError
 from linernotes.jobs.storing import StoredTable, store_checked
 from linernotes.operators.cleaning import cast_rejects, clean, cleaning_stages, project_model
@@ -66,8 +66,6 @@ def model_code_lists(
     """
     if not replace:
         modeled.require_absent(*staged)
-
-    def store(name: str) -> DataFrame:
-        return modeled.replace(name, project_model(staged[name], CODE_LISTS[name].modeled_schema))
-
-    return run_for_each(modeled.spark, staged, store)
+    return modeled.replace_all(
+        {name: project_model(staged[name], CODE_LISTS[name].modeled_schema) for name in staged}
+    )

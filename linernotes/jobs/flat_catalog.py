@@ -1,35 +1,36 @@
 """Build the flat catalogue: dump files to staging tables, typed tables and key audits."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linernotes.catalog.audits import flat_foreign_keys, flat_primary_keys
-from linernotes.concurrency import run_for_each, run_together
+from linernotes.concurrency import run_for_each
 from linernotes.errors import CatalogError
 from linernotes.jobs.loading import load_dumps
 from linernotes.operators.cleaning import clean
-from linernotes.operators.sets import stack
 from linernotes.schemas.flat import CODE_LISTS, FLAT_TABLES
 from linernotes.sources.budget import DUMP_BUDGET
 from linernotes.sources.dumps import find_dumps
 from linernotes.sources.lines import read_lines
-from linernotes.storage.warehouse import Warehouse
-
+from linernotes.storage.warehouse import Layer, Warehouse
 
-def _null_cells(tables: dict[str, DataFrame]) -> DataFrame:
-    """Null cells per table. In a code list only the name counts; the rest is optional."""
 
-    def per_row(name: str) -> DataFrame:
-        columns = ["name"] if name in CODE_LISTS else tables[name].columns
-        return tables[name].select(sum(F.isnull(c).cast("long") for c in columns).alias("n"))
+def _store_typed(modeled: Layer, name: str, staged: DataFrame) -> tuple[DataFrame, int]:
+    """Replace a typed table, and count its null cells during the write instead of in a new scan.
 
-    rows = stack({name: per_row(name) for name in tables}, "table_name")
-    return rows.groupBy("table_name").agg(F.sum("n").alias("n_null_cells"))
+    In a code list only the name counts, because the other columns are optional.
+    """
+    schema = FLAT_TABLES[name].modeled_schema
+    counted = ["name"] if name in CODE_LISTS else schema.names
+    null_cells = F.expr(" + ".join(f"count_if(`{column}` IS NULL)" for column in counted))
+    observation = Observation()
+    typed = clean(staged, schema).observe(observation, null_cells.alias("n_null_cells"))
+    return modeled.replace(name, typed, schema), observation.get["n_null_cells"]
 
 
-def build_flat_catalog(warehouse: Warehouse, dump_dir: str, max_bad: int = DUMP_BUDGET) -> DataFrame:
+def build_flat_catalog(
+    warehouse: Warehouse, dump_dir: str, max_bad: int = DUMP_BUDGET
+) -> DataFrame:
     """Load, type and audit all twenty dumps of ``dump_dir``, replacing the earlier catalogue.
 
     A table's dump is every file or folder named after it, such as ``area.tsv`` or ``area-2.tsv``.
@@ -41,19 +42,18 @@ def build_flat_catalog(warehouse: Warehouse, dump_dir: str, max_bad: int = DUMP_
         raise CatalogError(f"{dump_dir} holds no dump of {', '.join(missing)}.")
     lines = {name: read_lines(spark, dumps[name]) for name in FLAT_TABLES}
     staged = load_dumps(lines, warehouse.flat_staging, max_bad).tables
-
-    def model(name: str) -> DataFrame:
-        schema = FLAT_TABLES[name].modeled_schema
-        return modeled.replace(name, clean(staged[name], schema), schema)
-
-    typed = run_for_each(spark, staged, model)
-    primary_keys, _ = run_together(
-        spark,
-        partial(modeled.replace, "primary_key_audit", flat_primary_keys(typed.get, typed)),
-        partial(modeled.replace, "foreign_key_audit", flat_foreign_keys(typed.get)),
-    )
-    return (
-        primary_keys.select("table_name", "n_rows", F.col("n_distinct").alias("n_ids"), "is_key")
-        .join(_null_cells(typed), "table_name", "left")
-        .fillna(0, ["n_null_cells"])
+    stored = run_for_each(spark, staged, lambda name: _store_typed(modeled, name, staged[name]))
+    typed = {name: rows for name, (rows, _) in stored.items()}
+    audits = {
+        "primary_key_audit": flat_primary_keys(typed.get, typed),
+        "foreign_key_audit": flat_foreign_keys(typed.get),
+    }
+    primary_keys = modeled.replace_all(audits)["primary_key_audit"]
+    null_cells = F.map_from_arrays(F.lit(list(stored)), F.lit([n for _, n in stored.values()]))
+    return primary_keys.select(
+        "table_name",
+        "n_rows",
+        F.col("n_distinct").alias("n_ids"),
+        "is_key",
+        null_cells[F.col("table_name")].cast("long").alias("n_null_cells"),
     )

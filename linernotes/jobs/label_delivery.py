@@ -5,13 +5,10 @@ then ``updated`` if the first load knew its id and ``inserted`` if not. The ids
 discredited ones included, are kept in ``label_staged_ids``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.catalog.modeling import label_table, trusted
-from linernotes.concurrency import run_together
 from linernotes.operators.versions import latest_per_key
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.sources.json_documents import parse_json
@@ -27,15 +24,12 @@ def _latest_documents(labels: DataFrame) -> DataFrame:
 
 def store_current_labels(warehouse: Warehouse, staged_labels: DataFrame) -> DataFrame:
     """Start ``label_current`` afresh from the staged documents."""
-    modeled = warehouse.nested_modeled
     current = label_table(trusted(_latest_documents(staged_labels)))
     ids = staged_labels.select(F.col("id.val").alias("label_id")).dropna().distinct()
-    stored, _ = run_together(
-        warehouse.spark,
-        partial(modeled.replace, "label_current", current.withColumn("origin", F.lit("staged"))),
-        partial(modeled.replace, "label_staged_ids", ids),
+    stored = warehouse.nested_modeled.replace_all(
+        {"label_current": current.withColumn("origin", F.lit("staged")), "label_staged_ids": ids}
     )
-    return stored
+    return stored["label_current"]
 
 
 def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
 """Give every named parent label a row of its own."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from linernotes.catalog.hierarchy import backfill_parents, mint_parent_ids
-from linernotes.concurrency import run_together
 from linernotes.operators.integrity import ForeignKey, audit_foreign_keys, audit_key
 from linernotes.storage.warehouse import Layer
 
@@ -27,11 +24,10 @@ def repair_labels(modeled: Layer, label: DataFrame) -> DataFrame:
 
 def audit_repair(modeled: Layer, label_final: DataFrame, label_url: DataFrame) -> None:
     """Store the audits of the repaired table's key and of what points to it."""
-    links = audit_foreign_keys(
-        {"label_final": label_final, "label_url": label_url}, _LINKS_TO_LABELS
-    )
-    run_together(
-        modeled.spark,
-        partial(modeled.replace, "label_final_key_audit", audit_key(label_final, "label_id")),
-        partial(modeled.replace, "label_final_link_audit", links),
+    tables = {"label_final": label_final, "label_url": label_url}
+    modeled.replace_all(
+        {
+            "label_final_key_audit": audit_key(label_final, "label_id"),
+            "label_final_link_audit": audit_foreign_keys(tables, _LINKS_TO_LABELS),
+        }
     )

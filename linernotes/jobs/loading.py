@@ -35,7 +35,7 @@ def _stage(
     screening = enforce_bad_record_budget(feeds, max_bad)
     outputs = {feed: to_rows(lines) for feed, lines in screening.accepted.items()}
     outputs |= {"load_report": screening.files, "malformed_lines": screening.malformed}
-    stored = run_for_each(staging.spark, outputs, lambda name: staging.replace(name, outputs[name]))
+    stored = staging.replace_all(outputs)
     return Load({feed: stored[feed] for feed in feeds}, stored["load_report"])
 
 
@@ -58,11 +58,8 @@ def load_documents(
 
 def store_trusted(documents: Mapping[str, DataFrame], staging: Layer) -> dict[str, DataFrame]:
     """Replace ``<kind>_clean`` with the documents that are not discredited, nesting intact."""
-    return run_for_each(
-        staging.spark,
-        documents,
-        lambda kind: staging.replace(f"{kind}_clean", trusted(documents[kind])),
-    )
+    stored = staging.replace_all({f"{kind}_clean": trusted(documents[kind]) for kind in documents})
+    return {kind: stored[f"{kind}_clean"] for kind in documents}
 
 
 def with_totals_per_file(

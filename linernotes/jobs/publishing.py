@@ -15,7 +15,7 @@ def publish(warehouse: Warehouse, view: views.View, **inputs: tuple[Layer, str])
 
 
 def publish_dashboards(warehouse: Warehouse) -> DataFrame:
-    """Publish the three dashboards on the typed flat tables; returns ``(view_name, caption, n)``."""
+    """Publish the three dashboards on the typed flat tables; gives ``(view_name, caption, n)``."""
     dashboards = [
         (views.artist_genders(), ["artist", "gender"], "type", "counts"),
         (views.top_start_cities(), ["artist", "area"], "start_city", "num_artists"),
@@ -36,7 +36,8 @@ def _count_categories(rows: DataFrame, column: str, categories: tuple[str, ...])
 def publish_overlap(warehouse: Warehouse) -> DataFrame:
     """Publish the three views that compare the built catalogues, and count their categories."""
     flat, nested = warehouse.flat_modeled, warehouse.nested_modeled
-    artists, labels, urls = views.classified_artists(), views.classified_labels(), views.shared_urls()
+    artists, labels = views.classified_artists(), views.classified_labels()
+    urls = views.shared_urls()
     artist_rows = publish(warehouse, artists, flat=(flat, "artist"), nested=(nested, "artist"))
     label_rows = publish(warehouse, labels, flat=(flat, "label"), nested=(nested, "label_final"))
     url_rows = publish(

@@ -15,7 +15,7 @@ HOLD_OUT_EVERY = 5
 
 
 def split_by_id(row_id: Column, has_answer: Column, without_answer: str = "unlabeled") -> Column:
-    """``train``, ``test`` or ``without_answer``. The id decides, so a row's copies stay together."""
+    """``train``, ``test`` or ``without_answer``. The id decides, so copies stay together."""
     known = F.when(row_id % HOLD_OUT_EVERY == 0, "test").otherwise("train")
     return F.when(has_answer, known).otherwise(without_answer)
 

@@ -15,9 +15,9 @@ TOLERANCE = 1e-9
 
 
 def _fit_weights(values: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method on the ridge-penalised log loss."""
+    """Newton's method on the log loss, with a ridge penalty on all but the first weight."""
     shares, weights = counts / counts.sum(), np.zeros(values.shape[1])
-    penalty = REGULARIZATION * np.eye(len(weights))
+    penalty = REGULARIZATION * np.diag(np.arange(len(weights)) > 0)
     for _ in range(MAX_STEPS):
         predicted = 1 / (1 + np.exp(-values @ weights))
         slope = values.T @ (shares * (predicted - outcomes)) + penalty @ weights

@@ -26,8 +26,10 @@ _FEATURES = ["same_title", "same_core", "similarity", "rivalry"]
 def _title_forms(title: str, side: str) -> list[Column]:
     """A title's words, with and without its edition notes."""
     text = F.coalesce(title, F.lit(""))
-    forms = {"title": text, "core": F.regexp_replace(text, _EDITION_NOTES, " ")}
-    return [F.array_join(words(form), " ").alias(f"{side}_{name}") for name, form in forms.items()]
+    bare = F.regexp_replace(text, _EDITION_NOTES, " ")
+    whole, core = (F.array_join(words(form), " ") for form in (text, bare))
+    core = F.when(bare == text, whole).otherwise(core)
+    return [whole.alias(f"{side}_title"), core.alias(f"{side}_core")]
 
 
 def _title_clues(side: str) -> Column:

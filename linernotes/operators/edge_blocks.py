@@ -25,10 +25,13 @@ def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     _, first_seen, numbers = np.unique(ranks, return_index=True, return_inverse=True)
     nodes = ends[first_seen]
     roots = nodes[_lowest_connected(len(nodes), *np.split(numbers, 2))]
-    return pa.record_batch({"node": nodes, "root": roots, "opens_block": np.arange(len(nodes)) == 0})
+    is_first = np.arange(len(nodes)) == 0
+    return pa.record_batch({"node": nodes, "root": roots, "opens_block": is_first})
 
 
-def contract_blocks(batches: Iterable[pa.RecordBatch], block_edges: int) -> Iterator[pa.RecordBatch]:
+def contract_blocks(
+    batches: Iterable[pa.RecordBatch], block_edges: int
+) -> Iterator[pa.RecordBatch]:
     """Map each node of each block of edges to the lowest-ranked node that it reaches there."""
     block, n_edges = [], 0
     for batch in batches:

@@ -10,7 +10,6 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import lookup_join
 from linernotes.operators.sets import union_all
 from linernotes.storage.scratch import materialize_measured
 
@@ -89,7 +88,7 @@ def _double(state: DataFrame, span: int) -> DataFrame:
 
 
 def _measure_subtrees(links: DataFrame) -> DataFrame:
-    """Every node with ``on_cycle``; its subtree if it is not, and its place on the cycle if it is."""
+    """Every node with ``on_cycle``: its place on the cycle if it is, its subtree if it is not."""
     state = links.select(
         "node",
         "parent",

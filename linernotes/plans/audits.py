@@ -33,27 +33,44 @@ def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_flat_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the id of each staged flat entity is a key, and how many ids repeat."""
+    """Whether the id of each staged flat entity is a key, and how many ids repeat.
+
+    Nothing enforces keys in the dumps, and overlapping loads repeat rows. Run this before trusting
+    a join on an id.
+    """
     return audits.flat_primary_keys(open_inputs(spark, data_dir).raw, ENTITIES)
 
 
 def audit_flat_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and dangling values along the seventeen relationships of the flat catalogue."""
+    """Missing and dangling values along the seventeen relationships of the flat catalogue.
+
+    A null reference is merely unknown, while an orphan points to a row that was lost, so the two
+    are counted apart.
+    """
     return audits.flat_foreign_keys(open_inputs(spark, data_dir).typed)
 
 
 def audit_nested_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which natural keys of the tables modeled from nested documents hold."""
+    """Which natural keys of the tables modeled from nested documents hold.
+
+    Unnesting repeats ids and URLs, which is why most of those tables get a generated key.
+    """
     return audits.nested_primary_keys(open_inputs(spark, data_dir).modeled)
 
 
 def audit_nested_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and dangling values among the modeled nested tables, before any repair."""
+    """Missing and dangling values among the modeled nested tables, before any repair.
+
+    The orphans of ``label.par_id`` are what ``repair_label_parents`` deals with.
+    """
     return audits.nested_foreign_keys(open_inputs(spark, data_dir).modeled)
 
 
 def unused_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that no row uses, in the nine lists that a relationship points to."""
+    """The codes that no row uses, in the nine lists that a relationship points to.
+
+    The foreign key audit in reverse. A common code that turns up here suggests a misread column.
+    """
     return audits.unused_codes(open_inputs(spark, data_dir).typed)
 
 
@@ -123,7 +140,11 @@ def audit_dates(spark: SparkSession, data_dir: str, pivot: int = 20) -> DataFram
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How completely each catalogue describes its artists and labels, column by column."""
+    """How completely each catalogue describes its artists and labels, column by column.
+
+    Shows which catalogue is the better source for a field. Nulls, empty text and empty lists are
+    unfilled.
+    """
     data = open_inputs(spark, data_dir)
     flat = {f"flat_{kind}": data.typed(kind) for kind in DOCUMENTS}
     nested = {f"nested_{kind}": data.trusted(kind).drop("doc_no") for kind in DOCUMENTS}
@@ -131,7 +152,10 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of the large tables' key columns: a screen before the exact audit."""
+    """Estimated distinct values of the large tables' key columns.
+
+    A quick screen before the exact audit: one scan, and only fixed-size sketches are shuffled.
+    """
     data = open_inputs(spark, data_dir)
     estimates = {
         name: estimate_cardinality(data.typed(name), columns)

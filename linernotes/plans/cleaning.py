@@ -98,7 +98,11 @@ def clean_work(spark: SparkSession, data_dir: str, out: str | None = None, **opt
 def trial_clean_area(
     spark: SparkSession, data_dir: str, out: str | None = None, n_rows: int = 500
 ) -> DataFrame:
-    """Try the area job on a sample, and count the trial table's rows, ids and unknown types."""
+    """Try the area job on a sample, and count the trial table's rows, ids and unknown types.
+
+    A cheap rehearsal before a full run. It writes ``area_trial`` and a snapshot of each stage, and
+    leaves ``area`` alone.
+    """
     data = open_inputs(spark, data_dir)
     trial = try_cleaning(Warehouse(spark, out), "area", data.raw("area"), ENTITIES["area"], n_rows)
     decoded = trial.rows.join(data.typed("area_type"), F.col("area_type") == F.col("code"), "left")
@@ -110,7 +114,11 @@ def trial_clean_area(
 
 
 def strict_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text in the staged entities that would stop a strict cleaning run."""
+    """Every text in the staged entities that would stop a strict cleaning run.
+
+    Ordinary cleaning turns such values into nulls. This shows what it would lose, how often, and
+    one id to look up for each.
+    """
     data = open_inputs(spark, data_dir)
     return cleaning.cast_rejects(
         {name: (data.raw(name), ENTITIES[name].modeled_schema) for name in STAGED_ENTITIES}
@@ -120,7 +128,11 @@ def strict_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_lookups(
     spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Store the ten code lists, uncleaned, with only their modeled columns; return them together."""
+    """Store the ten code lists, uncleaned, with only their modeled columns; return them as one.
+
+    Every report decodes through these lists, so existing ones are only overwritten with
+    ``replace``.
+    """
     data = open_inputs(spark, data_dir)
     staged = {name: data.raw(name) for name in CODE_LISTS}
     stored = model_code_lists(staged, Warehouse(spark, out).flat_modeled, replace)
@@ -133,7 +145,11 @@ def model_lookups(
 
 
 def assemble_dates(spark: SparkSession, data_dir: str, pivot: int = 20) -> DataFrame:
-    """The real begin and end date of every dated row; two-digit years up to ``pivot`` are 20xx."""
+    """The real begin and end date of every dated row; two-digit years up to ``pivot`` are 20xx.
+
+    The dumps hold year, month and day apart, and some years have lost their century. A date with a
+    missing part or a day that does not exist is null.
+    """
     data = open_inputs(spark, data_dir)
     parts = {
         name: data.typed(name).select(F.col(ENTITIES[name].key).alias("entity_id"), *DATE_PARTS)
@@ -143,7 +159,7 @@ def assemble_dates(spark: SparkSession, data_dir: str, pivot: int = 20) -> DataF
 
 
 def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place's latitude and longitude."""
+    """Every place's latitude and longitude; both null if the text is malformed or off the globe."""
     places = enrichment.with_position(open_inputs(spark, data_dir).typed("place"))
     return places.select("place_id", "latitude", "longitude")
 

@@ -151,7 +151,8 @@ def release_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     area = data.typed("area")
     homes = flatten_fields(area, area_id="area_id", home_area="area_name")
     starts = flatten_fields(area, begin_area_id="area_id", start_area="area_name")
-    artists = data.typed("artist").join(homes, "area_id", "left").join(starts, "begin_area_id", "left")
+    at_home = data.typed("artist").join(homes, "area_id", "left")
+    artists = at_home.join(starts, "begin_area_id", "left")
     credited = data.typed("release").join(artists, "artist_id")
     return credited.select("rel_id", "rel_name", "artist_name", "home_area", "start_area")
 
@@ -165,7 +166,7 @@ def places_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recording or recordings of the greatest length."""
-    recording = open_inputs(spark, data_dir).typed("recording").select("rec_id", "rec_name", "length")
+    recording = open_inputs(spark, data_dir).typed("recording").drop("artist_id", "comment")
     return recording.where(F.col("length") == recording.agg(F.max("length")).scalar())
 
 
@@ -223,8 +224,9 @@ def commonest_titles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def artists_by_debut(spark: SparkSession, data_dir: str) -> DataFrame:
     """All artists, the latest to begin first and the undated last."""
-    artist = open_inputs(spark, data_dir).typed("artist").select("artist_id", "artist_name", "begin_year")
-    return artist.orderBy(F.desc("begin_year"), "artist_id")
+    artist = open_inputs(spark, data_dir).typed("artist")
+    debuts = artist.select("artist_id", "artist_name", "begin_year")
+    return debuts.orderBy(F.desc("begin_year"), "artist_id")
 
 
 def label_register(spark: SparkSession, data_dir: str) -> DataFrame:

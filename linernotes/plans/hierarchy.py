@@ -14,7 +14,11 @@ def find_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mint_missing_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new id for each missing parent, consecutive above all ids in use and the same in each run."""
+    """A new id for each missing parent, consecutive above all ids in use and equal in each run.
+
+    The ids that children give for a lost parent cannot be kept: some are null, and some stand for
+    two different names.
+    """
     return hierarchy.mint_parent_ids(open_inputs(spark, data_dir).modeled("label"))
 
 
@@ -25,7 +29,11 @@ def append_parent_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_label_parents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store and audit the label table in which every named parent exists and is pointed to."""
+    """Store and audit the label table in which every named parent exists and is pointed to.
+
+    Documents get lost, but their children still name them. Each such parent becomes a stub with a
+    new id, marked ``is_stub``, and ``label_parent_ids`` records the old id and name behind it.
+    """
     data, modeled = open_inputs(spark, data_dir), Warehouse(spark, out).nested_modeled
     repaired = label_repair.repair_labels(modeled, data.modeled("label"))
     label_repair.audit_repair(modeled, repaired, data.modeled("label_url"))
@@ -46,16 +54,28 @@ def label_children(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sublabel_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the parents' lists of sublabels and the children's parents disagree."""
+    """Where the parents' lists of sublabels and the children's parents disagree.
+
+    The built catalogue keeps only the children's side, so this is what dropping the lists would
+    lose or contradict.
+    """
     data = open_inputs(spark, data_dir)
     return hierarchy.link_conflicts(data.modeled("label"), data.modeled("sublabel"))
 
 
 def label_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label's topmost owner and depth, with ownership cycles flagged."""
+    """Every label's topmost owner and depth, with ownership cycles flagged.
+
+    For rolling figures up to the company behind a label. Each id's latest document names its
+    parent, and chains may be of any length.
+    """
     return hierarchy.topmost_owners(open_inputs(spark, data_dir).trusted("label"))
 
 
 def label_family_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label's number of direct and indirect sublabels."""
+    """Every label's number of direct and indirect sublabels.
+
+    Also gives the number of levels below it. Labels on an ownership cycle own each other, but never
+    themselves.
+    """
     return hierarchy.label_families(open_inputs(spark, data_dir).trusted("label"))

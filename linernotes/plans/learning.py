@@ -1,4 +1,8 @@
-"""Plans that learn to fill gaps. Each stores its predictions and their accuracy on held-out rows."""
+"""Plans that learn to fill gaps in the flat catalogue.
+
+Rows that have the answer are split by id: four fifths train the model and one fifth tests it. Each
+plan stores its predictions in the reporting layer, with their test accuracy in a table beside them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,11 @@ from linernotes.storage.warehouse import Warehouse
 
 
 def classify_artist_kind(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Whether each flat artist is a person or a band, also where the catalogue does not say."""
+    """Whether each flat artist is a person or a band, also where the catalogue does not say.
+
+    Learned from how a name is written and sorted, which details are filled, and how the nested
+    catalogue uses the name.
+    """
     data = open_inputs(spark, data_dir)
     return publish_predictions(
         Warehouse(spark, out).reporting,
@@ -26,7 +34,11 @@ def classify_artist_kind(spark: SparkSession, data_dir: str, out: str | None = N
 def predict_release_language(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """The likeliest language of each release title, measured against always guessing the commonest."""
+    """The likeliest language of each release, from its title alone.
+
+    Fills the gaps in the language report. Its accuracy is stored beside that of always guessing the
+    commonest language.
+    """
     predictions, commonest = predict_languages(open_inputs(spark, data_dir).typed("release"))
     return publish_predictions(
         Warehouse(spark, out).reporting,
@@ -39,7 +51,11 @@ def predict_release_language(
 
 
 def recover_release_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """A proposed release group for each orphan release, and for each held-out one."""
+    """A proposed release group for each orphan release, and for each held-out one.
+
+    Narrows ``orphan_release_candidates`` down to one group of the same artist, with a ``score`` by
+    which an editor can accept or review it.
+    """
     data = open_inputs(spark, data_dir)
     return publish_predictions(
         Warehouse(spark, out).reporting,

@@ -7,29 +7,49 @@ from linernotes.plans.inputs import open_inputs
 
 
 def link_event_setlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists and works that each concert's set list mentions."""
+    """The artists and works that each concert's set list mentions.
+
+    Events have no foreign key to either, but their set lists embed UUIDs. One that nothing holds
+    keeps a row with a null ``target_id``.
+    """
     data = open_inputs(spark, data_dir)
     return linking.setlist_mentions(data.typed("event"), data.raw("artist"), data.raw("work"))
 
 
 def link_works_to_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each composition, the recordings and performers that share its title."""
+    """For each composition, the recordings and performers that share its title.
+
+    No key connects works and recordings, so titles are compared without case and trailing notes
+    such as ``(live)``. The counts show how ambiguous each match is.
+    """
     data = open_inputs(spark, data_dir)
     return linking.recordings_of_works(data.typed("work"), data.typed("recording"))
 
 
 def link_urls_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flat URL with the flat artist or label whose name the address itself spells."""
+    """Every flat URL with the flat artist or label whose name the address itself spells.
+
+    Finds owners for addresses that the nested catalogue does not list. Where namesakes compete,
+    they are counted and no owner is named.
+    """
     data = open_inputs(spark, data_dir)
     return linking.owners_by_wording(data.typed("url"), data.typed("artist"), data.typed("label"))
 
 
 def alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested artist ids that are one act under different names."""
+    """The nested artist ids that are one act under different names.
+
+    Alias links are followed in both directions and through any number of steps. A cluster is named
+    after its smallest id.
+    """
     return identities.cluster_aliases(open_inputs(spark, data_dir).trusted("artist"))
 
 
 def label_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of both catalogues, grouped into candidate identities by names and URLs."""
+    """The labels of both catalogues, grouped into candidate identities by names and URLs.
+
+    Labels that share either are linked, directly or through others. The clusters are proposals for
+    a merge; a very large one points to a generic name or address.
+    """
     data = open_inputs(spark, data_dir)
     return identities.cluster_labels(data.typed("label"), data.trusted("label"))

@@ -23,7 +23,11 @@ from linernotes.storage.warehouse import Warehouse
 
 
 def ingest_flat_dumps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stage the event and work dumps, and report for each file what was read, refused and loaded."""
+    """Stage the event and work dumps, and report what each file held and what was loaded.
+
+    A few broken lines are normal and go to ``malformed_lines``. More than 100 suggest a damaged
+    file, which loads nothing while the others go ahead. Loading again replaces the tables.
+    """
     data = open_inputs(spark, data_dir)
     lines = {feed: data.lines(feed) for feed in ARCHIVED_DUMPS}
     load = loading.load_dumps(lines, Warehouse(spark, out).flat_staging)
@@ -31,7 +35,11 @@ def ingest_flat_dumps(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def ingest_nested_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stage the JSON deliveries with a trusted copy of each, and report on every file."""
+    """Stage the JSON deliveries with a trusted copy of each, and report on every file.
+
+    A line that is cut or has a value of the wrong kind loads none of its fields and goes to
+    ``malformed_lines``. A file with more than 10,000 of them is refused whole.
+    """
     data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging
     load = loading.load_documents({kind: data.lines(f"{kind}_json") for kind in DOCUMENTS}, staging)
     trusted = loading.store_trusted(load.tables, staging)
@@ -43,14 +51,22 @@ def ingest_nested_json(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def infer_dump_schema(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stage the event and work dumps without their layouts, and describe the fields detected."""
+    """Stage the event and work dumps without their layouts, and describe the fields detected.
+
+    For dumps that come undocumented. Columns are named by type and position, and the counts show
+    when a column is text only because of a few null markers.
+    """
     data = open_inputs(spark, data_dir)
     lines = {feed: data.lines(feed) for feed in ARCHIVED_DUMPS}
     return loading.load_undeclared_dumps(lines, Warehouse(spark, out).flat_staging)
 
 
 def convert_nested_xml(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Convert the XML deliveries to JSON files in ``out``, and say what became of every record."""
+    """Convert the XML deliveries to JSON files in ``out``, and say what became of every record.
+
+    Records lost in conversion show up later as dangling references, so none is dropped silently: it
+    has a row with ``converted`` false, and its text is kept beside the JSON.
+    """
     data, folder = open_inputs(spark, data_dir), out or scratch_path(spark, "converted")
     outcomes = run_for_each(
         spark, DOCUMENTS, lambda kind: convert_xml(data.lines(f"{kind}_xml"), kind, folder)
@@ -59,7 +75,11 @@ def convert_nested_xml(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def build_nested_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build the nested catalogue from the archived JSON files, and count each table's rows and ids."""
+    """Build the nested catalogue from the archived JSON files, and count each table's rows and ids.
+
+    Stages the documents, leaves out the discredited ones, stores seven relational tables and
+    repairs the labels' parents into an eighth, ``label_final``.
+    """
     files = run_for_each(spark, ["artist_json", "label_json"], open_inputs(spark, data_dir).files)
     return nested_catalog.build_nested_catalog(
         Warehouse(spark, out), files["artist_json"], files["label_json"]

@@ -20,12 +20,20 @@ from linernotes.storage.warehouse import Warehouse
 def drop_incorrect_documents(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Store both kinds of document without the discredited ones, and list those that remain."""
+    """Store both kinds of document without the discredited ones, and list those that remain.
+
+    Editors rate documents, and those rated entirely incorrect would spoil every table made from
+    them. Unrated documents stay.
+    """
     data = open_inputs(spark, data_dir)
     staged = {kind: data.documents(kind) for kind in DOCUMENTS}
     remaining = {
         kind: flatten_fields(
-            documents, doc_no="doc_no", id="id.val", name="name.val", data_quality="data_quality.val"
+            documents,
+            doc_no="doc_no",
+            id="id.val",
+            name="name.val",
+            data_quality="data_quality.val",
         )
         for kind, documents in store_trusted(staged, Warehouse(spark, out).nested_staging).items()
     }
@@ -73,7 +81,11 @@ def model_variations(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def model_band(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the bands that artists list, then replace that table with its own distinct rows."""
+    """Store the bands that artists list, then replace that table with its own distinct rows.
+
+    Bands have no table in the source; each member repeats the band's name and id. A band spelled in
+    two ways keeps two rows.
+    """
     modeled = Warehouse(spark, out).nested_modeled
     artists = open_inputs(spark, data_dir).trusted("artist")
     per_member = modeled.replace("band", modeling.band_mentions(artists))
@@ -89,7 +101,11 @@ def canonical_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_label_delivery(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the staged labels, then insert, update and remove labels as the JSON delivery says."""
+    """Store the staged labels, then insert, update and remove labels as the JSON delivery says.
+
+    Each id's last document wins whole, and a discredited one removes the label. ``origin`` says
+    what the delivery did to each label that remains.
+    """
     data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)
     label_delivery.store_current_labels(warehouse, data.documents("label"))
     return label_delivery.merge_delivery(warehouse, data.lines("label_json"))

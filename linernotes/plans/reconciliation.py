@@ -17,17 +17,19 @@ from linernotes.storage.warehouse import Warehouse
 
 
 def reconcile_catalogs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store what the artist, label and URL comparisons read, publish them and count their classes."""
+    """Publish the artist, label and URL comparisons, and count each one's classes.
+
+    Answers how much either catalogue would gain from the other. The tables behind the three views
+    are stored first, so the views stay usable for a look at single rows.
+    """
     data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)
-    flat, nested = warehouse.flat_modeled, warehouse.nested_modeled
+    flat = {name: data.typed(name) for name in ("artist", "label", "url")}
+    nested = {name: data.modeled(name) for name in ("artist", "artist_url", "label_url")}
     run_together(
         spark,
-        partial(repair_labels, nested, data.modeled("label")),
-        *(partial(flat.replace, name, data.typed(name)) for name in ("artist", "label", "url")),
-        *(
-            partial(nested.replace, name, data.modeled(name))
-            for name in ("artist", "artist_url", "label_url")
-        ),
+        partial(repair_labels, warehouse.nested_modeled, data.modeled("label")),
+        partial(warehouse.flat_modeled.replace_all, flat),
+        partial(warehouse.nested_modeled.replace_all, nested),
     )
     return publish_overlap(warehouse)
 
@@ -39,7 +41,11 @@ def shared_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crosswalk from nested persons and bands to the flat artists of their name."""
+    """The crosswalk from nested persons and bands to the flat artists of their name.
+
+    The catalogues share no ids, so a name or sort name is the only evidence. Namesakes give several
+    pairs, and ``matched_on`` says which spelling matched.
+    """
     data = open_inputs(spark, data_dir)
     return reconciliation.artist_match_pairs(data.typed("artist"), data.trusted("artist"))
 
@@ -52,7 +58,11 @@ def classified_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_nested_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested band members whose id certainly has no namesake in the flat catalogue."""
+    """The nested band members whose id certainly has no namesake in the flat catalogue.
+
+    Certainty is that of SQL's ``NOT IN``: a matching document without an id could be anybody's, so
+    it leaves no row at all.
+    """
     data = open_inputs(spark, data_dir)
     return reconciliation.unmatched_members(data.typed("artist"), data.trusted("artist"))
 
@@ -64,7 +74,10 @@ def artists_that_are_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat URLs with the nested band members and labels that list them. View ``v_shared_urls``."""
+    """Flat URLs with the nested band members and labels that list them. View ``v_shared_urls``.
+
+    The flat catalogue does not say whose address a URL is; this junction table does.
+    """
     data = open_inputs(spark, data_dir)
     return views.shared_urls().over(
         url=data.typed("url"),
@@ -97,7 +110,10 @@ def classified_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flat URL with its nested owner, or as unclaimed or contested."""
+    """Every flat URL with its nested owner, or as unclaimed or contested.
+
+    Unlike ``shared_urls`` it has one row per URL, and artists in no band count as owners too.
+    """
     data = open_inputs(spark, data_dir)
     artists, labels = data.trusted("artist"), data.trusted("label")
     return reconciliation.url_owners(data.typed("url"), artists, labels)
@@ -126,7 +142,10 @@ def label_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redundant_flat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label names with several flat ids, and how many ids the nested catalogue has for them."""
+    """The label names with several flat ids, and how many ids the nested catalogue has for them.
+
+    A name with many flat ids and a single nested one was probably entered twice.
+    """
     data = open_inputs(spark, data_dir)
     return reconciliation.redundant_labels(data.typed("label"), data.modeled("label"))
 
@@ -138,13 +157,20 @@ def label_urls_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_label_matches(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """The label names that the two catalogues spell almost alike, with their trigram similarity."""
+    """The label names that the two catalogues spell almost alike, with their trigram similarity.
+
+    Finds the typos and variants of case or spacing that exact matching misses. Every pair at or
+    above the ``threshold`` is returned.
+    """
     data = open_inputs(spark, data_dir)
     return reconciliation.near_label_names(data.typed("label"), data.modeled("label"), threshold)
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the artist names, label names and URLs that the catalogues share, without a join."""
+    """Estimates of the artist names, label names and URLs that the catalogues share.
+
+    Intersects sketches instead of joining rows, to tell whether a full reconciliation is worth it.
+    """
     data = open_inputs(spark, data_dir)
     flat = (data.typed(name) for name in ("artist", "label", "url"))
     return reconciliation.estimated_overlap(*flat, data.trusted("artist"), data.trusted("label"))

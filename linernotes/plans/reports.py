@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.catalog import reports, summaries, views
-from linernotes.concurrency import run_for_each
 from linernotes.jobs.publishing import publish_dashboards
 from linernotes.plans.inputs import open_inputs
 from linernotes.storage.warehouse import Warehouse
@@ -20,23 +19,31 @@ def artist_genders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_start_cities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The cities in which most artists began. View ``v_ten_artist_cities``."""
+    """The cities in which most artists began. View ``v_ten_artist_cities``.
+
+    Cities are counted by name, so two of the same name share a row.
+    """
     return views.top_start_cities(k).over(**_typed(spark, data_dir, "artist", "area"))
 
 
 def top_recording_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The real artists with most recordings. View ``v_most_recording_artists``."""
+    """The real artists with most recordings. View ``v_most_recording_artists``.
+
+    The placeholders for an unknown artist and for no artist would top the list, and are left out.
+    """
     return views.top_recording_artists(k).over(**_typed(spark, data_dir, "artist", "recording"))
 
 
 def publish_dashboard_views(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Store the typed tables behind the three dashboards, publish the views and show their rows."""
+    """Store the typed tables behind the three dashboards, publish the views and show their rows.
+
+    The views name their tables, so they show current data after each reload.
+    """
     warehouse = Warehouse(spark, out)
-    modeled = warehouse.flat_modeled
     tables = _typed(spark, data_dir, "recording", "artist", "area", "gender")
-    run_for_each(spark, tables, lambda name: modeled.replace(name, tables[name]))
+    warehouse.flat_modeled.replace_all(tables)
     return publish_dashboards(warehouse)
 
 
@@ -84,7 +91,11 @@ def top_album_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def labels_with_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label that has a comment, with the studios and venues in its area."""
+    """Each label that has a comment, with the studios and venues in its area.
+
+    The area is all that connects the two tables. Every pair is returned, so a large country yields
+    many rows; a label without places keeps one.
+    """
     return reports.labels_with_places(**_typed(spark, data_dir, "label", "place"))
 
 
@@ -94,7 +105,10 @@ def orphan_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_release_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each release whose group was lost, with all groups of its artist."""
+    """Each release whose group was lost, with all groups of its artist.
+
+    A worklist for relinking by hand; ``recover_release_groups`` picks the likeliest candidate.
+    """
     tables = _typed(spark, data_dir, "release", "release_group", "artist")
     return reports.orphan_release_candidates(**tables)
 
@@ -123,7 +137,10 @@ def places_in_area(
 
 
 def artist_output_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every artist's recordings, releases and albums side by side."""
+    """Every artist's recordings, releases and albums side by side.
+
+    The rankings by recordings and by albums disagree, and this is the table to see why.
+    """
     tables = _typed(spark, data_dir, "artist", "recording", "release", "release_group")
     return summaries.artist_output(**tables)
 
@@ -135,8 +152,12 @@ def area_music_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_entities_by_year(spark: SparkSession, data_dir: str, last_year: int = 2020) -> DataFrame:
-    """How many artists, labels and places were active in each year up to that of the dumps."""
-    return summaries.activity_by_year(_typed(spark, data_dir, "artist", "label", "place"), last_year)
+    """How many artists, labels and places were active in each year up to that of the dumps.
+
+    One without an end year counts as still active.
+    """
+    tables = _typed(spark, data_dir, "artist", "label", "place")
+    return summaries.activity_by_year(tables, last_year)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

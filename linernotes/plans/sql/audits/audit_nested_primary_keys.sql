@@ -1,10 +1,12 @@
 -- with: label_rows, sublabel, artist_urls
 SELECT *, n_rows = n_distinct AS is_key
-FROM (SELECT 'label.label_id' AS candidate, count(*) AS n_rows, count(DISTINCT label_id) AS n_distinct,
+FROM (SELECT 'label.label_id' AS candidate, count(*) AS n_rows,
+             count(DISTINCT label_id) AS n_distinct,
              count(*) - count(label_id) AS n_null
       FROM label_rows
       UNION ALL
-      SELECT 'sublabel.sub_id', count(*), count(DISTINCT sub_id), count(*) - count(sub_id) FROM sublabel
+      SELECT 'sublabel.sub_id', count(*), count(DISTINCT sub_id), count(*) - count(sub_id)
+      FROM sublabel
       UNION ALL
       SELECT 'band.id', count(*), count(DISTINCT zid), count(*) - count(zid)
       FROM (SELECT DISTINCT band.val, band.zid FROM memberships)

@@ -1,5 +1,6 @@
 -- with: artist_urls
-SELECT url, count(*) AS n_rows, count(DISTINCT artist_id) AS n_artists, count(DISTINCT group_id) AS n_groups
+SELECT url, count(*) AS n_rows, count(DISTINCT artist_id) AS n_artists,
+       count(DISTINCT group_id) AS n_groups
 FROM artist_urls
 WHERE url IS NOT NULL
 GROUP BY url

@@ -1,2 +1,3 @@
 -- with: artist
-SELECT artist_id, artist_name FROM artist WHERE artist_id NOT IN (SELECT artist_id FROM flat_recording)
+SELECT artist_id, artist_name FROM artist
+WHERE artist_id NOT IN (SELECT artist_id FROM flat_recording)

@@ -1,6 +1,7 @@
 -- with: artist, members
 SELECT artist_name,
-       if(artist_name IN (SELECT realname.val FROM members), 'Shared Artists', 'Flat Artists Only') AS domain
+       if(artist_name IN (SELECT realname.val FROM members), 'Shared Artists',
+          'Flat Artists Only') AS domain
 FROM artist
 UNION
 SELECT realname.val,

@@ -3,11 +3,13 @@ SELECT line_id, type, atom ->> '$' AS text,
        CASE WHEN route = '$' THEN 'object'
             WHEN NOT list_contains(known_keys, split_part(route, '.', 2)) THEN NULL
             WHEN route SIMILAR TO '\$\.\w+' THEN 'object'
-            WHEN route SIMILAR TO '\$\.((groups|aliases|namevariations)\.name|urls\.url|sublabels\.label)(\[\])?'
+            WHEN route SIMILAR TO
+                '\$\.((groups|aliases|namevariations)\.name|urls\.url|sublabels\.label)(\[\])?'
                 THEN if(ends_with(route, '[]'), 'object', 'list')
             WHEN route IN ('$.id.Val', '$.parentLabel.Zid', '$.groups.name[].Zid',
                            '$.aliases.name[].Zid', '$.sublabels.label[].Zid') THEN 'id'
-            WHEN route SIMILAR TO '\$\.(name|realname|profile|data_quality|contactinfo|parentLabel)\.Val'
+            WHEN route SIMILAR TO
+                '\$\.(name|realname|profile|data_quality|contactinfo|parentLabel)\.Val'
               OR route SIMILAR TO '\$\.((groups|aliases|namevariations)\.name|urls\.url)\[\]\.Val'
                 THEN 'text'
        END AS wanted

@@ -10,4 +10,5 @@ reachable AS (
     SELECT one AS artist_id, one AS reached FROM links
     UNION
     SELECT artist_id, other FROM reachable JOIN links ON one = reached)
-SELECT artist_id, min(reached) AS cluster_id, count(*) AS cluster_size FROM reachable GROUP BY artist_id
+SELECT artist_id, min(reached) AS cluster_id, count(*) AS cluster_size FROM reachable
+GROUP BY artist_id

@@ -1,5 +1,6 @@
 -- with: json_files, delivered
-WITH docs AS (SELECT * FROM delivered JOIN json_files USING (feed, file_name) WHERE accepted AND trusted),
+WITH docs AS (SELECT * FROM delivered JOIN json_files USING (feed, file_name)
+              WHERE accepted AND trusted),
 labels AS (SELECT * FROM docs WHERE feed = 'label_json'),
 members AS (SELECT *, unnest(bands) AS band FROM docs WHERE feed = 'artist_json'),
 bands AS (SELECT DISTINCT band ->> '$.Val', (band ->> '$.Zid')::BIGINT AS id FROM members),

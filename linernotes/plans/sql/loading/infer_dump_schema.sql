@@ -11,6 +11,7 @@ counts AS (
                cell, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT)) AS n_integers
     FROM cells GROUP BY feed, field_no)
 SELECT feed, field_no,
-       if(n_filled > 0 AND n_filled = n_integers, 'int64', 'string') || '_field_' || field_no AS column_name,
+       if(n_filled > 0 AND n_filled = n_integers, 'int64',
+          'string') || '_field_' || field_no AS column_name,
        n_filled, n_integers
 FROM counts

@@ -13,4 +13,5 @@ SELECT label_id, label_contact, par_name, par_id, label_name, label_profile,
             ELSE 'updated' END AS origin
 FROM versions
 WHERE label_id IS NOT NULL
-QUALIFY trusted AND row_number() OVER (PARTITION BY label_id ORDER BY is_delivered DESC, arrival DESC) = 1
+QUALIFY trusted AND row_number() OVER (PARTITION BY label_id ORDER BY is_delivered DESC,
+        arrival DESC) = 1

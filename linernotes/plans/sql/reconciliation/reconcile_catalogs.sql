@@ -1,9 +1,11 @@
 -- with: artist_classes, label_classes, url_links
 WITH categories AS (
     SELECT 'v_classified_artists' AS view_name,
-           unnest(['Flat Artists Only', 'Nested Artists Only', 'Shared Artists', 'Total']) AS category
+           unnest(['Flat Artists Only', 'Nested Artists Only', 'Shared Artists',
+                   'Total']) AS category
     UNION ALL
-    SELECT 'v_classified_labels', unnest(['Flat Labels Only', 'Nested Labels Only', 'Shared Labels', 'Total'])
+    SELECT 'v_classified_labels',
+           unnest(['Flat Labels Only', 'Nested Labels Only', 'Shared Labels', 'Total'])
     UNION ALL
     SELECT 'v_shared_urls', unnest(['Artist', 'Label', 'Total'])),
 shown AS (

@@ -1,6 +1,7 @@
 -- with: url, artist_docs, label_docs
 WITH claims AS (
-    SELECT 'Artist' AS kind, id.val AS id, name.val AS name, doc_no, unnest(urls.url) AS address FROM artist_docs
+    SELECT 'Artist' AS kind, id.val AS id, name.val AS name, doc_no, unnest(urls.url) AS address
+    FROM artist_docs
     UNION ALL
     SELECT 'Label', id.val, name.val, doc_no, unnest(urls.url) FROM label_docs)
 SELECT url_id, link,

@@ -1,5 +1,6 @@
 -- with: artist, label, place
-SELECT entity, range AS active_year, count(*) AS n_active, count(*) FILTER (begin_year = range) AS n_started
+SELECT entity, range AS active_year, count(*) AS n_active,
+       count(*) FILTER (begin_year = range) AS n_started
 FROM (SELECT 'artist' AS entity, begin_year, end_year FROM artist
       UNION ALL SELECT 'label', begin_year, end_year FROM label
       UNION ALL SELECT 'place', begin_year, end_year FROM place)

@@ -39,7 +39,11 @@ def stream_ingest_artist_json(
 def stream_upsert_recordings(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Keep each recording's current version while late and repeated rows arrive."""
+    """Keep each recording's current version while late and repeated rows arrive.
+
+    The version with the latest update wins whenever it arrives, so the table does not depend on the
+    order of the files.
+    """
     inbox, folder = _folders(spark, out, "current_recordings")
     columns = [*ENTITIES["recording"].modeled_schema.names, "last_up"]
     arrivals = open_inputs(spark, data_dir).replay("recording", columns, inbox)
@@ -49,7 +53,11 @@ def stream_upsert_recordings(
 def stream_artist_recording_counts(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Keep each artist's number of recordings current, without counting a redelivered one twice."""
+    """Keep each artist's number of recordings current, without counting a redelivered one twice.
+
+    Repeats may be years apart, so every pair of artist and recording is remembered. Placeholder
+    artists are left out.
+    """
     data = open_inputs(spark, data_dir)
     inbox, folder = _folders(spark, out, "recording_counts")
     arrivals = data.replay("recording", ["rec_id", "artist_id"], inbox)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes.catalog import enrichment, views
-from linernotes.concurrency import run_for_each
 from linernotes.jobs.publishing import publish
 from linernotes.operators.cleaning import cleaning_stages
 from linernotes.operators.integrity import audit_row_counts
@@ -16,14 +15,14 @@ from linernotes.schemas.nested import DOCUMENTS
 from linernotes.storage.snapshots import snapshot_stages
 from linernotes.storage.warehouse import Warehouse
 
-_GAZETTEER = "place_id bigint, place_name string, latitude double, longitude double, begin_date date"
+_GAZETTEER = "place_id long, place_name string, latitude double, longitude double, begin_date date"
 
 
 def stage_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create the nested staging layer if it is missing, copy the documents there and count them."""
     data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging
-    copies = run_for_each(spark, DOCUMENTS, lambda kind: staging.replace(kind, data.documents(kind)))
-    return audit_row_counts(copies)
+    staged = {kind: data.documents(kind) for kind in DOCUMENTS}
+    return audit_row_counts(staging.replace_all(staged))
 
 
 def stored_places(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -51,14 +50,16 @@ def deduplicate_urls(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def store_gazetteer(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each place's name, position and opening date under a declared schema."""
-    places = enrichment.with_dates(enrichment.with_position(open_inputs(spark, data_dir).typed("place")))
+    place = open_inputs(spark, data_dir).typed("place")
+    places = enrichment.with_dates(enrichment.with_position(place))
     schema = StructType.fromDDL(_GAZETTEER)
     return Warehouse(spark, out).reporting.replace("gazetteer", places, schema)
 
 
 def snapshot_area_cleaning(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the areas at each stage of cleaning as text, and show their type and flag as written."""
-    stages = cleaning_stages(open_inputs(spark, data_dir).raw("area"), ENTITIES["area"].modeled_schema)
+    """Write the areas at each stage of cleaning as text, and show their type and flag there."""
+    staged = open_inputs(spark, data_dir).raw("area")
+    stages = cleaning_stages(staged, ENTITIES["area"].modeled_schema)
     folder = snapshot_stages(stages, f"{Warehouse(spark, out).snapshot_folder}/area")
     shown = "area_id bigint, area_type string, ended string"
     return stack({stage: spark.read.json(f"{folder}/{stage}", shown) for stage in stages}, "stage")
@@ -68,6 +69,6 @@ def publish_start_cities(spark: SparkSession, data_dir: str, out: str | None = N
     """Store the typed artists and areas, and publish only the view of start cities over them."""
     data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)
     modeled = warehouse.flat_modeled
-    run_for_each(spark, ["artist", "area"], lambda name: modeled.replace(name, data.typed(name)))
+    modeled.replace_all({name: data.typed(name) for name in ("artist", "area")})
     view = views.top_start_cities()
     return publish(warehouse, view, artist=(modeled, "artist"), area=(modeled, "area"))

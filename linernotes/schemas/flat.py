@@ -49,12 +49,21 @@ class FlatTable:
     def key(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def dump_schema(self) -> StructType:
+        """A parsed dump line: the id as an integer, and all else as the text that it came in."""
+        _, *others = self.columns
+        texts = (StructField(name, StringType()) for name in others)
+        return StructType([StructField(self.key, LongType()), *texts])
+
     @property
     def staged_schema(self) -> StructType:
+        """A staged table: columns that never hold a null marker are typed already."""
         return StructType([StructField(name, cell.staged) for name, cell in self.columns.items()])
 
     @property
     def modeled_schema(self) -> StructType:
+        """The cleaned table, without the columns that only the source's editors need."""
         return StructType(
             [StructField(name, cell.modeled) for name, cell in self.columns.items() if cell.modeled]
         )

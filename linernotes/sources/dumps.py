@@ -1,6 +1,7 @@
 """Headerless tab-separated dumps, in which quotes and backslashes are plain data."""
 
 import re
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,35 +9,55 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.cells import null_if_empty, safe_integer
 from linernotes.schemas.flat import FlatTable
-from linernotes.sources.lines import Paths, read_lines, records, with_parsed
+from linernotes.sources.lines import Paths, read_lines, with_parsed
 from linernotes.storage import filesystem
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return with_parsed(lines, F.split("raw_line", "\t"))
+def _fields() -> Column:
+    return F.split("raw_line", "\t")
 
 
+def _width() -> Column:
+    """A line's number of fields, found without the cost of cutting it up."""
+    return F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit("\t"))) + 1
+
+
+@cache
+def _is_well_formed(width: int) -> Column:
+    row_id = safe_integer(F.substring_index("raw_line", "\t", 1))
+    return (_width() == width) & row_id.isNotNull()
+
+
+@cache
 def _field(position: int, is_integer: bool) -> Column:
     text = F.get("parsed", position)
     return safe_integer(text) if is_integer else null_if_empty(text)
 
 
+def _record(table: FlatTable) -> Column:
+    fields = (_field(position, is_integer=position == 0) for position in range(len(table.columns)))
+    return F.struct(*fields).cast(table.dump_schema)
+
+
 def parse_dump(lines: DataFrame, table: FlatTable) -> DataFrame:
     """Parse lines under a declared layout.
 
     A line is well-formed if it has exactly the declared fields and the first is an integer. The
     other fields stay text, null markers included; an empty one is null.
     """
-    fields = [_field(n, is_integer=n == 0).alias(name) for n, name in enumerate(table.columns)]
-    well_formed = (F.size("parsed") == len(fields)) & _field(0, is_integer=True).isNotNull()
-    return _split(lines).select(
-        *lines.columns, well_formed.alias("well_formed"), F.struct(*fields).alias("record")
-    )
+    outcome = {"well_formed": _is_well_formed(len(table.columns)), "record": _record(table)}
+    return lines.withColumn("parsed", _fields()).withColumns(outcome).drop("parsed")
+
+
+def dump_rows(lines: DataFrame, table: FlatTable) -> DataFrame:
+    """The rows of the well-formed lines, with no limit on the lines skipped."""
+    well_formed = with_parsed(lines.where(_is_well_formed(len(table.columns))), _fields())
+    return well_formed.select(_record(table).alias("record")).select("record.*")
 
 
 def read_dump(spark: SparkSession, paths: Paths, table: FlatTable) -> DataFrame:
-    """The well-formed rows of dump files, with no limit on the lines skipped."""
-    return records(parse_dump(read_lines(spark, paths).drop("line_id"), table))
+    """:func:`dump_rows` of files, folders or globs."""
+    return dump_rows(read_lines(spark, paths).drop("line_id"), table)
 
 
 def find_dumps(spark: SparkSession, dump_dir: str) -> dict[str, list[str]]:
@@ -68,13 +89,12 @@ def detect_layout(lines: DataFrame) -> list[DetectedField]:
 
     Every line is looked at, so a single null marker anywhere makes its column text.
     """
-    fields = _split(lines)
-    widths = fields.groupBy(F.size("parsed").alias("width")).count()
+    widths = lines.groupBy(_width().alias("width")).count()
     commonest = widths.orderBy(F.desc("count"), F.desc("width")).limit(1).select("width")
     value = F.col("value")
     profile = (
-        fields.where(F.size("parsed") == commonest.scalar())
-        .select(F.posexplode("parsed").alias("position", "value"))
+        lines.where(_width() == commonest.scalar())
+        .select(F.posexplode(_fields()).alias("position", "value"))
         .groupBy("position")
         .agg(F.count_if(value != ""), F.count(safe_integer(value)))
     )
@@ -84,7 +104,7 @@ def detect_layout(lines: DataFrame) -> list[DetectedField]:
 def apply_layout(lines: DataFrame, layout: list[DetectedField]) -> DataFrame:
     """Type the lines that have the layout's width; columns are named by type and position."""
     columns = [_field(field.position, field.is_integer).alias(field.name) for field in layout]
-    return _split(lines).where(F.size("parsed") == len(layout)).select(*columns)
+    return with_parsed(lines.where(_width() == len(layout)), _fields()).select(*columns)
 
 
 def read_dump_inferred(spark: SparkSession, paths: Paths) -> DataFrame:

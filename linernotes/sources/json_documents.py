@@ -4,7 +4,7 @@ Spark's reader turns any value into a string on request, refuses quoted numbers
 end of the first object. So leaves are parsed loosely, then checked and typed by expressions.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,16 +32,13 @@ _STRICT_JSON = {
 
 def _as_delivered(declared: DataType, id_type: DataType, text_type: DataType) -> DataType:
     """The declared type with the files' spelling of keys and the given types at its leaves."""
+    respelled = partial(_as_delivered, id_type=id_type, text_type=text_type)
     match declared:
         case StructType():
-            return StructType(
-                [
-                    StructField(delivered_name(f.name), _as_delivered(f.dataType, id_type, text_type))
-                    for f in declared
-                ]
-            )
+            fields = [StructField(delivered_name(f.name), respelled(f.dataType)) for f in declared]
+            return StructType(fields)
         case ArrayType():
-            return ArrayType(_as_delivered(declared.elementType, id_type, text_type))
+            return ArrayType(respelled(declared.elementType))
         case LongType():
             return id_type
     return text_type

@@ -21,9 +21,11 @@ def as_lines(text_scan: DataFrame) -> DataFrame:
 
     The ``part-*`` files of one folder count as one file, which is how Spark writes a large one.
     """
+    path, name, line = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("value")
+    folder = F.replace(path, F.concat(F.lit("/"), name))
     return text_scan.select(
-        F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "").alias("file_name"),
-        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+        F.when(name.startswith("part-"), folder).otherwise(path).alias("file_name"),
+        F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("raw_line"),
     )
 
 

@@ -1,8 +1,8 @@
 """The staged tables of a data folder, one ``<name>.parquet`` each.
 
-``flat_<entity>``, ``flat_lookup`` and ``nested_<kind>`` are loaded but not cleaned. ``source_lines``
-archives the files that are not loaded yet, one row per line. All are read under declared schemas,
-so opening a table starts no job.
+``flat_<entity>``, ``flat_lookup`` and ``nested_<kind>`` are loaded but not cleaned.
+``source_lines`` archives the files that are not loaded yet, one row per line. All are read under
+declared schemas, so opening a table starts no job.
 """
 
 from dataclasses import dataclass
@@ -14,8 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from linernotes.operators.cleaning import clean
 from linernotes.schemas import nested
 from linernotes.schemas.flat import CODE_LISTS, ENTITIES, FLAT_TABLES
-from linernotes.sources.dumps import parse_dump
-from linernotes.sources.lines import records
+from linernotes.sources.dumps import dump_rows
 
 # Two flat entities exist only as dump lines in the archive; the others have a table.
 ARCHIVED_DUMPS = ("event", "work")
@@ -57,7 +56,7 @@ class StagedData:
         if table in CODE_LISTS:
             return self._read("flat_lookup").where(F.col("list_name") == table).drop("list_name")
         if table in ARCHIVED_DUMPS:
-            return records(parse_dump(self.lines(table), FLAT_TABLES[table]))
+            return dump_rows(self.lines(table), FLAT_TABLES[table])
         return self._read(f"flat_{table}")
 
     def typed(self, table: str) -> DataFrame:

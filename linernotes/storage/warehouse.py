@@ -6,12 +6,14 @@ replaced by a query that reads it. Earlier folders are kept for queries that sti
 """
 
 import re
+from collections.abc import Mapping
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linernotes.concurrency import run_for_each
 from linernotes.errors import CatalogError, TableExistsError, TableNotFoundError
 from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path, write_and_read
@@ -86,6 +88,10 @@ class Layer:
         self._point(name, folder, stored.schema)
         return stored
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`replace` several tables side by side, and return their stored rows by name."""
+        return run_for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
+
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a stored view and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")

@@ -78,7 +78,8 @@ def _nested_value(rng: random.Random, data_type: DataType, texts: list):
         case StructType():
             return {field.name: _nested_value(rng, field.dataType, texts) for field in data_type}
         case ArrayType():
-            return [_nested_value(rng, data_type.elementType, texts) for _ in range(rng.randrange(3))]
+            n_elements = rng.randrange(3)
+            return [_nested_value(rng, data_type.elementType, texts) for _ in range(n_elements)]
         case LongType():
             return rng.choice(IDS) + rng.choice([0, 0, 1000])
     return rng.choice(texts)
@@ -121,7 +122,8 @@ def as_xml(tag: str, value) -> str:
         for key, item in value.items()
         if key not in ("val", "zid")
     )
-    text = "" if value.get("val") is None else escape(str(value["val"]), {"\r": "&#13;", "\n": "&#10;"})
+    line_breaks = {"\r": "&#13;", "\n": "&#10;"}
+    text = "" if value.get("val") is None else escape(str(value["val"]), line_breaks)
     return f"<{tag}{attribute}>{text}{''.join(children)}</{tag}>"
 
 

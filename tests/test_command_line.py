@@ -95,7 +95,8 @@ def test_a_missing_dump_stops_the_build(spark, tmp_path, capsys):
 def test_views_are_published_over_both_built_catalogues(run, built):
     shown = run("publish-dashboards", "--warehouse", built)
     assert ("v_ten_artist_cities", "Harbour Town", 2) in shown.collect()
-    counts = run("publish-overlap", "--warehouse", built).where("category <> 'Total' AND n_rows > 0")
+    published = run("publish-overlap", "--warehouse", built)
+    counts = published.where("category <> 'Total' AND n_rows > 0")
     assert dict(counts.select("category", "n_rows").collect()) == {
         "Flat Artists Only": 1,
         "Shared Artists": 1,

@@ -38,15 +38,18 @@ def test_source_overlap(spark, any_dir):
     estimates = approx_source_overlap(spark, any_dir).collect()
     assert len(estimates) == 3
     for subject, *sizes in estimates:
-        flat, nested = (set(column_values(any_dir, *side)) - {None} for side in COMPARED_VALUES[subject])
+        sides = COMPARED_VALUES[subject]
+        flat, nested = (set(column_values(any_dir, *side)) - {None} for side in sides)
         for estimate, exact in zip(sizes, (flat, nested, flat | nested, flat & nested)):
             assert abs(estimate - len(exact)) <= 0.02 * len(exact)
 
 
 def test_sketches_hold_beyond_the_size_at_which_they_are_exact(spark):
-    left, right = (spark.range(*ends).select(F.col("id").cast("string")) for ends in [(900_000,), (600_000, 10**6)])
+    as_text = F.col("id").cast("string")
+    left, right = spark.range(900_000).select(as_text), spark.range(600_000, 10**6).select(as_text)
     assert abs(estimate_cardinality(left, ["id"]).first().approx_distinct - 900_000) < 18_000
-    for estimate, exact in zip(estimate_overlap(left, right).first(), (900_000, 400_000, 10**6, 300_000)):
+    sizes = (900_000, 400_000, 10**6, 300_000)
+    for estimate, exact in zip(estimate_overlap(left, right).first(), sizes):
         assert abs(estimate - exact) < 0.03 * exact
 
 

@@ -1,7 +1,9 @@
 """Column expressions, on made-up values at the edges of what they accept."""
 
+import re
 import uuid
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -47,7 +49,12 @@ CASES = {
         "(live)": "",
         "Été" + " (x)" * 20_000: "été",
     },
-    text.trigram_set: {" A  bC ": ["a b", " bc"], "aaaa": ["aaa"], "ab": [], "a🎸\nb": ["a🎸\n", "🎸\nb"]},
+    text.trigram_set: {
+        " A  bC ": ["a b", " bc"],
+        "aaaa": ["aaa"],
+        "ab": [],
+        "a🎸\nb": ["a🎸\n", "🎸\nb"],
+    },
     urls.slug: {"Café & Noir": "cafenoir", "Café-Noir": "cafenoir", "Синий час": "синийчас"},
     urls.site_name: {"HTTP://WWW.Blue-Hour.example/x": "blue-hour", "a.example": "a", "x": ""},
     urls.path_segments: {
@@ -65,7 +72,8 @@ def test_text_is_read_as_documented(spark, function):
 
 def test_strict_integer_accepts_missing_values_and_names_unreadable_ones(spark):
     strict = cells.strict_integer(F.col("text"), "length")
-    assert evaluate(spark, strict, [None, "", "\\N", "0"]) == {None: None, "": None, "\\N": None, "0": 0}
+    expected = {None: None, "": None, "\\N": None, "0": 0}
+    assert evaluate(spark, strict, expected) == expected
     with pytest.raises(PySparkException, match="length is not an integer: '1.5'"):
         evaluate(spark, strict, ["1.5"])
 
@@ -78,7 +86,8 @@ def test_dates_exist_in_the_proleptic_calendar_or_are_null(spark):
         (1582, 10, 10): date(1582, 10, 10),
         (9999, 12, 31): date(9999, 12, 31),
         **dict.fromkeys([(1900, 2, 29), (2019, 4, 31), (999, 1, 1), (-1, 1, 1), (2019, 13, 1)]),
-        **dict.fromkeys([(2019, None, 1), (2**63 - 1, 1, 1), (2019, 1, 2**32 + 1), (2019, 1, -(2**63))]),
+        **dict.fromkeys([(2019, None, 1), (2**63 - 1, 1, 1)]),
+        **dict.fromkeys([(2019, 1, 2**32 + 1), (2019, 1, -(2**63))]),
     }
     parts = spark.createDataFrame(list(expected), "y bigint, m bigint, d bigint")
     made = temporal.date_from_parts(temporal.widen_year(parts.y, 20), parts.m, parts.d)
@@ -94,3 +103,11 @@ def test_surrogate_keys_are_distinct_uuids_whatever_the_partitioning(spark):
     assert keys(1) == keys(7)
     assert {str(uuid.UUID(key)) for key in keys(1).values()} == set(keys(1).values())
     assert len(set(keys(1).values())) == 400
+
+
+def test_every_short_text_is_an_integer_exactly_if_the_pattern_says_so(spark):
+    alphabet = "09+-./: \t\x0b\x00\x1f\x7f\x85٣"
+    texts = ["".join(letters) for n in range(5) for letters in product(alphabet, repeat=n)]
+    pattern = re.compile(r"\s*[+-]?[0-9]+\s*", re.ASCII)
+    expected = {cell: int(cell) if pattern.fullmatch(cell) else None for cell in texts}
+    assert evaluate(spark, cells.safe_integer(F.col("text")), texts) == expected

@@ -38,6 +38,11 @@ def test_fanout_join_spreads_the_pairs_of_a_hot_key(spark):
         assert largest_task_share(joins.fanout_join(left, right, ["key"])) < 0.3
 
 
+def test_fanout_join_spreads_a_key_that_is_hot_on_one_side_only(spark):
+    left, right = skewed(spark, 30_000, "a"), skewed(spark, 9, "b").where("key > 0")
+    assert largest_task_share(joins.fanout_join(left, right, ["key"], "left")) < 0.25
+
+
 def test_fanout_join_spreads_rows_without_a_key(spark):
     left = spark.range(8_000).select(F.lit(None).cast("long").alias("key"), "id")
     assert largest_task_share(joins.fanout_join(left, skewed(spark, 9, "b"), ["key"], "left")) < 0.2
@@ -57,7 +62,8 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark, how):
 def test_any_key_join_equals_an_or_condition(spark):
     names = [None, "a", "b"]
     left = spark.createDataFrame([(name,) for name in names * 2], "wanted string")
-    right = spark.createDataFrame([(a, b) for a in names for b in names], "one string, other string")
+    spellings = [(one, other) for one in names for other in names]
+    right = spark.createDataFrame(spellings, "one string, other string")
     either = (left.wanted == right.one) | (left.wanted == right.other)
     paired = joins.any_key_join(left, right, "wanted", ["one", "other"])
     assert bag(paired) == bag(left.join(right, either))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from linernotes.learning import logistic
 from linernotes.learning.artist_kind import classify_artists
 from linernotes.learning.release_groups import propose_groups
 from linernotes.learning.release_language import predict_languages
@@ -17,6 +18,27 @@ def share_right(rows, answer, guess):
     return sum(row[answer] == row[guess] for row in held_out) / len(held_out)
 
 
+def test_a_fitted_probability_is_the_share_that_each_pattern_had(spark):
+    examples = spark.range(2_000).selectExpr("id", "id < 1000 AS early")
+    outcome = F.col("id") % 10 < F.when(F.col("early"), 9).otherwise(2)
+    probability = logistic.fit_probability(examples, ["early"], outcome, F.lit(0.0))
+    fitted = dict(examples.select("early", probability).distinct().collect())
+    assert fitted == pytest.approx({True: 0.9, False: 0.2}, abs=0.005)
+
+
+def test_a_feature_that_settles_the_outcome_gives_near_certainty(spark):
+    examples = spark.range(40)
+    probability = logistic.fit_probability(examples, ["id"], F.col("id") >= 20, F.lit(0.0))
+    fitted = dict(examples.select("id", probability).collect())
+    assert fitted[0] < fitted[15] < 0.01 and 0.99 < fitted[25] <= fitted[39] <= 1
+
+
+def test_features_with_too_many_values_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PATTERNS", 10)
+    with pytest.raises(ValueError, match="too many patterns"):
+        logistic.fit_probability(spark.range(11), ["id"], F.col("id") > 5, F.lit(0.0))
+
+
 def test_artist_kinds_are_learned(spark, sample_dir, warehouse):
     rows = learning.classify_artist_kind(spark, sample_dir, warehouse.root).collect()
     report = warehouse.reporting.table("artist_kind_accuracy").first()
@@ -27,7 +49,8 @@ def test_artist_kinds_are_learned(spark, sample_dir, warehouse):
 def test_languages_beat_the_constant_guess(spark, sample_dir, warehouse):
     rows = learning.predict_release_language(spark, sample_dir, warehouse.root).collect()
     report = warehouse.reporting.table("release_language_accuracy").first()
-    assert report.accuracy == pytest.approx(share_right(rows, "known_language", "predicted_language"))
+    expected = share_right(rows, "known_language", "predicted_language")
+    assert report.accuracy == pytest.approx(expected)
     assert report.accuracy > report.constant_guess_accuracy + 0.25
 
 
@@ -40,19 +63,23 @@ def test_release_groups_are_recovered(spark, sample_dir, warehouse):
 
 def test_every_artist_gets_a_probability(spark, any_dir):
     rows = learning.classify_artist_kind(spark, any_dir).collect()
-    assert bag(row[:1] for row in rows) == bag(run_sql(any_dir, "SELECT artist_id FROM flat_artist")[1])
+    _, artist_ids = run_sql(any_dir, "SELECT artist_id FROM flat_artist")
+    assert bag(row[:1] for row in rows) == bag(artist_ids)
     for row in rows:
         assert 0 <= row.p_band <= 1
         assert (row.predicted_kind == "band") == (row.p_band >= 0.5)
-        assert row.split == ("unlabeled" if not row.known_kind else "train" if row.artist_id % 5 else "test")
+        by_id = "train" if row.artist_id % 5 else "test"
+        assert row.split == (by_id if row.known_kind else "unlabeled")
 
 
 def test_every_title_gets_one_language_from_training(spark, any_dir):
     rows = learning.predict_release_language(spark, any_dir).collect()
     titles = open_inputs(spark, any_dir).typed("release").select("rel_id", "rel_name", "language")
     assert bag(row[:3] for row in rows) == bag(titles.distinct())
-    assert {row.predicted_language for row in rows} <= {r.known_language for r in rows if r.split == "train"}
-    assert len({(row.rel_name, row.predicted_language) for row in rows}) == len({r.rel_name for r in rows})
+    trained = {row.known_language for row in rows if row.split == "train"}
+    assert {row.predicted_language for row in rows} <= trained
+    guesses = {(row.rel_name, row.predicted_language) for row in rows}
+    assert len(guesses) == len({row.rel_name for row in rows})
 
 
 def test_proposals_are_groups_of_the_same_artist(spark, any_dir):
@@ -93,9 +120,10 @@ def test_held_out_languages_change_no_prediction(spark, sample_dir):
 def test_held_out_links_change_no_proposal(spark, sample_dir):
     data = open_inputs(spark, sample_dir)
     release = data.typed("release")
+    unlinked = changed_if_held_out(release, "rel_id", "rel_group", -release.rel_group)
     before, after = (
         propose_groups(rows, data.typed("release_group")).drop("rel_group", "split")
-        for rows in (release, changed_if_held_out(release, "rel_id", "rel_group", -release.rel_group))
+        for rows in (release, unlinked)
     )
     assert bag(before) == bag(after)
 

@@ -23,7 +23,7 @@ def test_number_rows_counts_across_many_ranges(spark):
 
 
 def test_top_k_cuts_ties_repeatably_and_without_a_full_sort(spark):
-    rows = spark.range(100, numPartitions=5).select((99 - F.col("id")).alias("id"), F.lit(1).alias("n"))
+    rows = spark.range(100, numPartitions=5).selectExpr("99 - id AS id", "1 AS n")
     best = top_k(rows, [F.desc("n")], 3)
     assert [row.id for row in best.collect()] == [0, 1, 2]
     assert "TakeOrderedAndProject" in executed_plan(best)
@@ -40,12 +40,20 @@ def test_overlap_never_shares_nulls_or_other_spellings(spark):
 def test_upsert_takes_whole_newer_rows_and_ignores_older_ones(spark):
     schema = "id bigint, version bigint, note string"
     stored = spark.createDataFrame([(1, 5, "kept"), (2, 5, "old"), (3, None, "untouched")], schema)
-    changes = spark.createDataFrame([(1, 4, "late"), (1, None, "z"), (2, 6, None), (4, 1, "new")], schema)
+    arrivals = [(1, 4, "late"), (1, None, "z"), (2, 6, None), (4, 1, "new")]
+    changes = spark.createDataFrame(arrivals, schema)
     merged = upsert(stored, changes, ["id"], ["version"])
     assert bag(merged) == bag([(1, 5, "kept"), (2, 6, None), (3, None, "untouched"), (4, 1, "new")])
     assert bag(merged) == bag(latest_per_key(stored.union(changes), ["id"], ["version"]))
 
 
+def test_ids_are_counted_exactly_across_words_and_at_the_extremes(spark):
+    ids = [*range(-70, 130), 0, 63, 63, -64, 2**63 - 1, -(2**63), 2**32, None, None]
+    rows = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    assert integrity.count_ids(rows, "id").first() == (len(ids), len(set(ids)) - 1)
+    assert integrity.count_ids(rows.limit(0), "id").first() == (0, 0)
+
+
 def test_a_repeat_or_a_null_spoils_a_key(spark):
     rows = spark.createDataFrame([(1, 1), (1, None), (None, None)], "a bigint, b bigint")
     assert integrity.audit_key(rows, "a").first() == (3, 1, 1, 1, False)

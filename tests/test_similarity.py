@@ -20,7 +20,9 @@ def related_sets(seed):
     return list(enumerate(sets))
 
 
-@pytest.mark.parametrize(("threshold", "ranked_tokens"), [(0.7, 1_000), (0.7, 20), (0.3, 1_000), (1, 1_000)])
+@pytest.mark.parametrize(
+    ("threshold", "ranked_tokens"), [(0.7, 1_000), (0.7, 20), (0.3, 1_000), (1, 1_000)]
+)
 def test_jaccard_join_is_exact(spark, monkeypatch, threshold, ranked_tokens):
     monkeypatch.setattr(similarity, "RANKED_TOKENS", ranked_tokens)
     left, right = related_sets(1), related_sets(2)

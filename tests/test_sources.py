@@ -78,7 +78,11 @@ def test_budget_passes_at_the_limit_and_refuses_only_the_file_above_it(
     }
     screening = budget.enforce_bad_record_budget(feeds, max_bad=2)
     assert bag(screening.files) == bag(
-        [("one", "at limit", 4, 2, True), ("one", "over", 4, 3, False), ("other", "over", 1, 0, True)]
+        [
+            ("one", "at limit", 4, 2, True),
+            ("one", "over", 4, 3, False),
+            ("other", "over", 1, 0, True),
+        ]
     )
     assert bag(screening.accepted["one"].select("file_name")) == bag([("at limit",)] * 2)
     assert screening.accepted["other"].count() == 1
@@ -94,7 +98,8 @@ def test_json_must_hold_the_declared_kinds_of_value(spark):
         '{"id": null, "name": {"Val": null}, "groups": {"name": [null, {}, {"Zid": "-8"}]}}',
     ]
     bad = [
-        *("", "null", "7", "[{}]", "{}{}", "{},{}", "{}]}", "{} x", '{"id":', "{'a': 1}", '{"a": NaN}'),
+        *("", "null", "7", "[{}]", "{}{}", "{},{}", "{}]}", "{} x", '{"id":', "{'a': 1}"),
+        '{"a": NaN}',
         *(f'{{"id": {{"Val": {id_}}}}}' for id_ in ('"n/a"', '""', "1.0", "1e3", "true", "9" * 19)),
         *(f'{{"name": {name}}}' for name in ('"A"', '""', "[]", '{"Val": 5}', '{"Val": {}}')),
         *(f'{{"groups": {{"name": {bands}}}}}' for bands in ("{}", "[1]", '[{}, {"Zid": "x"}]')),
@@ -130,7 +135,8 @@ def xml_summary(kind, line):
 
 
 def test_xml_conversion_agrees_with_the_standard_parser(spark, any_dir):
-    _, lines = run_sql(any_dir, "SELECT line_id, feed, raw_line FROM source_lines WHERE feed LIKE '%xml'")
+    sql = "SELECT line_id, feed, raw_line FROM source_lines WHERE feed LIKE '%xml'"
+    _, lines = run_sql(any_dir, sql)
     expected = [(n, feed, *xml_summary(feed.removesuffix("_xml"), line)) for n, feed, line in lines]
     assert bag(loading.convert_nested_xml(spark, any_dir)) == bag(expected)
 

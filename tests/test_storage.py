@@ -44,7 +44,8 @@ def test_a_write_that_dies_midway_leaves_the_previous_contents(spark, warehouse)
 def test_a_view_follows_its_table_through_reloads_and_new_columns(spark, warehouse):
     layer = warehouse.flat_modeled
     layer.replace("numbers", spark.range(2))
-    warehouse.reporting.publish_view("total", f"SELECT count(id) n FROM {layer.full_name('numbers')}")
+    query = f"SELECT count(id) n FROM {layer.full_name('numbers')}"
+    warehouse.reporting.publish_view("total", query)
     for reload in (spark.range(3), spark.range(4).withColumn("note", F.lit("new"))):
         layer.replace("numbers", reload)
         assert spark.table(warehouse.reporting.full_name("total")).first().n == reload.count()
@@ -76,7 +77,7 @@ def test_somebody_elses_table_is_left_alone(spark, warehouse):
 def test_two_warehouses_cannot_share_a_name(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "live" / "taken_name")).reporting.replace("t", spark.range(1))
     with pytest.raises(CatalogError, match="belongs to"):
-        Warehouse(spark, str(tmp_path / "trial" / "taken_name")).reporting.replace("t", spark.range(2))
+        Warehouse(spark, f"{tmp_path}/trial/taken_name").reporting.replace("t", spark.range(2))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

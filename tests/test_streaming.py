@@ -25,7 +25,7 @@ DISTINCT_RECORDINGS = """
 
 
 def forget_last_commit(stream):
-    """Leave the progress as a crash would between writing a batch and noting that it was written."""
+    """Leave the progress as a crash would between writing a batch and noting that it is done."""
     commits = Path(stream.folder.removeprefix("file:"), "progress", "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
@@ -54,7 +54,9 @@ def deliver_with_a_crash(rows, inbox, file_format, define_stream):
     ],
     ids=["append", "upsert", "counts", "links"],
 )
-def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, warehouse, tmp_path, job, entity, sql):
+def test_a_restart_loses_and_doubles_nothing(
+    spark, awkward_dir, warehouse, tmp_path, job, entity, sql
+):
     drop_incorrect_documents(spark, awkward_dir, warehouse.root)
     rows, inbox = StagedData(spark, awkward_dir).raw(entity), str(tmp_path)
     table = deliver_with_a_crash(rows, inbox, "parquet", lambda: watch(warehouse, job, inbox))
@@ -62,8 +64,11 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, warehouse, tmp_
 
 
 def test_memberships_and_quarantine_survive_a_restart(spark, awkward_dir, warehouse, tmp_path):
-    lines, inbox = StagedData(spark, awkward_dir).lines("artist_json").select("raw_line"), str(tmp_path)
-    intake = deliver_with_a_crash(lines, inbox, "text", lambda: watch(warehouse, "artist_intake", inbox))
+    lines = StagedData(spark, awkward_dir).lines("artist_json").select("raw_line")
+    inbox = str(tmp_path)
+    intake = deliver_with_a_crash(
+        lines, inbox, "text", lambda: watch(warehouse, "artist_intake", inbox)
+    )
     _, expected = run_sql(awkward_dir, plain_sql("stream_ingest_artist_json"))
     assert bag(jobs.memberships(intake)) == bag(expected)
     assert jobs.quarantine(intake).count() == 8
@@ -105,7 +110,7 @@ def test_a_finished_backfill_adds_nothing_when_run_again(spark, awkward_dir, war
 def test_small_upserts_leave_the_base_alone_until_they_add_up(spark, tmp_path):
     def rows(n_rows, version):
         number = F.col("id")
-        return spark.range(n_rows).select(number, version.alias("version"), F.hash(number).alias("data"))
+        return spark.range(n_rows).withColumns({"version": version, "data": F.hash(number)})
 
     def folders():
         return [path.name.partition("-")[2] for path in sorted(tmp_path.iterdir())]

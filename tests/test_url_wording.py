@@ -43,10 +43,11 @@ def test_owners_agree_with_the_nested_catalogue_that_is_not_consulted(spark, sam
     def letters(name):
         return "".join(filter(str.isalnum, name.lower()))
 
-    claimed, guessed = (
-        {row.link: letters(row.owner_name) for row in plan(spark, sample_dir).collect() if row.owner_name}
-        for plan in (url_owners, link_urls_by_pattern)
-    )
+    def owners(plan):
+        rows = plan(spark, sample_dir).collect()
+        return {row.link: letters(row.owner_name) for row in rows if row.owner_name}
+
+    claimed, guessed = owners(url_owners), owners(link_urls_by_pattern)
     agreements = [claimed[link] == guessed[link] for link in claimed.keys() & guessed.keys()]
     assert len(agreements) >= 10
     assert sum(agreements) >= 0.9 * len(agreements)
