@@ -23,7 +23,7 @@ def trusted(documents: DataFrame) -> DataFrame:
 
 def band_members(artists: DataFrame) -> DataFrame:
     """The artist documents that list a band, each once."""
-    return artists.where(has_elements("groups.name"))
+    return artists.where(has_elements("groups.name.zid"))
 
 
 def label_table(labels: DataFrame) -> DataFrame:

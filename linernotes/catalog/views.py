@@ -35,10 +35,13 @@ def artist_genders() -> View:
     return View(
         "v_artist_genders",
         """
-        WITH per_code AS (SELECT gender AS code, count(*) AS counts FROM {artist} GROUP BY gender)
-        SELECT counts, name AS type FROM per_code JOIN {gender} USING (code)
-        UNION ALL
-        SELECT coalesce(sum(counts), 0), 'nulls' FROM per_code WHERE code IS NULL
+        WITH per_code AS (
+            SELECT gender, sum(n) AS counts
+            FROM (SELECT gender, 1 AS n FROM {artist} UNION ALL SELECT NULL, 0)
+            GROUP BY gender)
+        SELECT counts, if(gender IS NULL, 'nulls', name) AS type
+        FROM per_code LEFT JOIN {gender} ON code = gender
+        WHERE gender IS NULL OR code IS NOT NULL
         ORDER BY counts, type
         """,
     )

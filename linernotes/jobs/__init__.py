@@ -1 +1 @@
-"""Batch jobs that store tables. Any of them can be stopped and run again with the same result."""
+"""Batch jobs. One that stores tables can be stopped and run again with the same result."""

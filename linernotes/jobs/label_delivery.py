@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from linernotes.catalog.modeling import label_table, trusted
 from linernotes.operators.versions import latest_per_key
-from linernotes.schemas.nested import DOCUMENTS
-from linernotes.sources.json_documents import parse_json
+from linernotes.sources.json_documents import document_parser
 from linernotes.sources.lines import parse_once, records
 from linernotes.storage.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     for an id does not depend on what was stored, so merging a delivery again changes nothing.
     """
     staging, modeled = warehouse.nested_staging, warehouse.nested_modeled
-    parsed = parse_once(parse_json(lines, DOCUMENTS["label"]))
+    parsed = parse_once(lines, document_parser("label"))
     malformed = parsed.where(~F.col("well_formed")).select(*lines.columns)
     staging.replace("malformed_delivery_lines", malformed)
     delivered = _latest_documents(records(parsed, F.col("line_id").alias("doc_no")))

@@ -10,11 +10,10 @@ from linernotes.catalog.modeling import trusted
 from linernotes.concurrency import run_for_each
 from linernotes.operators.sets import literal_rows, stack
 from linernotes.schemas.flat import FLAT_TABLES
-from linernotes.schemas.nested import DOCUMENTS
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET, enforce_bad_record_budget
 from linernotes.sources.dumps import DetectedField, apply_layout, detect_layout, parse_dump
-from linernotes.sources.json_documents import parse_json
-from linernotes.sources.lines import parse_once, records
+from linernotes.sources.json_documents import document_parser
+from linernotes.sources.lines import Paths, parse_files_once, parse_once, records
 from linernotes.storage.warehouse import Layer
 
 
@@ -45,15 +44,28 @@ def load_dumps(lines: Mapping[str, DataFrame], staging: Layer, max_bad: int = DU
     return _stage(feeds, staging, max_bad, lambda parsed: records(parsed, "file_name"))
 
 
+def _documents(parsed: DataFrame) -> DataFrame:
+    return records(parsed, "file_name", F.col("line_id").alias("doc_no"))
+
+
 def load_documents(
     lines: Mapping[str, DataFrame], staging: Layer, max_bad: int = JSON_BUDGET
 ) -> Load:
     """Stage ``artist`` and ``label`` JSON lines, nesting intact; ``doc_no`` is the line's id."""
+    spark = staging.spark
+    feeds = run_for_each(spark, lines, lambda kind: parse_once(lines[kind], document_parser(kind)))
+    return _stage(feeds, staging, max_bad, _documents)
+
+
+def load_document_files(
+    files: Mapping[str, Paths], staging: Layer, max_bad: int = JSON_BUDGET
+) -> Load:
+    """:func:`load_documents` from files. A later path or line gets the greater ``doc_no``."""
+    spark = staging.spark
     feeds = run_for_each(
-        staging.spark, lines, lambda kind: parse_once(parse_json(lines[kind], DOCUMENTS[kind]))
+        spark, files, lambda kind: parse_files_once(spark, files[kind], document_parser(kind))
     )
-    doc_no = F.col("line_id").alias("doc_no")
-    return _stage(feeds, staging, max_bad, lambda parsed: records(parsed, "file_name", doc_no))
+    return _stage(feeds, staging, max_bad, _documents)
 
 
 def store_trusted(documents: Mapping[str, DataFrame], staging: Layer) -> dict[str, DataFrame]:

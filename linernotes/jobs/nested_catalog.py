@@ -7,11 +7,11 @@ from linernotes.catalog.modeling import MODELED_TABLES
 from linernotes.concurrency import run_for_each
 from linernotes.errors import KeyViolationError
 from linernotes.jobs.label_repair import repair_labels
-from linernotes.jobs.loading import load_documents, store_trusted
+from linernotes.jobs.loading import load_document_files, store_trusted
 from linernotes.jobs.storing import StoredTable, store_checked
 from linernotes.operators.integrity import audit_keys
 from linernotes.sources.budget import JSON_BUDGET
-from linernotes.sources.lines import Paths, read_lines
+from linernotes.sources.lines import Paths
 from linernotes.storage.warehouse import Layer, Warehouse
 
 # The tables of a full build and the column that holds their documents' ids. Sublabels are left
@@ -45,8 +45,8 @@ def build_nested_catalog(
     starts only when the one before it has succeeded. Returns ``(table_name, n_rows, n_ids)``.
     """
     spark, staging, modeled = warehouse.spark, warehouse.nested_staging, warehouse.nested_modeled
-    lines = {"artist": read_lines(spark, artist_files), "label": read_lines(spark, label_files)}
-    documents = store_trusted(load_documents(lines, staging, max_bad).tables, staging)
+    load = load_document_files({"artist": artist_files, "label": label_files}, staging, max_bad)
+    documents = store_trusted(load.tables, staging)
 
     def model(name: str) -> DataFrame:
         table = MODELED_TABLES[name]

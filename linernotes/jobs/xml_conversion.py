@@ -21,7 +21,7 @@ def convert_xml(lines: DataFrame, kind: str, folder: str) -> DataFrame:
     ``(line_id, converted, record)`` for every input row, with a null record if it was lost.
     """
     converted = F.col("well_formed")
-    outcomes = parse_once(parse_xml(lines, kind, DOCUMENTS[kind]))
+    outcomes = parse_once(lines, partial(parse_xml, row_tag=kind, schema=DOCUMENTS[kind]))
     documents = outcomes.where(converted).select(to_json_line(F.col("record"), DOCUMENTS[kind]))
     malformed = outcomes.where(~converted).select(*lines.columns)
     run_together(

@@ -20,8 +20,8 @@ from pyspark.sql.types import (
 )
 
 from linernotes.functions.cells import safe_integer
-from linernotes.schemas.nested import delivered_name
-from linernotes.sources.lines import Paths, read_lines, records, with_parsed
+from linernotes.schemas.nested import DOCUMENTS, delivered_name
+from linernotes.sources.lines import Parser, Paths, read_lines, records, with_parsed
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -79,6 +79,11 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def document_parser(kind: str) -> Parser:
+    """:func:`parse_json` for ``artist`` or ``label`` documents."""
+    return partial(parse_json, schema=DOCUMENTS[kind])
+
+
 def read_nested_json(
     spark: SparkSession, paths: Paths, schema: StructType | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ Every parser takes such rows, whether they come from files or from the line arch
 a broken line never costs its neighbour.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from linernotes.operators.ordering import number_runs
 from linernotes.storage.scratch import materialize
 
 Paths = str | Sequence[str]
+Parser = Callable[[DataFrame], DataFrame]
 
 
 def as_lines(text_scan: DataFrame) -> DataFrame:
@@ -39,10 +40,15 @@ def read_lines(spark: SparkSession, paths: Paths, separator: str = "\n") -> Data
     return _scan(spark, paths, separator).withColumn("line_id", F.monotonically_increasing_id())
 
 
+def _scan_in_order(spark: SparkSession, paths: Paths, prepare: Parser) -> DataFrame:
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = prepare(_scan(spark, paths, "\n").withColumn("split", split))
+    return number_runs(lines, F.col("split"), "line_id").drop("split")
+
+
 def read_lines_in_order(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files with ``line_id`` counting through them by path. This costs a scratch copy."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return number_runs(_scan(spark, paths, "\n"), split, "line_id")
+    return _scan_in_order(spark, paths, lambda lines: lines)
 
 
 def unpack_files(lines: DataFrame, folder: str) -> str:
@@ -64,14 +70,25 @@ def with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:
     return lines.withColumn("parsed", F.explode(F.array(parsed)))
 
 
-def parse_once(parsed_lines: DataFrame) -> DataFrame:
-    """Store a costly parse for several readers: each line's record if it has one, else its text."""
+def _outcomes(parsed_lines: DataFrame) -> DataFrame:
+    """Each line with only its record if it is well-formed, and with only its text if not."""
     well_formed = F.col("well_formed")
-    outcome = {
-        "record": F.when(well_formed, F.col("record")),
-        "raw_line": F.when(~well_formed, F.col("raw_line")),
-    }
-    return materialize(parsed_lines.withColumns(outcome))
+    return parsed_lines.withColumns(
+        {
+            "record": F.when(well_formed, F.col("record")),
+            "raw_line": F.when(~well_formed, F.col("raw_line")),
+        }
+    )
+
+
+def parse_once(lines: DataFrame, parse: Parser) -> DataFrame:
+    """Store the outcome of a costly parse, for several steps to read."""
+    return materialize(_outcomes(parse(lines)))
+
+
+def parse_files_once(spark: SparkSession, paths: Paths, parse: Parser) -> DataFrame:
+    """:func:`parse_once` and :func:`read_lines_in_order`, for the price of one scratch copy."""
+    return _scan_in_order(spark, paths, lambda lines: _outcomes(parse(lines)))
 
 
 def records(parsed_lines: DataFrame, *kept: Column | str) -> DataFrame:

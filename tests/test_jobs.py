@@ -8,12 +8,12 @@ import pytest
 from linernotes.catalog import hierarchy
 from linernotes.errors import KeyViolationError, TableExistsError, UnreadableValueError
 from linernotes.jobs import label_delivery
-from linernotes.jobs.nested_catalog import model_table
+from linernotes.jobs.nested_catalog import build_nested_catalog, model_table
 from linernotes.plans import cleaning, exploration, loading, modeling, reconciliation, reports
 from linernotes.plans.hierarchy import repair_label_parents
 from linernotes.sources.staged import StagedData
 from tests.helpers import bag, lines_of
-from tests.made_up_data import write_tables
+from tests.made_up_data import as_json, write_tables
 
 
 def test_loading_again_doubles_nothing_and_keeps_malformed_lines(spark, sample_dir, warehouse):
@@ -86,6 +86,18 @@ def test_filtered_documents_keep_their_nesting(spark, awkward_dir, warehouse):
     assert warehouse.nested_staging.table("artist_clean").schema == staged.schema
 
 
+def test_documents_are_numbered_in_the_order_of_their_files(warehouse, tmp_path):
+    names = [f"Revision {n}" for n in range(1, 31)]
+    lines = [as_json({"id": {"val": 1}, "name": {"val": name}}) for name in names]
+    # Spark reads the larger file first, although it was delivered last.
+    (tmp_path / "day-1.json").write_text("\n".join(lines[:2]))
+    (tmp_path / "day-2.json").write_text("\n".join(lines[2:]))
+    build_nested_catalog(warehouse, str(tmp_path), str(tmp_path))
+    staged = warehouse.nested_staging.table("label")
+    assert hierarchy.topmost_owners(staged).first().root_name == names[-1]
+    assert bag(staged.select("doc_no", "name.val")) == bag(enumerate(names, 1))
+
+
 def test_generated_keys_that_repeat_are_an_error(spark, awkward_dir, warehouse):
     documents = StagedData(spark, awkward_dir).documents("artist")
     with pytest.raises(KeyViolationError):
