@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from linernotes.jobs import label_delivery, publishing
 from linernotes.jobs.flat_catalog import build_flat_catalog
 from linernotes.jobs.nested_catalog import build_nested_catalog
 from linernotes.jobs.xml_conversion import convert_xml
-from linernotes.plans.registry import all_plans
+from linernotes.plans.registry import Plan, all_plans, topic_of
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.session import build_session
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET
@@ -90,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linernotes")
     commands = parser.add_subparsers(dest="name", required=True, metavar="command")
     commands.add_parser("plans", help="List the plans that run can execute.")
+    commands.add_parser("describe", help="Explain a plan and its options.").add_argument("plan")
 
     def add(name: str, command: Command, warehouse: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -131,23 +133,42 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _find_plan(parser: argparse.ArgumentParser, name: str) -> Plan:
+    if name not in all_plans():
+        parser.error(f"there is no plan {name!r}; 'linernotes plans' lists them")
+    return all_plans()[name]
+
+
 def _check_plan_call(parser: argparse.ArgumentParser, args: Arguments) -> None:
     """Refuse an unknown plan or option before a Spark session is started for it."""
-    plan = all_plans().get(args.plan)
-    if plan is None:
-        parser.error(f"there is no plan {args.plan!r}; 'linernotes plans' lists them")
+    plan = _find_plan(parser, args.plan)
     try:
         inspect.signature(plan).bind(None, args.data_dir, **dict(args.options))
     except TypeError as error:
         parser.error(f"{args.plan}: {error}")
 
 
+def _print_plans() -> None:
+    for topic, plans in groupby(all_plans().values(), topic_of):
+        print(f"{topic}:")
+        for plan in plans:
+            print(f"  {plan.__name__:32}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _describe_plan(plan: Plan) -> None:
+    _, _, *options = inspect.signature(plan).parameters.values()
+    defaults = [f"{o.name}={json.dumps(o.default)}" for o in options if o.default is not o.empty]
+    print(f"{inspect.getdoc(plan)}\n\nOptions: {' '.join(defaults) or 'none'}")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.name == "plans":
-        for name, plan in all_plans().items():
-            print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
+        _print_plans()
+        return 0
+    if args.name == "describe":
+        _describe_plan(_find_plan(parser, args.plan))
         return 0
     if args.name == "run":
         _check_plan_call(parser, args)

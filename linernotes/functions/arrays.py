@@ -1,4 +1,4 @@
-"""List expressions under which a missing list is an empty one."""
+"""List expressions. A missing list counts as an empty one."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def element_count(items: Column | str) -> Column:
 def has_elements(items: Column | str) -> Column:
     """Whether the list holds anything, even a null."""
     return element_count(items) > 0
+
+
+def computed_once(value: Column) -> Column:
+    """The value of a new column, shielded from being computed again.
+
+    Spark copies a plain projection into every filter that it pushes past it. It cannot push a
+    filter past the generator that produces the filtered column.
+    """
+    return F.explode(F.array(value))

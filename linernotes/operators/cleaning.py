@@ -1,7 +1,6 @@
 """Turn staged text into typed columns. Every cleaner is one projection and works on streams."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.types import BooleanType, DataType, LongType, StringType, Struc
 
 from linernotes.functions import cells
 from linernotes.operators.sets import stack
+from linernotes.session import reuse_expression
 
 
 def _columns_of(schema: StructType, data_type: DataType) -> list[str]:
@@ -20,9 +20,9 @@ def _text_meant_as(staged: DataFrame, schema: StructType, data_type: DataType) -
     return [name for name in _columns_of(schema, data_type) if name in text]
 
 
-@cache
+@reuse_expression
 def _read_as(name: str, data_type: DataType, strict: bool = False) -> Column:
-    """A text column as its typed value. Expressions are slow to build, and can be used again."""
+    """A text column as its typed value."""
     text = F.col(name)
     match data_type:
         case LongType():

@@ -16,9 +16,6 @@ from linernotes.session import shuffle_partitions
 # A key's pairs are cut into tiles of about this many rows from each side.
 TILE_ROWS = 512
 
-# Key sizes are estimated from this many rows of each tile. They only decide where pairs are formed.
-PROBES_PER_TILE = 16
-
 # The heaviest keys are tiled, which bounds the broadcast list of them at 16 bytes each. Any other
 # key is joined in one piece; it holds less than this fraction (one over the number) of all pairs.
 MAX_TILED_KEYS = 50_000
@@ -43,21 +40,21 @@ def lookup_join(
 
 def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """For each heavy key, the number of strips that each side is cut into."""
-    stride = max(TILE_ROWS // PROBES_PER_TILE, 1)
 
-    def probes(side: DataFrame, on_left: bool) -> DataFrame:
-        probed = side.where(~has_null(keys) & (F.hash(*side.columns) % stride == 0))
-        return probed.select(F.xxhash64(*keys).alias("_digest"), F.lit(on_left).alias("on_left"))
+    def digests(side: DataFrame, on_left: bool) -> DataFrame:
+        keyed = side.where(~has_null(keys))
+        return keyed.select(F.xxhash64(*keys).alias("_digest"), F.lit(on_left).alias("on_left"))
 
     def size(of_side: Column) -> Column:
-        return F.greatest(F.count_if(of_side) * float(stride), F.lit(1.0))
+        # Rows without a partner still have to be shuffled, so they weigh as if they had one.
+        return F.greatest(F.count_if(of_side).cast("double"), F.lit(1.0))
 
     def strips(n_rows: str) -> Column:
         return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(tasks)).cast("int")
 
     return (
-        probes(left, True)
-        .union(probes(right, False))
+        digests(left, True)
+        .union(digests(right, False))
         .groupBy("_digest")
         .agg(size(F.col("on_left")).alias("n_left"), size(~F.col("on_left")).alias("n_right"))
         .where(F.greatest("n_left", "n_right") > TILE_ROWS)
@@ -73,7 +70,7 @@ def fanout_join(
     """A many-to-many ``inner`` or ``left`` equi-join whose output is spread over all tasks.
 
     A key with 100,000 rows on each side is a small input and ten billion pairs, which splitting by
-    input size does not see. So keys are sized up first, and a heavy key becomes a grid: a left row
+    input size does not see. So keys are counted first, and a heavy key becomes a grid: a left row
     goes to all tiles of one grid row and a right row to all tiles of one grid column. Each pair
     meets in exactly one tile. Tiles are chosen by hashing the row, so a retried task repeats them.
     """

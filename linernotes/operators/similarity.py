@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.arrays import computed_once
 from linernotes.functions.bits import word_bit
 from linernotes.functions.text import jaccard
 from linernotes.operators.joins import fanout_join
@@ -71,6 +72,26 @@ def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _is_enough(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets with that many tokens in common reach the threshold, in exact arithmetic."""
+    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
+
+
+def _keep_late_signatures_apart(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Change signatures so that two meet only if one comes early in its set.
+
+    A late one reaches too little for a partner of its own size, so only the larger set of a pair
+    can use it. Late signatures are made of common tokens: without this, all names with one long
+    stem would be compared with each other.
+    """
+    is_early = _is_enough(F.col("reach"), 2 * F.col("size"), threshold)
+    left_lanes = F.when(is_early, F.lit([0])).otherwise(F.lit([1]))
+    right_lanes = F.when(is_early, F.lit([0, 1])).otherwise(F.lit([0]))
+    lanes = F.when(F.col("side") == "left", left_lanes).otherwise(right_lanes)
+    in_lanes = signatures.withColumn("lane", F.explode(lanes))
+    return in_lanes.withColumn("signature", F.xxhash64("signature", "lane")).drop("lane")
+
+
 def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
     """One side's rows, with its name in front of every column but the ``shared`` ones."""
     own = [name for name in rows.columns if name not in ("side", *shared)]
@@ -83,7 +104,7 @@ def _can_qualify(threshold: Fraction) -> Column:
     both_sizes = F.col("left_size") + F.col("right_size")
     unshared = F.bit_count(F.col("left_bits").bitwiseXOR(F.col("right_bits")))
     overlap = F.least("left_reach", "right_reach", F.shiftright(both_sizes - unshared, 1))
-    return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
+    return _is_enough(overlap, both_sizes, threshold)
 
 
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -99,7 +120,8 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         .toDF("side", "item", "tokens")
         .withColumn("id", F.monotonically_increasing_id())
     )
-    signatures = _signatures(materialize(_rare_first(sets)), exact)
+    ordered = materialize(_rare_first(sets))
+    signatures = _keep_late_signatures_apart(_signatures(ordered, exact), exact)
     candidates = (
         fanout_join(
             _side(signatures, "left", "signature"),
@@ -110,10 +132,11 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         .select("left_id", "right_id")
         .distinct()
     )
+    similarity = jaccard(F.col("left_tokens"), F.col("right_tokens"))
     return (
         candidates.join(_side(sets, "left"), "left_id")
         .join(_side(sets, "right"), "right_id")
-        .withColumn("similarity", jaccard(F.col("left_tokens"), F.col("right_tokens")))
+        .withColumn("similarity", computed_once(similarity))
         .where(F.col("similarity") >= threshold)
         .select("left_item", "right_item", "similarity")
     )

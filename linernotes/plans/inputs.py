@@ -13,7 +13,7 @@ from linernotes.sources.lines import unpack_files
 from linernotes.sources.staged import StagedData
 from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path
-from linernotes.storage.warehouse import Warehouse
+from linernotes.storage.warehouse import CATALOG_LAYERS, Warehouse
 from linernotes.streaming.arrivals import replay_rows, replay_table
 
 
@@ -66,7 +66,6 @@ class WarehouseInputs(Inputs):
 
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Open a folder as a warehouse if it has a staging layer, and as staged tables otherwise."""
-    entries = filesystem.child_names(spark, data_dir)
-    is_warehouse = "flat_staging" in entries or "nested_staging" in entries
+    """Open a folder as a warehouse if it holds any layer of one, and as staged tables otherwise."""
+    is_warehouse = not CATALOG_LAYERS.isdisjoint(filesystem.child_names(spark, data_dir))
     return (WarehouseInputs if is_warehouse else Inputs)(spark, data_dir)

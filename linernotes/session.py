@@ -1,8 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache, wraps
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,3 +38,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def reuse_expression(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember what a function builds, because each step of an expression is a call to the JVM.
+
+    An expression lives in the JVM that made it, so it is reused only under the same context.
+    """
+
+    @lru_cache(maxsize=1024)
+    def built_under(context: SparkContext, *args, **kwargs) -> Column:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reused(*args, **kwargs) -> Column:
+        return built_under(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reused

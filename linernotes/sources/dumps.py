@@ -1,7 +1,6 @@
 """Headerless tab-separated dumps, in which quotes and backslashes are plain data."""
 
 import re
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.cells import null_if_empty, safe_integer
 from linernotes.schemas.flat import FlatTable
+from linernotes.session import reuse_expression
 from linernotes.sources.lines import Paths, read_lines, with_parsed
 from linernotes.storage import filesystem
 
@@ -22,13 +22,13 @@ def _width() -> Column:
     return F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit("\t"))) + 1
 
 
-@cache
+@reuse_expression
 def _is_well_formed(width: int) -> Column:
     row_id = safe_integer(F.substring_index("raw_line", "\t", 1))
     return (_width() == width) & row_id.isNotNull()
 
 
-@cache
+@reuse_expression
 def _field(position: int, is_integer: bool) -> Column:
     text = F.get("parsed", position)
     return safe_integer(text) if is_integer else null_if_empty(text)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.arrays import computed_once
 from linernotes.operators.ordering import number_runs
 from linernotes.storage.scratch import materialize
 
@@ -62,12 +63,8 @@ def unpack_files(lines: DataFrame, folder: str) -> str:
 
 
 def with_parsed(lines: DataFrame, parsed: Column) -> DataFrame:
-    """Add a ``parsed`` column that is computed only once per line.
-
-    Spark would copy a plain projection into every filter that is pushed past it. It cannot push
-    a filter past the generator that produces the filtered column.
-    """
-    return lines.withColumn("parsed", F.explode(F.array(parsed)))
+    """Add a ``parsed`` column that is computed only once per line, however it is filtered."""
+    return lines.withColumn("parsed", computed_once(parsed))
 
 
 def _outcomes(parsed_lines: DataFrame) -> DataFrame:

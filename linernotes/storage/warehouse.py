@@ -19,6 +19,9 @@ from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path, write_and_read
 from linernotes.storage.series import FolderSeries
 
+# The layers that hold the two catalogues.
+CATALOG_LAYERS = frozenset({"flat_staging", "flat_modeled", "nested_staging", "nested_modeled"})
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):

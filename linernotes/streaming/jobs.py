@@ -11,7 +11,8 @@ from linernotes.operators.nesting import flatten_fields
 from linernotes.schemas.flat import ENTITIES, NO_ARTIST, UNKNOWN_ARTIST
 from linernotes.schemas.nested import DISCREDITED, DOCUMENTS
 from linernotes.sources.json_documents import parse_json
-from linernotes.storage.scratch import materialize
+from linernotes.storage.scratch import write_and_read
+from linernotes.storage.series import FolderSeries
 from linernotes.streaming.sinks import AppendedStream, InsertedStream, UpsertedStream
 
 
@@ -88,10 +89,12 @@ def url_links(
 ) -> InsertedStream:
     """Append each link between an arriving URL and a trusted document that lists it, once.
 
-    The documents are unnested once, not for each batch. A batch is joined to them as a table,
+    The documents are unnested at each start, not for each batch. A batch joins them as a table,
     because inside a stateful stream Spark would not split the join of a popular address.
     """
-    owners = materialize(url_listings(artists, labels).dropna(subset="url").distinct())
+    listings = url_listings(artists, labels).dropna(subset="url").distinct()
+    copies = FolderSeries(staged.sparkSession, f"{folder}/owners")
+    owners = write_and_read(listings, copies.new_folder())
     arriving = clean(staged, ENTITIES["url"].modeled_schema).toDF("flat_id", "url")
 
     def link(batch: DataFrame) -> DataFrame:
@@ -99,4 +102,4 @@ def url_links(
         return links.select("url", "flat_id", "nested_id", "url_type")
 
     schema = StructType.fromDDL("url string, flat_id bigint, nested_id bigint, url_type string")
-    return InsertedStream(arriving, folder, link, schema)
+    return InsertedStream(arriving, folder, link, schema, "flat_id")

@@ -86,13 +86,15 @@ class UpsertedStream:
 class InsertedStream:
     """A stream whose batches ``derive`` distinct rows; ``<folder>/table`` gets the new ones.
 
-    The table is the only memory of what was emitted, so the stream keeps no state.
+    The table is the only memory of what was emitted, so the stream keeps no state. A derived row
+    has the ``key`` of the arriving row that it came from.
     """
 
     rows: DataFrame
     folder: str
     derive: Callable[[DataFrame], DataFrame]
     schema: StructType
+    key: str
 
     @property
     def table(self) -> DistinctTable:
@@ -100,14 +102,16 @@ class InsertedStream:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running at an interval like ``1 minute``."""
-        table, derive = self.table, self.derive
-        writer = self.rows.writeStream.foreachBatch(lambda batch, _: table.insert(derive(batch)))
+        writer = self.rows.writeStream.foreachBatch(lambda batch, _: self._insert(batch))
         return _start(self.rows.sparkSession, writer, self.folder, every)
 
     def read(self) -> DataFrame:
         """The table after the last finished batch."""
         return self.table.read()
 
+    def _insert(self, batch: DataFrame) -> None:
+        self.table.insert(self.derive(batch), batch.select(self.key).distinct())
+
 
 Stream = AppendedStream | UpsertedStream | InsertedStream
 

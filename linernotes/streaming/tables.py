@@ -67,9 +67,14 @@ class _FoldedTable:
 class DistinctTable(_FoldedTable):
     """Every row ever inserted, once."""
 
-    def insert(self, rows: DataFrame) -> None:
-        """Append those of the distinct ``rows`` that the table lacks."""
-        self._add(versions.not_yet_stored(rows, self.read()))
+    def insert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Append those of the distinct ``rows`` that the table lacks.
+
+        ``keys`` may hold every value that the rows have in some columns. If it is small, the table
+        is then only scanned and not shuffled.
+        """
+        stored = self.read() if keys is None else self.read().join(keys, keys.columns, "left_semi")
+        self._add(versions.not_yet_stored(rows, stored))
 
 
 @dataclass(frozen=True)

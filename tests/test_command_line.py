@@ -136,3 +136,8 @@ def test_plans_are_listed_and_wrong_calls_are_refused(capsys):
     for arguments in (["no_such_plan", "data"], ["top_start_cities", "data", "size=3"]):
         with pytest.raises(SystemExit):
             main(["run", *arguments])
+
+
+def test_a_plan_is_described_with_its_options(capsys):
+    assert main(["describe", "long_recordings"]) == 0
+    assert capsys.readouterr().out.endswith("Options: area_id=38 factor=2\n")

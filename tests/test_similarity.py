@@ -5,6 +5,7 @@ import random
 import pytest
 
 from linernotes.operators import similarity
+from linernotes.operators.joins import fanout_join
 from tests.helpers import bag
 
 
@@ -33,3 +34,20 @@ def test_jaccard_join_is_exact(spark, monkeypatch, threshold, ranked_tokens):
     frames = (spark.createDataFrame(side, "item int, tokens array<int>") for side in (left, right))
     assert expected
     assert bag(similarity.jaccard_join(*frames, threshold)) == bag(expected)
+
+
+def test_sets_that_share_only_a_long_stem_are_never_compared(spark, monkeypatch):
+    meetings = []
+
+    def counted_join(*sides_and_keys):
+        pairs = fanout_join(*sides_and_keys)
+        meetings.append(pairs.count())
+        return pairs
+
+    def family(first):
+        sets = [(n, [*range(12), *range(5 * n, 5 * n + 5)]) for n in range(first, first + 300)]
+        return spark.createDataFrame(sets, "item int, tokens array<int>")
+
+    monkeypatch.setattr(similarity, "fanout_join", counted_join)
+    assert similarity.jaccard_join(family(100), family(399), 0.7).collect() == [(399, 399, 1.0)]
+    assert meetings[0] < 50
