@@ -42,7 +42,7 @@ def fit_probability(
     patterns = examples.groupBy(*values, outcome.cast("double")).count()
     counted = np.array(sorted(patterns.take(MAX_PATTERNS + 1)))
     if len(counted) > MAX_PATTERNS:
-        raise ValueError(f"{', '.join(features)} form too many patterns; round them more coarsely.")
+        raise ValueError(f"{', '.join(features)} form too many patterns; use coarser steps.")
     if not len(counted):
         return untrained
     outcomes, counts = counted[:, -2], counted[:, -1]

@@ -15,6 +15,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -33,5 +34,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
     file_system, location = _locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
