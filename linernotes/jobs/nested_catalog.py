@@ -1,10 +1,12 @@
 """Build the nested catalogue: JSON files to staged documents, tables and repaired labels."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.catalog.modeling import MODELED_TABLES
-from linernotes.concurrency import run_for_each
+from linernotes.catalog.modeling import MODELED_TABLES, label_table
+from linernotes.concurrency import run_together
 from linernotes.errors import KeyViolationError
 from linernotes.jobs.label_repair import repair_labels
 from linernotes.jobs.loading import load_document_files, store_trusted
@@ -14,15 +16,14 @@ from linernotes.sources.budget import JSON_BUDGET
 from linernotes.sources.lines import Paths
 from linernotes.storage.warehouse import Layer, Warehouse
 
-# The tables of a full build and the column that holds their documents' ids. Sublabels are left
-# out, because each label's parent says the same.
-_ID_COLUMNS = {
+# The tables that a build makes from lists, and the column that holds their documents' ids.
+# Sublabels are left out, because each label's parent says the same.
+_UNNESTED_TABLES = {
     "artist": "id",
     "band": "id",
     "artist_url": "artist_id",
     "aliases": "artist_id",
     "variations": "artist_id",
-    "label": "label_id",
     "label_url": "label_id",
 }
 
@@ -36,23 +37,29 @@ def model_table(modeled: Layer, name: str, documents: DataFrame) -> StoredTable:
     return stored
 
 
+def _store_and_repair_labels(modeled: Layer, labels: DataFrame) -> dict[str, DataFrame]:
+    label = modeled.replace("label", label_table(labels))
+    return {"label": label, "label_final": repair_labels(modeled, label)}
+
+
 def build_nested_catalog(
     warehouse: Warehouse, artist_files: Paths, label_files: Paths, max_bad: int = JSON_BUDGET
 ) -> DataFrame:
     """Load, filter, model and repair the documents, replacing the earlier catalogue.
 
     JSON is parsed into Parquet first, so that each table reads only the leaves it needs. A step
-    starts only when the one before it has succeeded. Returns ``(table_name, n_rows, n_ids)``.
+    starts only when those it reads have succeeded. Returns ``(table_name, n_rows, n_ids)``.
     """
     spark, staging, modeled = warehouse.spark, warehouse.nested_staging, warehouse.nested_modeled
     load = load_document_files({"artist": artist_files, "label": label_files}, staging, max_bad)
     documents = store_trusted(load.tables, staging)
-
-    def model(name: str) -> DataFrame:
-        table = MODELED_TABLES[name]
-        return modeled.replace(name, table.build(documents[table.kind]))
-
-    tables = run_for_each(spark, _ID_COLUMNS, model)
-    ids = {name: tables[name].select(column) for name, column in _ID_COLUMNS.items()}
-    ids["label_final"] = repair_labels(modeled, tables["label"]).select("label_id")
+    models = {name: MODELED_TABLES[name] for name in _UNNESTED_TABLES}
+    unnested = {name: model.build(documents[model.kind]) for name, model in models.items()}
+    labels, others = run_together(
+        spark,
+        partial(_store_and_repair_labels, modeled, documents["label"]),
+        partial(modeled.replace_all, unnested),
+    )
+    ids = {name: rows.select(_UNNESTED_TABLES[name]) for name, rows in others.items()}
+    ids |= {name: rows.select("label_id") for name, rows in labels.items()}
     return audit_keys(ids).select("table_name", "n_rows", F.col("n_distinct").alias("n_ids"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.operators.sets import union_all
-from linernotes.storage.scratch import materialize_measured
+from linernotes.storage.scratch import materialize, materialize_measured
 
 # The most nodes of one cycle that share a window.
 SEGMENT_NODES = 65_536
@@ -158,7 +158,7 @@ def family_sizes(links: DataFrame) -> DataFrame:
         F.sum(F.when(in_tree, F.col("size"))).alias("size_below"),
         F.max(F.when(in_tree, F.col("height") + 1)).alias("height"),
     )
-    trees = (
+    trees = materialize(
         nodes.select("node", "on_cycle", "lowest", "to_lowest")
         .join(children, "node", "left")
         .fillna(0, ["n_children", "size_below", "height"])

@@ -1,9 +1,12 @@
 """Physical plans have the shape that large tables need: narrow scans and no funnel."""
 
 import re
+from functools import partial
 
 import pytest
 
+from linernotes.catalog.reports import long_recordings, orphan_releases
+from linernotes.catalog.summaries import length_quantiles
 from linernotes.plans import cleaning, reports
 from linernotes.plans.registry import all_plans, topic_of
 from tests.helpers import LIKE_A_CLUSTER, executed_plan, settings
@@ -57,3 +60,22 @@ def test_filters_on_typed_columns_reach_the_files_of_a_warehouse(spark, awkward_
         store(spark, awkward_dir, warehouse.root)
     plan = executed_plan(reports.places_in_area(spark, warehouse.root))
     assert plan.count("EqualTo(area_id,222)") == 2
+
+
+@pytest.mark.parametrize(
+    "report",
+    [partial(long_recordings, area_id=38, factor=0.5), length_quantiles, orphan_releases],
+    ids=["long_recordings", "length_quantiles", "orphan_releases"],
+)
+def test_the_join_of_a_parent_with_a_third_of_all_rows_is_split(spark, report):
+    parent_id = "if(id % 3 = 0, 0, id % 500)"
+    children = spark.range(60_000, numPartitions=8).selectExpr(
+        f"{parent_id} artist_id", f"{parent_id} rel_group", "id length", "id rel_id", "'' rel_name"
+    )
+    parents = spark.range(500).selectExpr(
+        "id artist_id", "id rel_gr_id", "38L area_id", "string(id) artist_name"
+    )
+    rows = report(children, parents)
+    with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        rows.collect()
+    assert "skew=true" in executed_plan(rows)
