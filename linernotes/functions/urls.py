@@ -10,8 +10,8 @@ _HOST = rf"{_AUTHORITY}(?:www\d?\.)?([^./?#:]+)\."
 _PATH = rf"{_AUTHORITY}[^/?#]*/?([^?#]*)"
 _PAGE_SUFFIX = r"\.(?:html?|php|aspx?)\z"
 
-# A query made only of parameters that say where a visitor came from.
-_TRACKING_QUERY = r"\?(?:(?:ref|utm_[a-z]+)=[^&]*+&?)++\z"
+# A page, then a query made only of parameters that say where a visitor came from.
+_TRACKED_PAGE = r"\A([^?]*+)\?(?:(?:ref|utm_[a-z]+)=[^&]*+&?)++\z"
 
 # Accented Latin letters and the ASCII letter that each is built on.
 _BASE_LETTERS = {
@@ -25,7 +25,7 @@ def page_key(url: Column) -> Column:
     """The address without its case, scheme, ``www``, fragment, tracking query and final slashes."""
     page = F.substring_index(F.lower(F.trim(url)), "#", 1)
     bare = F.regexp_replace(page, rf"{_AUTHORITY}(?:www\.)?", "")
-    return F.rtrim(F.regexp_replace(bare, _TRACKING_QUERY, ""), F.lit("/"))
+    return F.rtrim(F.regexp_replace(bare, _TRACKED_PAGE, "$1"), F.lit("/"))
 
 
 def slug(text: Column) -> Column:

@@ -49,9 +49,9 @@ def _nominate(cases: DataFrame, groups: DataFrame, clues: Callable[[str], Column
         spelled = rows.withColumn("clue", F.explode(F.array_distinct(clues(side))))
         return spelled.withColumn("clue", F.xxhash64("clue"))
 
-    shortest = F.min(F.struct(F.length("group_title"), "rel_gr_id"))
+    shortest = F.min(F.struct("length", "rel_gr_id"))
     nominees = (
-        with_clues(groups, "group")
+        with_clues(groups.withColumn("length", F.length("group_title")), "group")
         .groupBy("clue", "artist_id")
         .agg(shortest["rel_gr_id"].alias("rel_gr_id"), F.count("*").alias("n_rivals"))
     )
