@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.errors import CatalogError
@@ -177,7 +178,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("linernotes").setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.master), args)
-    except CatalogError as error:
+    except (CatalogError, AnalysisException) as error:
         print(f"linernotes: {error}", file=sys.stderr)
         return 1
     if args.save:

@@ -1,7 +1,9 @@
 """Plans that type the flat catalogue.
 
-Each ``clean_*`` plan replaces one typed table, checks its key and returns the stored rows. It takes
-the ``strict`` and ``snapshots`` options of :func:`linernotes.jobs.cleaning.clean_table`.
+The dumps write a missing value as a backslash and ``N``, which turns even numeric columns into
+text. Each ``clean_*`` plan makes those null, reads integers and flags, replaces one typed table,
+checks its key and returns the stored rows. No row is dropped. An unreadable integer becomes null,
+or with ``strict`` stops the job before it writes. ``snapshots`` also writes each stage as text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,75 +26,90 @@ from linernotes.sources.staged import STAGED_ENTITIES
 from linernotes.storage.warehouse import Warehouse
 
 
-def _clean(name: str, spark: SparkSession, data_dir: str, out: str | None, **options) -> DataFrame:
+def _clean(
+    name: str, spark: SparkSession, data_dir: str, out: str | None, strict: bool, snapshots: bool
+) -> DataFrame:
     staged = open_inputs(spark, data_dir).raw(name)
-    return clean_table(Warehouse(spark, out), name, staged, ENTITIES[name], **options).rows
+    return clean_table(Warehouse(spark, out), name, staged, ENTITIES[name], strict, snapshots).rows
 
 
-def clean_area(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+def clean_area(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
+) -> DataFrame:
     """Store the typed countries, cities and other areas."""
-    return _clean("area", spark, data_dir, out, **options)
+    return _clean("area", spark, data_dir, out, strict, snapshots)
 
 
 def clean_artist(
-    spark: SparkSession, data_dir: str, out: str | None = None, **options
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
 ) -> DataFrame:
     """Store the typed persons and bands."""
-    return _clean("artist", spark, data_dir, out, **options)
+    return _clean("artist", spark, data_dir, out, strict, snapshots)
 
 
-def clean_event(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+def clean_event(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
+) -> DataFrame:
     """Store the typed concerts, from all well-formed lines of their dump."""
-    return _clean("event", spark, data_dir, out, **options)
+    return _clean("event", spark, data_dir, out, strict, snapshots)
 
 
-def clean_label(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+def clean_label(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
+) -> DataFrame:
     """Store the typed record labels."""
-    return _clean("label", spark, data_dir, out, **options)
+    return _clean("label", spark, data_dir, out, strict, snapshots)
 
 
 def clean_language(
-    spark: SparkSession, data_dir: str, out: str | None = None, **options
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
 ) -> DataFrame:
     """Store the language list as ``typed_language``; short names such as ``nan`` stay text."""
     staged = open_inputs(spark, data_dir).raw("language").withColumnsRenamed(LANGUAGE_COLUMN_NAMES)
-    return clean_table(Warehouse(spark, out), "typed_language", staged, LANGUAGE, **options).rows
+    warehouse = Warehouse(spark, out)
+    return clean_table(warehouse, "typed_language", staged, LANGUAGE, strict, snapshots).rows
 
 
-def clean_place(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+def clean_place(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
+) -> DataFrame:
     """Store the typed studios and venues."""
-    return _clean("place", spark, data_dir, out, **options)
+    return _clean("place", spark, data_dir, out, strict, snapshots)
 
 
 def clean_recording(
-    spark: SparkSession, data_dir: str, out: str | None = None, snapshots: bool = True, **options
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=True
 ) -> DataFrame:
     """Store the typed recordings, by default with a snapshot of each stage."""
-    return _clean("recording", spark, data_dir, out, snapshots=snapshots, **options)
+    return _clean("recording", spark, data_dir, out, strict, snapshots)
 
 
 def clean_release(
-    spark: SparkSession, data_dir: str, out: str | None = None, **options
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
 ) -> DataFrame:
     """Store the typed releases; barcodes stay text and keep their leading zeros."""
-    return _clean("release", spark, data_dir, out, **options)
+    return _clean("release", spark, data_dir, out, strict, snapshots)
 
 
 def clean_release_group(
-    spark: SparkSession, data_dir: str, out: str | None = None, **options
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
 ) -> DataFrame:
     """Store the typed albums, singles and other release groups."""
-    return _clean("release_group", spark, data_dir, out, **options)
+    return _clean("release_group", spark, data_dir, out, strict, snapshots)
 
 
-def clean_url(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+def clean_url(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
+) -> DataFrame:
     """Store the typed web addresses."""
-    return _clean("url", spark, data_dir, out, **options)
+    return _clean("url", spark, data_dir, out, strict, snapshots)
 
 
-def clean_work(spark: SparkSession, data_dir: str, out: str | None = None, **options) -> DataFrame:
+def clean_work(
+    spark: SparkSession, data_dir: str, out: str | None = None, strict=False, snapshots=False
+) -> DataFrame:
     """Store the typed compositions, from all well-formed lines of their dump."""
-    return _clean("work", spark, data_dir, out, **options)
+    return _clean("work", spark, data_dir, out, strict, snapshots)
 
 
 def trial_clean_area(

@@ -92,6 +92,13 @@ def test_a_missing_dump_stops_the_build(spark, tmp_path, capsys):
     assert "holds no dump of area" in capsys.readouterr().err
 
 
+def test_missing_tables_and_unreadable_values_are_reported(spark, awkward_dir, tmp_path, capsys):
+    assert main(["run", "top_start_cities", str(tmp_path)]) == 1
+    assert "flat_artist.parquet" in capsys.readouterr().err
+    assert main(["run", "clean_artist", awkward_dir, "strict=true"]) == 1
+    assert "artist holds values that are not integers" in capsys.readouterr().err
+
+
 def test_views_are_published_over_both_built_catalogues(run, built):
     shown = run("publish-dashboards", "--warehouse", built)
     assert ("v_ten_artist_cities", "Harbour Town", 2) in shown.collect()
@@ -133,7 +140,11 @@ def test_a_stream_links_arriving_urls_to_the_built_catalogue(spark, run, built,
 def test_plans_are_listed_and_wrong_calls_are_refused(capsys):
     assert main(["plans"]) == 0
     assert "top_start_cities" in capsys.readouterr().out
-    for arguments in (["no_such_plan", "data"], ["top_start_cities", "data", "size=3"]):
+    for arguments in (
+        ["no_such_plan", "data"],
+        ["top_start_cities", "data", "size=3"],
+        ["clean_area", "data", "snapshot=true"],
+    ):
         with pytest.raises(SystemExit):
             main(["run", *arguments])
 

@@ -4,6 +4,8 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from linernotes.catalog import hierarchy
 from linernotes.errors import KeyViolationError, TableExistsError, UnreadableValueError
@@ -11,8 +13,10 @@ from linernotes.jobs import label_delivery
 from linernotes.jobs.nested_catalog import build_nested_catalog, model_table
 from linernotes.plans import cleaning, exploration, loading, modeling, reconciliation, reports
 from linernotes.plans.hierarchy import repair_label_parents
+from linernotes.plans.plain_sql import plain_sql
 from linernotes.sources.staged import StagedData
-from tests.helpers import bag, lines_of
+from linernotes.storage.warehouse import Layer
+from tests.helpers import bag, lines_of, run_sql
 from tests.made_up_data import as_json, write_tables
 
 
@@ -98,6 +102,32 @@ def test_documents_are_numbered_in_the_order_of_their_files(warehouse, tmp_path)
     assert bag(staged.select("doc_no", "name.val")) == bag(enumerate(names, 1))
 
 
+@pytest.mark.parametrize(
+    ("plan", "dying_table"),
+    [
+        (loading.build_nested_catalog, "label_clean"),
+        (repair_label_parents, "label_parent_ids"),
+        (modeling.merge_label_delivery, "malformed_delivery_lines"),
+    ],
+)
+def test_a_job_ends_at_a_failed_step_and_finishes_when_run_again(
+    spark, awkward_dir, warehouse, monkeypatch, plan, dying_table
+):
+    replace = Layer.replace
+
+    def replace_or_die(layer, name, rows, schema=None):
+        if name == dying_table:
+            rows = rows.withColumn("failure", F.raise_error("stopped").cast("int"))
+        return replace(layer, name, rows, schema)
+
+    with monkeypatch.context() as patched, pytest.raises(PySparkException, match="stopped"):
+        patched.setattr(Layer, "replace", replace_or_die)
+        plan(spark, awkward_dir, warehouse.root)
+    assert not warehouse.nested_modeled.has_table("label_final")
+    _, expected = run_sql(awkward_dir, plain_sql(plan.__name__))
+    assert bag(plan(spark, awkward_dir, warehouse.root)) == bag(expected)
+
+
 def test_generated_keys_that_repeat_are_an_error(spark, awkward_dir, warehouse):
     documents = StagedData(spark, awkward_dir).documents("artist")
     with pytest.raises(KeyViolationError):
