@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from linernotes.sources.lines import as_lines, read_lines, unpack_files
@@ -21,19 +22,23 @@ REPLAY_FILE_ROWS = 5_000_000
 REPLAY_ROW_GROUP_BYTES = 8 * 2**20
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark skips a file that is dated over a week before the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_rows(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of Parquet files as they appear in a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(schema).parquet(folder)
+    return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def watch_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """``(file_name, raw_line)`` of text files as they appear in or below a folder."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = _reader(spark, files_per_batch)
     return as_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 

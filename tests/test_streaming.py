@@ -1,5 +1,7 @@
 """Streams end with the batch result, however their input is cut, stopped or repeated."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -74,6 +76,17 @@ def test_memberships_and_quarantine_survive_a_restart(spark, awkward_dir, wareho
     assert jobs.quarantine(intake).count() == 8
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_read(spark, warehouse, tmp_path):
+    urls = spark.range(2).selectExpr("id AS url_id", "'a' AS link")
+    urls.where("url_id = 0").write.parquet(str(tmp_path), "append")
+    catch_up(watch(warehouse, "clean_url", str(tmp_path)))
+    earlier_files, last_year = set(tmp_path.iterdir()), time.time() - 365 * 86_400
+    urls.where("url_id = 1").write.parquet(str(tmp_path), "append")
+    for late_file in set(tmp_path.iterdir()) - earlier_files:
+        os.utime(late_file, (last_year, last_year))
+    assert bag(catch_up(watch(warehouse, "clean_url", str(tmp_path)))) == bag(urls)
+
+
 def test_a_replay_comes_in_several_batches(spark, awkward_dir, tmp_path):
     arrivals = replay_rows(StagedData(spark, awkward_dir).raw("url"), str(tmp_path / "inbox"))
     query = jobs.cleaned_rows("url", arrivals, str(tmp_path)).start()
