@@ -86,8 +86,10 @@ class Layer:
 
         With a ``schema``, columns are picked by name and stored in its order and types.
         """
+        if schema:
+            rows = rows.select(*schema.names).to(schema)
         folder = self._versions(name).new_folder()
-        stored = write_and_read(rows.to(schema) if schema else rows, folder)
+        stored = write_and_read(rows, folder)
         self._point(name, folder, stored.schema)
         return stored
 

@@ -66,6 +66,13 @@ def test_a_declared_schema_decides_order_and_types(spark, warehouse):
     assert stored.dtypes == [("id", "bigint"), ("name", "string")]
 
 
+def test_a_declared_column_that_the_rows_lack_is_an_error(spark, warehouse):
+    schema = StructType.fromDDL("id bigint, title string")
+    with pytest.raises(PySparkException, match="title"):
+        warehouse.reporting.replace("t", spark.range(1), schema)
+    assert not warehouse.reporting.has_table("t")
+
+
 def test_somebody_elses_table_is_left_alone(spark, warehouse):
     layer = warehouse.reporting
     spark.range(3).write.saveAsTable(layer.full_name("theirs"))
