@@ -8,6 +8,7 @@ number of passes is logarithmic however long the chains are. The edges of a hub
 over many blocks.
 """
 
+import math
 from functools import partial
 from itertools import count
 
@@ -26,7 +27,7 @@ BLOCK_EDGES = 1_000_000
 cloudpickle.register_pickle_by_value(edge_blocks)
 
 
-def _block_roots(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+def _block_roots(edges: DataFrame, seed: int, block_edges: int, most_edges: float) -> DataFrame:
     """``(node, root)`` for each block that a node lies in."""
 
     def rank(node: str) -> Column:
@@ -34,33 +35,36 @@ def _block_roots(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     descending = rank("src") > rank("dst")
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(
-            F.when(descending, F.col("src")).otherwise(F.col("dst")).alias("high"),
-            F.when(descending, F.col("dst")).otherwise(F.col("src")).alias("low"),
-        )
-        .hint("rebalance", "high")
-        .withColumns({"high_rank": rank("high"), "low_rank": rank("low")})
-        .mapInArrow(
-            partial(edge_blocks.contract_blocks, block_edges=block_edges),
-            "node bigint, root bigint, opens_block boolean",
-        )
+    directed = edges.where(F.col("src") != F.col("dst")).select(
+        F.when(descending, F.col("src")).otherwise(F.col("dst")).alias("high"),
+        F.when(descending, F.col("dst")).otherwise(F.col("src")).alias("low"),
+    )
+    fits_one_block = most_edges < block_edges
+    blocks = directed.repartition(1) if fits_one_block else directed.hint("rebalance", "high")
+    return blocks.withColumns({"high_rank": rank("high"), "low_rank": rank("low")}).mapInArrow(
+        partial(edge_blocks.contract_blocks, block_edges=block_edges),
+        "node bigint, root bigint, opens_block boolean",
     )
 
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, block_edges: int = BLOCK_EDGES, most_edges: float = math.inf
+) -> DataFrame:
     """``(node, component)`` for every node that an undirected edge ``(src, dst)`` links to another.
 
-    ``component`` is an arbitrary node of the component.
+    ``component`` is an arbitrary node of the component. A caller that has counted the edges can
+    save a pass by giving their number as ``most_edges``.
     """
     levels = []
     for seed in count():
         roots, seen = materialize_measured(
-            _block_roots(edges, seed, block_edges), n_blocks=F.count_if("opens_block")
+            _block_roots(edges, seed, block_edges, most_edges),
+            n_blocks=F.count_if("opens_block"),
+            n_roots=F.count("*"),
         )
         if seen["n_blocks"] <= 1:
             break
+        most_edges = seen["n_roots"]
         merged_into = roots.groupBy("node").agg(F.min("root").alias("survivor"))
         levels.append(merged_into)
         links = lookup_join(roots, merged_into, ["node"])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0..n-1, the lowest node that the edges connect each one to."""
     root = np.arange(n_nodes)
     while len(left):
@@ -24,7 +24,7 @@ def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     ranks = np.concatenate([edges["high_rank"].to_numpy(), edges["low_rank"].to_numpy()])
     _, first_seen, numbers = np.unique(ranks, return_index=True, return_inverse=True)
     nodes = ends[first_seen]
-    roots = nodes[_lowest_connected(len(nodes), *np.split(numbers, 2))]
+    roots = nodes[lowest_connected(len(nodes), *np.split(numbers, 2))]
     is_first = np.arange(len(nodes)) == 0
     return pa.record_batch({"node": nodes, "root": roots, "opens_block": is_first})
 

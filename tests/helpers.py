@@ -1,8 +1,7 @@
 """Small tools that the tests share."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
@@ -20,21 +19,6 @@ LIKE_A_CLUSTER = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows with their multiplicity and without their order; floats to ten digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

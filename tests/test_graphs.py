@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from linernotes.operators import components, forests
-from tests.helpers import LIKE_A_CLUSTER, bag, settings
+from linernotes.session import temporary_settings
+from tests.helpers import LIKE_A_CLUSTER, bag
 
 
 def count_calls(monkeypatch, module, name):
@@ -36,7 +37,7 @@ def test_components_across_many_small_blocks(spark, monkeypatch):
     scattered = [(rng.randrange(2_000, 2_900), rng.randrange(2_000, 2_900)) for _ in range(500)]
     edges = [*chain, *hub, *scattered, *chain[:50], (5_000, 5_000), (5_001, None)]
     passes = count_calls(monkeypatch, components, "materialize_measured")
-    with settings(spark, LIKE_A_CLUSTER):
+    with temporary_settings(spark, LIKE_A_CLUSTER):
         graph = spark.createDataFrame(edges, "src bigint, dst bigint")
         labeled = components.connected_components(graph, block_edges=100).collect()
     found = defaultdict(set)

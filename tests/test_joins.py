@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linernotes.operators import joins
-from tests.helpers import LIKE_A_CLUSTER, bag, executed_plan, settings
+from linernotes.session import temporary_settings
+from tests.helpers import LIKE_A_CLUSTER, bag, executed_plan
 
 
 def skewed(spark, n_rows, name):
@@ -33,7 +34,7 @@ def test_fanout_join_equals_a_plain_join_whether_or_not_keys_are_tiled(
 
 def test_fanout_join_spreads_the_pairs_of_a_hot_key(spark):
     left, right = skewed(spark, 12_000, "a"), skewed(spark, 12_000, "b")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert largest_task_share(left.join(right, "key")) > 0.99
         assert largest_task_share(joins.fanout_join(left, right, ["key"])) < 0.3
 
@@ -52,7 +53,7 @@ def test_fanout_join_spreads_rows_without_a_key(spark):
 def test_lookup_join_lets_spark_split_a_hot_key(spark, how):
     rows = skewed(spark, 30_000, "a")
     counts = skewed(spark, 300, "b").groupBy("key").count()
-    with settings(spark, LIKE_A_CLUSTER):
+    with temporary_settings(spark, LIKE_A_CLUSTER):
         plain, split = rows.join(counts, "key", how), joins.lookup_join(rows, counts, ["key"], how)
         assert bag(split) == bag(plain)
     assert "skew=true" in executed_plan(split)

@@ -9,13 +9,14 @@ from linernotes.operators.ordering import number_rows, top_k
 from linernotes.operators.sets import classify_overlap
 from linernotes.operators.versions import latest_per_key, upsert
 from linernotes.schemas.flat import ENTITIES
+from linernotes.session import temporary_settings
 from linernotes.sources.staged import StagedData
-from tests.helpers import LIKE_A_CLUSTER, bag, executed_plan, settings
+from tests.helpers import LIKE_A_CLUSTER, bag, executed_plan
 
 
 def test_number_rows_counts_across_many_ranges(spark):
     rows = spark.range(5_000).select("id", F.nullif(F.hash("id") % 7, F.lit(0)).alias("key"))
-    with settings(spark, LIKE_A_CLUSTER):
+    with temporary_settings(spark, LIKE_A_CLUSTER):
         numbered = number_rows(rows, ["key", F.desc("id")], "n")
     assert len(numbered.inputFiles()) == 8
     in_order = numbered.orderBy("key", F.desc("id")).collect()

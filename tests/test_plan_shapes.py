@@ -9,7 +9,8 @@ from linernotes.catalog.reports import long_recordings, orphan_releases
 from linernotes.catalog.summaries import length_quantiles
 from linernotes.plans import cleaning, reports
 from linernotes.plans.registry import all_plans, topic_of
-from tests.helpers import LIKE_A_CLUSTER, executed_plan, settings
+from linernotes.session import temporary_settings
+from tests.helpers import LIKE_A_CLUSTER, executed_plan
 
 PLANS = all_plans()
 STORING = {"publish_dashboard_views", "reconcile_catalogs"}
@@ -27,7 +28,7 @@ def columns_read(rows):
 
 @pytest.fixture(autouse=True)
 def planned_for_a_cluster(spark):
-    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, LIKE_A_CLUSTER | {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
@@ -76,6 +77,6 @@ def test_the_join_of_a_parent_with_a_third_of_all_rows_is_split(spark, report):
         "id artist_id", "id rel_gr_id", "38L area_id", "string(id) artist_name"
     )
     rows = report(children, parents)
-    with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
         rows.collect()
     assert "skew=true" in executed_plan(rows)

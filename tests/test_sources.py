@@ -10,13 +10,14 @@ from linernotes.errors import BudgetExceededError
 from linernotes.plans import loading
 from linernotes.schemas.flat import ENTITIES
 from linernotes.schemas.nested import DOCUMENTS
+from linernotes.session import temporary_settings
 from linernotes.sources import budget
 from linernotes.sources.dumps import parse_dump, read_dump, read_dump_inferred
 from linernotes.sources.json_documents import parse_json, read_nested_json
 from linernotes.sources.lines import read_lines, read_lines_in_order, records, unpack_files
 from linernotes.sources.staged import StagedData
 from linernotes.sources.xml_documents import parse_xml, read_nested_xml
-from tests.helpers import bag, executed_plan, lines_of, run_sql, settings
+from tests.helpers import bag, executed_plan, lines_of, run_sql
 from tests.made_up_data import as_json
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "512"}
@@ -49,7 +50,7 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
     texts = [f"line {n}" for n in range(1, 701)]
     for name, part in {"a": texts[:3], "b": texts[3:650], "c": texts[650:]}.items():
         (tmp_path / name).write_text("\n".join(part))
-    with settings(spark, SMALL_SPLITS):
+    with temporary_settings(spark, SMALL_SPLITS):
         numbered = read_lines_in_order(spark, str(tmp_path))
     assert bag(numbered.select("line_id", "raw_line")) == bag(enumerate(texts, 1))
 
@@ -168,7 +169,7 @@ def test_an_xml_export_splits_across_tasks_and_a_broken_record_costs_only_itself
 
     export = "\n".join(label(n) for n in range(40))
     (tmp_path / "labels.xml").write_text(f'<?xml version="1.0"?>\n<labels>{export}\n</labels>\n')
-    with settings(spark, SMALL_SPLITS):
+    with temporary_settings(spark, SMALL_SPLITS):
         labels = read_nested_xml(spark, str(tmp_path), "label", DOCUMENTS["label"])
         found = bag(labels.selectExpr("id.val", "profile.val", "sublabels.label[0].zid"))
     assert found == bag((n, "two\nlines", n + 1) for n in range(40) if n != 5)
