@@ -4,16 +4,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.llm.documents import whole_text
+from linernotes.llm.embedding_dedup import near_duplicate_vectors
 from linernotes.llm.license_scan import scan_licenses
+from linernotes.llm.minhash_dedup import near_duplicate_groups
+from linernotes.llm.packing import cut_pieces, place_pieces
 from linernotes.llm.quality import fit_quality_model, judge_quality
 from linernotes.llm.secret_scan import BASE_DETECTORS, DETECTORS, find_secrets
+from linernotes.llm.sentence_pieces import decode_pieces, encode_pieces
 from linernotes.llm.substring_dedup import remove_repeated_passages
-from linernotes.llm.tables import approved_ids, read_table
+from linernotes.llm.tables import approved_ids, is_approved, read_table
 from linernotes.llm.token_store import read_token_store, write_token_store
-from linernotes.llm.tokenizing import tokenizer_path
+from linernotes.llm.tokenizing import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
+from linernotes.llm.url_filter import SiteRule, apply_site_rules, filter_urls
+from linernotes.llm.url_rules import mine_url_rules
+from linernotes.operators.joins import lookup_join
 from linernotes.storage.scratch import scratch_path
 
-WORD_TOKENIZER = "word_bpe_49k.json"
+SITE_RULES = (
+    SiteRule("allow", "com", "/"),
+    SiteRule("block", "example.com", "/en/"),
+    SiteRule("allow", "www.example.com", "/en/"),
+    SiteRule("block", "net", "/es/"),
+    SiteRule("block", "net", "/fr/"),
+)
 
 
 def _listed(spans: Column) -> Column:
@@ -60,6 +73,12 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
+def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in the 2048-token training sequences."""
+    docs = read_table(spark, data_dir, "documents")
+    return place_pieces(cut_pieces(docs, tokenizer_path(WORD_TOKENIZER), end_id=0).drop("ids"))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its repetition measures, its likeness to the approved ones and the verdict."""
     docs = read_table(spark, data_dir, "documents")
@@ -68,6 +87,47 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "score")
 
 
+def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """URLs with the site list's verdict, or else that on the document which their path numbers."""
+    approvals = labels.groupBy("doc_id").agg(F.bool_and(is_approved()).alias("approved"))
+    doc_id = F.regexp_extract("path", "/([0-9]+)", 1).try_cast("long")
+    listed = apply_site_rules(pages, SITE_RULES).select("url", "verdict", doc_id.alias("doc_id"))
+    rated = F.when(F.col("approved"), "allow").when(~F.col("approved"), "block")
+    joined = lookup_join(listed, approvals, ["doc_id"], "left")
+    return joined.select("url", F.coalesce("verdict", rated).alias("verdict"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, whether its URL is allowed, by the site list or by rules mined from the labels."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = mine_url_rules(_labelled_urls(pages, read_table(spark, data_dir, "labels")))
+    return filter_urls(pages, SITE_RULES, rules).drop("url")
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, how many others have a cosine of 0.9 or more with it, and its group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies: 85% or more of five-word shingles in common."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its SentencePiece ids, and whether decoding them gives the text back."""
+    model_file = tokenizer_path(PIECE_MODEL)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model_file)
+    return decode_pieces(encoded, model_file, output="decoded").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == whole_text()).alias("round_trip"),
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licenses that it names or whose notices it holds."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))

@@ -124,7 +124,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, scans: int = 2) -
     sweep = text_function(_sweep_shard, "n_words long, n_removed long, rest string", SHARD_BYTES)
     return (
         docs.join(sent.toDF(receiver, phrases), F.col("doc_id") == F.col(receiver), "left")
-        .withColumn(outcome, sweep(whole_text(), "doc_id", phrases))
+        # Otherwise a filter on the counts is pushed down as a second sweep.
+        .withColumn(outcome, sweep.asNondeterministic()(whole_text(), "doc_id", phrases))
         .withColumn("text", F.coalesce(f"{outcome}.rest", "text"))
         .withColumns({name: F.col(outcome)[name] for name in ("n_words", "n_removed")})
         .drop(receiver, phrases, outcome)

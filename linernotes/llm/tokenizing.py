@@ -17,6 +17,10 @@ from linernotes.llm.ragged import bounds_of, pack_lists, unpack_lists
 from linernotes.llm.tasks import once_per_worker
 from linernotes.llm.words import Words
 
+# The vocabulary files that the ready-made queries and stages use.
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 # About 40 bytes of text and ids per word.
 CACHE_BYTES = 64 * 2**20
 
