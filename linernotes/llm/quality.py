@@ -5,8 +5,12 @@ one from the whole raw corpus. A document's score is its mean log-likelihood rat
 Xie et al., "Data selection for language models via importance resampling" (2023), but it is held
 against a threshold instead of being resampled. Byte n-grams see spacing, case and punctuation, and
 work for scripts without spaces. No text is shuffled.
+
+The raw multinomial is weighted to the languages' shares in the trusted text. Otherwise a language
+that happens to have few trusted documents would be taken for junk as a whole.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.llm.documents import whole_text, with_fields
@@ -36,9 +40,12 @@ REPEAT_WINDOW = 8
 _PSEUDO_COUNT = 5
 # The share of raw text mixed into the target, which bounds what a single n-gram can cost.
 _RAW_SHARE = 0.05
-# Weights are integers in this unit, so a score does not depend on the order of summation.
-_UNITS_PER_NAT = 2**20
+# Fractions are summed as integers of this many parts, so the order of summation does not matter.
+_PARTS = 2**20
+# Languages are hashed into this many strata, which bounds the counts that a task holds.
+_STRATA = 64
 
+_COUNTS = "stratum bigint, bucket bigint, trusted bigint, raw bigint"
 _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
     n_repeat_words bigint, score double"""
 
@@ -72,30 +79,34 @@ class QualityModel:
     weights: np.ndarray
 
     @classmethod
-    def from_counts(cls, space: NgramSpace, trusted: np.ndarray, raw: np.ndarray) -> "QualityModel":
-        """The model for two vectors of counts. Without trusted text all weights are 0."""
-        expected = raw * (trusted.sum() / max(raw.sum(), 1))
+    def from_counts(
+        cls, space: NgramSpace, trusted: np.ndarray, expected: np.ndarray
+    ) -> "QualityModel":
+        """The model for trusted counts and for raw ones that are scaled to the same total."""
         ratio = (trusted + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)
         nats = np.log((1 - _RAW_SHARE) * ratio + _RAW_SHARE)
-        return cls(space, np.rint(nats * _UNITS_PER_NAT).astype(np.int32))
+        return cls(space, np.rint(nats * _PARTS).astype(np.int32))
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Nats per n-gram; 0 for a text that is too short to have one."""
         buckets, sizes = self.space.buckets(texts)
         total = row_sums(self.weights[buckets], bounds_of(sizes))
-        return total / np.maximum(sizes, 1) / _UNITS_PER_NAT
+        return total / np.maximum(sizes, 1) / _PARTS
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch], space: NgramSpace) -> Iterator[pa.RecordBatch]:
-    trusted, raw = np.zeros((2, 2**space.bits), np.int64)
+    counts = defaultdict(lambda: np.zeros((2, 2**space.bits), np.int64))
     for batch in batches:
-        for at in text_slices(batch["text"]):
-            buckets, sizes = space.buckets(batch["text"][at])
-            is_trusted = np.repeat(batch["trusted"][at].to_numpy(zero_copy_only=False), sizes)
-            raw += np.bincount(buckets, minlength=len(raw))
-            trusted += np.bincount(buckets[is_trusted], minlength=len(raw))
-    seen = np.flatnonzero(raw)
-    yield pa.record_batch({"bucket": seen, "trusted": trusted[seen], "raw": raw[seen]})
+        kinds = 2 * batch["stratum"].to_numpy() + batch["trusted"].to_numpy(zero_copy_only=False)
+        for kind in np.unique(kinds).tolist():
+            texts = batch["text"].filter(kinds == kind)
+            for at in text_slices(texts):
+                buckets, _ = space.buckets(texts[at])
+                counts[kind // 2][kind % 2] += np.bincount(buckets, minlength=2**space.bits)
+    for stratum, (others, trusted) in counts.items():
+        seen = np.flatnonzero(raw := others + trusted)
+        columns = [np.full(len(seen), stratum), seen, trusted[seen], raw[seen]]
+        yield pa.record_batch(columns, ["stratum", "bucket", "trusted", "raw"])
 
 
 def fit_quality_model(
@@ -107,7 +118,8 @@ def fit_quality_model(
     """Count the raw multinomial over all ``docs`` and the target over those in ``trusted_ids``.
 
     At most ``max_trusted`` values of ``trusted_ids.doc_id`` are used, chosen by hash, which bounds
-    their broadcast. Null and unknown ids trust nothing. One row per bucket is collected.
+    their broadcast. Null and unknown ids trust nothing, and without trusted text all scores are 0.
+    A null or missing ``lang`` counts as a language of its own. One row per bucket is collected.
     """
     chosen = (
         trusted_ids.select("doc_id", F.lit(True).alias("trusted"))
@@ -116,17 +128,24 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_trusted)
     )
+    language = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    stratum = F.pmod(F.xxhash64(language), _STRATA).alias("stratum")
+    in_stratum = Window.partitionBy("stratum")
+    trusted_share = F.sum("trusted").over(in_stratum) / F.sum("raw").over(in_stratum)
     totals = (
-        docs.select("doc_id", whole_text().alias("text"))
+        docs.select("doc_id", stratum, whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id", "left")
-        .select("text", F.isnotnull("trusted").alias("trusted"))
-        .mapInArrow(partial(_count_ngrams, space=space), "bucket long, trusted long, raw long")
-        .groupBy("bucket")
+        .select("stratum", "text", F.isnotnull("trusted").alias("trusted"))
+        .mapInArrow(partial(_count_ngrams, space=space), _COUNTS)
+        .groupBy("stratum", "bucket")
         .agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
-        .toArrow()
+        .withColumn("expected", F.round(F.col("raw") * trusted_share * _PARTS).cast("long"))
+        .groupBy("bucket")
+        .sum("trusted", "expected")
     )
-    counts = np.zeros((2, 2**space.bits), np.int64)
-    counts[:, totals["bucket"].to_numpy()] = totals["trusted"].to_numpy(), totals["raw"].to_numpy()
+    buckets, trusted, expected = (column.to_numpy() for column in totals.toArrow().columns)
+    counts = np.zeros((2, 2**space.bits))
+    counts[:, buckets] = trusted, expected / _PARTS
     return QualityModel.from_counts(space, *counts)
 
 
