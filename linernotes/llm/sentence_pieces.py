@@ -1,8 +1,8 @@
 """Encode and decode texts with a SentencePiece model, giving the ids that its own library gives.
 
-That library only reads the model file here. Pieces are found by :mod:`linernotes.llm.piece_lattice`,
+That library only reads the model file here. :mod:`linernotes.llm.piece_lattice` finds the pieces,
 once for each distinct word that a worker meets. Supported are BPE models with byte fallback that
-leave the text as it is and only put a space in front, as those of most open language models do.
+leave the text as it is and only put a space in front.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from linernotes.llm.documents import whole_text
 from linernotes.llm.piece_lattice import PieceLattice
 from linernotes.llm.piece_merges import MergeRules
-from linernotes.llm.ragged import bounds_of, pack_bytes, pack_lists, unpack_bytes, unpack_lists
+from linernotes.llm.ragged import bounds_of, pack_bytes, unpack_bytes, unpack_lists
 from linernotes.llm.tasks import SLICE_BYTES, once_per_worker, slices_by_size, text_function
 from linernotes.llm.tokenizing import ENCODING_SLICE_BYTES, WordCache
 from linernotes.llm.words import Words
@@ -29,7 +29,10 @@ SPACE_MARK = "▁"
 # Any other kind of model, or any normalisation, encodes one of these differently.
 _PROBES = ["  Ｗide ﬁle,\ttwo  spaces \n", "unbelievably thnotherwise internationalisation 2048 🦩"]
 
-_LONE_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+# Keeps the bytes on both sides of a control id from forming one character. The piece for this
+# byte is spelled with another one that is just as impossible in UTF-8.
+_BREAK = b"\xff"
+_LONE_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "\ufffd") | {0xDC00 + ord(_BREAK): ""}
 
 
 def _spaced_words(texts: pa.Array) -> Words:
@@ -63,7 +66,7 @@ class PieceEncoder:
         byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._cache = WordCache(PieceLattice(rules, byte_ids).split)
         if self.encode(pa.array(_PROBES)).to_pylist() != [library.encode(p) for p in _PROBES]:
-            raise ValueError("Only BPE models with byte fallback and no normalisation are supported.")
+            raise ValueError("The model must be BPE with byte fallback and without normalisation.")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -79,20 +82,25 @@ class PieceDecoder:
         def spelling(number: int) -> bytes:
             piece = library.id_to_piece(number)
             if library.is_byte(number):
-                return bytes([int(piece[1:-1], 16)])
+                return bytes([min(int(piece[1:-1], 16), 0xFE)])
             if library.is_control(number) or library.is_unknown(number):
                 return library.decode([number]).encode()
             return piece.replace(SPACE_MARK, " ").encode()
 
         numbers = range(len(library))
         self._unknown = library.unk_id()
-        self._spellings = pa.array(map(spelling, numbers), pa.binary())
-        self._spaced = np.array([library.id_to_piece(n).startswith(SPACE_MARK) for n in numbers])
+        spellings = [*map(spelling, numbers), _BREAK]
+        self._spellings = pa.array(spellings, pa.binary())
+        self._silent = np.array([not spelled for spelled in spellings])
+        self._continues = np.array([b"\x80" <= spelled < b"\xc0" for spelled in spellings])
+        self._spaced = np.append([library.id_to_piece(n)[0] == SPACE_MARK for n in numbers], False)
 
     def _decode(self, id_lists: pa.Array) -> list[str]:
         ids, bounds = unpack_lists(id_lists)
-        known = (ids >= 0) & (ids < len(self._spellings))
-        ids = np.where(known, ids, self._unknown).astype(np.int32)
+        break_id = len(self._spellings) - 1
+        ids = np.where((ids >= 0) & (ids < break_id), ids, self._unknown).astype(np.int32)
+        controls = np.flatnonzero(self._silent[ids[:-1]])
+        ids[controls[self._continues[ids[controls + 1]]]] = break_id
         data, places = unpack_bytes(self._spellings.take(ids))
         starts, stops = places[bounds[:-1]], places[bounds[1:]]
         # The space that encoding put in front belongs to the first piece that spells anything.
@@ -125,7 +133,7 @@ def encode_pieces(docs: DataFrame, model_file: str, output: str = "ids") -> Data
     repeated. An empty table stays empty.
     """
     encoder = _shared(docs.sparkSession, PieceEncoder, model_file)
-    encode = text_function(lambda texts: encoder().encode(texts), "array<int>", ENCODING_SLICE_BYTES)
+    encode = text_function(lambda some: encoder().encode(some), "array<int>", ENCODING_SLICE_BYTES)
     return docs.withColumn(output, encode(whole_text()))
 
 
