@@ -48,7 +48,7 @@ def _cut(doc_ids: pa.Array, id_lists: pa.ListArray, capacity: int) -> pa.RecordB
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32, ids)``: each text's ids and ``end_id``, in pieces.
+    """``(doc_id, piece, start, length, ids_crc32, ids)``: each text's ids and ``end_id``, cut up.
 
     All pieces of a document but the last have ``capacity`` ids, however long it is. A null or empty
     text is one piece that holds ``end_id``. Repeated rows and null ids are documents like any
@@ -116,7 +116,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, doc_ids, offsets)``: the ids of each sequence and where its pieces start.
+    """``(sequence_id, ids, doc_ids, offsets)``: each sequence, and where its pieces start.
 
     A group holds one sequence, so its size is bounded by the capacity.
     """

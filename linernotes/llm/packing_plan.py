@@ -115,7 +115,7 @@ class _Program:
         return np.bincount(column, per_length[length] * copies)
 
     def reweigh(self, temperature: float) -> None:
-        """Favour configurations by their surplus value, then update the weights until they cover."""
+        """Favour configurations by their surplus, then update the weights until they cover."""
         column, length, copies = self._entries
         surplus = self._per_configuration(self.prices) - 1
         self.amounts *= np.exp(np.clip(surplus / temperature, -20, 20))

@@ -72,7 +72,8 @@ class MergeRules:
         open_pairs = np.arange(len(left))
         left_step, right_step = np.zeros((2, len(left)), np.int64)
         while len(open_pairs):
-            on_left, on_right = self._next_score[left, left_step], self._next_score[right, right_step]
+            on_left = self._next_score[left, left_step]
+            on_right = self._next_score[right, right_step]
             across = self._merge_score(self._last[left, left_step], self._first[right, right_step])
             crossed = (across > on_left) & (across >= on_right)
             apart[open_pairs[crossed]] = False

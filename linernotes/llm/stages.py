@@ -28,7 +28,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike those that the folder's labels approve."""
+    """Drop documents that are short, repetitive or unlike those that the labels approve."""
     return drop_poor_documents(docs, fit_quality_model(docs, approved_ids(spark, data_dir)))
 
 

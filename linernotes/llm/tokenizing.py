@@ -30,7 +30,7 @@ ENCODING_SLICE_BYTES = 4 * 2**20
 _WORDS_PER_CALL = 256
 
 # A tokenizer that keeps or looks across white space treats these unlike their separate words.
-_SPACING_PROBES = (" Two  words\tand\n\nmore ", "it 's 1 2 . , é ́x\r\n\x0b\x0cend")
+_SPACING_PROBES = (" Two  words\tand\n\nmore ", "it 's 1 2 . , é \u0301x\r\n\x0b\x0cend")
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:

@@ -66,7 +66,8 @@ def filter_urls(
     @F.arrow_udf("mined_rule string, mined_verdict string, confidence double")
     def best_rule(token_lists: pa.Array) -> pa.Array:
         rules = map(index.best, token_lists.to_pylist())
-        return pa.array([r and (" ".join(r.tokens), r.verdict, r.confidence) for r in rules], _MATCH)
+        matches = [r and (" ".join(r.tokens), r.verdict, r.confidence) for r in rules]
+        return pa.array(matches, _MATCH)
 
     judged = with_fields(apply_site_rules(pages, site_rules), best_rule(url_tokens(F.col("url"))))
     return judged.withColumn("verdict", F.coalesce("verdict", "mined_verdict", F.lit("allow")))
