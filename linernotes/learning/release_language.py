@@ -1,20 +1,19 @@
-"""Guess a release's language from the letters of its title."""
+"""Guess a release's language from the letters of its title, by naive Bayes.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+The model is a table with one weight for each letter group and language that occur together, so it
+holds every training language, however many or rare they are.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.learning.evaluation import split_by_id
-from linernotes.storage.scratch import materialize
-
-# The model has one weight per language and hash bucket, so it never exceeds 64 MiB.
-MAX_LANGUAGES = 256
-HASH_BUCKETS = 2**15
+from linernotes.operators.joins import lookup_join
+from linernotes.storage.scratch import materialize, materialize_all
 
-# A language is learned if it has at least this many titles for each one of the commonest.
-MIN_RELATIVE_FREQUENCY = 0.002
-SMOOTHING = 0.1
+# Each language starts out with this many letter groups, in their shares among all titles. One with
+# few titles thus needs distinctive letters to win, and only groups that it has need a weight.
+BACKGROUND_GRAMS = 1_000
 
 
 def _letter_groups(title: Column) -> Column:
@@ -23,17 +22,37 @@ def _letter_groups(title: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\p{L}{1,3}+ |\p{L}{1,2}+"), 0)
 
 
-def _learnable_languages(training: DataFrame) -> list[int]:
-    """The codes with enough examples, commonest first."""
-    counts = training.groupBy("known_language").count()
-    ranked = counts.orderBy(F.desc("count"), "known_language").take(MAX_LANGUAGES)
-    return [code for code, n in ranked if n >= MIN_RELATIVE_FREQUENCY * ranked[0]["count"]]
+def _with_grams(titles: DataFrame) -> DataFrame:
+    """One row per title and hashed ``gram``, with the title's number of them as ``n_grams``."""
+    return (
+        titles.withColumn("grams", _letter_groups(F.col("rel_name")))
+        .withColumns({"n_grams": F.size("grams"), "gram": F.explode("grams")})
+        .withColumn("gram", F.xxhash64("gram"))
+    )
+
+
+def _gram_weights(counts: DataFrame) -> DataFrame:
+    """``(gram, language, weight)``: what it adds to the log-likelihood that the language has it."""
+    in_any_language = F.sum("count").over(Window.partitionBy("gram"))
+    background = BACKGROUND_GRAMS * in_any_language / counts.agg(F.sum("count")).scalar()
+    # Decimals add up alike in any order, so a close call is the same in every run.
+    weight = F.log1p(F.col("count") / background).cast("decimal(8, 5)")
+    return counts.select("gram", "language", weight.alias("weight"))
+
+
+def _language_terms(training: DataFrame) -> DataFrame:
+    """``(language, prior, per_gram)``: the part of the log-likelihood that any title gets."""
+    n_grams = F.sum(F.size(_letter_groups(F.col("rel_name"))))
+    return training.groupBy("language").agg(
+        F.log(F.count("*")).alias("prior"), (-F.log1p(n_grams / BACKGROUND_GRAMS)).alias("per_gram")
+    )
 
 
 def predict_languages(release: DataFrame) -> tuple[DataFrame, int | None]:
-    """Predict a language for each distinct id, title and known language, by naive Bayes.
+    """Predict a language for each distinct id, title and known language.
 
-    Also returns the commonest language of the training rows: the guess that the model must beat.
+    Also returns the commonest language of the training rows: the guess that the model must beat,
+    and the prediction for a title that shares no letter group with them.
     """
     language = F.col("known_language")
     titles = materialize(
@@ -41,17 +60,21 @@ def predict_languages(release: DataFrame) -> tuple[DataFrame, int | None]:
         .distinct()
         .withColumn("split", split_by_id(F.col("rel_id"), language.isNotNull()))
     )
-    is_training = F.col("split") == "train"
-    languages = _learnable_languages(titles.where(is_training))
-    if len(languages) < 2:
-        only = languages[0] if languages else None
-        return titles.withColumn("predicted_language", F.lit(only).cast("long")), only
-
-    codes = F.lit(languages).cast("array<bigint>")
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=HASH_BUCKETS)
-    hashed = hashing.transform(titles.withColumn("grams", _letter_groups(F.col("rel_name"))))
-    examples = hashed.where(is_training & language.isin(languages))
-    learner = NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="")
-    model = learner.fit(examples.withColumn("label", F.array_position(codes, language) - 1))
-    predicted = codes[F.col("prediction").cast("int")].alias("predicted_language")
-    return model.transform(hashed).select(*titles.columns, predicted), languages[0]
+    training = titles.where(F.col("split") == "train").withColumn("language", language)
+    counts = _with_grams(training).groupBy("gram", "language").count()
+    counts, languages = materialize_all(counts, _language_terms(training))
+    commonest = languages.agg(F.max(F.struct("prior", "language"))["language"]).first()[0]
+
+    likelihood = F.col("prior") + F.col("n_grams") * F.col("per_gram") + F.col("evidence")
+    guesses = (
+        _with_grams(titles.select("rel_name").distinct())
+        .join(materialize(_gram_weights(counts)), "gram")
+        .groupBy("rel_name", "n_grams", "language")
+        .agg(F.sum("weight").alias("evidence"))
+        .join(languages, "language")
+        .groupBy("rel_name")
+        .agg(F.max(F.struct(likelihood, "language"))["language"].alias("guess"))
+    )
+    predicted = F.coalesce("guess", F.lit(commonest)).alias("predicted_language")
+    guessed = lookup_join(titles, guesses, ["rel_name"], "left")
+    return guessed.select(*titles.columns, predicted), commonest
