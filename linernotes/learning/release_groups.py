@@ -1,87 +1,76 @@
 """Propose a release group for the releases that lost theirs.
 
 Placeholder artists own so many groups that comparing a release with each of them is out of the
-question. Instead titles are broken into clues, and within an artist each clue nominates the group
-whose title it accounts for best. The whole title, with and without edition notes, settles most
-releases. The others go by words, word pairs and the empty clue that all titles share. The work is
-thus linear in the words of all titles. A model learned from the intact links scores the nominees.
+question. So an exact search finds, among the distinct titles of an artist's groups, all that are
+nearest to a release's title once edition notes are set aside. A model learned from the intact links
+then ranks these candidates and gives the best one its score.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.text import jaccard, trigram_set, words
+from linernotes.functions.text import character_grams, words
 from linernotes.learning.evaluation import split_by_id
 from linernotes.learning.logistic import fit_probability
-from linernotes.operators.joins import lookup_join
+from linernotes.operators.joins import fanout_join, lookup_join
+from linernotes.operators.nearest import nearest_sets
 from linernotes.storage.scratch import materialize, materialize_all
 
 _EDITION_NOTES = r"(?i)\([^()]*\)|\[[^\[\]]*\]|\b(?:disc|disk|cd) *[0-9]+"
 _CASE = ["rel_id", "artist_id", "rel_group", "split"]
-_FEATURES = ["same_title", "same_core", "similarity", "rivalry"]
+_CORE = ["artist_id", "core"]
+_FEATURES = ["same_title", "same_core", "likeness", "rivalry"]
 
 
-def _title_forms(title: str, side: str) -> list[Column]:
+def _title_forms(title: str) -> list[Column]:
     """A title's words, with and without its edition notes."""
     text = F.coalesce(title, F.lit(""))
     bare = F.regexp_replace(text, _EDITION_NOTES, " ")
     whole, core = (F.array_join(words(form), " ") for form in (text, bare))
-    core = F.when(bare == text, whole).otherwise(core)
-    return [whole.alias(f"{side}_title"), core.alias(f"{side}_core")]
-
+    return [whole.alias("title"), F.when(bare == text, whole).otherwise(core).alias("core")]
 
-def _title_clues(side: str) -> Column:
-    return F.array(f"{side}_title", f"{side}_core")
 
+def _one_group_per(groups: DataFrame, *keys: str) -> DataFrame:
+    """Groups that agree in ``keys`` look alike to the model, so the plainest stands for them."""
+    plainest = F.min(F.struct(F.length("title"), "rel_gr_id"))["rel_gr_id"]
+    stand_in = F.struct(plainest.alias("rel_gr_id"), F.count("*").alias("n_rivals"))
+    return groups.groupBy(*keys).agg(stand_in.alias(f"by_{keys[-1]}"))
 
-def _word_clues(side: str) -> Column:
-    core = F.col(f"{side}_core")
-    word_pairs = F.regexp_extract_all(core, F.lit(r"(?<!\S)(?=(\S+ \S+))"))
-    return F.concat(F.array(F.lit("")), F.split(core, " "), word_pairs)
 
+def _trigram_sets(cores: DataFrame) -> DataFrame:
+    """Each trigram is tied to its artist, so the titles of different artists share none."""
+    trigrams = F.array_distinct(character_grams(F.concat(F.lit(" "), "core", F.lit(" ")), 3))
+    tokens = F.transform(trigrams, lambda trigram: F.xxhash64("artist_id", trigram))
+    return cores.select(F.struct(*_CORE).alias("item"), tokens.alias("tokens"))
 
-def _nominate(cases: DataFrame, groups: DataFrame, clues: Callable[[str], Column]) -> DataFrame:
-    """``(case_no, rel_gr_id, n_rivals)``: how many groups share the best clue behind a nominee."""
 
-    def with_clues(rows: DataFrame, side: str) -> DataFrame:
-        spelled = rows.withColumn("clue", F.explode(F.array_distinct(clues(side))))
-        return spelled.withColumn("clue", F.xxhash64("clue"))
-
-    shortest = F.min(F.struct("length", "rel_gr_id"))
-    nominees = (
-        with_clues(groups.withColumn("length", F.length("group_title")), "group")
-        .groupBy("clue", "artist_id")
-        .agg(shortest["rel_gr_id"].alias("rel_gr_id"), F.count("*").alias("n_rivals"))
-    )
-    nominated = lookup_join(with_clues(cases, "release"), nominees, ["clue", "artist_id"])
-    return nominated.groupBy("case_no", "rel_gr_id").agg(F.min("n_rivals").alias("n_rivals"))
+def _nearest_groups(cases: DataFrame, by_core: DataFrame) -> DataFrame:
+    """For each core title that no group of its artist has, the groups with the nearest ones."""
+    wanted = cases.select(*_CORE).distinct().join(by_core, _CORE, "left_anti")
+    concerned = wanted.select("artist_id").distinct()
+    offered = lookup_join(by_core, concerned, ["artist_id"], "left_semi")
+    nearest = nearest_sets(*materialize_all(_trigram_sets(wanted), _trigram_sets(offered)))
+    groups = by_core.select(F.struct(*_CORE).alias("right_item"), F.col("by_core").alias("near"))
+    named = nearest.join(groups, "right_item")
+    return materialize(named.select("left_item.*", "near", "similarity"))
 
 
 def _compare(cases: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per case and nominee, with features in coarse steps."""
-    by_title = materialize(_nominate(cases, groups, _title_clues))
-    by_words = _nominate(cases.join(by_title, "case_no", "left_anti"), groups, _word_clues)
-    same_core = F.col("release_core") == F.col("group_core")
-    trigrams = {
-        f"{side}_trigrams": F.when(~same_core, trigram_set(F.col(f"{side}_core")))
-        for side in ("release", "group")
-    }
-    similarity = F.coalesce(F.round(jaccard(*map(F.col, trigrams)), 1), same_core.cast("double"))
-    return (
-        by_title.union(by_words)
-        .join(groups.drop("artist_id"), "rel_gr_id")
-        .join(cases, "case_no")
-        .withColumns(trigrams)
-        .select(
-            *_CASE,
-            "rel_gr_id",
-            (F.col("release_title") == F.col("group_title")).alias("same_title"),
-            same_core.alias("same_core"),
-            similarity.alias("similarity"),
-            F.ceil(F.log2("n_rivals")).alias("rivalry"),
-        )
+    """One row per case and candidate, with features in coarse steps."""
+    by_core = materialize(_one_group_per(groups, *_CORE))
+    pairs = fanout_join(cases, _nearest_groups(cases, by_core), _CORE, "left")
+    by_title = _one_group_per(groups, *_CORE, "title")
+    for lookup in (by_title, by_core, _one_group_per(groups, "artist_id")):
+        pairs = lookup_join(pairs, lookup, lookup.columns[:-1], "left")
+    candidate = F.coalesce("by_title", "by_core", "near", "by_artist_id")
+    same_core = F.isnotnull("by_core")
+    return pairs.select(
+        *_CASE,
+        candidate["rel_gr_id"].alias("rel_gr_id"),
+        F.isnotnull("by_title").alias("same_title"),
+        same_core.alias("same_core"),
+        F.coalesce(F.round("similarity", 1), same_core.cast("double")).alias("likeness"),
+        F.ceil(F.log2(candidate["n_rivals"])).alias("rivalry"),
     )
 
 
@@ -91,27 +80,21 @@ def propose_groups(release: DataFrame, release_group: DataFrame) -> DataFrame:
     Only the training releases' links are learned from. Without any, title similarity decides.
     """
     is_linked = F.col("rel_gr_id") == F.col("rel_group")
-    groups = release_group.select("rel_gr_id", "artist_id", *_title_forms("rel_gr_name", "group"))
+    groups = release_group.select("rel_gr_id", "artist_id", *_title_forms("rel_gr_name"))
     cases = (
         release.select("rel_id", "artist_id", "rel_group", "rel_name")
         .distinct()
         .join(release_group.select("rel_gr_id"), is_linked, "left")
         .withColumn("split", split_by_id(F.col("rel_id"), F.isnotnull("rel_gr_id"), "orphan"))
-        .select(*_CASE, *_title_forms("rel_name", "release"))
-        .withColumn("case_no", F.monotonically_increasing_id())
+        .select(*_CASE, *_title_forms("rel_name"))
     )
-    cases, groups = materialize_all(cases, groups)
-    pairs = materialize(_compare(cases, groups))
-    is_training = F.col("split") == "train"
-    score = fit_probability(pairs.where(is_training), _FEATURES, is_linked, F.col("similarity"))
-    proposal = F.struct(score.alias("score"), "similarity", "rel_gr_id").alias("proposal")
+    pairs = materialize(_compare(*materialize_all(cases, groups)))
+    is_training, has_candidate = F.col("split") == "train", F.isnotnull("rel_gr_id")
+    examples = pairs.where(is_training & has_candidate)
+    score = fit_probability(examples, _FEATURES, is_linked, F.col("likeness"))
+    best = F.max(F.when(has_candidate, F.struct(score.alias("score"), "likeness", "rel_gr_id")))
     return (
-        pairs.select(*_CASE, proposal)
-        .unionByName(cases.select(*_CASE), allowMissingColumns=True)
-        .where(~is_training)
+        pairs.where(~is_training)
         .groupBy(*_CASE)
-        .agg(
-            F.max("proposal")["rel_gr_id"].alias("predicted_group"),
-            F.max("proposal")["score"].alias("score"),
-        )
+        .agg(best["rel_gr_id"].alias("predicted_group"), best["score"].alias("score"))
     )

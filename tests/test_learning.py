@@ -1,5 +1,7 @@
 """Models are judged on held-out rows, whose answers they must never see."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +135,56 @@ def test_without_both_kinds_the_training_share_is_predicted(spark, tmp_path, tra
     artists = [{"artist_id": 1, "artist_type": trained_type}, {"artist_id": 5, "artist_type": "2"}]
     rows = learning.classify_artist_kind(spark, write_tables(tmp_path, flat_artist=artists))
     assert [row.p_band for row in rows.collect()] == [p_band, p_band]
+
+
+def test_every_training_language_can_be_predicted_however_many_or_rare(spark):
+    def title(language):
+        return "".join(chr(0x4E00 + 8 * language + step) for step in range(8))
+
+    rare = spark.createDataFrame(
+        [(10 * language + n, title(language), language) for language in range(300) for n in (0, 1)],
+        "rel_id bigint, rel_name string, language bigint",
+    )
+    common = spark.range(10_000, 15_000).selectExpr("id", "'Blue Night ' || id", "999L")
+    predictions, commonest = predict_languages(rare.union(common))
+    held_out = predictions.where("split = 'test'").collect()
+    assert commonest == 999 and len({row.known_language for row in held_out}) == 301
+    assert all(row.predicted_language == row.known_language for row in held_out)
+
+
+def proposed_titles(spark, releases, groups):
+    """For orphans given as artist and title, the title of the group that each is offered."""
+    release = spark.createDataFrame(
+        [(n, -1, *row) for n, row in enumerate(releases)],
+        "rel_id bigint, rel_group bigint, artist_id bigint, rel_name string",
+    )
+    release_group = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(groups)],
+        "rel_gr_id bigint, artist_id bigint, rel_gr_name string",
+    )
+    proposals = propose_groups(release, release_group).orderBy("rel_id").collect()
+    return [groups[row.predicted_group][1] for row in proposals]
+
+
+def test_the_nearest_title_wins_over_shorter_ones_and_needs_no_shared_word(spark):
+    groups = [(1, "Night Sessions"), (1, "Blue Night"), (1, "The Blue Night Sessions")]
+    groups += [(2, "Go"), (2, "Wonderwall"), (3, "Wonderwal")]
+    found = proposed_titles(spark, [(1, "Blue Night Sessions"), (2, "Wonderwal")], groups)
+    assert found == ["The Blue Night Sessions", "Wonderwall"]
+
+
+def test_proposals_are_as_near_as_comparing_all_groups_of_the_artist_finds(spark):
+    chance = random.Random(3)
+
+    def entry():
+        words = ("".join(chance.choices("abcde", k=3)) for _ in range(chance.randint(1, 3)))
+        return chance.choice([0, chance.randrange(20), chance.randrange(20)]), " ".join(words)
+
+    def similarity(*titles):
+        a, b = ({f" {title} "[n : n + 3] for n in range(len(title))} for title in titles)
+        return len(a & b) / len(a | b)
+
+    releases, groups = [entry() for _ in range(300)], [entry() for _ in range(600)]
+    for (artist, title), found in zip(releases, proposed_titles(spark, releases, groups)):
+        best = max(similarity(title, other) for owner, other in groups if owner == artist)
+        assert similarity(title, found) == best
