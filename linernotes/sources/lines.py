@@ -18,44 +18,47 @@ Paths = str | Sequence[str]
 Parser = Callable[[DataFrame], DataFrame]
 
 
-def as_lines(text_scan: DataFrame) -> DataFrame:
+def as_lines(text_scan: DataFrame, in_parts: bool = False) -> DataFrame:
     """Name the lines of a batch or streaming text scan and the file that each came from.
 
-    The ``part-*`` files of one folder count as one file, which is how Spark writes a large one.
+    With ``in_parts`` a folder is one file, and the files in it are its parts.
     """
     path, name, line = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("value")
-    folder = F.replace(path, F.concat(F.lit("/"), name))
+    folder = F.left(path, F.length(path) - F.length(name) - 1)
     return text_scan.select(
-        F.when(name.startswith("part-"), folder).otherwise(path).alias("file_name"),
+        (folder if in_parts else path).alias("file_name"),
         F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("raw_line"),
     )
 
 
-def _scan(spark: SparkSession, paths: Paths, separator: str) -> DataFrame:
+def scan_text(spark: SparkSession, paths: Paths, separator: str = "\n") -> DataFrame:
+    """The text between separators, of files, folders or globs."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return as_lines(spark.read.text(paths, lineSep=separator, recursiveFileLookup=True))
+    return spark.read.text(paths, lineSep=separator, recursiveFileLookup=True)
 
 
-def read_lines(spark: SparkSession, paths: Paths, separator: str = "\n") -> DataFrame:
-    """Read files, folders or globs. ``line_id`` is unique, but says nothing about order."""
-    return _scan(spark, paths, separator).withColumn("line_id", F.monotonically_increasing_id())
+def read_lines(spark: SparkSession, paths: Paths, in_parts: bool = False) -> DataFrame:
+    """:func:`as_lines` of files. ``line_id`` is unique, but says nothing about order."""
+    lines = as_lines(scan_text(spark, paths), in_parts)
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _scan_in_order(spark: SparkSession, paths: Paths, prepare: Parser) -> DataFrame:
+def _scan_in_order(spark: SparkSession, paths: Paths, prepare: Parser, in_parts: bool) -> DataFrame:
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = prepare(_scan(spark, paths, "\n").withColumn("split", split))
+    lines = prepare(as_lines(scan_text(spark, paths), in_parts).withColumn("split", split))
     return number_runs(lines, F.col("split"), "line_id").drop("split")
 
 
 def read_lines_in_order(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files with ``line_id`` counting through them by path. This costs a scratch copy."""
-    return _scan_in_order(spark, paths, lambda lines: lines)
+    return _scan_in_order(spark, paths, lambda lines: lines, in_parts=False)
 
 
 def unpack_files(lines: DataFrame, folder: str) -> str:
     """Restore archived lines as files under the new ``folder`` and return it.
 
-    Each file becomes a folder of parts, so that no task has to write a whole file.
+    Each file becomes a folder of parts, so that no task has to write a whole file. Read them back
+    with ``in_parts``.
     """
     named = lines.select(F.url_encode("file_name").alias("file"), "raw_line")
     named.write.partitionBy("file").text(folder)
@@ -83,9 +86,11 @@ def parse_once(lines: DataFrame, parse: Parser) -> DataFrame:
     return materialize(_outcomes(parse(lines)))
 
 
-def parse_files_once(spark: SparkSession, paths: Paths, parse: Parser) -> DataFrame:
+def parse_files_once(
+    spark: SparkSession, paths: Paths, parse: Parser, in_parts: bool = False
+) -> DataFrame:
     """:func:`parse_once` and :func:`read_lines_in_order`, for the price of one scratch copy."""
-    return _scan_in_order(spark, paths, lambda lines: _outcomes(parse(lines)))
+    return _scan_in_order(spark, paths, lambda lines: _outcomes(parse(lines)), in_parts)
 
 
 def records(parsed_lines: DataFrame, *kept: Column | str) -> DataFrame:

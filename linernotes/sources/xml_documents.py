@@ -1,107 +1,96 @@
-"""XML records: element text is ``val``, the ``id`` attribute is ``zid``, repeats are a list."""
+"""XML records: element text is ``val``, the ``id`` attribute is ``zid``, repeats are a list.
 
-from functools import reduce
-from operator import or_
+Spark's XML reader takes a file in one task, and its parser drops or alters text around comments,
+attributes and inline markup. So files are split as text, and batches of records go through the
+standard library's parser.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from linernotes.functions.cells import null_if_empty, safe_integer
 from linernotes.schemas.nested import delivered_name
-from linernotes.sources.lines import Paths, read_lines, records, with_parsed
-
-_OPTIONS = {
-    "attributePrefix": "Z",
-    "valueTag": "Val",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
-_DECLARATION = r"\A<\?xml\s[^>]*\?>"
-
-
-def _is_plain_element(declared: DataType) -> bool:
-    """Elements without attributes are read as strings, which keeps text that is only spaces."""
-    return isinstance(declared, StructType) and declared.names == ["val"]
-
-
-def _as_parsed(declared: DataType) -> DataType:
-    if isinstance(declared, ArrayType):
-        return ArrayType(_as_parsed(declared.elementType))
-    if isinstance(declared, StructType) and not _is_plain_element(declared):
-        return StructType(
-            [StructField(delivered_name(f.name), _as_parsed(f.dataType)) for f in declared]
-        )
-    return StringType()
+from linernotes.sources import xml_elements
+from linernotes.sources.lines import Paths, records, scan_text
+from linernotes.sources.xml_elements import STRETCH, gather_records, parse_record, split_records
+from linernotes.storage.scratch import materialize
 
-
-def _children(value: Column, declared: StructType) -> list[tuple[Column, StructField]]:
-    if _is_plain_element(declared):
-        return [(value, declared["val"])]
-    return [(value[delivered_name(field.name)], field) for field in declared]
-
-
-def _typed(value: Column, declared: DataType) -> Column:
-    match declared:
-        case StructType():
-            fields = [_typed(v, f.dataType).alias(f.name) for v, f in _children(value, declared)]
-            return F.when(value.isNotNull(), F.struct(*fields))
-        case ArrayType():
-            return F.transform(value, lambda element: _typed(element, declared.elementType))
-        case LongType():
-            return safe_integer(value)
-    return null_if_empty(value)
+# The parsing code travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(xml_elements)
 
 
-def _has_bad_id(value: Column, declared: DataType) -> Column:
-    """True if some id is neither empty nor an integer; false or null otherwise."""
+def _layout(declared: DataType):
     match declared:
         case StructType():
-            return reduce(or_, (_has_bad_id(v, f.dataType) for v, f in _children(value, declared)))
+            return {f.name: (delivered_name(f.name), _layout(f.dataType)) for f in declared}
         case ArrayType():
-            return F.exists(value, lambda element: _has_bad_id(element, declared.elementType))
+            return [_layout(declared.elementType)]
         case LongType():
-            return (value != "") & safe_integer(value).isNull()
-    return F.lit(False)
+            return int
+    return str
 
 
 def parse_xml(lines: DataFrame, row_tag: str, schema: StructType) -> DataFrame:
     """Parse one record per row.
 
     A row is well-formed if it is exactly one complete ``row_tag`` element whose ids are integers,
-    empty or absent. Empty elements hold null, and unknown ones are ignored.
+    empty or absent. A field is all the text in its element, without comments and inline tags, and
+    null if there is none. Unknown elements are ignored; of repeated single ones the first counts.
     """
-    envelope = StructType().add(row_tag, ArrayType(_as_parsed(schema))).add("_corrupt", "string")
-    element = F.regexp_replace("raw_line", _DECLARATION, "")
-    # Inside an envelope the parser has to read the record to its end, and checks its tag.
-    wrapped = F.concat(F.lit("<envelope>"), element, F.lit("</envelope>"))
-    found = F.col("parsed")[row_tag]
-    document = F.get(found, 0)
-    well_formed = (
-        F.col("parsed._corrupt").isNull()
-        & document.isNotNull()
-        & (F.size(found) == 1)
-        & element.rlike(rf"(?s)\A\s*<{row_tag}(?:(?:\s[^>]*)?/>|[\s>].*</{row_tag}\s*>)\s*\z")
-        & ~_has_bad_id(document, schema).eqNullSafe(True)
-    )
-    return with_parsed(lines, F.from_xml(wrapped, envelope, _OPTIONS)).select(
-        *lines.columns, well_formed.alias("well_formed"), _typed(document, schema).alias("record")
+    layout, record_type = _layout(schema), to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array([parse_record(t, row_tag, layout) for t in texts.to_pylist()], record_type)
+
+    # Otherwise a filter on the outcome is pushed down as a second parse.
+    parsed = lines.withColumn("record", parse.asNondeterministic()("raw_line"))
+    return parsed.select(*lines.columns, F.isnotnull("record").alias("well_formed"), "record")
+
+
+def _across_splits(loose_ends: DataFrame, row_tag: str) -> DataFrame:
+    """Join each split's last stretch with what continues it. There are two rows per split."""
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        parts = [split_records(text, row_tag) for text in texts.to_pylist()]
+        return pa.array(parts, pa.list_(pa.string()))
+
+    in_order = Window.partitionBy("file_name").orderBy("split", "opens")
+    parts = F.sort_array(F.collect_list(F.struct("split", "raw_line")))["raw_line"]
+    return (
+        loose_ends.withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("file_name", "stretch")
+        .agg(F.array_join(parts, "").alias("text"))
+        .select("file_name", F.explode(cut("text")).alias("raw_line"))
     )
 
 
 def read_xml_records(spark: SparkSession, paths: Paths, row_tag: str) -> DataFrame:
     """Cut XML files into one row per record, ready for :func:`parse_xml`.
 
-    A record starts on a new line and may span several; an enclosing ``<artists>`` or ``<labels>``
-    element is skipped. Unlike Spark's XML source, this splits one huge export across tasks.
+    Records are found by their tags, however they are indented or wrapped, and one huge export
+    splits across tasks. Declarations, comments and an enclosing ``<artists>`` or ``<labels>`` are
+    skipped. Any other text between records becomes a row of its own, which will not parse, so
+    nothing is lost silently. A task cannot see what began before its split, so a whole record
+    inside a comment or CDATA section is taken for a real one.
     """
-    opening = f"<{row_tag}>"
-    frame = rf"{_DECLARATION}\s*(?:<{row_tag}s>)?|\A\s*<{row_tag}s>|</{row_tag}s>\s*\z"
-    body = F.regexp_replace("raw_line", frame, "")
+    fragments = scan_text(spark, paths, separator=f"<{row_tag}").select(
+        "_metadata.file_path", "_metadata.file_block_start", "value"
+    )
+    gather = partial(gather_records, row_tag=row_tag)
+    stretches = materialize(fragments.mapInArrow(gather, from_arrow_schema(STRETCH)))
+    is_whole = F.col("opens") & F.col("closes")
     return (
-        read_lines(spark, paths, separator=f"\n{opening}")
-        .where(body.rlike(r"\S"))
-        .withColumn("raw_line", F.regexp_replace(body, rf"\A(?:{opening})?", opening))
+        stretches.where(is_whole)
+        .select("file_name", "raw_line")
+        .union(_across_splits(stretches.where(~is_whole), row_tag))
+        .withColumn("line_id", F.monotonically_increasing_id())
     )
 
 
