@@ -63,19 +63,23 @@ def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is well-formed if it is a single object whose known keys hold null or their kind of
     value. Ids may be quoted, missing keys are null and unknown keys are ignored.
     """
-    loose = _as_delivered(schema, id_type=StringType(), text_type=VariantType())
+    loose = _as_delivered(schema, StringType(), VariantType()).add("_seal", StringType())
     envelope = StructType().add("items", ArrayType(loose)).add("corrupt", StringType())
-    # The parser only reaches the closing null if nothing else follows the document on its line.
-    wrapped = F.concat(F.lit('{"items":['), "raw_line", F.lit(",null]}"))
-    document = F.get("parsed.items", 0)
+    # A line cannot hold its own hash, so both seals end up around the document only if nothing
+    # else is on the line.
+    seal = F.md5("raw_line")
+    frame = F.lit('{"items":[{"_seal":"%1$s"},%2$s,{"_seal":"%1$s"}]}')
+    wrapped = F.printf(frame, seal, "raw_line")
+    before, document, after = (F.get("parsed.items", place) for place in range(3))
     well_formed = (
         F.col("parsed.corrupt").isNull()
         & document.isNotNull()
-        & (F.size("parsed.items") == 2)
+        & F.array(before["_seal"], after["_seal"]).eqNullSafe(F.array_repeat(seal, 2))
         & ~_is_mistyped(document, schema).eqNullSafe(True)
     )
+    record = document.dropFields("_seal").try_cast(schema)
     return with_parsed(lines, F.from_json(wrapped, envelope, _STRICT_JSON)).select(
-        *lines.columns, well_formed.alias("well_formed"), document.try_cast(schema).alias("record")
+        *lines.columns, well_formed.alias("well_formed"), record.alias("record")
     )
 
 
