@@ -152,7 +152,7 @@ def model_lookups(
     """
     data = open_inputs(spark, data_dir)
     staged = {name: data.raw(name) for name in CODE_LISTS}
-    stored = model_code_lists(staged, Warehouse(spark, out).flat_modeled, replace)
+    stored = model_code_lists(staged, Warehouse(spark, out).flat_modeled.listed(), replace)
 
     def widened(rows: DataFrame) -> DataFrame:
         columns = ["code", "name", "short_name", "script_code", "comment"]

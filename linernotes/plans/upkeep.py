@@ -20,7 +20,7 @@ _GAZETTEER = "place_id long, place_name string, latitude double, longitude doubl
 
 def stage_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create the nested staging layer if it is missing, copy the documents there and count them."""
-    data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging
+    data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging.listed()
     staged = {kind: data.documents(kind) for kind in DOCUMENTS}
     return audit_row_counts(staging.replace_all(staged))
 
@@ -30,7 +30,7 @@ def stored_places(spark: SparkSession, data_dir: str, out: str | None = None) ->
     modeled = Warehouse(spark, out).flat_modeled
     if not modeled.has_table("place"):
         modeled.create("place", open_inputs(spark, data_dir).typed("place"))
-    return modeled.table("place")
+    return spark.table(modeled.register("place"))
 
 
 def extract_albums(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

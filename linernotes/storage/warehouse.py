@@ -34,21 +34,29 @@ def _sql_string(text: str) -> str:
 
 
 class Layer:
-    """One catalog namespace and the folder that holds its tables; created if it is missing."""
+    """A folder of tables, and the catalog namespace that shows them once it is :meth:`listed`."""
 
     def __init__(self, spark: SparkSession, namespace: str, folder: str) -> None:
         self.spark = spark
         self.namespace = _identifier(namespace)
         self.folder = folder
+        self._is_listed = False
         self._registered: dict[str, str] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_sql_string(folder)}")
-        location = unquote(spark.catalog.getDatabase(namespace).locationUri)
-        if filesystem.qualified(spark, location) != folder:
-            raise CatalogError(f"Namespace {namespace} belongs to {location}; choose another name.")
+
+    def listed(self) -> "Layer":
+        """Create the namespace if it is missing, and enter every table written from now on."""
+        if not self._is_listed:
+            spark, name = self.spark, self.namespace
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_sql_string(self.folder)}")
+            location = unquote(spark.catalog.getDatabase(name).locationUri)
+            if filesystem.qualified(spark, location) != self.folder:
+                raise CatalogError(f"Namespace {name} belongs to {location}; choose another name.")
+            self._is_listed = True
+        return self
 
     def full_name(self, name: str) -> str:
         """The name under which SQL finds a table or view of this layer."""
-        return f"`{self.namespace}`.`{_identifier(name)}`"
+        return self.register(name) if self.has_table(name) else self._catalog_name(name)
 
     def has_table(self, name: str) -> bool:
         """Whether the table has ever been written completely."""
@@ -59,16 +67,16 @@ class Layer:
 
         The folders decide, so this also works in a session whose catalog started empty.
         """
-        folder = self._versions(name).latest()
-        if folder is None:
-            raise TableNotFoundError(f"{self.folder} holds no table {name}.")
+        folder = self._current_folder(name)
         if self._registered.get(name) != folder:
             self._point(name, folder, self.spark.read.parquet(folder).schema)
-        return self.full_name(name)
+        return self._catalog_name(name)
 
     def table(self, name: str) -> DataFrame:
         """The table's current contents."""
-        return self.spark.table(self.register(name))
+        if self._is_listed:
+            return self.spark.table(self.register(name))
+        return self.spark.read.parquet(self._current_folder(name))
 
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a new table and return them; fail if the table exists."""
@@ -90,7 +98,8 @@ class Layer:
             rows = rows.select(*schema.names).to(schema)
         folder = self._versions(name).new_folder()
         stored = write_and_read(rows, folder)
-        self._point(name, folder, stored.schema)
+        if self._is_listed:
+            self._point(name, folder, stored.schema)
         return stored
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -99,8 +108,8 @@ class Layer:
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a stored view and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
-        return self.spark.table(self.full_name(name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._catalog_name(name)} AS {query}")
+        return self.spark.table(self._catalog_name(name))
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders older than the table's current contents, which a retention job may expire."""
@@ -108,11 +117,20 @@ class Layer:
         folders = self._versions(name).folders()
         return folders[: folders.index(current)] if current else []
 
+    def _catalog_name(self, name: str) -> str:
+        return f"`{self.listed().namespace}`.`{_identifier(name)}`"
+
     def _versions(self, name: str) -> FolderSeries:
         return FolderSeries(self.spark, f"{self.folder}/{_identifier(name)}")
 
+    def _current_folder(self, name: str) -> str:
+        folder = self._versions(name).latest()
+        if folder is None:
+            raise TableNotFoundError(f"{self.folder} holds no table {name}.")
+        return folder
+
     def _point(self, name: str, folder: str, schema: StructType) -> None:
-        table, catalog = self.full_name(name), self.spark.catalog
+        table, catalog = self._catalog_name(name), self.spark.catalog
         known = catalog.tableExists(table)
         if known and catalog.getTable(table).tableType != "EXTERNAL":
             raise CatalogError(f"{table} exists and was not written by this library.")
@@ -129,16 +147,19 @@ class Warehouse:
     """The layers of both catalogues under one root folder.
 
     Namespaces are called ``<name>_<layer>``, where ``name`` defaults to the root folder's own.
-    Without a root, a new folder in the shared scratch space is used.
+    Without a root, a new folder in the shared scratch space is used. Its layers stay out of the
+    catalog unless a job asks for their names, so one-off runs do not litter a shared metastore.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
         self.spark = spark
+        self._is_scratch = not root
         self.root = filesystem.qualified(spark, root or scratch_path(spark, "scratch"))
         self.name = name or re.sub(r"[^a-z0-9]", "_", self.root.rpartition("/")[2].lower())
 
     def layer(self, layer_name: str) -> Layer:
-        return Layer(self.spark, f"{self.name}_{layer_name}", f"{self.root}/{layer_name}")
+        layer = Layer(self.spark, f"{self.name}_{layer_name}", f"{self.root}/{layer_name}")
+        return layer if self._is_scratch else layer.listed()
 
     @cached_property
     def flat_staging(self) -> Layer:
