@@ -12,11 +12,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.errors import CatalogError
-from linernotes.jobs import label_delivery, publishing
+from linernotes.jobs import publishing
 from linernotes.jobs.flat_catalog import build_flat_catalog
-from linernotes.jobs.nested_catalog import build_nested_catalog
+from linernotes.jobs.nested_catalog import build_nested_catalog, merge_into_catalog
 from linernotes.jobs.xml_conversion import convert_xml
 from linernotes.plans.registry import Plan, all_plans, topic_of
+from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.session import build_session
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET
@@ -36,13 +37,14 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _build_flat(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the flat catalogue from a folder of twenty dumps."""
-    return build_flat_catalog(Warehouse(spark, args.warehouse), args.dump_dir, args.max_bad)
+    warehouse = Warehouse(spark, args.warehouse)
+    return build_flat_catalog(warehouse, args.dump_dir, args.max_bad, args.only, args.in_parts)
 
 
 def _build_nested(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the nested catalogue from JSON files."""
     warehouse = Warehouse(spark, args.warehouse)
-    return build_nested_catalog(warehouse, args.artists, args.labels, args.max_bad)
+    return build_nested_catalog(warehouse, args.artists, args.labels, args.max_bad, args.in_parts)
 
 
 def _convert_xml(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -52,11 +54,9 @@ def _convert_xml(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _merge_labels(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge a JSON delivery into the current labels of a built nested catalogue."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if not warehouse.nested_modeled.has_table("label_current"):
-        label_delivery.store_current_labels(warehouse, warehouse.nested_staging.table("label"))
-    merged = label_delivery.merge_delivery(warehouse, read_lines_in_order(spark, args.files))
+    """Merge a JSON delivery into the labels of a built nested catalogue."""
+    lines = read_lines_in_order(spark, args.files)
+    merged = merge_into_catalog(Warehouse(spark, args.warehouse), lines)
     return merged.groupBy("origin").count()
 
 
@@ -111,12 +111,17 @@ def _parser() -> argparse.ArgumentParser:
 
     flat = add("build-flat", _build_flat)
     flat.add_argument("dump_dir")
-    flat.add_argument("--max-bad", type=int, default=DUMP_BUDGET, help="malformed lines per file")
+    flat.add_argument(
+        "--only", nargs="+", choices=FLAT_TABLES, metavar="TABLE", help="reload just these tables"
+    )
 
     nested = add("build-nested", _build_nested)
     nested.add_argument("--artists", nargs="+", required=True)
     nested.add_argument("--labels", nargs="+", required=True)
-    nested.add_argument("--max-bad", type=int, default=JSON_BUDGET, help="malformed lines per file")
+
+    for build, budget in ((flat, DUMP_BUDGET), (nested, JSON_BUDGET)):
+        build.add_argument("--max-bad", type=int, default=budget, help="malformed lines per file")
+        build.add_argument("--in-parts", action="store_true", help="take each folder as one file")
 
     xml = add("convert-xml", _convert_xml, warehouse=False)
     xml.add_argument("kind", choices=DOCUMENTS)

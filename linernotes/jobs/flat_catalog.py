@@ -1,9 +1,11 @@
 """Build the flat catalogue: dump files to staging tables, typed tables and key audits."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linernotes.catalog.audits import flat_foreign_keys, flat_primary_keys
+from linernotes.catalog.audits import flat_foreign_keys, flat_primary_keys, unused_codes
 from linernotes.concurrency import run_for_each
 from linernotes.errors import CatalogError
 from linernotes.jobs.loading import load_dumps
@@ -29,28 +31,36 @@ def _store_typed(modeled: Layer, name: str, staged: DataFrame) -> tuple[DataFram
 
 
 def build_flat_catalog(
-    warehouse: Warehouse, dump_dir: str, max_bad: int = DUMP_BUDGET
+    warehouse: Warehouse,
+    dump_dir: str,
+    max_bad: int = DUMP_BUDGET,
+    only: Collection[str] | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Load, type and audit all twenty dumps of ``dump_dir``, replacing the earlier catalogue.
+    """Load, type and audit the twenty dumps of ``dump_dir``, replacing the earlier catalogue.
 
     A table's dump is every file or folder named after it, such as ``area.tsv`` or ``area-2.tsv``.
-    Returns ``(table_name, n_rows, n_ids, is_key, n_null_cells)`` for each typed table.
+    Each file has its own budget, or with ``in_parts`` each folder of files. With ``only``, just
+    those tables of a built catalogue are loaded again; the audits still cover all.
+    Returns ``(table_name, n_rows, n_ids, is_key, n_null_cells)`` for each loaded table.
     """
-    spark, modeled = warehouse.spark, warehouse.flat_modeled
-    dumps = find_dumps(spark, dump_dir)
-    if missing := [name for name in FLAT_TABLES if name not in dumps]:
+    spark, modeled = warehouse.spark, warehouse.flat_modeled.listed()
+    names, dumps = list(only or FLAT_TABLES), find_dumps(spark, dump_dir)
+    if missing := [name for name in names if name not in dumps]:
         raise CatalogError(f"{dump_dir} holds no dump of {', '.join(missing)}.")
-    lines = {name: read_lines(spark, dumps[name]) for name in FLAT_TABLES}
-    staged = load_dumps(lines, warehouse.flat_staging, max_bad).tables
+    typed = {name: modeled.table(name) for name in FLAT_TABLES if name not in names}
+    lines = {name: read_lines(spark, dumps[name], in_parts) for name in names}
+    staged = load_dumps(lines, warehouse.flat_staging.listed(), max_bad).tables
     stored = run_for_each(spark, staged, lambda name: _store_typed(modeled, name, staged[name]))
-    typed = {name: rows for name, (rows, _) in stored.items()}
+    typed |= {name: rows for name, (rows, _) in stored.items()}
     audits = {
-        "primary_key_audit": flat_primary_keys(typed.get, typed),
+        "primary_key_audit": flat_primary_keys(typed.get, FLAT_TABLES),
         "foreign_key_audit": flat_foreign_keys(typed.get),
+        "unused_code_audit": unused_codes(typed.get),
     }
     primary_keys = modeled.replace_all(audits)["primary_key_audit"]
     null_cells = F.map_from_arrays(F.lit(list(stored)), F.lit([n for _, n in stored.values()]))
-    return primary_keys.select(
+    return primary_keys.where(F.col("table_name").isin(names)).select(
         "table_name",
         "n_rows",
         F.col("n_distinct").alias("n_ids"),

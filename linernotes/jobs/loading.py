@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linernotes.catalog.modeling import trusted
 from linernotes.concurrency import run_for_each
-from linernotes.operators.sets import literal_rows, stack
+from linernotes.operators.sets import literal_rows, stack, union_all
 from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET, enforce_bad_record_budget
 from linernotes.sources.dumps import DetectedField, apply_layout, detect_layout, parse_dump
@@ -30,12 +30,16 @@ def _stage(
     max_bad: int,
     to_rows: Callable[[DataFrame], DataFrame],
 ) -> Load:
-    """Replace one table per feed, and the layer's ``load_report`` and ``malformed_lines``."""
+    """Replace one table per feed, and those feeds' rows of the layer's two report tables."""
     screening = enforce_bad_record_budget(feeds, max_bad)
+    is_loaded = F.col("feed").isin(*feeds)
     outputs = {feed: to_rows(lines) for feed, lines in screening.accepted.items()}
-    outputs |= {"load_report": screening.files, "malformed_lines": screening.malformed}
+    reports = {"load_report": screening.files, "malformed_lines": screening.malformed}
+    for name, rows in reports.items():
+        others = [staging.table(name).where(~is_loaded)] if staging.has_table(name) else []
+        outputs[name] = union_all([rows, *others])
     stored = staging.replace_all(outputs)
-    return Load({feed: stored[feed] for feed in feeds}, stored["load_report"])
+    return Load({feed: stored[feed] for feed in feeds}, stored["load_report"].where(is_loaded))
 
 
 def load_dumps(lines: Mapping[str, DataFrame], staging: Layer, max_bad: int = DUMP_BUDGET) -> Load:
@@ -58,14 +62,14 @@ def load_documents(
 
 
 def load_document_files(
-    files: Mapping[str, Paths], staging: Layer, max_bad: int = JSON_BUDGET
+    files: Mapping[str, Paths], staging: Layer, max_bad: int = JSON_BUDGET, in_parts: bool = False
 ) -> Load:
     """:func:`load_documents` from files. A later path or line gets the greater ``doc_no``."""
-    spark = staging.spark
-    feeds = run_for_each(
-        spark, files, lambda kind: parse_files_once(spark, files[kind], document_parser(kind))
-    )
-    return _stage(feeds, staging, max_bad, _documents)
+
+    def parse(kind: str) -> DataFrame:
+        return parse_files_once(staging.spark, files[kind], document_parser(kind), in_parts)
+
+    return _stage(run_for_each(staging.spark, files, parse), staging, max_bad, _documents)
 
 
 def store_trusted(documents: Mapping[str, DataFrame], staging: Layer) -> dict[str, DataFrame]:

@@ -1,16 +1,19 @@
 """Build the nested catalogue: JSON files to staged documents, tables and repaired labels."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.catalog.modeling import MODELED_TABLES, label_table
+from linernotes.catalog.audits import nested_foreign_keys, nested_primary_keys
+from linernotes.catalog.modeling import MODELED_TABLES, label_table, sublabel_table
 from linernotes.concurrency import run_together
 from linernotes.errors import KeyViolationError
-from linernotes.jobs.label_repair import repair_labels
+from linernotes.jobs import label_delivery
+from linernotes.jobs.label_repair import audit_repair, repair_labels
 from linernotes.jobs.loading import load_document_files, store_trusted
-from linernotes.jobs.storing import StoredTable, store_checked
+from linernotes.jobs.storing import store_checked
 from linernotes.operators.integrity import audit_keys
 from linernotes.sources.budget import JSON_BUDGET
 from linernotes.sources.lines import Paths
@@ -28,13 +31,22 @@ _UNNESTED_TABLES = {
 }
 
 
-def model_table(modeled: Layer, name: str, documents: DataFrame) -> StoredTable:
+def _require_generated_keys(tables: Mapping[str, DataFrame]) -> None:
+    """Fail if a ``uuid`` repeats. Called before storing, so the previous tables stay live."""
+    keys = {name: rows.select("uuid") for name, rows in tables.items() if "uuid" in rows.columns}
+    broken = sorted(row.table_name for row in audit_keys(keys).collect() if not row.is_key)
+    if broken:
+        raise KeyViolationError(f"Keys of {', '.join(broken)} repeat, so doc_no repeats too.")
+
+
+def model_table(modeled: Layer, name: str, documents: DataFrame) -> DataFrame:
     """Replace one modeled table and check its key; a generated key that repeats is an error."""
     table = MODELED_TABLES[name]
-    stored = store_checked(modeled, name, table.build(documents), table.key)
-    if table.key == "uuid" and not stored.is_key:
-        raise KeyViolationError(f"{name} has repeated keys, so doc_no repeats in its documents.")
-    return stored
+    rows = table.build(documents)
+    if table.key != "uuid":
+        return store_checked(modeled, name, rows, table.key).rows
+    _require_generated_keys({name: rows})
+    return modeled.replace(name, rows)
 
 
 def _store_and_repair_labels(modeled: Layer, labels: DataFrame) -> dict[str, DataFrame]:
@@ -42,24 +54,66 @@ def _store_and_repair_labels(modeled: Layer, labels: DataFrame) -> dict[str, Dat
     return {"label": label, "label_final": repair_labels(modeled, label)}
 
 
-def build_nested_catalog(
-    warehouse: Warehouse, artist_files: Paths, label_files: Paths, max_bad: int = JSON_BUDGET
-) -> DataFrame:
-    """Load, filter, model and repair the documents, replacing the earlier catalogue.
+def _store_audits(modeled: Layer, tables: dict[str, DataFrame], labels: DataFrame) -> None:
+    open_table = (tables | {"sublabel": sublabel_table(labels)}).get
+    run_together(
+        modeled.spark,
+        lambda: modeled.replace("primary_key_audit", nested_primary_keys(open_table)),
+        lambda: modeled.replace("foreign_key_audit", nested_foreign_keys(open_table)),
+        partial(audit_repair, modeled, tables["label_final"], tables["label_url"]),
+    )
 
-    JSON is parsed into Parquet first, so that each table reads only the leaves it needs. A step
-    starts only when those it reads have succeeded. Returns ``(table_name, n_rows, n_ids)``.
-    """
-    spark, staging, modeled = warehouse.spark, warehouse.nested_staging, warehouse.nested_modeled
-    load = load_document_files({"artist": artist_files, "label": label_files}, staging, max_bad)
-    documents = store_trusted(load.tables, staging)
+
+def _remodel(warehouse: Warehouse, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace all that derives from the staged labels, and artists if given; gives every table."""
+    modeled = warehouse.nested_modeled.listed()
+    documents = store_trusted(staged, warehouse.nested_staging)
     models = {name: MODELED_TABLES[name] for name in _UNNESTED_TABLES}
-    unnested = {name: model.build(documents[model.kind]) for name, model in models.items()}
+    changed = {name: m.build(documents[m.kind]) for name, m in models.items() if m.kind in staged}
+    unchanged = {name: modeled.table(name) for name in models if name not in changed}
+    _require_generated_keys(changed)
     labels, others = run_together(
-        spark,
+        warehouse.spark,
         partial(_store_and_repair_labels, modeled, documents["label"]),
-        partial(modeled.replace_all, unnested),
+        partial(modeled.replace_all, changed),
     )
-    ids = {name: rows.select(_UNNESTED_TABLES[name]) for name, rows in others.items()}
-    ids |= {name: rows.select("label_id") for name, rows in labels.items()}
+    tables = unchanged | others | labels
+    _store_audits(modeled, tables, documents["label"])
+    return tables
+
+
+def build_nested_catalog(
+    warehouse: Warehouse,
+    artist_files: Paths,
+    label_files: Paths,
+    max_bad: int = JSON_BUDGET,
+    in_parts: bool = False,
+) -> DataFrame:
+    """Load, filter, model, repair and audit the documents, replacing the earlier catalogue.
+
+    JSON is parsed into Parquet first, so that each table reads only the leaves it needs. Each file
+    has its own budget, or with ``in_parts`` each folder of files. A step starts only when those it
+    reads have succeeded. Returns ``(table_name, n_rows, n_ids)``.
+    """
+    files = {"artist": artist_files, "label": label_files}
+    staged = load_document_files(files, warehouse.nested_staging.listed(), max_bad, in_parts).tables
+    if warehouse.nested_modeled.has_table("label_current"):
+        label_delivery.store_current_labels(warehouse, staged["label"])
+    tables = _remodel(warehouse, staged)
+    ids = {name: tables[name].select(_UNNESTED_TABLES.get(name, "label_id")) for name in tables}
     return audit_keys(ids).select("table_name", "n_rows", F.col("n_distinct").alias("n_ids"))
+
+
+def merge_into_catalog(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Apply a delivery of label JSON lines to a built catalogue, and return ``label_current``.
+
+    The delivered documents take the place of the staged ones with their ids, and every label table
+    is made anew from those, so views and plans show the change. A stopped merge can be run again.
+    """
+    staging = warehouse.nested_staging
+    if not warehouse.nested_modeled.has_table("label_current"):
+        label_delivery.store_current_labels(warehouse, staging.table("label"))
+    delivered = label_delivery.receive_delivery(warehouse, lines)
+    revised = label_delivery.revised_documents(staging.table("label"), delivered)
+    _remodel(warehouse, {"label": staging.replace("label", revised)})
+    return label_delivery.update_current_labels(warehouse, delivered)

@@ -30,7 +30,7 @@ def ingest_flat_dumps(spark: SparkSession, data_dir: str, out: str | None = None
     """
     data = open_inputs(spark, data_dir)
     lines = {feed: data.lines(feed) for feed in ARCHIVED_DUMPS}
-    load = loading.load_dumps(lines, Warehouse(spark, out).flat_staging)
+    load = loading.load_dumps(lines, Warehouse(spark, out).flat_staging.listed())
     return loading.with_totals_per_file(load.files, load.tables, n_loaded=F.lit(1))
 
 
@@ -40,7 +40,7 @@ def ingest_nested_json(spark: SparkSession, data_dir: str, out: str | None = Non
     A line that is cut or has a value of the wrong kind loads none of its fields and goes to
     ``malformed_lines``. A file with more than 10,000 of them is refused whole.
     """
-    data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging
+    data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging.listed()
     load = loading.load_documents({kind: data.lines(f"{kind}_json") for kind in DOCUMENTS}, staging)
     trusted = loading.store_trusted(load.tables, staging)
     report = loading.with_totals_per_file(load.files, load.tables, n_loaded=F.lit(1))
@@ -82,7 +82,7 @@ def build_nested_catalog(spark: SparkSession, data_dir: str, out: str | None = N
     """
     files = run_for_each(spark, ["artist_json", "label_json"], open_inputs(spark, data_dir).files)
     return nested_catalog.build_nested_catalog(
-        Warehouse(spark, out), files["artist_json"], files["label_json"]
+        Warehouse(spark, out), files["artist_json"], files["label_json"], in_parts=True
     )
 
 

@@ -42,7 +42,7 @@ def drop_incorrect_documents(
 
 def _model(name: str, kind: str, spark: SparkSession, data_dir: str, out: str | None) -> DataFrame:
     documents = open_inputs(spark, data_dir).trusted(kind)
-    return model_table(Warehouse(spark, out).nested_modeled, name, documents).rows
+    return model_table(Warehouse(spark, out).nested_modeled, name, documents)
 
 
 def model_label(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -35,11 +35,11 @@ def watch_rows(
 
 
 def watch_lines(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, in_parts: bool = False
 ) -> DataFrame:
     """``(file_name, raw_line)`` of text files as they appear in or below a folder."""
     reader = _reader(spark, files_per_batch)
-    return as_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return as_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True), in_parts)
 
 
 def _files_per_batch(scan: DataFrame) -> int:
@@ -81,4 +81,4 @@ def replay_lines(lines: DataFrame, inbox: str) -> DataFrame:
     """Archived lines as a stream of the files they came in, which are restored to ``inbox``."""
     spark = lines.sparkSession
     folder = _deliver_once(spark, inbox, partial(unpack_files, lines))
-    return watch_lines(spark, folder, _files_per_batch(read_lines(spark, folder)))
+    return watch_lines(spark, folder, _files_per_batch(read_lines(spark, folder)), in_parts=True)

@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from linernotes.catalog.views import classified_labels
 from linernotes.cli import main
+from linernotes.jobs.publishing import publish
 from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.storage.warehouse import Warehouse
 from tests.helpers import bag
@@ -16,7 +18,7 @@ DUMP_ROWS = {
         {"artist_id": 2, "artist_name": "Ada Reed", "begin_area_id": 5, "gender": 2},
         {"artist_id": 3, "artist_name": "Blue Hour", "begin_area_id": 5, "area_id": 404},
     ],
-    "gender": [{"code": 2, "name": "Female"}],
+    "gender": [{"code": 1, "name": "Male"}, {"code": 2, "name": "Female"}],
     "label": [{"label_id": 1, "label_name": "Lost Parent"}],
     "recording": [{"rec_id": 1, "artist_id": 2}, {"rec_id": 1, "artist_id": 2}],
     "url": [{"url_id": 9, "link": "https://ada.example/"}],
@@ -87,6 +89,27 @@ def test_building_again_doubles_nothing(run, dumps, built):
     )
 
 
+def test_both_builds_store_all_their_audits(spark, built):
+    warehouse = Warehouse(spark, str(built))
+    assert warehouse.flat_modeled.table("unused_code_audit").collect() == [("gender", 1, "Male")]
+    nested = warehouse.nested_modeled
+    repeated = nested.table("primary_key_audit").where("NOT is_key")
+    assert [row.candidate for row in repeated.collect()] == ["label.label_id"]
+    assert nested.table("foreign_key_audit").count() == 6
+    assert nested.table("label_final_link_audit").where("n_orphans > 0").isEmpty()
+
+
+def test_one_dump_is_reloaded_and_the_others_keep_their_reports(spark, run, built, tmp_path):
+    (tmp_path / "work.tsv").write_text(dump_line("work", {"work_id": 1}) * 2 + "broken\n")
+    summary = run("build-flat", tmp_path, "--only", "work", "--warehouse", built)
+    assert summary.select("table_name", "n_rows", "is_key").collect() == [("work", 2, False)]
+    warehouse = Warehouse(spark, str(built))
+    malformed = warehouse.flat_staging.table("malformed_lines").groupBy("feed").count()
+    assert dict(malformed.collect()) == {"area": 101, "work": 1}
+    assert warehouse.flat_staging.table("load_report").where("NOT accepted").count() == 1
+    assert warehouse.flat_modeled.table("primary_key_audit").count() == len(FLAT_TABLES)
+
+
 def test_a_missing_dump_stops_the_build(spark, tmp_path, capsys):
     assert main(["build-flat", str(tmp_path), "--warehouse", str(tmp_path / "unbuilt")]) == 1
     assert "holds no dump of area" in capsys.readouterr().err
@@ -129,6 +152,38 @@ def test_a_delivery_is_merged_in_file_order(spark, run, built, tmp_path):
     )
 
 
+def test_merged_labels_reach_tables_views_and_plans_also_after_a_rebuild(spark, run, tmp_path):
+    root = tmp_path / "merging"
+    warehouse = Warehouse(spark, str(root))
+
+    def delivery(name, *lines):
+        (tmp_path / name).write_text("".join(lines))
+        return tmp_path / name
+
+    def build(labels):
+        run("build-nested", "--artists", delivery("none"), "--labels", labels, "--warehouse", root)
+
+    def assert_names_everywhere(*expected):
+        shown = [
+            warehouse.nested_modeled.table("label_final").select("label_name"),
+            warehouse.nested_modeled.table("label_current").select("label_name"),
+            spark.table(warehouse.reporting.full_name("v_classified_labels")).select("label_name"),
+            run("run", "label_roots", root).select("root_name"),
+        ]
+        assert [bag(names) for names in shown] == [bag(zip(expected))] * len(shown)
+
+    build(delivery("first", label_line(1, "Old"), label_line(2, "Wrong"), label_line(3, "Kept")))
+    labels = (warehouse.nested_modeled, "label_final")
+    publish(warehouse, classified_labels(), flat=labels, nested=labels)
+    removal = label_line(2, "Wrong", data_quality={"Val": "Entirely Incorrect"})
+    changes = delivery("changes", label_line(1, "New"), removal, label_line(4, "Added"))
+    run("merge-labels", changes, "--warehouse", root)
+    assert_names_everywhere("New", "Kept", "Added")
+    build(delivery("second", label_line(5, "Rebuilt")))
+    run("merge-labels", changes, "--warehouse", root)
+    assert_names_everywhere("New", "Rebuilt", "Added")
+
+
 def test_a_stream_links_arriving_urls_to_the_built_catalogue(spark, run, built, tmp_path):
     arrival = spark.createDataFrame([(11, "https://ada.example/")], "url_id bigint, link string")
     for _ in range(2):

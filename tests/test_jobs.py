@@ -128,10 +128,19 @@ def test_a_job_ends_at_a_failed_step_and_finishes_when_run_again(
     assert bag(plan(spark, awkward_dir, warehouse.root)) == bag(expected)
 
 
-def test_generated_keys_that_repeat_are_an_error(spark, awkward_dir, warehouse):
+def test_generated_keys_that_repeat_leave_the_previous_table_live(spark, awkward_dir, warehouse):
     documents = StagedData(spark, awkward_dir).documents("artist")
+    previous = bag(model_table(warehouse.nested_modeled, "artist", documents))
     with pytest.raises(KeyViolationError):
         model_table(warehouse.nested_modeled, "artist", documents.union(documents))
+    assert bag(warehouse.nested_modeled.table("artist")) == previous
+
+
+def test_a_one_off_run_leaves_no_namespace_behind(spark, awkward_dir):
+    before = bag(spark.sql("SHOW DATABASES"))
+    for plan in (cleaning.clean_area, modeling.model_artist, modeling.merge_label_delivery):
+        assert not plan(spark, awkward_dir).isEmpty()
+    assert bag(spark.sql("SHOW DATABASES")) == before
 
 
 def test_stubs_are_numbered_by_old_id_and_name_and_their_children_follow(spark):

@@ -5,6 +5,7 @@ import re
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql.types import ArrayType, LongType
 
 from linernotes.errors import BudgetExceededError
 from linernotes.plans import loading
@@ -16,7 +17,7 @@ from linernotes.sources.dumps import parse_dump, read_dump, read_dump_inferred
 from linernotes.sources.json_documents import parse_json, read_nested_json
 from linernotes.sources.lines import read_lines, read_lines_in_order, records, unpack_files
 from linernotes.sources.staged import StagedData
-from linernotes.sources.xml_documents import parse_xml, read_nested_xml
+from linernotes.sources.xml_documents import parse_xml, read_nested_xml, read_xml_records
 from tests.helpers import bag, executed_plan, lines_of, run_sql
 from tests.made_up_data import as_json
 
@@ -63,7 +64,18 @@ def test_unpacked_files_read_back_as_the_same_files(spark, awkward_dir, tmp_path
 
     archived = StagedData(spark, awkward_dir).lines("work").repartition(3)
     folder = unpack_files(archived, str(tmp_path / "work"))
-    assert contents(read_lines(spark, folder)) == contents(archived)
+    assert contents(read_lines(spark, folder, in_parts=True)) == contents(archived)
+
+
+@pytest.mark.parametrize(
+    ("stem", "in_parts", "n_loaded"), [("url", False, 15), ("part", False, 15), ("url", True, 0)]
+)
+def test_files_share_a_budget_only_on_request(spark, tmp_path, stem, in_parts, n_loaded):
+    for n, n_bad in enumerate([60, 60, 0]):
+        (tmp_path / f"{stem}-{n}.tsv").write_text(f"{URL_LINE}\n" * 5 + "bad\n" * n_bad)
+    parsed = parse_dump(read_lines(spark, str(tmp_path), in_parts), ENTITIES["url"])
+    screening = budget.enforce_bad_record_budget({"url": parsed}, max_bad=100)
+    assert screening.accepted["url"].count() == n_loaded
 
 
 @pytest.mark.parametrize("max_named_files", [0, 10])
@@ -100,7 +112,7 @@ def test_json_must_hold_the_declared_kinds_of_value(spark):
     ]
     bad = [
         *("", "null", "7", "[{}]", "{}{}", "{},{}", "{}]}", "{} x", '{"id":', "{'a': 1}"),
-        '{"a": NaN}',
+        *('{"a": NaN}', '{"id":{"Val":1}},null]} junk', '{},{"_seal":"0"}]}', '{}],"items":[{},{}'),
         *(f'{{"id": {{"Val": {id_}}}}}' for id_ in ('"n/a"', '""', "1.0", "1e3", "true", "9" * 19)),
         *(f'{{"name": {name}}}' for name in ('"A"', '""', "[]", '{"Val": 5}', '{"Val": {}}')),
         *(f'{{"groups": {{"name": {bands}}}}}' for bands in ("{}", "[1]", '[{}, {"Zid": "x"}]')),
@@ -173,3 +185,71 @@ def test_an_xml_export_splits_across_tasks_and_a_broken_record_costs_only_itself
         labels = read_nested_xml(spark, str(tmp_path), "label", DOCUMENTS["label"])
         found = bag(labels.selectExpr("id.val", "profile.val", "sublabels.label[0].zid"))
     assert found == bag((n, "two\nlines", n + 1) for n in range(40) if n != 5)
+
+
+def xml_document(element, declared):
+    """Every field of an element, by a walk over its children."""
+    fields = dict.fromkeys(declared.names)
+    for child in reversed(element):
+        if (name := child.tag.lower()) in fields:
+            kind = declared[name].dataType
+            if isinstance(kind, ArrayType):
+                fields[name] = [xml_document(child, kind.elementType), *(fields[name] or [])]
+            else:
+                fields[name] = xml_document(child, kind)
+    for name, text in {"val": "".join(element.itertext()), "zid": element.get("id")}.items():
+        if name in fields and text:
+            fields[name] = int(text) if declared[name].dataType == LongType() else text
+    return fields
+
+
+@pytest.mark.parametrize("kind", DOCUMENTS)
+def test_every_field_of_an_xml_record_is_that_of_its_element(spark, sample_dir, kind):
+    lines = StagedData(spark, sample_dir).lines(f"{kind}_xml")
+    parsed = parse_xml(lines, kind, DOCUMENTS[kind]).where("well_formed").collect()
+    assert parsed
+    for row in parsed:
+        expected = xml_document(ElementTree.fromstring(row.raw_line), DOCUMENTS[kind])
+        assert row.record.asDict(True) == expected
+
+
+def test_xml_text_is_kept_whole_and_only_one_plain_element_is_a_record(spark):
+    bands = '<name id="1"> </name><name id="3">a<!-- c -->b</name><name><![CDATA[<&]]></name>'
+    lines = [
+        f"<artist><profile>a <b>x</b> c</profile><groups>{bands}</groups></artist>",
+        "<artist><id>1</id></artist></envelope><artist></artist>",
+        '<!DOCTYPE artist [<!ENTITY e "x">]><artist><name>&e;</name></artist>',
+        *(f"<artist><id>{text}</id></artist>" for text in ("1_0", "\u0663", " ", 2**63)),
+    ]
+    kept = records(parse_xml(lines_of(spark, lines), "artist", DOCUMENTS["artist"]))
+    assert kept.select("profile.val", "groups.name").collect() == [
+        ("a x c", [(" ", 1), ("ab", 3), ("<&", None)])
+    ]
+
+
+def xml_label(n, attributes=""):
+    sublabels = f'<label id="{n}">Next</label><label id="0"/><label></label>' * (n % 4) ** 3
+    return f"<label{attributes}><id>{n}</id><sublabels>{sublabels}</sublabels></label>"
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_xml_files_lose_nothing_however_they_are_laid_out(spark, tmp_path, split_bytes):
+    good = [*(xml_label(n) for n in range(8)), xml_label(8, ' status="ok"'), "<label/>"]
+    broken = ["<lab", "stray text", '<label><id>9</id><sublabels><label id="1">', "</label>"]
+    mixed = [part for pair in zip(good, broken) for part in pair]
+    indented = "".join(f"\r\n  {record}" for record in good)
+    files = {
+        "indented": (f'<?xml version="1.0"?>\n<labels n="1">{indented}<!-- x -->\n</labels>', good),
+        "one_line": ("\ufeff" + "".join(good), good),
+        "damaged": ("\n".join(mixed), mixed),
+        "blank": ("", []),
+    }
+    for name, (text, _) in files.items():
+        (tmp_path / name).write_text(text)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        cut = read_xml_records(spark, str(tmp_path), "label")
+    rows = parse_xml(cut, "label", DOCUMENTS["label"])
+    found = rows.selectExpr("substring_index(file_name, '/', -1)", "raw_line", "well_formed")
+    assert bag(found) == bag(
+        (name, part, part in good) for name, (_, parts) in files.items() for part in parts
+    )
