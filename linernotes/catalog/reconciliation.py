@@ -15,7 +15,7 @@ from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import stack
 from linernotes.operators.similarity import jaccard_join
 from linernotes.operators.sketches import estimate_overlap
-from linernotes.storage.scratch import materialize_all
+from linernotes.storage.scratch import materialize, materialize_all
 
 
 def persons(artists: DataFrame) -> DataFrame:
@@ -156,12 +156,17 @@ def redundant_labels(flat_label: DataFrame, nested_label: DataFrame) -> DataFram
 def label_urls(flat_label: DataFrame, flat_url: DataFrame, labels: DataFrame) -> DataFrame:
     """Flat labels with the flat URLs that a nested label of the same name lists.
 
-    URLs are matched first, so a common name is only paired where that leads to a result.
+    Names and URLs without a partner are dropped first, so every pair that either join forms leads
+    to a result, and both joins spread a popular address or a common name over all tasks.
     """
-    listed = listed_urls(labels, "nested_id").dropna().distinct()
-    known = listed.join(flat_url.withColumnRenamed("link", "url").distinct(), "url")
-    names = flatten_fields(labels, nested_id="id.val", label_name="name.val").dropna().distinct()
     flat = flat_label.select("label_id", "label_name")
+    names = flatten_fields(labels, nested_id="id.val", label_name="name.val").dropna().distinct()
+    names = materialize(
+        lookup_join(names, flat.select("label_name").distinct(), ["label_name"], "left_semi")
+    )
+    listed = listed_urls(labels, "nested_id").dropna().join(names, "nested_id", "left_semi")
+    links = flat_url.select("url_id", F.col("link").alias("url"))
+    known = materialize(fanout_join(listed.distinct(), links.distinct(), ["url"]))
     return fanout_join(known.join(names, "nested_id"), flat, ["label_name"]).select(
         "label_id", "label_name", "nested_id", "url_id", "url"
     )

@@ -1,4 +1,4 @@
-"""The six reports that dashboards read.
+"""The reports that dashboards read.
 
 A stored view needs SQL text, so these are written in Spark SQL with a placeholder per input. The
 same definition runs on DataFrames and is published over warehouse tables.
@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from linernotes.operators.joins import MAX_TILED_KEYS, TILE_ROWS
 from linernotes.schemas.flat import CITY_AREA_TYPE, NO_ARTIST, UNKNOWN_ARTIST
 
 
@@ -113,17 +114,57 @@ def classified_labels() -> View:
 
 URL_TYPES = ("Artist", "Label")
 
+_URL_SIDES = """
+    flat AS (SELECT DISTINCT link AS url, url_id AS flat_id FROM {url} WHERE link IS NOT NULL),
+    nested AS (
+        SELECT url, artist_id AS nested_id, 'Artist' AS url_type FROM {artist_url}
+        WHERE url IS NOT NULL
+        UNION
+        SELECT url, label_id, 'Label' FROM {label_url} WHERE url IS NOT NULL),
+    sizes AS (
+        SELECT url, count_if(is_flat) AS n_flat, count_if(NOT is_flat) AS n_nested
+        FROM (SELECT url, true AS is_flat FROM flat UNION ALL SELECT url, false FROM nested)
+        GROUP BY url)
+"""
+
 
-def shared_urls() -> View:
-    """Flat URLs with the nested artists and labels that list them. Repeats go before the join."""
+def shared_urls(tasks: int) -> View:
+    """Flat URLs with the nested artists and labels that list them. Repeats go before the join.
+
+    This is :func:`~linernotes.operators.joins.fanout_join` in SQL: the pairs of a popular address
+    are cut into a grid of tiles, which are spread over ``tasks`` tasks.
+    """
     return View(
         "v_shared_urls",
-        """
-        SELECT url, url_id AS flat_id, nested_id, url_type
-        FROM (SELECT DISTINCT url_id, link FROM {url})
-        JOIN (SELECT url, artist_id AS nested_id, 'Artist' AS url_type FROM {artist_url}
-              UNION
-              SELECT url, label_id, 'Label' FROM {label_url})
-          ON url = link
+        f"""
+        WITH {_URL_SIDES},
+        grids AS (
+            SELECT xxhash64(url) AS digest,
+                   least(ceil(n_flat / {TILE_ROWS}), {tasks:d}) AS n_rows,
+                   least(ceil(n_nested / {TILE_ROWS}), {tasks:d}) AS n_columns
+            FROM sizes
+            WHERE least(n_flat, n_nested) > 0 AND greatest(n_flat, n_nested) > {TILE_ROWS}
+            ORDER BY double(n_flat) * n_nested DESC, digest
+            LIMIT {MAX_TILED_KEYS}),
+        flat_tiles AS (
+            SELECT /*+ BROADCAST(grids) */ flat.*,
+                   pmod(xxhash64(flat_id), coalesce(n_rows, 1)) AS tile_row,
+                   explode(sequence(0L, coalesce(n_columns, 1) - 1)) AS tile_column
+            FROM flat LEFT JOIN grids ON digest = xxhash64(url)),
+        nested_tiles AS (
+            SELECT /*+ BROADCAST(grids) */ nested.*,
+                   explode(sequence(0L, coalesce(n_rows, 1) - 1)) AS tile_row,
+                   pmod(xxhash64(nested_id), coalesce(n_columns, 1)) AS tile_column
+            FROM nested LEFT JOIN grids ON digest = xxhash64(url))
+        SELECT url, flat_id, nested_id, url_type
+        FROM (SELECT /*+ REPARTITION({tasks:d}, url, tile_row, tile_column) */ * FROM flat_tiles)
+        JOIN (SELECT /*+ REPARTITION({tasks:d}, url, tile_row, tile_column) */ * FROM nested_tiles)
+        USING (url, tile_row, tile_column)
         """,
     )
+
+
+def shared_url_count() -> View:
+    """The number of rows of :func:`shared_urls`, from the sizes of both sides alone."""
+    total = "SELECT coalesce(sum(n_flat * n_nested), 0) AS n_links FROM sizes"
+    return View("v_shared_url_count", f"WITH {_URL_SIDES} {total}")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.catalog import views
 from linernotes.operators.sets import stack
+from linernotes.session import shuffle_partitions
 from linernotes.storage.warehouse import Layer, Warehouse
 
 
@@ -37,7 +38,7 @@ def publish_overlap(warehouse: Warehouse) -> DataFrame:
     """Publish the three views that compare the built catalogues, and count their categories."""
     flat, nested = warehouse.flat_modeled, warehouse.nested_modeled
     artists, labels = views.classified_artists(), views.classified_labels()
-    urls = views.shared_urls()
+    urls = views.shared_urls(shuffle_partitions(warehouse.spark))
     artist_rows = publish(warehouse, artists, flat=(flat, "artist"), nested=(nested, "artist"))
     label_rows = publish(warehouse, labels, flat=(flat, "label"), nested=(nested, "label_final"))
     url_rows = publish(

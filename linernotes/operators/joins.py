@@ -14,7 +14,7 @@ from linernotes.operators.sets import has_null
 from linernotes.session import shuffle_partitions
 
 # A key's pairs are cut into tiles of about this many rows from each side.
-TILE_ROWS = 512
+TILE_ROWS = 128
 
 # The heaviest keys are tiled, which bounds the broadcast list of them at 16 bytes each. Any other
 # key is joined in one piece; it holds less than this fraction (one over the number) of all pairs.

@@ -1,15 +1,14 @@
 """Ranking and numbering that never sort a whole table in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.storage.scratch import materialize
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows. Remaining ties are cut by all columns, so the choice is repeatable.
@@ -23,17 +22,14 @@ def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
     """Add ``name``, counting from 1 through ordered stretches of rows, without a shuffle.
 
     Each value of ``run`` must be one unbroken stretch of one partition, such as a file split. The
-    rows are stored so that their places cannot change. Then one summary per run is collected, and
-    a run is shifted by the sizes of those that sort before it.
+    rows are stored so that their places cannot change, and a run is shifted by the sizes of those
+    that sort before it. The shifts, one row per run, are stored too, so that Spark can tell from
+    their size whether to broadcast them.
     """
     placed = materialize(rows.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}))
     sizes = placed.groupBy("_run").agg(F.min("_place").alias("first"), F.count("*").alias("size"))
-    runs = sizes.toArrow().sort_by("_run")
-    n_rows = runs["size"].to_numpy()
-    shift = 1 + n_rows.cumsum() - n_rows - runs["first"].to_numpy()
-    shifts = rows.sparkSession.createDataFrame(pa.table({"_run": runs["_run"], "_shift": shift}))
-    if runs.nbytes <= MAX_BROADCAST_BYTES:
-        shifts = F.broadcast(shifts)
+    before = F.sum("size").over(Window.orderBy("_run")) - F.col("size")
+    shifts = materialize(sizes.select("_run", (1 + before - F.col("first")).alias("_shift")))
     number = (F.col("_place") + F.col("_shift")).alias(name)
     return placed.join(shifts, "_run").select(*rows.columns, number)
 
@@ -45,3 +41,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return number_runs(ranges, F.spark_partition_id(), name)
+
+
+def near_values(rows: DataFrame, column: str, max_ranges: int = 16) -> Column:
+    """A few ranges that hold all values of an integer column, as a filter that reaches Parquet.
+
+    The values' span is cut evenly, and each part that has any shrinks to its least and greatest.
+    """
+    value = F.col(column)
+    least, greatest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    parts = rows.groupBy(F.width_bucket(value, least, greatest, max_ranges - 1).alias("part"))
+    ranges = parts.agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(low, high) for _, low, high in ranges), F.lit(False))

@@ -13,6 +13,7 @@ from linernotes.jobs.label_repair import repair_labels
 from linernotes.jobs.publishing import publish_overlap
 from linernotes.operators.sets import classify_overlap
 from linernotes.plans.inputs import open_inputs
+from linernotes.session import shuffle_partitions
 from linernotes.storage.warehouse import Warehouse
 
 
@@ -73,22 +74,26 @@ def artists_that_are_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.count_bands(data.typed("artist"), data.trusted("artist"))
 
 
+def _url_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    data = open_inputs(spark, data_dir)
+    return {
+        "url": data.typed("url"),
+        "artist_url": reconciliation.listed_urls(band_members(data.trusted("artist")), "artist_id"),
+        "label_url": reconciliation.listed_urls(data.trusted("label"), "label_id"),
+    }
+
+
 def shared_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat URLs with the nested band members and labels that list them. View ``v_shared_urls``.
 
     The flat catalogue does not say whose address a URL is; this junction table does.
     """
-    data = open_inputs(spark, data_dir)
-    return views.shared_urls().over(
-        url=data.typed("url"),
-        artist_url=reconciliation.listed_urls(band_members(data.trusted("artist")), "artist_id"),
-        label_url=reconciliation.listed_urls(data.trusted("label"), "label_id"),
-    )
+    return views.shared_urls(shuffle_partitions(spark)).over(**_url_tables(spark, data_dir))
 
 
 def shared_url_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of links between flat URLs and nested owners; one URL may have several."""
-    return shared_urls(spark, data_dir).agg(F.count("*").alias("n_links"))
+    return views.shared_url_count().over(**_url_tables(spark, data_dir))
 
 
 def near_shared_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from linernotes.catalog.reconciliation import url_listings
 from linernotes.functions.arrays import has_elements
 from linernotes.operators.cleaning import clean
+from linernotes.operators.joins import fanout_join
 from linernotes.operators.nesting import flatten_fields
 from linernotes.schemas.flat import ENTITIES, NO_ARTIST, UNKNOWN_ARTIST
 from linernotes.schemas.nested import DISCREDITED, DOCUMENTS
@@ -90,7 +91,7 @@ def url_links(
     """Append each link between an arriving URL and a trusted document that lists it, once.
 
     The documents are unnested at each start, not for each batch. A batch joins them as a table,
-    because inside a stateful stream Spark would not split the join of a popular address.
+    so that the pairs of a popular address can be spread over all tasks.
     """
     listings = url_listings(artists, labels).dropna(subset="url").distinct()
     copies = FolderSeries(staged.sparkSession, f"{folder}/owners")
@@ -98,7 +99,7 @@ def url_links(
     arriving = clean(staged, ENTITIES["url"].modeled_schema).toDF("flat_id", "url")
 
     def link(batch: DataFrame) -> DataFrame:
-        links = batch.dropna(subset="url").distinct().join(owners, "url")
+        links = fanout_join(batch.dropna(subset="url").distinct(), owners, ["url"])
         return links.select("url", "flat_id", "nested_id", "url_type")
 
     schema = StructType.fromDDL("url string, flat_id bigint, nested_id bigint, url_type string")

@@ -98,7 +98,7 @@ class InsertedStream:
 
     @property
     def table(self) -> DistinctTable:
-        return DistinctTable(self.rows.sparkSession, f"{self.folder}/table", self.schema)
+        return DistinctTable(self.rows.sparkSession, f"{self.folder}/table", self.schema, self.key)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running at an interval like ``1 minute``."""

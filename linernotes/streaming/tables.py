@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes.operators import versions
+from linernotes.operators.ordering import near_values
 from linernotes.storage import filesystem
 from linernotes.storage.series import FolderSeries
 
@@ -38,13 +40,17 @@ class _FoldedTable:
     def _apply(self, changes: Sequence[str], base: str) -> DataFrame:
         return self._scan(base, *changes)
 
-    def _add(self, rows: DataFrame) -> None:
+    def _folded(self, changes: Sequence[str], base: str) -> DataFrame:
+        return self._apply(changes, base)
+
+    def _add(self, rows: DataFrame, live: Sequence[str]) -> None:
         series = FolderSeries(self.spark, self.folder)
-        rows.write.parquet(series.new_folder("-changes" if series.latest() else "-base"))
-        base, *changes = self._live_folders()
+        folder = series.new_folder("-changes" if live else "-base")
+        rows.write.parquet(folder)
+        base, *changes = *live, folder
         is_worthwhile = len(changes) >= FEW_FOLDERS and self._are_large(changes, base)
         if is_worthwhile or len(changes) >= MANY_FOLDERS:
-            self._apply(changes, base).write.parquet(series.new_folder("-base"))
+            self._folded(changes, base).write.parquet(series.new_folder("-base"))
 
     def _are_large(self, changes: Sequence[str], base: str) -> bool:
         changed_bytes = sum(filesystem.size_in_bytes(self.spark, folder) for folder in changes)
@@ -65,16 +71,26 @@ class _FoldedTable:
 
 @dataclass(frozen=True)
 class DistinctTable(_FoldedTable):
-    """Every row ever inserted, once."""
+    """Every row ever inserted, once. Files are kept in the order of the integer column ``key``."""
+
+    key: str | None = None
 
     def insert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Append those of the distinct ``rows`` that the table lacks.
 
-        ``keys`` may hold every value that the rows have in some columns. If it is small, the table
-        is then only scanned and not shuffled.
+        ``keys`` may hold every ``key`` of the rows, none of them null. Only the stretches of the
+        table around those are then read, and if the keys are few, nothing of it is shuffled.
         """
-        stored = self.read() if keys is None else self.read().join(keys, keys.columns, "left_semi")
-        self._add(versions.not_yet_stored(rows, stored))
+        if live := self._live_folders():
+            stored = self._scan(*live)
+            if keys is not None:
+                stored = stored.where(near_values(keys, self.key)).join(keys, self.key, "left_semi")
+            rows = versions.not_yet_stored(rows, stored)
+        self._add(rows.sortWithinPartitions(self.key) if self.key else rows, live)
+
+    def _folded(self, changes: Sequence[str], base: str) -> DataFrame:
+        rows = self._scan(base, *changes)
+        return rows.orderBy(self.key, F.xxhash64(*rows.columns)) if self.key else rows
 
 
 @dataclass(frozen=True)
@@ -86,7 +102,7 @@ class KeyedTable(_FoldedTable):
 
     def upsert(self, batch: DataFrame) -> None:
         """Store the batch's greatest row for each key; it shows unless a stored one is greater."""
-        self._add(versions.latest_per_key(batch, self.keys, self.order))
+        self._add(versions.latest_per_key(batch, self.keys, self.order), self._live_folders())
 
     def _apply(self, changes: Sequence[str], base: str) -> DataFrame:
         if self._are_large(changes, base):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Plans small data the way a cluster plans large data: nothing is broadcast unasked, partitions are
 # not merged, and one counts as skewed as soon as it stands out.
@@ -42,6 +43,14 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return [column[0] for column in cursor.description], cursor.fetchall()
 
 
+def sql_dtypes(data_dir: str, sql: str) -> list[tuple[str, str]]:
+    """The columns of a DuckDB statement with their Spark types; all integers are 64 bits wide."""
+    renamed = {"varchar": "string", "timestamp": "timestamp_ntz"}
+    renamed |= dict.fromkeys(["integer", "hugeint"], "bigint")
+    _, columns = run_sql(data_dir, f"DESCRIBE {sql}")
+    return [(name, renamed.get(kind.lower(), kind.lower())) for name, kind, *_ in columns]
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
     """The value of an expression over the column ``text``, for each given text."""
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
@@ -56,3 +65,9 @@ def lines_of(spark: SparkSession, texts: Iterable[str], file_name: str = "file")
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, in its final form if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task makes."""
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.operators import joins
 from linernotes.session import temporary_settings
-from tests.helpers import LIKE_A_CLUSTER, bag, executed_plan
+from tests.helpers import LIKE_A_CLUSTER, bag, executed_plan, largest_task_share
 
 
 def skewed(spark, n_rows, name):
@@ -15,11 +15,6 @@ def skewed(spark, n_rows, name):
     return spark.range(n_rows, numPartitions=8).select(key.alias("key"), number.alias(name))
 
 
-def largest_task_share(rows):
-    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_tiled_keys", [0, 50])
 def test_fanout_join_equals_a_plain_join_whether_or_not_keys_are_tiled(
