@@ -2,7 +2,8 @@
 
 ``sql/<module>/<plan>.sql`` reads the staged tables under their own names and uses none of the
 plan's rewrites, so the tests compare two independent accounts. A first line ``-- with: a, b`` makes
-the shared relations ``sql/inputs/a.sql`` and ``sql/inputs/b.sql`` available.
+the shared relations ``sql/inputs/a.sql`` and ``sql/inputs/b.sql`` available. The files serve the
+tests alone and are not installed with the package.
 """
 
 from importlib.resources import files

@@ -4,6 +4,7 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linernotes.catalog.reports import long_recordings, orphan_releases
 from linernotes.catalog.summaries import length_quantiles
@@ -13,12 +14,8 @@ from linernotes.session import temporary_settings
 from tests.helpers import LIKE_A_CLUSTER, executed_plan
 
 PLANS = all_plans()
-STORING = {"publish_dashboard_views", "reconcile_catalogs"}
-QUESTIONS = [
-    name
-    for name, plan in PLANS.items()
-    if topic_of(plan) in ("audits", "reports", "reconciliation") and name not in STORING
-]
+TOPICS = ("audits", "reports", "reconciliation", "hierarchy", "linking", "learning")
+QUESTIONS = [name for name, plan in PLANS.items() if topic_of(plan) in TOPICS]
 
 
 def columns_read(rows):
@@ -32,15 +29,32 @@ def planned_for_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The plans of everything that is written on the way to a result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments):
+        plans.append(executed_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("name", QUESTIONS)
-def test_only_bounded_rows_are_broadcast_or_sent_to_one_task(spark, awkward_dir, name):
-    steps = executed_plan(PLANS[name](spark, awkward_dir)).splitlines()
+def test_only_bounded_rows_are_broadcast_or_sent_to_one_task(
+    spark, awkward_dir, stored_steps, name
+):
+    steps = "\n".join([executed_plan(PLANS[name](spark, awkward_dir)), *stored_steps]).splitlines()
     steps = [step for step in steps if not re.search(r"- (Project|Filter) ", step)]
     for step, source in zip(steps, steps[1:]):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", step)
         if "BroadcastExchange" in step:
             assert re.search(r"TakeOrderedAndProject|Aggregate\(keys=\[_groupingexpression", source)
         if "Exchange SinglePartition" in step:
-            assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", source)
+            # Either way, one row for each task of the step before.
+            assert re.search(r"Aggregate\(keys?=(\[\], functions=\[partial_|\[_run#)", source)
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,7 @@ import pytest
 
 from linernotes.plans.plain_sql import plain_sql
 from linernotes.plans.registry import all_plans
-from tests.helpers import bag, executed_plan, run_sql
+from tests.helpers import bag, executed_plan, run_sql, sql_dtypes
 
 PLANS = all_plans()
 EXACT = [name for name in PLANS if plain_sql(name)]
@@ -14,9 +14,9 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 @pytest.mark.parametrize("name", EXACT)
 def test_plan_matches_plain_sql(spark, any_dir, name):
     sql = plain_sql(name)
-    columns, expected = run_sql(any_dir, sql)
+    _, expected = run_sql(any_dir, sql)
     result = PLANS[name](spark, any_dir)
-    assert result.columns == columns
+    assert result.dtypes == sql_dtypes(any_dir, sql)
     assert bag(result) == bag(expected)
     assert not [step for step in UNSCALABLE_STEPS if step in executed_plan(result)]
 
