@@ -20,7 +20,6 @@ from linernotes.llm.ragged import opens_run, pack_bytes, repeated_places, unpack
 from linernotes.llm.staging import settle
 from linernotes.llm.tasks import text_slices
 from linernotes.llm.words import Words, scramble
-from linernotes.session import shuffle_partitions
 
 # The text that is hashed at once, and that one bucket stands for: under a million windows.
 BUCKET_TEXT_BYTES = 4 * 2**20
@@ -132,9 +131,9 @@ def recurring_passages(texts: DataFrame, width: int, scans: int) -> DataFrame:
     its share of the hashes and then frees its shuffle space.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(
-        math.ceil(n_bytes / BUCKET_TEXT_BYTES / scans), 4 * shuffle_partitions(texts.sparkSession)
-    )
+    # Every bucket sends a cell to every other, so there are no more than memory and cores need.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(math.ceil(n_bytes / BUCKET_TEXT_BYTES / scans), 4 * cores)
     stranded = texts.select("doc_id", "text", F.hash("text").alias("strand"))
 
     def matches(share: int) -> DataFrame:
