@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.text import character_grams, words
 from linernotes.learning.evaluation import split_by_id
 from linernotes.learning.logistic import fit_probability
-from linernotes.operators.joins import fanout_join, lookup_join
+from linernotes.operators.joins import lookup_join
 from linernotes.operators.nearest import nearest_sets
 from linernotes.storage.scratch import materialize, materialize_all
 
@@ -22,55 +22,66 @@ _CORE = ["artist_id", "core"]
 _FEATURES = ["same_title", "same_core", "likeness", "rivalry"]
 
 
-def _title_forms(title: str) -> list[Column]:
-    """A title's words, with and without its edition notes."""
+def _with_title_forms(rows: DataFrame, title: str) -> DataFrame:
+    """Replace a title by its ``wording`` without edition notes, and by hashes of both forms."""
     text = F.coalesce(title, F.lit(""))
     bare = F.regexp_replace(text, _EDITION_NOTES, " ")
     whole, core = (F.array_join(words(form), " ") for form in (text, bare))
-    return [whole.alias("title"), F.when(bare == text, whole).otherwise(core).alias("core")]
+    forms = {"title": F.xxhash64("whole"), "core": F.xxhash64("wording"), "size": F.length("whole")}
+    return (
+        rows.withColumn("whole", whole)
+        .withColumn("wording", F.when(bare == text, F.col("whole")).otherwise(core))
+        .withColumns(forms)
+        .drop(title, "whole")
+    )
 
 
 def _one_group_per(groups: DataFrame, *keys: str) -> DataFrame:
     """Groups that agree in ``keys`` look alike to the model, so the plainest stands for them."""
-    plainest = F.min(F.struct(F.length("title"), "rel_gr_id"))["rel_gr_id"]
-    stand_in = F.struct(plainest.alias("rel_gr_id"), F.count("*").alias("n_rivals"))
+    plainest = F.min(F.struct("size", "rel_gr_id"))["rel_gr_id"].alias("rel_gr_id")
+    stand_in = F.struct(plainest, F.ceil(F.log2(F.count("*"))).alias("rivalry"))
     return groups.groupBy(*keys).agg(stand_in.alias(f"by_{keys[-1]}"))
 
 
-def _trigram_sets(cores: DataFrame) -> DataFrame:
+def _trigram_sets(titles: DataFrame) -> DataFrame:
     """Each trigram is tied to its artist, so the titles of different artists share none."""
-    trigrams = F.array_distinct(character_grams(F.concat(F.lit(" "), "core", F.lit(" ")), 3))
+    trigrams = F.array_distinct(character_grams(F.concat(F.lit(" "), "wording", F.lit(" ")), 3))
     tokens = F.transform(trigrams, lambda trigram: F.xxhash64("artist_id", trigram))
+    cores = titles.select(*_CORE, "wording").distinct()
     return cores.select(F.struct(*_CORE).alias("item"), tokens.alias("tokens"))
 
 
-def _nearest_groups(cases: DataFrame, by_core: DataFrame) -> DataFrame:
-    """For each core title that no group of its artist has, the groups with the nearest ones."""
-    wanted = cases.select(*_CORE).distinct().join(by_core, _CORE, "left_anti")
-    concerned = wanted.select("artist_id").distinct()
-    offered = lookup_join(by_core, concerned, ["artist_id"], "left_semi")
-    nearest = nearest_sets(*materialize_all(_trigram_sets(wanted), _trigram_sets(offered)))
-    groups = by_core.select(F.struct(*_CORE).alias("right_item"), F.col("by_core").alias("near"))
-    named = nearest.join(groups, "right_item")
-    return materialize(named.select("left_item.*", "near", "similarity"))
+def _nearest_groups(cases: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each core title that no group of its artist has, the groups with the nearest ones.
+
+    These differ for the model only in their rivalry, so one of each step is enough.
+    """
+    wanted = lookup_join(cases, groups.select(*_CORE), _CORE, "left_anti")
+    nearest = nearest_sets(*materialize_all(_trigram_sets(wanted), _trigram_sets(groups)))
+    found = nearest.select("left_item", "similarity", "right_item.*")
+    return (
+        lookup_join(found, _one_group_per(groups, *_CORE), _CORE)
+        .groupBy("left_item", "similarity", "by_core.rivalry")
+        .agg(F.max("by_core").alias("near"))
+        .groupBy("left_item", "similarity")
+        .agg(F.collect_list("near").alias("nearest"))
+        .select("left_item.*", "similarity", "nearest")
+    )
 
 
 def _compare(cases: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per case and candidate, with features in coarse steps."""
-    by_core = materialize(_one_group_per(groups, *_CORE))
-    pairs = fanout_join(cases, _nearest_groups(cases, by_core), _CORE, "left")
-    by_title = _one_group_per(groups, *_CORE, "title")
-    for lookup in (by_title, by_core, _one_group_per(groups, "artist_id")):
-        pairs = lookup_join(pairs, lookup, lookup.columns[:-1], "left")
+    pairs = lookup_join(cases.drop("wording"), _nearest_groups(cases, groups), _CORE, "left")
+    for keys in ([*_CORE, "title"], _CORE, ["artist_id"]):
+        pairs = lookup_join(pairs, _one_group_per(groups, *keys), keys, "left")
     candidate = F.coalesce("by_title", "by_core", "near", "by_artist_id")
     same_core = F.isnotnull("by_core")
-    return pairs.select(
+    return pairs.withColumn("near", F.explode_outer("nearest")).select(
         *_CASE,
-        candidate["rel_gr_id"].alias("rel_gr_id"),
+        *(candidate[name].alias(name) for name in ("rel_gr_id", "rivalry")),
         F.isnotnull("by_title").alias("same_title"),
         same_core.alias("same_core"),
         F.coalesce(F.round("similarity", 1), same_core.cast("double")).alias("likeness"),
-        F.ceil(F.log2(candidate["n_rivals"])).alias("rivalry"),
     )
 
 
@@ -80,15 +91,16 @@ def propose_groups(release: DataFrame, release_group: DataFrame) -> DataFrame:
     Only the training releases' links are learned from. Without any, title similarity decides.
     """
     is_linked = F.col("rel_gr_id") == F.col("rel_group")
-    groups = release_group.select("rel_gr_id", "artist_id", *_title_forms("rel_gr_name"))
+    groups = release_group.select("rel_gr_id", "artist_id", "rel_gr_name")
     cases = (
         release.select("rel_id", "artist_id", "rel_group", "rel_name")
         .distinct()
         .join(release_group.select("rel_gr_id"), is_linked, "left")
         .withColumn("split", split_by_id(F.col("rel_id"), F.isnotnull("rel_gr_id"), "orphan"))
-        .select(*_CASE, *_title_forms("rel_name"))
+        .select(*_CASE, "rel_name")
     )
-    pairs = materialize(_compare(*materialize_all(cases, groups)))
+    titled = _with_title_forms(cases, "rel_name"), _with_title_forms(groups, "rel_gr_name")
+    pairs = materialize(_compare(*materialize_all(*titled)))
     is_training, has_candidate = F.col("split") == "train", F.isnotnull("rel_gr_id")
     examples = pairs.where(is_training & has_candidate)
     score = fit_probability(examples, _FEATURES, is_linked, F.col("likeness"))

@@ -1,42 +1,56 @@
-"""Each set's most similar partners, found exactly but without comparing all pairs."""
+"""Each set's most similar partners, found exactly but without comparing all pairs.
 
-from pyspark.sql import DataFrame
+A set first meets only the partners that share its rarest token. The best of those sets a bar, and
+any partner that reaches the bar must share one of a few more rare tokens. The closer that first
+partner, the fewer tokens have to be looked up.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.joins import fanout_join
-from linernotes.operators.sets import union_all
-from linernotes.operators.similarity import jaccard_join
+from linernotes.functions.text import jaccard
+from linernotes.operators.joins import fanout_join, lookup_join
 from linernotes.storage.scratch import materialize
 
-# The search goes down these similarities. They only divide the work; any give the same result.
-SEARCH_STEPS = (0.3,)
 
+def _with_rare_first(left: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add ``shared``: the tokens of a set that any partner has, from rare to common."""
+    tokens = left.select("left_item", F.explode("left_tokens").alias("token"))
+    ordered = (
+        lookup_join(tokens, postings.groupBy("token").count(), ["token"])
+        .groupBy("left_item")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared"))
+    )
+    return left.join(ordered, "left_item")
 
-def _sharing_any_token(left: DataFrame, right: DataFrame) -> DataFrame:
-    def spread(sets: DataFrame, side: str) -> DataFrame:
-        item, size = F.col("item").alias(f"{side}_item"), F.size("tokens").alias(f"{side}_size")
-        return sets.select(item, size, F.explode("tokens").alias("token"))
 
-    union = F.col("left_size") + F.col("right_size") - F.col("count")
-    return (
-        fanout_join(spread(left, "left"), spread(right, "right"), ["token"])
-        .groupBy("left_item", "right_item", "left_size", "right_size")
-        .count()
-        .select("left_item", "right_item", (F.col("count") / union).alias("similarity"))
-    )
+def _best(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("left_item").agg(F.max("similarity").alias("similarity"))
 
 
 def nearest_sets(left: DataFrame, right: DataFrame) -> DataFrame:
-    """``(left_item, right_item, similarity)`` for the greatest Jaccard similarity of each left set.
+    """``(left_item, similarity, right_item)`` for the greatest Jaccard similarity of each left set.
 
-    Both inputs are stored ``(item, tokens)``. All partners that tie are returned, and a set that
-    shares no token with any has none. Prefix filtering settles the sets that have a close partner,
-    and only the rest is searched for at a lower threshold.
+    Both inputs are stored ``(item, tokens)``, where ``tokens`` has no repeats. All partners that
+    tie are returned, and a set that shares no token with any has none.
     """
-    found = []
-    for threshold in SEARCH_STEPS:
-        found.append(materialize(jaccard_join(left, right, threshold)))
-        left = left.join(found[-1].select(F.col("left_item").alias("item")), "item", "left_anti")
-    pairs = union_all([*found, materialize(_sharing_any_token(left, right))])
-    best = pairs.groupBy("left_item").agg(F.max("similarity").alias("similarity"))
-    return pairs.join(best, ["left_item", "similarity"], "left_semi").select(*pairs.columns)
+    right = right.toDF("right_item", "right_tokens")
+    postings = right.select("right_item", F.explode("right_tokens").alias("token"))
+    left = materialize(_with_rare_first(left.toDF("left_item", "left_tokens"), postings))
+
+    def partners(sets: DataFrame, n_tokens: Column) -> DataFrame:
+        probes = sets.select("left_item", F.explode(F.slice("shared", 1, n_tokens)).alias("token"))
+        similarity = jaccard(F.col("left_tokens"), F.col("right_tokens")).alias("similarity")
+        return (
+            fanout_join(probes, postings, ["token"])
+            .select("left_item", "right_item")
+            .distinct()
+            .join(left, "left_item")
+            .join(right, "right_item")
+            .select("left_item", "right_item", similarity)
+        )
+
+    least_overlap = F.ceil(F.col("similarity") * F.size("left_tokens") - 1e-9).cast("int")
+    with_bar = left.join(materialize(_best(partners(left, F.lit(1)))), "left_item")
+    pairs = materialize(partners(with_bar, F.size("shared") - least_overlap + 1))
+    return lookup_join(pairs, _best(pairs), ["left_item", "similarity"], "left_semi")
