@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 from pathlib import Path
 from typing import Any
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from linernotes.concurrency import run_together
 from linernotes.errors import CatalogError
+from linernotes.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +41,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:16]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it when the ``with`` block ends."""
+    folder = scratch_path(spark, purpose)
+    file_system, location = filesystem.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet folder and return a scan of it."""
     rows.write.parquet(path)

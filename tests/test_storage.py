@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from linernotes.concurrency import run_together
 from linernotes.errors import CatalogError, TableExistsError, TableNotFoundError
-from linernotes.storage.scratch import materialize, scratch_path
+from linernotes.storage import filesystem
+from linernotes.storage.scratch import materialize, scratch_folder, scratch_path
 from linernotes.storage.warehouse import Warehouse
 
 
@@ -92,6 +93,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scratch_folder_is_removed_even_after_a_failure_but_nothing_beside_it(spark):
+    neighbour = materialize(spark.range(3))
+    with pytest.raises(KeyError), scratch_folder(spark, "work") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise KeyError
+    assert not filesystem.exists(spark, folder)
+    assert neighbour.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
