@@ -8,8 +8,8 @@ third of all documents share weighs no more in its bucket than one record per sl
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.ragged import opens_run, pack_bytes, repeated_places, unpack_bytes
-from linernotes.llm.staging import settle
+from linernotes.llm.staging import settle, working_tables
 from linernotes.llm.tasks import text_slices
 from linernotes.llm.words import Words, scramble
+from linernotes.operators.sets import union_all
+from linernotes.session import shuffle_partitions
 
 # The text that is hashed at once, and that one bucket stands for: under a million windows.
 BUCKET_TEXT_BYTES = 4 * 2**20
@@ -32,7 +34,7 @@ MAX_PASSAGE_WINDOWS = 256
 _WINDOW = np.dtype([("hash", "<u8"), ("word", "<u4"), ("strand", "<u4"), ("doc_id", "<i8")])
 _MATCH = np.dtype([("word", "<u4"), ("diagonal", "<u4"), ("doc_id", "<i8"), ("source_id", "<i8")])
 
-_CELLS = "bucket bigint, matched boolean, records binary"
+_CELLS = "bucket int, matched boolean, records binary"
 _PASSAGES = "doc_id bigint, source_id bigint, first_word int, n_words int"
 
 
@@ -42,7 +44,7 @@ def _pack(records: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBat
     starts = np.flatnonzero(opens_run(buckets[order]))
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]].astype(np.int64),
+            "bucket": buckets[order[starts]].astype(np.int32),
             "matched": np.full(len(starts), records.dtype == _MATCH),
             "records": pack_bytes(records.take(order), np.append(starts, len(records))),
         }
@@ -127,21 +129,29 @@ def recurring_passages(texts: DataFrame, width: int, scans: int) -> DataFrame:
     """``(doc_id, source_id, first_word, n_words)``: words of a source that a later text repeats.
 
     ``texts`` has ``doc_id`` and ``text``, neither null. Together, all occurrences of a document's
-    passages cover exactly its windows that an earlier document has. Each of the ``scans`` handles
-    its share of the hashes and then frees its shuffle space.
+    passages cover exactly its windows that an earlier document has, unless one of those shares its
+    64-bit hash with a different window. Each of the ``scans`` handles its share of the hashes and
+    then frees its shuffle space.
     """
+    spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Every bucket sends a cell to every other, so there are no more than memory and cores need.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(math.ceil(n_bytes / BUCKET_TEXT_BYTES / scans), 4 * cores)
+    cores = spark.sparkContext.defaultParallelism
+    needed = max(math.ceil(n_bytes / BUCKET_TEXT_BYTES / scans), 4 * cores)
+    n_tasks = min(needed, shuffle_partitions(spark))
+    n_buckets = n_tasks * round(needed / n_tasks)
     stranded = texts.select("doc_id", "text", F.hash("text").alias("strand"))
 
+    def per_bucket(cells: DataFrame, handle: Callable, returns: str) -> DataFrame:
+        # Buckets are equally full, so dealing them out in turn is more even than hashing them.
+        buckets = cells.repartitionById(n_tasks, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(lambda bucket: handle(bucket), returns)
+
     def matches(share: int) -> DataFrame:
         scan = partial(_fingerprint, width=width, n_buckets=n_buckets, share=share, n_shares=scans)
-        buckets = stranded.mapInArrow(scan, _CELLS).groupBy("bucket")
-        return buckets.applyInArrow(lambda cells: _match_bucket(cells, n_buckets * scans), _CELLS)
+        match = partial(_match_bucket, n_buckets=n_buckets * scans)
+        return per_bucket(stranded.mapInArrow(scan, _CELLS), match, _CELLS)
 
-    matched = reduce(DataFrame.union, (settle(matches(share)) for share in range(scans)))
-    return settle(
-        matched.groupBy("bucket").applyInArrow(lambda cells: _join_matches(cells, width), _PASSAGES)
-    )
+    with working_tables(spark) as hold:
+        matched = union_all(hold(matches(share)) for share in range(scans))
+        return settle(per_bucket(matched, partial(_join_matches, width=width), _PASSAGES))

@@ -1,23 +1,50 @@
 """Stored intermediate results of jobs whose shuffles are as large as the corpus."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linernotes.session import temporary_settings
-from linernotes.storage.scratch import materialize, materialize_measured
-
-# Without this, shuffle files stay on the executors' disks until a garbage collection finds them.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from linernotes.storage.scratch import (
+    materialize,
+    materialize_measured,
+    scratch_folder,
+    write_and_read,
+)
+
+_SHUFFLE_SETTINGS = {
+    # Otherwise shuffle files stay on the executors' disks until a garbage collection finds them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task that is repeated after an executor loss may get its rows in another order and batch
+    # them differently. Its readers then all start over, instead of mixing the two attempts.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder and free the shuffle space that computing them took."""
-    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with temporary_settings(rows.sparkSession, _SHUFFLE_SETTINGS):
         return materialize(rows)
 
 
 def settle_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`settle`, also returning aggregates that are taken during the same pass."""
-    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with temporary_settings(rows.sparkSession, _SHUFFLE_SETTINGS):
         return materialize_measured(rows, **measures)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`settle` for bulky rows that are needed only until the ``with`` block ends."""
+    numbers = count()
+    with scratch_folder(spark, "work") as folder:
+
+        def hold(rows: DataFrame) -> DataFrame:
+            with temporary_settings(spark, _SHUFFLE_SETTINGS):
+                return write_and_read(rows, f"{folder}/{next(numbers)}")
+
+        yield hold

@@ -122,8 +122,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, scans: int = 2) -
     sent = settle(_phrases_by_document(texts, recurring_passages(texts, width, scans)))
     receiver, phrases, outcome = (spare_name(docs, name) for name in ("to", "phrases", "outcome"))
     sweep = text_function(_sweep_shard, "n_words long, n_removed long, rest string", SHARD_BYTES)
+    # A popular passage is stored once, so the files' size is no bound for a broadcast.
+    sent = sent.toDF(receiver, phrases).hint("merge")
     return (
-        docs.join(sent.toDF(receiver, phrases), F.col("doc_id") == F.col(receiver), "left")
+        docs.join(sent, F.col("doc_id") == F.col(receiver), "left")
         # Otherwise a filter on the counts is pushed down as a second sweep.
         .withColumn(outcome, sweep.asNondeterministic()(whole_text(), "doc_id", phrases))
         .withColumn("text", F.coalesce(f"{outcome}.rest", "text"))
