@@ -27,8 +27,8 @@ from linernotes.llm.documents import whole_text
 from linernotes.llm.license_notices import BASE_PHRASES, TEMPLATES
 from linernotes.llm.staging import settle
 
-# Digits, small ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Small ASCII letters, digits and everything beyond ASCII. The commonest are tested first.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 # The templates are broadcast, at well under a kilobyte per token.
 MAX_TEMPLATE_TOKENS = 100_000
