@@ -98,7 +98,7 @@ class Layer:
             rows = rows.select(*schema.names).to(schema)
         folder = self._versions(name).new_folder()
         stored = write_and_read(rows, folder)
-        if self._is_listed:
+        if self._is_listed or self.spark.catalog.databaseExists(self.namespace):
             self._point(name, folder, stored.schema)
         return stored
 

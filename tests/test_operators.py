@@ -18,7 +18,8 @@ def test_number_rows_counts_across_many_ranges(spark):
     rows = spark.range(5_000).select("id", F.nullif(F.hash("id") % 7, F.lit(0)).alias("key"))
     with temporary_settings(spark, LIKE_A_CLUSTER):
         numbered = number_rows(rows, ["key", F.desc("id")], "n")
-    assert len(numbered.inputFiles()) == 8
+    # One file for each range, and one with the ranges' shifts.
+    assert len(numbered.inputFiles()) == 8 + 1
     in_order = numbered.orderBy("key", F.desc("id")).collect()
     assert [row.n for row in in_order] == list(range(1, 5_001))
 

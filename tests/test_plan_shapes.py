@@ -17,6 +17,12 @@ PLANS = all_plans()
 TOPICS = ("audits", "reports", "reconciliation", "hierarchy", "linking", "learning")
 QUESTIONS = [name for name, plan in PLANS.items() if topic_of(plan) in TOPICS]
 
+BOUNDED_FOR_ONE_TASK = {
+    "a total for each task": r"Aggregate\(keys?=\[\], functions=\[partial_",
+    "the size of each numbered run": r"Aggregate\(keys=\[_run#",
+    "edges that were counted and fit one block": r"output=\[high#\w+, low#",
+}
+
 
 def columns_read(rows):
     schemas = re.findall(r"ReadSchema: (\S+)", executed_plan(rows))
@@ -53,8 +59,7 @@ def test_only_bounded_rows_are_broadcast_or_sent_to_one_task(
         if "BroadcastExchange" in step:
             assert re.search(r"TakeOrderedAndProject|Aggregate\(keys=\[_groupingexpression", source)
         if "Exchange SinglePartition" in step:
-            # Either way, one row for each task of the step before.
-            assert re.search(r"Aggregate\(keys?=(\[\], functions=\[partial_|\[_run#)", source)
+            assert any(re.search(pattern, source) for pattern in BOUNDED_FOR_ONE_TASK.values())
 
 
 @pytest.mark.parametrize(
