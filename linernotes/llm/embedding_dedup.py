@@ -30,7 +30,10 @@ from linernotes.session import shuffle_partitions
 
 KEY_BITS = 63
 
-# The vectors of one block. A task multiplies at most two blocks with each other.
+# The sorted order is cut into blocks of this many windows, which overlap by one.
+WINDOWS_PER_BLOCK = 16
+
+# The members of a group are cut into blocks of this size, of which a tile holds two.
 BLOCK_VECTORS = 1024
 
 # Each pass shuffles every vector once; this many share a shuffle, which is then freed.
@@ -57,14 +60,6 @@ def _directions(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), sizes
 
 
-def _linked(vectors: pa.ChunkedArray, threshold: float) -> np.ndarray:
-    """For the vectors of a tile, whether each two different ones are similar enough."""
-    units, sizes = _directions(vectors)
-    linked = (units @ units.T >= threshold) & (sizes[:, None] == sizes)
-    np.fill_diagonal(linked, False)
-    return linked
-
-
 def _sort_keys(vectors: pa.Array, passes: range) -> pa.Array:
     units, _ = _directions(vectors)
     place_values = 1 << np.arange(KEY_BITS)[::-1]
@@ -74,10 +69,16 @@ def _sort_keys(vectors: pa.Array, passes: range) -> pa.Array:
 
 
 def _window_links(block: pa.Table, threshold: float, window: int) -> pa.Table:
-    ranks = block["rank"].to_numpy()
-    left, right = np.nonzero(np.triu(_linked(block["embedding"], threshold)))
-    near = np.abs(ranks[left] - ranks[right]) <= window
-    roots = lowest_connected(len(block), left[near], right[near])
+    """Compare each vector with those in its window, one strip along the diagonal at a time."""
+    block = block.sort_by("rank")
+    units, sizes = _directions(block["embedding"])
+    pairs = []
+    for first in range(0, len(units), window):
+        cosines = units[first : first + window] @ units[first : first + 2 * window].T
+        pairs.append(np.add(np.divmod(np.flatnonzero(cosines >= threshold), len(cosines.T)), first))
+    left, right = np.hstack(pairs)
+    verified = (left < right) & (right <= left + window) & (sizes[left] == sizes[right])
+    roots = lowest_connected(len(block), left[verified], right[verified])
     return spanning_links(block["node"].to_numpy(), roots)
 
 
@@ -92,7 +93,7 @@ def _run_passes(nodes: DataFrame, passes: range, threshold: float, window: int)
     keyed = nodes.select("node", "digest", size, F.posexplode(keys).alias("pass", "key"))
     ranked = number_rows(keyed, ["pass", "size", "key", "digest"], "rank")
     # The first vectors of a block also close the one before it.
-    block_size = max(BLOCK_VECTORS, window)
+    block_size = WINDOWS_PER_BLOCK * window
     reach = (F.floor(rank / block_size) for rank in (F.col("rank") - window, F.col("rank")))
     return (
         ranked.select("node", "rank", F.explode(F.sequence(*reach)).alias("block"))
@@ -103,7 +104,9 @@ def _run_passes(nodes: DataFrame, passes: range, threshold: float, window: int)
 
 
 def _tile_counts(tile: pa.Table, threshold: float) -> pa.Table:
-    linked = _linked(tile["embedding"], threshold)
+    units, _ = _directions(tile["embedding"])
+    linked = units @ units.T >= threshold
+    np.fill_diagonal(linked, False)
     low, high = tile["tile"][0].values()
     if low != high:
         blocks = tile["block"].to_numpy()
