@@ -22,7 +22,7 @@ from linernotes.llm.documents import document_key, whole_text, with_fields
 from linernotes.llm.links import LINKS, link_components
 from linernotes.llm.minhash_tiles import LinkRule
 from linernotes.llm.odd_sketches import SIGNATURE, Banding, shingle_lists, signatures
-from linernotes.llm.staging import settle, settle_measured
+from linernotes.llm.staging import settle, settle_measured, working_tables
 from linernotes.llm.tasks import text_function
 from linernotes.llm.tiles import rim_tiles
 from linernotes.operators.joins import lookup_join
@@ -118,6 +118,26 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: LinkRule, width:
     return _by_tile(shortlist.join(sets, "first_key").drop("first_key"), rule.confirm, LINKS)
 
 
+def _components(
+    nodes: DataFrame, confirm: Callable[[DataFrame], DataFrame], block_shingles: int
+) -> DataFrame:
+    """``(node, component)`` of the linked nodes; ``confirm`` gives the links within tiles."""
+    large = F.col("weight") > block_shingles
+    members, seen = settle_measured(_bucket_members(nodes), n_large=F.count_if(large))
+    components = link_components(confirm(_random_blocks(members, block_shingles)))
+    if not seen["n_large"]:
+        return components
+    tiles = _remaining_tiles(members.where(large), components, block_shingles)
+    return link_components(confirm(tiles).union(components))
+
+
+def _first_documents(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``(digest, first_key)``: for each distinct set, the first document of its whole group."""
+    placed = settle(_with_component(nodes.select("digest", "node", "first_key"), components))
+    firsts = placed.groupBy("component").agg(F.min("first_key").alias("first_key"))
+    return lookup_join(placed.select("digest", "component"), firsts, ["component"])
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -137,33 +157,22 @@ def near_duplicate_groups(
     rule = LinkRule(Fraction(threshold).limit_denominator(10**6), banding.max_differing_bits)
     sign = text_function(partial(signatures, width=width, banding=banding), SIGNATURE)
     texts = docs.select(document_key().alias("document_key"), whole_text().alias("text"))
-    signed = settle(with_fields(texts, sign("text")).drop("text"))
-    nodes = settle(_nodes(signed))
-
-    large = F.col("weight") > block_shingles
-    members, seen = settle_measured(_bucket_members(nodes), n_large=F.count_if(large))
-    components = link_components(
-        _confirmed_links(_random_blocks(members, block_shingles), texts, rule, width)
-    )
-    if seen["n_large"]:
-        tiles = _remaining_tiles(members.where(large), components, block_shingles)
-        components = link_components(_confirmed_links(tiles, texts, rule, width).union(components))
-
-    placed = settle(_with_component(nodes.select("digest", "node", "first_key"), components))
-    firsts = placed.groupBy("component").agg(F.min("first_key").alias("first_key"))
-    groups = lookup_join(placed.select("digest", "component"), firsts, ["component"])
+    confirm = partial(_confirmed_links, texts=texts, rule=rule, width=width)
+    with working_tables(docs.sparkSession) as hold:
+        signed = hold(with_fields(texts, sign("text")).drop("text"))
+        nodes = hold(_nodes(signed))
+        firsts = _first_documents(nodes, _components(nodes, confirm, block_shingles))
+        first_key = F.coalesce("first_key", "document_key").alias("first_key")
+        joined = lookup_join(signed, firsts, ["digest"], "left")
+        grouped = settle(joined.select("n_shingles", "document_key", first_key))
     doc_id, component_id = F.col("document_key.doc_id"), F.col("first_key.doc_id")
-    return (
-        lookup_join(signed, groups, ["digest"], "left")
-        .withColumn("first_key", F.coalesce("first_key", "document_key"))
-        .select(
-            doc_id,
-            "n_shingles",
-            component_id.alias("component_id"),
-            doc_id.eqNullSafe(component_id).alias("kept"),
-            "document_key",
-            "first_key",
-        )
+    return grouped.select(
+        doc_id,
+        "n_shingles",
+        component_id.alias("component_id"),
+        doc_id.eqNullSafe(component_id).alias("kept"),
+        "document_key",
+        "first_key",
     )
 
 
@@ -179,6 +188,6 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
         docs.select(document_key().alias("document_key"), F.struct("*").alias("row"))
         .groupBy("document_key")
         .agg(F.min_by("row", others).alias("row"))
-        .join(settle(firsts), "document_key", "left_semi")
+        .join(firsts, "document_key", "left_semi")
         .select("row.*")
     )

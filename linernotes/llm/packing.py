@@ -18,7 +18,7 @@ from linernotes.llm.documents import spare_name, whole_text
 from linernotes.llm.packing_plan import Plan, plan_sequences
 from linernotes.llm.ragged import bounds_of, pack_lists, ranges, row_numbers, unpack_lists
 from linernotes.llm.staging import settle
-from linernotes.llm.tasks import record_of, text_slices
+from linernotes.llm.tasks import record_of, text_batches
 from linernotes.llm.tokenizing import ENCODING_SLICE_BYTES, id_checksums, shared_encoder
 from linernotes.operators.ordering import number_rows
 
@@ -57,10 +57,8 @@ def cut_pieces(
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in text_slices(batch["text"], ENCODING_SLICE_BYTES):
-                id_lists = encoder().encode(batch["text"][at], end_id)
-                yield _cut(batch["doc_id"][at], id_lists, capacity)
+        for batch in text_batches(batches, ENCODING_SLICE_BYTES):
+            yield _cut(batch["doc_id"], encoder().encode(batch["text"], end_id), capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, _PIECES)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.ragged import opens_run, pack_bytes, repeated_places, unpack_bytes
 from linernotes.llm.staging import settle, working_tables
-from linernotes.llm.tasks import text_slices
+from linernotes.llm.tasks import text_batches
 from linernotes.llm.words import Words, scramble
 from linernotes.operators.sets import union_all
 from linernotes.session import shuffle_partitions
@@ -85,21 +85,20 @@ def _match_to_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _fingerprint(
     batches: Iterable[pa.RecordBatch], width: int, n_buckets: int, share: int, n_shares: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in text_slices(batch["text"], BUCKET_TEXT_BYTES):
-            words = Words.from_texts(batch["text"][at])
-            found = words.windows(width)
-            chosen = np.flatnonzero(found.hashes % n_shares == share)
-            texts = found.texts[chosen]
-            windows = np.empty(len(chosen), _WINDOW)
-            windows["hash"] = found.hashes[chosen]
-            windows["word"] = found.starts[chosen] - words.bounds[texts]
-            windows["strand"] = batch["strand"][at].to_numpy()[texts]
-            windows["doc_id"] = batch["doc_id"][at].to_numpy()[texts]
-            earliest, matches = _match_to_earliest(windows)
-            windows = windows.compress(earliest)
-            yield _pack(windows, windows["hash"] // n_shares, n_buckets)
-            yield _pack_matches(matches, n_buckets * n_shares)
+    for batch in text_batches(batches, BUCKET_TEXT_BYTES):
+        words = Words.from_texts(batch["text"])
+        found = words.windows(width)
+        chosen = np.flatnonzero(found.hashes % n_shares == share)
+        texts = found.texts[chosen]
+        windows = np.empty(len(chosen), _WINDOW)
+        windows["hash"] = found.hashes[chosen]
+        windows["word"] = found.starts[chosen] - words.bounds[texts]
+        windows["strand"] = batch["strand"].to_numpy()[texts]
+        windows["doc_id"] = batch["doc_id"].to_numpy()[texts]
+        earliest, matches = _match_to_earliest(windows)
+        windows = windows.compress(earliest)
+        yield _pack(windows, windows["hash"] // n_shares, n_buckets)
+        yield _pack_matches(matches, n_buckets * n_shares)
 
 
 def _match_bucket(cells: pa.Table, n_buckets: int) -> pa.Table:

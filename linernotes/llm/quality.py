@@ -30,7 +30,7 @@ from linernotes.llm.ragged import (
     row_sums,
     unpack_bytes,
 )
-from linernotes.llm.tasks import record_of, text_function, text_slices
+from linernotes.llm.tasks import record_of, text_batches, text_function
 from linernotes.llm.words import GOLDEN, Words, scramble
 
 SYMBOLS = "[#*$%&|<>]"
@@ -96,13 +96,11 @@ class QualityModel:
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch], space: NgramSpace) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros((2, 2**space.bits), np.int64))
-    for batch in batches:
+    for batch in text_batches(batches):
         kinds = 2 * batch["stratum"].to_numpy() + batch["trusted"].to_numpy(zero_copy_only=False)
         for kind in np.unique(kinds).tolist():
-            texts = batch["text"].filter(kinds == kind)
-            for at in text_slices(texts):
-                buckets, _ = space.buckets(texts[at])
-                counts[kind // 2][kind % 2] += np.bincount(buckets, minlength=2**space.bits)
+            buckets, _ = space.buckets(batch["text"].filter(kinds == kind))
+            counts[kind // 2][kind % 2] += np.bincount(buckets, minlength=2**space.bits)
     for stratum, (others, trusted) in counts.items():
         seen = np.flatnonzero(raw := others + trusted)
         columns = [np.full(len(seen), stratum), seen, trusted[seen], raw[seen]]

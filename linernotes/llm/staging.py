@@ -15,25 +15,27 @@ from linernotes.storage.scratch import (
     write_and_read,
 )
 
-_SHUFFLE_SETTINGS = {
+_STEP_SETTINGS = {
     # Otherwise shuffle files stay on the executors' disks until a garbage collection finds them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A task that is repeated after an executor loss may get its rows in another order and batch
     # them differently. Its readers then all start over, instead of mixing the two attempts.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    # Tasks work on a few megabytes of text at a time, so a larger batch only takes up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
 }
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store rows in the shared folder and free the shuffle space that computing them took."""
-    with temporary_settings(rows.sparkSession, _SHUFFLE_SETTINGS):
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
 def settle_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`settle`, also returning aggregates that are taken during the same pass."""
-    with temporary_settings(rows.sparkSession, _SHUFFLE_SETTINGS):
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize_measured(rows, **measures)
 
 
@@ -44,7 +46,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     with scratch_folder(spark, "work") as folder:
 
         def hold(rows: DataFrame) -> DataFrame:
-            with temporary_settings(spark, _SHUFFLE_SETTINGS):
+            with temporary_settings(spark, _STEP_SETTINGS):
                 return write_and_read(rows, f"{folder}/{next(numbers)}")
 
         yield hold

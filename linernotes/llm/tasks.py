@@ -1,6 +1,6 @@
 """Run vectorised Python inside tasks with bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
 
@@ -29,6 +29,21 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return slices_by_size(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
+def _release_memory() -> None:
+    """Arrow and NumPy allocate from separate heaps, and a worker would keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def text_batches(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches into :func:`text_slices` of their column ``text``."""
+    for batch in batches:
+        yield from (batch[at] for at in text_slices(batch["text"], slice_bytes))
+        _release_memory()
+
+
 def text_function(
     compute: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -36,7 +51,9 @@ def text_function(
 
     def sliced(texts: pa.Array, *others: pa.Array) -> pa.Array:
         parts = text_slices(texts, slice_bytes)
-        return pa.concat_arrays([compute(texts[at], *(c[at] for c in others)) for at in parts])
+        results = [compute(texts[at], *(column[at] for column in others)) for at in parts]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(sliced, returns)
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from linernotes.errors import TableExistsError, TableNotFoundError
 from linernotes.llm.documents import whole_text
 from linernotes.llm.ragged import bounds_of, opens_run, pack_lists, unpack_lists
-from linernotes.llm.tasks import slices_by_size, text_function, text_slices
+from linernotes.llm.tasks import slices_by_size, text_batches, text_function
 from linernotes.llm.tokenizing import ENCODING_SLICE_BYTES, id_checksums, shared_encoder
 from linernotes.storage.filesystem import exists, is_complete, qualified
 from linernotes.storage.scratch import write_and_read
@@ -112,26 +112,25 @@ def _write_shard(
     file_system.create_dir(path)
     n_tokens = 0
     with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
-        for batch in chain([first], batches):
-            for at in text_slices(batch["text"], ENCODING_SLICE_BYTES):
-                id_lists = encode(batch["text"][at])
-                frames = codec.compress(id_lists, level)
-                offsets = file.tell() + bounds_of([len(frame) for frame in frames])
-                starts = n_tokens + unpack_lists(id_lists)[1]
-                n_tokens = starts[-1]
-                file.write(b"".join(frames))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][at],
-                        "shard": np.full(len(frames), shard, np.int32),
-                        "file": pa.repeat(name, len(frames)),
-                        "offset": offsets[:-1],
-                        "size": np.diff(offsets),
-                        "start_in_shard": starts[:-1],
-                        "n_tokens": np.diff(starts),
-                        "dictionary_sha256": pa.repeat(codec.sha256, len(frames)),
-                    }
-                )
+        for batch in text_batches(chain([first], batches), ENCODING_SLICE_BYTES):
+            id_lists = encode(batch["text"])
+            frames = codec.compress(id_lists, level)
+            offsets = file.tell() + bounds_of([len(frame) for frame in frames])
+            starts = n_tokens + unpack_lists(id_lists)[1]
+            n_tokens = starts[-1]
+            file.write(b"".join(frames))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "shard": np.full(len(frames), shard, np.int32),
+                    "file": pa.repeat(name, len(frames)),
+                    "offset": offsets[:-1],
+                    "size": np.diff(offsets),
+                    "start_in_shard": starts[:-1],
+                    "n_tokens": np.diff(starts),
+                    "dictionary_sha256": pa.repeat(codec.sha256, len(frames)),
+                }
+            )
 
 
 def _neighbours(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
