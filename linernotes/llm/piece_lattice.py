@@ -15,7 +15,7 @@ from linernotes.llm.ragged import bounds_of, opens_run, pack_lists, ranges, unpa
 from linernotes.llm.tasks import text_slices
 
 # The text of one suffix array. Its keys and edges take about 200 times as much.
-INDEX_BYTES = 2**18
+INDEX_BYTES = 2**17
 
 # Two bytes that UTF-8 never uses: one ends a word, the other sorts after every continuation.
 _SEPARATOR, _BEYOND = 0xFE, b"\xff"

@@ -10,7 +10,7 @@ from linernotes.llm.minhash_dedup import near_duplicate_groups
 from linernotes.llm.packing import cut_pieces, place_pieces
 from linernotes.llm.quality import fit_quality_model, judge_quality
 from linernotes.llm.secret_scan import BASE_DETECTORS, DETECTORS, find_secrets
-from linernotes.llm.sentence_pieces import decode_pieces, encode_pieces
+from linernotes.llm.sentence_pieces import round_trip_pieces
 from linernotes.llm.substring_dedup import remove_repeated_passages
 from linernotes.llm.tables import approved_ids, is_approved, read_table
 from linernotes.llm.token_store import read_token_store, write_token_store
@@ -117,9 +117,8 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SentencePiece ids, and whether decoding them gives the text back."""
-    model_file = tokenizer_path(PIECE_MODEL)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model_file)
-    return decode_pieces(encoded, model_file, output="decoded").select(
+    docs = read_table(spark, data_dir, "documents")
+    return round_trip_pieces(docs, tokenizer_path(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from linernotes.llm.documents import whole_text
+from linernotes.llm.documents import whole_text, with_fields
 from linernotes.llm.piece_lattice import PieceLattice
 from linernotes.llm.piece_merges import MergeRules
 from linernotes.llm.ragged import bounds_of, pack_bytes, unpack_bytes, unpack_lists
-from linernotes.llm.tasks import SLICE_BYTES, once_per_worker, slices_by_size, text_function
+from linernotes.llm.tasks import (
+    SLICE_BYTES,
+    once_per_worker,
+    record_of,
+    slices_by_size,
+    text_function,
+)
 from linernotes.llm.tokenizing import ENCODING_SLICE_BYTES, WordCache
 from linernotes.llm.words import Words
 
@@ -153,3 +159,16 @@ def decode_pieces(
         return decoder().decode(id_lists)
 
     return rows.withColumn(output, decode(ids))
+
+
+def round_trip_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add both ``ids`` and the text that they spell, as ``decoded``, in one pass."""
+    encoder = _shared(docs.sparkSession, PieceEncoder, model_file)
+    decoder = _shared(docs.sparkSession, PieceDecoder, model_file)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder().encode(texts)
+        return record_of(ids=ids, decoded=decoder().decode(ids))
+
+    both = text_function(there_and_back, "ids array<int>, decoded string")
+    return with_fields(docs, both(whole_text()))
