@@ -139,7 +139,8 @@ def recurring_passages(texts: DataFrame, width: int, scans: int) -> DataFrame:
     needed = max(math.ceil(n_bytes / BUCKET_TEXT_BYTES / scans), 4 * cores)
     n_tasks = min(needed, shuffle_partitions(spark))
     n_buckets = n_tasks * round(needed / n_tasks)
-    stranded = texts.select("doc_id", "text", F.hash("text").alias("strand"))
+    # A task that is repeated must cut the same slices, or its two attempts would not add up.
+    stranded = texts.withColumn("strand", F.hash("text")).sortWithinPartitions("doc_id", "strand")
 
     def per_bucket(cells: DataFrame, handle: Callable, returns: str) -> DataFrame:
         # Buckets are equally full, so dealing them out in turn is more even than hashing them.

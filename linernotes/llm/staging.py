@@ -18,10 +18,6 @@ from linernotes.storage.scratch import (
 _STEP_SETTINGS = {
     # Otherwise shuffle files stay on the executors' disks until a garbage collection finds them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A task that is repeated after an executor loss may get its rows in another order and batch
-    # them differently. Its readers then all start over, instead of mixing the two attempts.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
     # Tasks work on a few megabytes of text at a time, so a larger batch only takes up memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
 }
