@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.llm.documents import spare_name
 from linernotes.llm.minhash_dedup import drop_near_duplicates
 from linernotes.llm.packing import cut_pieces, place_pieces
 from linernotes.llm.quality import drop_poor_documents, fit_quality_model
@@ -20,11 +21,21 @@ from linernotes.llm.tokenizing import WORD_TOKENIZER, tokenizer_path
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, if there is such a column, in line with an edited text."""
+def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``edit``, and correct any column ``n_chars`` where a text's length changes."""
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+        return edit(docs)
+    length, before = F.length("text").cast("long"), spare_name(docs, "length")
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others))
+    emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
+    edited = F.col("row").withField("text", F.col("text")).alias("row")
+    return cut.where(~emptied).select(edited).select("row.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,16 +50,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents that lose all their words."""
-    others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others))
-    emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
-    edited = F.col("row").withField("text", F.col("text")).alias("row")
-    return _recounted(cut.where(~emptied).select(edited).select("row.*"))
+    return _edit_texts(docs, _without_repeats)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials that look live by a marker. Widely copied examples stay."""
-    return _recounted(redact_secrets(docs))
+    return _edit_texts(docs, redact_secrets)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def test_a_stage_takes_odd_rows_and_hands_on_all_columns(spark, empty_corpus, tm
     docs = with_clashing_columns(stored, "kept", "n_words", "n_removed", "document_key", "score")
     result = stage(spark, docs, empty_corpus)
     assert result.dtypes == docs.dtypes
-    found, given = (bag(some.drop("n_chars")) for some in (result, docs))
-    assert found <= given and any(row[0] == 9 for row in found)
+    found = bag(result)
+    assert found <= bag(docs) and any(row[0] == 9 for row in found)
 
 
 def test_the_whole_pipeline_packs_some_of_the_documents(spark, any_corpus):
