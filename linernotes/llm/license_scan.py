@@ -10,6 +10,7 @@ positional filters discard only pairs that cannot match. Tokens of no template c
 overlap and are dropped in the scan, so no text is shuffled.
 """
 
+import json
 import math
 import re
 import string
@@ -19,7 +20,6 @@ from functools import reduce
 from itertools import pairwise
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +33,9 @@ WORD = "[a-z0-9\x80-\U0010ffff]+"
 # The templates are broadcast, at well under a kilobyte per token.
 MAX_TEMPLATE_TOKENS = 100_000
 
+_OPENERS = "word string, followers array<string>, first_token bigint"
+_INDEX = "rank int, template int, template_at int, label string, wanted array<int>, needed int"
+
 Notices = Sequence[tuple[str, str]]
 Vocabulary = dict[tuple[str, str], int]
 
@@ -50,8 +53,10 @@ def _vocabulary(notices: Notices) -> Vocabulary:
     return {token: number for number, token in enumerate(sorted(set(tokens)))}
 
 
-def _small_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows)))
+def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """Rows that derive from the templates, as a single literal."""
+    literal = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return F.broadcast(spark.tvf.inline(literal))
 
 
 def _scan(docs: DataFrame, vocabulary: Vocabulary, phrases: Notices) -> DataFrame:
@@ -75,7 +80,7 @@ def _scan(docs: DataFrame, vocabulary: Vocabulary, phrases: Notices) -> DataFram
         docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
         .withColumn("row", F.monotonically_increasing_id())
         .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .join(_small_table(docs.sparkSession, openers), "word", "left")
+        .join(_small_table(docs.sparkSession, openers, _OPENERS), "word", "left")
         .withColumn("token", F.col("first_token") + F.nullifzero(follower) - 1)
         .withColumn("place", F.coalesce("place", F.lit(0)))
         .where(F.isnotnull("token") | (F.col("place") == 0))
@@ -114,7 +119,7 @@ def _blocks(hits: DataFrame, ranks: list[int], stride: int) -> DataFrame:
     numbers = F.sequence(F.greatest(latest - 1, F.lit(0)), latest)
     ranked = [{"token": token, "rank": rank} for token, rank in enumerate(ranks)]
     return (
-        hits.join(_small_table(hits.sparkSession, ranked), "token")
+        hits.join(_small_table(hits.sparkSession, ranked, "token bigint, rank int"), "token")
         .select("row", "rank", F.explode(numbers).alias("block"))
         .groupBy("row", (F.col("block") * stride).alias("block_start"))
         .agg(F.sort_array(F.collect_set("rank")).alias("held"))
@@ -127,11 +132,11 @@ def _containment_join(blocks: DataFrame, index: list[dict]) -> DataFrame:
     block_prefix = F.slice("held", 1, F.size("held") - fewest + 1)
     long_enough = F.size("held") >= F.col("needed")
     enough_left = F.size("held") - F.col("block_at") >= F.col("needed")
-    first_shared = ~F.arrays_overlap("held", F.slice("wanted", 1, F.col("template_at").cast("int")))
+    first_shared = ~F.arrays_overlap("held", F.slice("wanted", 1, F.col("template_at")))
     return (
         blocks.where(F.size("held") >= fewest)
         .select("*", F.posexplode(block_prefix).alias("block_at", "rank"))
-        .join(_small_table(blocks.sparkSession, index), "rank")
+        .join(_small_table(blocks.sparkSession, index, _INDEX), "rank")
         .where(long_enough & enough_left & first_shared)
         .withColumn("overlap", F.size(F.array_intersect("held", "wanted")))
         .where(F.col("overlap") >= F.col("needed"))
