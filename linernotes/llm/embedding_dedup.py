@@ -12,7 +12,6 @@ node from the start, and no pairs are written out.
 """
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,12 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.links import LINKS, link_components, spanning_links
 from linernotes.llm.ragged import pack_lists, unpack_lists
-from linernotes.llm.staging import settle, settle_measured
+from linernotes.llm.staging import settle, working_tables
 from linernotes.llm.tiles import rim_tiles
 from linernotes.operators.edge_blocks import lowest_connected
 from linernotes.operators.joins import lookup_join
 from linernotes.operators.ordering import number_rows
+from linernotes.operators.sets import union_all
 from linernotes.session import shuffle_partitions
 
 KEY_BITS = 63
@@ -152,19 +152,45 @@ def _digest(vector: Column) -> Column:
     return F.when(usable, F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
 
 
+def _nodes(rows: DataFrame) -> DataFrame:
+    """One row per distinct usable vector, with its smallest id and its number of ``copies``."""
+    return (
+        rows.where(F.isnotnull("digest"))
+        .groupBy("digest")
+        .agg(
+            F.any_value("embedding").alias("embedding"),
+            F.min("vec_id").alias("first_id"),
+            F.count("*").alias("copies"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _components(nodes: DataFrame, n_passes: int, threshold: float, window: int) -> DataFrame:
+    """``(node, component)`` from the union of the pairs that any pass verifies."""
+    passes = range(n_passes)
+    found = union_all(
+        settle(_run_passes(nodes, passes[first : first + PASSES_PER_SHUFFLE], threshold, window))
+        for first in passes[::PASSES_PER_SHUFFLE]
+    )
+    return link_components(found.distinct())
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
     window: int = 256,
     recall: float = 0.99,
+    passes: int | None = None,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vec_id`` and ``embedding``.
 
     Two rows are linked if their cosine, in double precision, is at least ``threshold``. No other
-    pair is, and the number of passes grows with the table so that even a pair right at the
-    threshold is found with the chance ``recall``. ``component_id`` is the smallest id that links
-    reach, and ``kept`` tells whether that is the row's own id.
+    pair is. ``component_id`` is the smallest id that links reach, and ``kept`` tells whether that
+    is the row's own id. By default the number of ``passes`` grows with the table, so that even a
+    pair right at the threshold is found with the chance ``recall``. That takes unrelated vectors
+    to be about orthogonal; embeddings that crowd into a narrow cone need more passes.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different sizes never link. Repeated rows link with each other like any equal
@@ -174,25 +200,12 @@ def near_duplicate_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("Threshold and recall must lie between 0 and 1, and the window above 0.")
     rows = vectors.select("vec_id", "embedding", _digest(F.col("embedding")).alias("digest"))
-    nodes, seen = settle_measured(
-        rows.where(F.isnotnull("digest"))
-        .groupBy("digest")
-        .agg(
-            F.any_value("embedding").alias("embedding"),
-            F.min("vec_id").alias("first_id"),
-            F.count("*").alias("copies"),
-        )
-        .withColumn("node", F.monotonically_increasing_id()),
-        n_nodes=F.count("*"),
-    )
-    passes = range(passes_needed(seen["n_nodes"], threshold, window, recall))
-    found = [
-        settle(_run_passes(nodes, passes[first : first + PASSES_PER_SHUFFLE], threshold, window))
-        for first in passes[::PASSES_PER_SHUFFLE]
-    ]
-    components = link_components(reduce(DataFrame.union, found).distinct())
-    groups = _describe_groups(nodes.join(components, "node"), threshold, block_vectors)
-    described = nodes.select("digest", "first_id", "copies").join(groups, "digest", "left")
+    with working_tables(vectors.sparkSession) as hold:
+        nodes = hold(_nodes(rows))
+        n_passes = passes or passes_needed(nodes.count(), threshold, window, recall)
+        members = nodes.join(_components(nodes, n_passes, threshold, window), "node")
+        groups = _describe_groups(hold(members), threshold, block_vectors)
+        described = settle(nodes.drop("embedding").join(groups, "digest", "left"))
     n_links = F.coalesce("n_near", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     component_id = F.coalesce("group_id", "first_id", "vec_id")
     return lookup_join(rows.drop("embedding"), described, ["digest"], "left").select(

@@ -9,8 +9,8 @@ short of cover and down while it has too much; its logarithm is the length's dua
 over those prices then finds configurations that are worth more than the sequence they cost, and
 these join the program. At the end the amounts are rounded, and best fit places what is left over.
 
-The work depends on the capacity alone, not on the number of pieces. ``demand[n]`` is always the
-number of pieces of length ``n``, and ``len(demand) - 1`` the capacity.
+The work grows with the square of the capacity, but not with the number of pieces. ``demand[n]`` is
+always the number of pieces of length ``n``, and ``len(demand) - 1`` the capacity.
 """
 
 from collections import Counter
