@@ -9,9 +9,11 @@ from linernotes.learning import logistic
 from linernotes.learning.artist_kind import classify_artists
 from linernotes.learning.release_groups import propose_groups
 from linernotes.learning.release_language import predict_languages
+from linernotes.operators import nearest
+from linernotes.operators.joins import fanout_join
 from linernotes.plans import learning
 from linernotes.plans.inputs import open_inputs
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, largest_task_share, run_sql
 from tests.made_up_data import write_tables
 
 
@@ -188,3 +190,19 @@ def test_proposals_are_as_near_as_comparing_all_groups_of_the_artist_finds(spark
     for (artist, title), found in zip(releases, proposed_titles(spark, releases, groups)):
         best = max(similarity(title, other) for owner, other in groups if owner == artist)
         assert similarity(title, found) == best
+
+
+def test_an_artist_with_a_third_of_all_groups_is_searched_sparsely_by_all_tasks(spark, monkeypatch):
+    chance, joins = random.Random(4), []
+    titles = ["".join(chance.choices("abcdefghijkl", k=14)) for _ in range(9_000)]
+    groups = [(n if n % 3 else 0, title) for n, title in enumerate(titles)]
+
+    def recorded_join(*arguments):
+        joins.append(fanout_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(nearest, "fanout_join", recorded_join)
+    releases = [(0, title[:-1]) for title in titles[::3]]
+    assert proposed_titles(spark, releases, groups) == titles[::3]
+    assert sum(pairs.count() for pairs in joins) < 0.05 * len(releases) ** 2
+    assert max(map(largest_task_share, joins)) < 1 / 3
