@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from linernotes.errors import CatalogError
-from linernotes.llm.ragged import bounds_of, pack_lists, unpack_lists
+from linernotes.llm.ragged import bounds_of, pack_bytes, pack_lists, unpack_bytes, unpack_lists
 from linernotes.llm.tasks import once_per_worker
 from linernotes.llm.words import Words
 
@@ -48,36 +49,62 @@ def id_checksums(id_lists: pa.Array) -> np.ndarray:
     return np.array([zlib.crc32(ids[a:b]) for a, b in pairwise(bounds.tolist())], np.int64)
 
 
+class _GrowingRows:
+    """Rows that are added in place. An Arrow array would be copied whole each time."""
+
+    def __init__(self, dtype: type):
+        self._dtype = np.dtype(dtype)
+        self._values, self._bounds = bytearray(), array("i", [0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._values) + self._bounds.itemsize * len(self)
+
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        self._values += values.astype(self._dtype).tobytes()
+        self._bounds.frombytes((self._bounds[-1] + bounds[1:]).astype(np.int32).tobytes())
+
+    def truncate(self, n_rows: int) -> None:
+        del self._bounds[n_rows + 1 :]
+        del self._values[self._bounds[-1] * self._dtype.itemsize :]
+
+    def view(self) -> tuple[np.ndarray, np.ndarray]:
+        """The values and bounds, without a copy. Rows cannot change while these are in use."""
+        return np.frombuffer(self._values, self._dtype), np.frombuffer(self._bounds, np.int32)
+
+
 class WordCache:
     """Remembers the ids of words. ``encode`` gives a list of ids for each new word."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = CACHE_BYTES):
         self._encode = encode
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = _GrowingRows(np.uint8), _GrowingRows(np.int32)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is in the cache, once the missing ones are added."""
-        while self._words.nbytes + self._ids.nbytes > self._max_bytes and len(self._words):
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             # Frequent words are met first, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        hits = pc.index_in(self._words, value_set=distinct)
+            for rows in (self._words, self._ids):
+                rows.truncate(len(rows) // 2)
+        hits = pc.index_in(pack_bytes(*self._words.view()), value_set=distinct)
         entries = np.full(len(distinct), -1)
         entries[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
         missing = np.flatnonzero(entries < 0)
         if len(missing):
             entries[missing] = len(self._words) + np.arange(len(missing))
             new_words = distinct.take(missing)
-            self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids.extend(*unpack_lists(self._encode(new_words.cast(pa.string()))))
+            self._words.extend(*unpack_bytes(new_words))
         return entries
 
     def ids_of(self, words: Words) -> pa.ListArray:
         """For each text, the ids of its words end to end."""
-        entries = self._entries(words.vocabulary.cast(pa.string()))
-        ids, bounds = unpack_lists(self._ids.take(entries).take(words.codes))
+        entries = self._entries(words.vocabulary.cast(pa.binary()))
+        ids, bounds = unpack_lists(pack_lists(*self._ids.view()).take(entries).take(words.codes))
         return pack_lists(ids, bounds[words.bounds])
 
 
