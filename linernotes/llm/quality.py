@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.documents import whole_text, with_fields
@@ -30,6 +30,7 @@ from linernotes.llm.ragged import (
     row_sums,
     unpack_bytes,
 )
+from linernotes.llm.staging import settle
 from linernotes.llm.tasks import record_of, text_batches, text_function
 from linernotes.llm.words import GOLDEN, Words, scramble
 
@@ -128,16 +129,19 @@ def fit_quality_model(
     )
     language = F.col("lang") if "lang" in docs.columns else F.lit(None)
     stratum = F.pmod(F.xxhash64(language), _STRATA).alias("stratum")
-    in_stratum = Window.partitionBy("stratum")
-    trusted_share = F.sum("trusted").over(in_stratum) / F.sum("raw").over(in_stratum)
-    totals = (
+    sums = [F.sum(name).alias(name) for name in ("trusted", "raw")]
+    per_stratum = settle(
         docs.select("doc_id", stratum, whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id", "left")
         .select("stratum", "text", F.isnotnull("trusted").alias("trusted"))
         .mapInArrow(partial(_count_ngrams, space=space), _COUNTS)
         .groupBy("stratum", "bucket")
-        .agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
-        .withColumn("expected", F.round(F.col("raw") * trusted_share * _PARTS).cast("long"))
+        .agg(*sums)
+    )
+    shares = per_stratum.groupBy("stratum").agg((F.sum("trusted") / F.sum("raw")).alias("share"))
+    totals = (
+        per_stratum.join(F.broadcast(shares), "stratum")
+        .withColumn("expected", F.round(F.col("raw") * F.col("share") * _PARTS).cast("long"))
         .groupBy("bucket")
         .sum("trusted", "expected")
     )
