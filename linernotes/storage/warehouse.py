@@ -56,7 +56,9 @@ class Layer:
 
     def full_name(self, name: str) -> str:
         """The name under which SQL finds a table or view of this layer."""
-        return self.register(name) if self.has_table(name) else self._catalog_name(name)
+        full_name = self._catalog_name(name)
+        is_missing = self.has_table(name) and not self.spark.catalog.tableExists(full_name)
+        return self.register(name) if is_missing else full_name
 
     def has_table(self, name: str) -> bool:
         """Whether the table has ever been written completely."""
