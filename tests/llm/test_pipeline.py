@@ -58,7 +58,7 @@ def test_every_stage_catches_its_cases_and_only_those(spark, planted_dir, ids_of
 def test_a_stage_takes_odd_rows_and_hands_on_all_columns(spark, empty_corpus, tmp_path, stage):
     rows = [*((n % 4 or None, text) for n, text in enumerate(ODD_TEXTS * 2)), (9, CLEAN[9])]
     stored = read_table(spark, write_corpus(tmp_path, documents=rows), "documents")
-    docs = with_clashing_columns(stored, "kept", "n_words", "n_removed", "document_key", "score")
+    docs = with_clashing_columns(stored, "kept", "n_words", "n_removed", "document_key", "row.text")
     result = stage(spark, docs, empty_corpus)
     assert result.dtypes == docs.dtypes
     found = bag(result)

@@ -63,7 +63,8 @@ def test_site_rules_fit_whole_labels_and_path_prefixes(spark, tmp_path):
 
 def test_mined_rules_are_the_confident_minimal_combinations(spark):
     labelled = table(spark, [*made_up_urls(1, 600), (None, "block"), ("a://b", None)], LABELLED)
-    examples = labelled.select(url_tokens(F.col("url")), "verdict").dropna().collect()
+    judged = labelled.dropna(subset="verdict")
+    examples = judged.select(url_tokens(F.col("url")), "verdict").collect()
     cases = Counter(
         (part, verdict)
         for tokens, verdict in examples
