@@ -5,8 +5,8 @@
    handled once.
 3. Within a bucket, odd sketches rule out the pairs that are clearly below the threshold. Only
    nodes that still have a candidate fetch their full sets, and only full sets confirm a link.
-4. A bucket that is too large for one task is first compared in random blocks, which joins its
-   copies. Then whatever lies outside its largest group meets all its members, tile by tile.
+4. Buckets that are too large for one task are first compared in random blocks, which joins their
+   copies into a core. Then whatever lies outside a core meets all members, tile by tile.
 
 No bucket is capped and no pairs are written out: a tile returns at most one link per member.
 """
@@ -17,6 +17,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linernotes.llm.documents import document_key, whole_text, with_fields
 from linernotes.llm.links import LINKS, link_components
@@ -32,7 +33,7 @@ from linernotes.session import shuffle_partitions
 BLOCK_SHINGLES = 2**20
 _LEAST_WEIGHT = 512
 
-_MEMBER = ("tile", "node", "component", "n_shingles", "sketch", "first_key")
+_NODE = ("node", "n_shingles", "sketch", "first_key")
 
 
 def _weight() -> Column:
@@ -65,18 +66,29 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
     )
     members = lookup_join(banded.drop("weight"), buckets.select("bucket", "weight"), ["bucket"])
-    return members.join(nodes.select("node", "n_shingles", "sketch", "first_key"), "node")
+    return members.join(nodes.select(*_NODE), "node")
 
 
-def _random_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """A small bucket is one tile. In a large one each member joins two, which chains them all."""
-    n_blocks = F.ceil(2 * F.col("weight") / block_shingles)
-    drawn = (F.pmod(F.xxhash64("bucket", "node", F.lit(draw)), n_blocks) for draw in range(2))
+def _first_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """A small bucket is one tile. Of the blocks of all its large buckets, a node joins just two.
+
+    That is enough to chain a family of copies together, in however many bands they collide.
+    """
     large = F.col("weight") > block_shingles
-    blocks = F.when(large, F.array_distinct(F.array(*drawn))).otherwise(F.array(F.lit(0)))
-    return members.withColumn("block", F.explode(blocks)).withColumns(
-        {"tile": F.xxhash64("bucket", "block"), "component": F.col("node")}
+    n_blocks = F.ceil(2 * F.col("weight") / block_shingles)
+
+    def drawn_block(draw: int) -> Column:
+        lot, place = (F.xxhash64("bucket", "node", F.lit(draw), F.lit(use)) for use in range(2))
+        return F.min_by(F.xxhash64("bucket", F.pmod(place, n_blocks)), lot)
+
+    in_blocks = (
+        members.where(large)
+        .groupBy(*_NODE)
+        .agg(F.array_distinct(F.array(drawn_block(0), drawn_block(1))).alias("tiles"))
+        .select(*_NODE, F.explode("tiles").alias("tile"))
     )
+    whole = members.where(~large).select(*_NODE, F.col("bucket").alias("tile"))
+    return whole.union(in_blocks).withColumn("component", F.col("node"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -85,7 +97,10 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles for all pairs of a bucket that do not both lie in its largest component."""
+    """Tiles for all pairs of a bucket that do not both lie in its core, its largest component.
+
+    Buckets with the same core are tiled together, so a family is not sent out once for each band.
+    """
     placed = settle(_with_component(members, components))
     cores = (
         placed.groupBy("bucket", "component")
@@ -93,20 +108,24 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_shingles:
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "component"))["component"].alias("core"))
     )
-    in_core = F.col("component") == F.col("core")
-    marked = lookup_join(placed, cores, ["bucket"]).withColumn("in_core", in_core)
-    tiles = rim_tiles(marked, "bucket", _weight(), block_shingles)
-    return tiles.withColumn("tile", F.xxhash64("bucket", "tile"))
+    around_cores = settle(
+        lookup_join(placed, cores, ["bucket"])
+        .select("core", "component", *_NODE)
+        .distinct()
+        .withColumn("in_core", F.col("component") == F.col("core"))
+    )
+    tiles = rim_tiles(around_cores, "core", _weight(), block_shingles)
+    return tiles.withColumn("tile", F.xxhash64("core", "tile"))
 
 
-def _by_tile(members: DataFrame, compare: Callable, returns) -> DataFrame:
+def _by_tile(members: DataFrame, compare: Callable, returns: StructType | str) -> DataFrame:
     # A fixed task count keeps Spark from merging tiles because their input is small.
     spread = members.repartition(shuffle_partitions(members.sparkSession), "tile")
     return spread.sortWithinPartitions("tile").mapInArrow(compare, returns)
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: LinkRule, width: int) -> DataFrame:
-    members = tiles.select(*_MEMBER)
+    members = tiles.select("tile", "component", *_NODE)
     shortlist = settle(_by_tile(members, rule.shortlist, members.schema))
     shingles = text_function(partial(shingle_lists, width=width), "binary")
     sets = (
@@ -124,7 +143,7 @@ def _components(
     """``(node, component)`` of the linked nodes; ``confirm`` gives the links within tiles."""
     large = F.col("weight") > block_shingles
     members, seen = settle_measured(_bucket_members(nodes), n_large=F.count_if(large))
-    components = link_components(confirm(_random_blocks(members, block_shingles)))
+    components = link_components(confirm(_first_tiles(members, block_shingles)))
     if not seen["n_large"]:
         return components
     tiles = _remaining_tiles(members.where(large), components, block_shingles)
