@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark can read."""
+"""Folder listings and marker files on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and its folder if that is missing; fail if the file exists."""
+    file_system, location = locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = locate(spark, folder)

@@ -3,17 +3,22 @@
 New contents go to a new numbered folder, and the catalog entry is pointed there once the write
 has committed. A stopped job therefore leaves the previous contents in place, and a table can be
 replaced by a query that reads it. Earlier folders are kept for queries that still read them.
+
+Tables that belong together, or that must be checked first, are written in a draft. Their folders
+carry the draft's id, and count only once one marker file says that the draft was published.
 """
 
 import re
-from collections.abc import Mapping
-from functools import cached_property
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linernotes.concurrency import run_for_each
+from linernotes.concurrency import run_for_each, run_together
 from linernotes.errors import CatalogError, TableExistsError, TableNotFoundError
 from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path, write_and_read
@@ -33,9 +38,15 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _published_marker(root: str, draft_id: str) -> str:
+    return f"{root}/_published/{draft_id}"
+
+
 class Layer:
     """A folder of tables, and the catalog namespace that shows them once it is :meth:`listed`."""
 
+    _draft_id = ""
+
     def __init__(self, spark: SparkSession, namespace: str, folder: str) -> None:
         self.spark = spark
         self.namespace = _identifier(namespace)
@@ -62,7 +73,7 @@ class Layer:
 
     def has_table(self, name: str) -> bool:
         """Whether the table has ever been written completely."""
-        return self._versions(name).latest() is not None
+        return self._latest(name) is not None
 
     def register(self, name: str) -> str:
         """Make the catalog show the table's current contents, and return its full name.
@@ -98,7 +109,7 @@ class Layer:
         """
         if schema:
             rows = rows.select(*schema.names).to(schema)
-        folder = self._versions(name).new_folder()
+        folder = self._versions(name).new_folder(self._draft_id and f"-{self._draft_id}")
         stored = write_and_read(rows, folder)
         if self._is_listed or self.spark.catalog.databaseExists(self.namespace):
             self._point(name, folder, stored.schema)
@@ -115,7 +126,7 @@ class Layer:
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders older than the table's current contents, which a retention job may expire."""
-        current = self._versions(name).latest()
+        current = self._latest(name)
         folders = self._versions(name).folders()
         return folders[: folders.index(current)] if current else []
 
@@ -125,8 +136,16 @@ class Layer:
     def _versions(self, name: str) -> FolderSeries:
         return FolderSeries(self.spark, f"{self.folder}/{_identifier(name)}")
 
+    def _is_visible(self, folder: str) -> bool:
+        draft_id = folder.rpartition("/")[2].partition("-")[2]
+        marker = _published_marker(self.folder.rpartition("/")[0], draft_id)
+        return draft_id in ("", self._draft_id) or filesystem.exists(self.spark, marker)
+
+    def _latest(self, name: str) -> str | None:
+        return next(filter(self._is_visible, self._versions(name).finished()), None)
+
     def _current_folder(self, name: str) -> str:
-        folder = self._versions(name).latest()
+        folder = self._latest(name)
         if folder is None:
             raise TableNotFoundError(f"{self.folder} holds no table {name}.")
         return folder
@@ -145,6 +164,28 @@ class Layer:
         self._registered[name] = folder
 
 
+class _DraftLayer(Layer):
+    """A layer that sees what its draft wrote, and puts off entering that in the catalog."""
+
+    def __init__(self, live: Layer, draft_id: str) -> None:
+        super().__init__(live.spark, live.namespace, live.folder)
+        self._draft_id = draft_id
+        self._written: dict[str, DataFrame] = {}
+        self.catalog_updates: dict[str, Callable[[], None]] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name in self._written:
+            return self._written[name]
+        return self.spark.read.parquet(self._current_folder(name))
+
+    def replace(self, name: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+        self._written[name] = super().replace(name, rows, schema)
+        return self._written[name]
+
+    def _point(self, name: str, folder: str, schema: StructType) -> None:
+        self.catalog_updates[name] = partial(super()._point, name, folder, schema)
+
+
 class Warehouse:
     """The layers of both catalogues under one root folder.
 
@@ -163,6 +204,17 @@ class Warehouse:
         layer = Layer(self.spark, f"{self.name}_{layer_name}", f"{self.root}/{layer_name}")
         return layer if self._is_scratch else layer.listed()
 
+    @contextmanager
+    def draft(self) -> Iterator["Warehouse"]:
+        """This warehouse, but what is written to it goes live only when the ``with`` block ends.
+
+        Inside, new tables can be read and audited. If the block fails or the job is stopped, every
+        previous table stays live. Drafts do not nest, and views are published outside them.
+        """
+        draft = _Draft(self)
+        yield draft
+        draft.publish()
+
     @cached_property
     def flat_staging(self) -> Layer:
         return self.layer("flat_staging")
@@ -171,6 +223,10 @@ class Warehouse:
     def flat_modeled(self) -> Layer:
         return self.layer("flat_modeled")
 
+    @cached_property
+    def flat_repaired(self) -> Layer:
+        return self.layer("flat_repaired")
+
     @cached_property
     def nested_staging(self) -> Layer:
         return self.layer("nested_staging")
@@ -190,3 +246,20 @@ class Warehouse:
     def stream_folder(self, name: str) -> str:
         """Where a streaming job keeps its table and its progress."""
         return f"{self.root}/streams/{name}"
+
+
+class _Draft(Warehouse):
+    def __init__(self, live: Warehouse) -> None:
+        super().__init__(live.spark, live.root, live.name)
+        self._live = live
+        self._id = uuid.uuid4().hex[:16]
+        self._layers: dict[str, _DraftLayer] = {}
+
+    def layer(self, layer_name: str) -> Layer:
+        layer = _DraftLayer(self._live.layer(layer_name), self._id)
+        return self._layers.setdefault(layer_name, layer)
+
+    def publish(self) -> None:
+        filesystem.create_empty(self.spark, _published_marker(self.root, self._id))
+        updates = (layer.catalog_updates.values() for layer in self._layers.values())
+        run_together(self.spark, *(update for of_layer in updates for update in of_layer))

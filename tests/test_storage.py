@@ -42,6 +42,30 @@ def test_a_write_that_dies_midway_leaves_the_previous_contents(spark, warehouse)
     assert layer.table("numbers").count() == 5
 
 
+def test_the_tables_of_a_draft_go_live_together_when_it_ends(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "drafted")
+    live = warehouse.flat_modeled
+    live.replace("numbers", spark.range(1))
+    with warehouse.draft() as draft:
+        draft.flat_modeled.replace("numbers", spark.range(2))
+        draft.reporting.replace("copy", draft.flat_modeled.table("numbers"))
+        assert spark.table(live.full_name("numbers")).count() == live.table("numbers").count() == 1
+        assert not warehouse.reporting.has_table("copy")
+    assert spark.table(live.full_name("numbers")).count() == 2
+    assert Warehouse(spark, str(tmp_path), "reopened").reporting.table("copy").count() == 2
+
+
+def test_a_failed_draft_stays_hidden_also_from_later_drafts(spark, warehouse):
+    warehouse.reporting.replace("numbers", spark.range(1))
+    with pytest.raises(CatalogError), warehouse.draft() as draft:
+        draft.reporting.replace("numbers", spark.range(2))
+        raise CatalogError("The check failed.")
+    with warehouse.draft() as draft:
+        assert draft.reporting.table("numbers").count() == 1
+    assert warehouse.reporting.table("numbers").count() == 1
+    assert warehouse.reporting.superseded_folders("numbers") == []
+
+
 def test_a_view_follows_its_table_through_reloads_and_new_columns(spark, warehouse):
     layer = warehouse.flat_modeled
     layer.replace("numbers", spark.range(2))
