@@ -1,6 +1,6 @@
 """The keys and relationships that each catalogue is audited on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from linernotes.operators.integrity import (
     audit_keys,
     unused_parent_values,
 )
+from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import stack
 from linernotes.schemas.flat import CODE_LISTS, FLAT_TABLES, RELATIONSHIPS
 
@@ -18,6 +19,7 @@ from linernotes.schemas.flat import CODE_LISTS, FLAT_TABLES, RELATIONSHIPS
 OpenTable = Callable[[str], DataFrame]
 
 FLAT_FOREIGN_KEYS = [ForeignKey(*link, FLAT_TABLES[link.parent].key) for link in RELATIONSHIPS]
+CODE_LINKS = [link for link in FLAT_FOREIGN_KEYS if link.parent in CODE_LISTS]
 
 NESTED_FOREIGN_KEYS = [
     ForeignKey("label", "par_id", "label", "label_id"),
@@ -37,6 +39,21 @@ NESTED_KEY_CANDIDATES = {
     "artist": ["id", "band_id"],
 }
 
+# The keys and links of a built nested catalogue, generated and repaired ones included.
+BUILD_KEYS = {
+    **dict.fromkeys(["artist", "artist_url", "aliases", "variations", "label_url"], "uuid"),
+    "band": "id",
+    "label": "label_id",
+    "label_final": "label_id",
+}
+BUILD_LINKS = [
+    ForeignKey("artist_url", "artist_id", "artist", "id"),
+    ForeignKey("artist", "band_id", "band", "id"),
+    ForeignKey("label", "par_id", "label", "label_id"),
+    ForeignKey("label_final", "par_id", "label_final", "label_id"),
+    ForeignKey("label_url", "label_id", "label_final", "label_id"),
+]
+
 
 def _open_all(open_table: OpenTable, links: Iterable[ForeignKey]) -> dict[str, DataFrame]:
     names = {name for link in links for name in (link.child, link.parent)}
@@ -48,14 +65,15 @@ def flat_primary_keys(open_table: OpenTable, names: Iterable[str]) -> DataFrame:
     return audit_keys({name: open_table(name).select(FLAT_TABLES[name].key) for name in names})
 
 
-def flat_foreign_keys(open_table: OpenTable) -> DataFrame:
-    """Missing and dangling values along every relationship of the typed flat tables."""
-    return audit_foreign_keys(_open_all(open_table, FLAT_FOREIGN_KEYS), FLAT_FOREIGN_KEYS)
+def flat_foreign_keys(
+    open_table: OpenTable, links: Sequence[ForeignKey] = FLAT_FOREIGN_KEYS
+) -> DataFrame:
+    """Missing and dangling values along the relationships of the typed flat tables."""
+    return audit_foreign_keys(_open_all(open_table, links), links)
 
 
-def unused_codes(open_table: OpenTable) -> DataFrame:
+def unused_codes(open_table: OpenTable, links: Sequence[ForeignKey] = CODE_LINKS) -> DataFrame:
     """``(list_name, code, name)`` for the codes that no row of the flat catalogue uses."""
-    links = [link for link in FLAT_FOREIGN_KEYS if link.parent in CODE_LISTS]
     tables = _open_all(open_table, links)
     codes = stack({link.parent: tables[link.parent]["code", "name"] for link in links}, "list_name")
     unused = unused_parent_values(tables, links).toDF("list_name", "code")
@@ -76,3 +94,34 @@ def nested_foreign_keys(open_table: OpenTable) -> DataFrame:
     audit = audit_foreign_keys(_open_all(open_table, NESTED_FOREIGN_KEYS), NESTED_FOREIGN_KEYS)
     relation = F.concat_ws(".", "child_table", "child_column").alias("relation")
     return audit.select(relation, "n_rows", "n_null_fk", "n_orphans")
+
+
+def nested_build_keys(open_table: OpenTable) -> DataFrame:
+    """One row for each ``primary`` and ``foreign`` key of a built nested catalogue.
+
+    ``n_violations`` counts the rows beyond one per distinct value of a primary key, null ones
+    included, and the rows whose foreign key is neither null nor an id of the ``parent``.
+    """
+    keys = audit_keys({name: open_table(name).select(key) for name, key in BUILD_KEYS.items()})
+    key_names = F.map_from_arrays(F.lit(list(BUILD_KEYS)), F.lit(list(BUILD_KEYS.values())))
+    primary = flatten_fields(
+        keys,
+        table_name="table_name",
+        column_name=key_names[F.col("table_name")],
+        kind=F.lit("primary"),
+        parent=F.lit(None).cast("string"),
+        n_rows="n_rows",
+        n_null="n_null",
+        n_violations=F.col("n_rows") - F.col("n_distinct"),
+    )
+    foreign = flatten_fields(
+        audit_foreign_keys(_open_all(open_table, BUILD_LINKS), BUILD_LINKS),
+        table_name="child_table",
+        column_name="child_column",
+        kind=F.lit("foreign"),
+        parent="parent",
+        n_rows="n_rows",
+        n_null="n_null_fk",
+        n_violations="n_orphans",
+    )
+    return primary.unionByName(foreign).withColumn("passed", F.col("n_violations") == 0)

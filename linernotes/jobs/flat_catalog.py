@@ -1,23 +1,27 @@
-"""Build the flat catalogue: dump files to staging tables, typed tables and key audits."""
+"""Build the flat catalogue, or reload a part: dump files to staging, typed tables and audits."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linernotes.catalog.audits import flat_foreign_keys, flat_primary_keys, unused_codes
+from linernotes.catalog import audits
 from linernotes.concurrency import run_for_each
 from linernotes.errors import CatalogError
 from linernotes.jobs.loading import load_dumps
 from linernotes.operators.cleaning import clean
+from linernotes.operators.integrity import ForeignKey
+from linernotes.operators.nesting import flatten_fields
+from linernotes.operators.sets import union_by_name
 from linernotes.schemas.flat import CODE_LISTS, FLAT_TABLES
 from linernotes.sources.budget import DUMP_BUDGET
 from linernotes.sources.dumps import find_dumps
-from linernotes.sources.lines import read_lines
+from linernotes.sources.lines import Paths, read_lines
 from linernotes.storage.warehouse import Layer, Warehouse
 
 
-def _store_typed(modeled: Layer, name: str, staged: DataFrame) -> tuple[DataFrame, int]:
+def _store_typed(modeled: Layer, name: str, staged: DataFrame) -> int:
     """Replace a typed table, and count its null cells during the write instead of in a new scan.
 
     In a code list only the name counts, because the other columns are optional.
@@ -27,7 +31,47 @@ def _store_typed(modeled: Layer, name: str, staged: DataFrame) -> tuple[DataFram
     null_cells = F.expr(" + ".join(f"count_if(`{column}` IS NULL)" for column in counted))
     observation = Observation()
     typed = clean(staged, schema).observe(observation, null_cells.alias("n_null_cells"))
-    return modeled.replace(name, typed, schema), observation.get["n_null_cells"]
+    modeled.replace(name, typed, schema)
+    return observation.get["n_null_cells"]
+
+
+def _renew_audits(modeled: Layer, loaded: list[str]) -> None:
+    """Audit the keys of the loaded tables and the links from and to them; keep other findings."""
+    open_table, renewed = cache(modeled.table), {}
+
+    def affected(links: Sequence[ForeignKey]) -> list[ForeignKey]:
+        return [link for link in links if link.child in loaded or link.parent in loaded]
+
+    def renew(audit: str, findings: DataFrame, is_stale: Column) -> None:
+        if len(loaded) < len(FLAT_TABLES):
+            findings = findings.unionByName(modeled.table(audit).where(~is_stale))
+        renewed[audit] = findings
+
+    keys = audits.flat_primary_keys(open_table, loaded)
+    renew("primary_key_audit", keys, F.col("table_name").isin(loaded))
+    if links := affected(audits.FLAT_FOREIGN_KEYS):
+        touches_load = F.col("child_table").isin(loaded) | F.col("parent").isin(loaded)
+        renew("foreign_key_audit", audits.flat_foreign_keys(open_table, links), touches_load)
+    if links := affected(audits.CODE_LINKS):
+        of_lists = F.col("list_name").isin([link.parent for link in links])
+        renew("unused_code_audit", audits.unused_codes(open_table, links), of_lists)
+    modeled.replace_all(renewed)
+
+
+def _load(
+    warehouse: Warehouse, dumps: Mapping[str, Paths], max_bad: int, in_parts: bool
+) -> dict[str, int]:
+    """Stage, type and audit dumps in one draft; gives each typed table's number of null cells."""
+    spark = warehouse.spark
+    if len(dumps) < len(FLAT_TABLES) and not warehouse.flat_modeled.has_table("primary_key_audit"):
+        raise CatalogError(f"{warehouse.root} holds no flat catalogue to reload; build it first.")
+    lines = {name: read_lines(spark, files, in_parts) for name, files in dumps.items()}
+    with warehouse.draft() as draft:
+        modeled = draft.flat_modeled.listed()
+        staged = load_dumps(lines, draft.flat_staging.listed(), max_bad).tables
+        n_null = run_for_each(spark, staged, lambda name: _store_typed(modeled, name, staged[name]))
+        _renew_audits(modeled, list(dumps))
+    return n_null
 
 
 def build_flat_catalog(
@@ -41,25 +85,15 @@ def build_flat_catalog(
 
     A table's dump is every file or folder named after it, such as ``area.tsv`` or ``area-2.tsv``.
     Each file has its own budget, or with ``in_parts`` each folder of files. With ``only``, just
-    those tables of a built catalogue are loaded again; the audits still cover all.
+    those tables of a built catalogue are loaded again, as by :func:`reload_dump`.
     Returns ``(table_name, n_rows, n_ids, is_key, n_null_cells)`` for each loaded table.
     """
-    spark, modeled = warehouse.spark, warehouse.flat_modeled.listed()
-    names, dumps = list(only or FLAT_TABLES), find_dumps(spark, dump_dir)
+    names, dumps = list(only or FLAT_TABLES), find_dumps(warehouse.spark, dump_dir)
     if missing := [name for name in names if name not in dumps]:
         raise CatalogError(f"{dump_dir} holds no dump of {', '.join(missing)}.")
-    typed = {name: modeled.table(name) for name in FLAT_TABLES if name not in names}
-    lines = {name: read_lines(spark, dumps[name], in_parts) for name in names}
-    staged = load_dumps(lines, warehouse.flat_staging.listed(), max_bad).tables
-    stored = run_for_each(spark, staged, lambda name: _store_typed(modeled, name, staged[name]))
-    typed |= {name: rows for name, (rows, _) in stored.items()}
-    audits = {
-        "primary_key_audit": flat_primary_keys(typed.get, FLAT_TABLES),
-        "foreign_key_audit": flat_foreign_keys(typed.get),
-        "unused_code_audit": unused_codes(typed.get),
-    }
-    primary_keys = modeled.replace_all(audits)["primary_key_audit"]
-    null_cells = F.map_from_arrays(F.lit(list(stored)), F.lit([n for _, n in stored.values()]))
+    n_null = _load(warehouse, {name: dumps[name] for name in names}, max_bad, in_parts)
+    null_cells = F.map_from_arrays(F.lit(list(n_null)), F.lit(list(n_null.values())))
+    primary_keys = warehouse.flat_modeled.table("primary_key_audit")
     return primary_keys.where(F.col("table_name").isin(names)).select(
         "table_name",
         "n_rows",
@@ -67,3 +101,46 @@ def build_flat_catalog(
         "is_key",
         null_cells[F.col("table_name")].cast("long").alias("n_null_cells"),
     )
+
+
+def reload_dump(
+    warehouse: Warehouse,
+    table: str,
+    files: Paths,
+    max_bad: int = DUMP_BUDGET,
+    in_parts: bool = False,
+) -> DataFrame:
+    """Replace one table of a built catalogue from its dump files, whatever they are called.
+
+    The build's rules apply. No other dump is read, other tables keep their load reports and
+    malformed lines, and only the audits that involve this table are taken again. Everything goes
+    live together, so a failed reload changes nothing. Returns :func:`catalog_status`.
+    """
+    if table not in FLAT_TABLES:
+        raise CatalogError(f"The flat catalogue has no table {table}.")
+    _load(warehouse, {table: files}, max_bad, in_parts)
+    return catalog_status(warehouse)
+
+
+def catalog_status(warehouse: Warehouse) -> DataFrame:
+    """The state of every flat table, from the stored load reports and audits alone.
+
+    Gives its rows and distinct ids, its dump's malformed lines and refused files, its dangling
+    references and, for a code list that some table refers to, its unused codes.
+    """
+    audit = warehouse.flat_modeled.table
+    keys, links = audit("primary_key_audit"), audit("foreign_key_audit")
+    codes = audit("unused_code_audit").select("list_name", "code").distinct()
+    files = warehouse.flat_staging.table("load_report").withColumnRenamed("feed", "table_name")
+    figures = union_by_name(
+        [
+            keys.selectExpr("table_name", "n_rows", "n_distinct AS n_ids"),
+            files.selectExpr("table_name", "n_malformed", "int(NOT accepted) AS n_refused"),
+            links.selectExpr("child_table AS table_name", "n_orphans"),
+            codes.selectExpr("list_name AS table_name", "1 AS n_unused"),
+        ]
+    )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures.columns[1:])
+    is_checked = F.col("table_name").isin([link.parent for link in audits.CODE_LINKS])
+    status = figures.groupBy("table_name").agg(*totals)
+    return status.withColumn("n_unused", F.when(is_checked, F.col("n_unused")))

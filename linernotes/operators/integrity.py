@@ -6,7 +6,6 @@ hot key costs one shuffled row per task. However many checks are asked for, a ta
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from linernotes.functions.bits import word_bit, word_number
-from linernotes.operators.sets import has_null, literal_rows, stack, union_all
+from linernotes.operators.sets import has_null, literal_rows, stack, union_all, union_by_name
 
 
 class ForeignKey(NamedTuple):
@@ -90,10 +89,7 @@ def audit_key(rows: DataFrame, *key: str) -> DataFrame:
 
 def audit_keys(candidates: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """:func:`audit_key` for many candidates at once; each frame holds only its key columns."""
-    values = reduce(
-        lambda stacked, more: stacked.unionByName(more, allowMissingColumns=True),
-        (_key_values(rows, number) for number, rows in enumerate(candidates.values())),
-    )
+    values = union_by_name(_key_values(rows, n) for n, rows in enumerate(candidates.values()))
     number = F.col("candidate_no")
     name = F.lit(list(candidates))[number].alias(label)
     is_composite = F.lit([len(rows.columns) > 1 for rows in candidates.values()])[number]
@@ -145,3 +141,10 @@ def unused_parent_values(tables: Mapping[str, DataFrame], links: Sequence[Foreig
     """``(parent, value)`` for every parent value that no child row of its link holds."""
     unused = _value_usage(tables, links).where((F.col("n_children") == 0) & F.isnotnull("value"))
     return unused.select(_of_link(links, "parent").alias("parent"), "value")
+
+
+def dangling_values(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
+    """``(table_name, column_name, value)`` for each distinct value that has no parent."""
+    dangling = _value_usage(tables, links).where(~F.col("in_parent") & F.isnotnull("value"))
+    table, column = _of_link(links, "child"), _of_link(links, "column")
+    return dangling.select(table.alias("table_name"), column.alias("column_name"), "value")

@@ -1,7 +1,7 @@
 """Combine and compare sets of rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, frames)
 
 
+def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """:func:`union_all` with a first column, ``tag``, that says where each row came from."""
     return union_all(tag_rows(rows, **{tag: name}) for name, rows in frames.items())
@@ -50,3 +55,17 @@ def classify_overlap(
         .agg(label.otherwise(right_only).alias(label_column))
         .drop("_apart")
     )
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that only one state has, with ``change``: ``added`` or ``removed``.
+
+    Here null equals null. Both directions come from a single aggregation.
+    """
+    is_new = F.col("_is_new")
+    return (
+        union_all([tag_rows(before, _is_new=False), tag_rows(after, _is_new=True)])
+        .groupBy(*before.columns)
+        .agg(F.when(F.every(is_new), "added").when(F.every(~is_new), "removed").alias("change"))
+        .dropna(subset="change")
+    )

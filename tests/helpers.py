@@ -1,14 +1,19 @@
 """Small tools that the tests share."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.storage.filesystem import child_names
+from linernotes.storage.warehouse import Layer
+
 # Plans small data the way a cluster plans large data: nothing is broadcast unasked, partitions are
 # not merged, and one counts as skewed as soon as it stands out.
 LIKE_A_CLUSTER = {
@@ -71,3 +76,24 @@ def largest_task_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task makes."""
     sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def contents(layer: Layer) -> dict[str, Counter]:
+    """The rows of every live table of a layer."""
+    names = filter(layer.has_table, child_names(layer.spark, layer.folder))
+    return {name: Counter(map(repr, layer.table(name).collect())) for name in names}
+
+
+@contextmanager
+def stopped_before_writing(table: str) -> Iterator[None]:
+    """Stop the job in the ``with`` block when it is about to store a table."""
+    replace = Layer.replace
+
+    def replace_or_stop(layer, name, *arguments):
+        if name == table:
+            raise InterruptedError(name)
+        return replace(layer, name, *arguments)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Layer, "replace", replace_or_stop)
+        yield

@@ -102,6 +102,10 @@ def _dump_lines(rng: random.Random, feed: str) -> list[str]:
     return [*good, good[0], " " + good[1], *spoiled]
 
 
+def dump_line(table: str, row: dict) -> str:
+    return "\t".join(str(row.get(name, "\\N")) for name in flat.FLAT_TABLES[table].columns) + "\n"
+
+
 def as_json(document: dict) -> str:
     def respelled(value):
         if isinstance(value, dict):
