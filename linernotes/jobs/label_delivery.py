@@ -9,44 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.catalog.modeling import label_table, trusted
-from linernotes.operators.versions import latest_per_key
-from linernotes.sources.json_documents import document_parser
-from linernotes.sources.lines import parse_once, records
+from linernotes.catalog.revisions import latest_documents
+from linernotes.jobs.loading import receive_delivery
 from linernotes.storage.warehouse import Warehouse
 
 
-def _latest_documents(labels: DataFrame) -> DataFrame:
-    """Each id's last document, whatever its quality."""
-    keyed = labels.withColumn("label_id", F.col("id.val"))
-    return latest_per_key(keyed.dropna(subset="label_id"), ["label_id"], ["doc_no"])
-
-
 def store_current_labels(warehouse: Warehouse, staged_labels: DataFrame) -> DataFrame:
     """Start ``label_current`` afresh from the staged documents."""
     modeled = warehouse.nested_modeled
     ids = staged_labels.select(F.col("id.val").alias("label_id")).dropna().distinct()
     modeled.replace("label_staged_ids", ids)
-    current = label_table(trusted(_latest_documents(staged_labels.drop("sublabels", "urls"))))
+    current = label_table(trusted(latest_documents(staged_labels.drop("sublabels", "urls"))))
     return modeled.replace("label_current", current.withColumn("origin", F.lit("staged")))
 
 
-def receive_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The last delivered document of each id. Malformed lines are kept aside."""
-    parsed = parse_once(lines, document_parser("label"))
-    malformed = parsed.where(~F.col("well_formed")).select(*lines.columns)
-    warehouse.nested_staging.replace("malformed_delivery_lines", malformed)
-    return _latest_documents(records(parsed, "file_name", F.col("line_id").alias("doc_no")))
-
-
-def revised_documents(staged_labels: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The staged documents, with the delivered ones in place of all that have their ids."""
-    last_no = staged_labels.agg(F.coalesce(F.max("doc_no"), F.lit(0))).scalar()
-    newer = delivered.withColumn("doc_no", last_no + 1 + F.col("doc_no")).drop("label_id")
-    is_revised = F.col("id.val") == F.col("label_id")
-    untouched = staged_labels.join(delivered.select("label_id"), is_revised, "left_anti")
-    return untouched.unionByName(newer)
-
-
 def update_current_labels(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Apply received documents to ``label_current``.
 
@@ -60,10 +36,12 @@ def update_current_labels(warehouse: Warehouse, delivered: DataFrame) -> DataFra
         .join(revised, "label_id", "left")
         .fillna("inserted", ["origin"])
     )
-    untouched = modeled.table("label_current").join(delivered, "label_id", "left_anti")
+    delivered_ids = delivered.select(F.col("id.val").alias("label_id"))
+    untouched = modeled.table("label_current").join(delivered_ids, "label_id", "left_anti")
     return modeled.replace("label_current", untouched.unionByName(upserts))
 
 
 def merge_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Apply delivered JSON lines to ``label_current``; of several for one id, the last counts."""
-    return update_current_labels(warehouse, receive_delivery(warehouse, lines))
+    delivered = receive_delivery({"label_json": lines}, warehouse.nested_staging)
+    return update_current_labels(warehouse, delivered["label"])

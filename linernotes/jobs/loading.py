@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.catalog.modeling import trusted
+from linernotes.catalog.revisions import latest_documents
 from linernotes.concurrency import run_for_each
 from linernotes.operators.sets import literal_rows, stack, union_all
 from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET, enforce_bad_record_budget
+from linernotes.sources.deliveries import FEEDS, Delivery, feed_parser
 from linernotes.sources.dumps import DetectedField, apply_layout, detect_layout, parse_dump
 from linernotes.sources.json_documents import document_parser
 from linernotes.sources.lines import Paths, parse_files_once, parse_once, records
+from linernotes.storage.scratch import materialize
 from linernotes.storage.warehouse import Layer
 
 
@@ -72,6 +75,26 @@ def load_document_files(
     return _stage(run_for_each(staging.spark, files, parse), staging, max_bad, _documents)
 
 
+def receive_delivery(delivery: Delivery, staging: Layer) -> dict[str, DataFrame]:
+    """By kind, the last delivered document of each id, whatever its quality.
+
+    There is no budget: every malformed line goes to ``malformed_delivery_lines``.
+    """
+    spark = staging.spark
+    parsed = run_for_each(spark, delivery, lambda f: parse_once(delivery[f], feed_parser(f)))
+    malformed = {
+        feed: lines.where("NOT well_formed").select("file_name", "line_id", "raw_line")
+        for feed, lines in parsed.items()
+    }
+    staging.replace("malformed_delivery_lines", stack(malformed, "feed"))
+
+    def winners(kind: str) -> DataFrame:
+        documents = union_all(_documents(parsed[feed]) for feed in parsed if FEEDS[feed] == kind)
+        return materialize(latest_documents(documents))
+
+    return run_for_each(spark, sorted({FEEDS[feed] for feed in delivery}), winners)
+
+
 def store_trusted(documents: Mapping[str, DataFrame], staging: Layer) -> dict[str, DataFrame]:
     """Replace ``<kind>_clean`` with the documents that are not discredited, nesting intact."""
     stored = staging.replace_all({f"{kind}_clean": trusted(documents[kind]) for kind in documents})

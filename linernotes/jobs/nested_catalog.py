@@ -6,16 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.catalog.audits import nested_foreign_keys, nested_primary_keys
+from linernotes.catalog.audits import nested_build_keys, nested_foreign_keys, nested_primary_keys
 from linernotes.catalog.modeling import MODELED_TABLES, label_table, sublabel_table
+from linernotes.catalog.revisions import revised_documents
 from linernotes.concurrency import run_together
 from linernotes.errors import KeyViolationError
 from linernotes.jobs import label_delivery
 from linernotes.jobs.label_repair import audit_repair, repair_labels
-from linernotes.jobs.loading import load_document_files, store_trusted
+from linernotes.jobs.loading import load_document_files, receive_delivery, store_trusted
 from linernotes.jobs.storing import store_checked
-from linernotes.operators.integrity import audit_keys
+from linernotes.operators.integrity import audit_key, audit_keys
 from linernotes.sources.budget import JSON_BUDGET
+from linernotes.sources.deliveries import Delivery
 from linernotes.sources.lines import Paths
 from linernotes.storage.warehouse import Layer, Warehouse
 
@@ -31,12 +33,8 @@ _UNNESTED_TABLES = {
 }
 
 
-def _require_generated_keys(tables: Mapping[str, DataFrame]) -> None:
-    """Fail if a ``uuid`` repeats. Called before storing, so the previous tables stay live."""
-    keys = {name: rows.select("uuid") for name, rows in tables.items() if "uuid" in rows.columns}
-    broken = sorted(row.table_name for row in audit_keys(keys).collect() if not row.is_key)
-    if broken:
-        raise KeyViolationError(f"Keys of {', '.join(broken)} repeat, so doc_no repeats too.")
+def _repeated_keys(*tables: str) -> KeyViolationError:
+    return KeyViolationError(f"Keys of {', '.join(sorted(tables))} repeat, so doc_no repeats too.")
 
 
 def model_table(modeled: Layer, name: str, documents: DataFrame) -> DataFrame:
@@ -45,43 +43,50 @@ def model_table(modeled: Layer, name: str, documents: DataFrame) -> DataFrame:
     rows = table.build(documents)
     if table.key != "uuid":
         return store_checked(modeled, name, rows, table.key).rows
-    _require_generated_keys({name: rows})
+    if not audit_key(rows, "uuid").first().is_key:
+        raise _repeated_keys(name)
     return modeled.replace(name, rows)
 
 
-def _store_and_repair_labels(modeled: Layer, labels: DataFrame) -> dict[str, DataFrame]:
-    label = modeled.replace("label", label_table(labels))
-    return {"label": label, "label_final": repair_labels(modeled, label)}
+def _store_and_repair_labels(modeled: Layer, labels: DataFrame) -> None:
+    repair_labels(modeled, modeled.replace("label", label_table(labels)))
 
 
-def _store_audits(modeled: Layer, tables: dict[str, DataFrame], labels: DataFrame) -> None:
+def _audit(modeled: Layer, tables: dict[str, DataFrame], labels: DataFrame) -> None:
+    """Store the audits of the written tables. Only a generated key that repeats is an error."""
     open_table = (tables | {"sublabel": sublabel_table(labels)}).get
-    run_together(
+    keys, *_ = run_together(
         modeled.spark,
+        lambda: modeled.replace("key_audit", nested_build_keys(open_table)),
         lambda: modeled.replace("primary_key_audit", nested_primary_keys(open_table)),
         lambda: modeled.replace("foreign_key_audit", nested_foreign_keys(open_table)),
         partial(audit_repair, modeled, tables["label_final"], tables["label_url"]),
     )
+    if broken := keys.where("column_name = 'uuid' AND NOT passed").collect():
+        raise _repeated_keys(*(row.table_name for row in broken))
 
 
-def _remodel(warehouse: Warehouse, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace all that derives from the staged labels, and artists if given; gives every table."""
-    modeled = warehouse.nested_modeled.listed()
-    documents = store_trusted(staged, warehouse.nested_staging)
+def _remodel(draft: Warehouse, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write and audit all that derives from the given kinds of documents; gives every table."""
+    modeled = draft.nested_modeled.listed()
+    documents = store_trusted(staged, draft.nested_staging)
     models = {name: MODELED_TABLES[name] for name in _UNNESTED_TABLES}
     changed = {name: m.build(documents[m.kind]) for name, m in models.items() if m.kind in staged}
-    unchanged = {name: modeled.table(name) for name in models if name not in changed}
-    _require_generated_keys(changed)
-    labels, others = run_together(
-        warehouse.spark,
-        partial(_store_and_repair_labels, modeled, documents["label"]),
-        partial(modeled.replace_all, changed),
-    )
-    tables = unchanged | others | labels
-    _store_audits(modeled, tables, documents["label"])
+    steps = [partial(modeled.replace_all, changed)]
+    if "label" in staged:
+        steps.append(partial(_store_and_repair_labels, modeled, documents["label"]))
+    run_together(draft.spark, *steps)
+    tables = {name: modeled.table(name) for name in (*models, "label", "label_final")}
+    _audit(modeled, tables, draft.nested_staging.table("label_clean"))
     return tables
 
 
+def _start_afresh(draft: Warehouse, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    if draft.nested_modeled.has_table("label_current"):
+        label_delivery.store_current_labels(draft, staged["label"])
+    return _remodel(draft, staged)
+
+
 def build_nested_catalog(
     warehouse: Warehouse,
     artist_files: Paths,
@@ -92,28 +97,45 @@ def build_nested_catalog(
     """Load, filter, model, repair and audit the documents, replacing the earlier catalogue.
 
     JSON is parsed into Parquet first, so that each table reads only the leaves it needs. Each file
-    has its own budget, or with ``in_parts`` each folder of files. A step starts only when those it
-    reads have succeeded. Returns ``(table_name, n_rows, n_ids)``.
+    has its own budget, or with ``in_parts`` each folder of files. No table goes live before all are
+    written and audited into ``key_audit``; a ``uuid`` that repeats stops the build, and other
+    findings are only reported. Returns ``(table_name, n_rows, n_ids)``.
     """
     files = {"artist": artist_files, "label": label_files}
-    staged = load_document_files(files, warehouse.nested_staging.listed(), max_bad, in_parts).tables
-    if warehouse.nested_modeled.has_table("label_current"):
-        label_delivery.store_current_labels(warehouse, staged["label"])
-    tables = _remodel(warehouse, staged)
+    with warehouse.draft() as draft:
+        load = load_document_files(files, draft.nested_staging.listed(), max_bad, in_parts)
+        tables = _start_afresh(draft, load.tables)
     ids = {name: tables[name].select(_UNNESTED_TABLES.get(name, "label_id")) for name in tables}
     return audit_keys(ids).select("table_name", "n_rows", F.col("n_distinct").alias("n_ids"))
 
 
-def merge_into_catalog(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Apply a delivery of label JSON lines to a built catalogue, and return ``label_current``.
+def build_from_documents(warehouse: Warehouse, documents: Mapping[str, DataFrame]) -> None:
+    """:func:`build_nested_catalog` from ``artist`` and ``label`` documents that are parsed."""
+    with warehouse.draft() as draft:
+        _start_afresh(draft, draft.nested_staging.replace_all(documents))
+
 
-    The delivered documents take the place of the staged ones with their ids, and every label table
-    is made anew from those, so views and plans show the change. A stopped merge can be run again.
+def apply_delivery(warehouse: Warehouse, delivery: Delivery) -> None:
+    """Insert, revise and remove the artists and labels of a built catalogue as a delivery says.
+
+    An id's last delivered document takes the place of all staged ones, and removes the id if it is
+    discredited. The tables of each delivered kind are made anew, label parents are repaired again,
+    and all go live together. Applying the same delivery once more changes nothing.
     """
-    staging = warehouse.nested_staging
+    if not delivery:
+        return
+    with warehouse.draft() as draft:
+        staging = draft.nested_staging
+        latest = receive_delivery(delivery, staging)
+        revised = {kind: revised_documents(staging.table(kind), latest[kind]) for kind in latest}
+        _remodel(draft, staging.replace_all(revised))
+        if "label" in latest and draft.nested_modeled.has_table("label_current"):
+            label_delivery.update_current_labels(draft, latest["label"])
+
+
+def merge_into_catalog(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """:func:`apply_delivery` for label JSON lines; returns ``label_current`` with their origins."""
     if not warehouse.nested_modeled.has_table("label_current"):
-        label_delivery.store_current_labels(warehouse, staging.table("label"))
-    delivered = label_delivery.receive_delivery(warehouse, lines)
-    revised = label_delivery.revised_documents(staging.table("label"), delivered)
-    _remodel(warehouse, {"label": staging.replace("label", revised)})
-    return label_delivery.update_current_labels(warehouse, delivered)
+        label_delivery.store_current_labels(warehouse, warehouse.nested_staging.table("label"))
+    apply_delivery(warehouse, {"label_json": lines})
+    return warehouse.nested_modeled.table("label_current")

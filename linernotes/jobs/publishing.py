@@ -34,23 +34,28 @@ def _count_categories(rows: DataFrame, column: str, categories: tuple[str, ...])
     return rows.agg(*counts, F.count("*").alias("Total")).unpivot([], None, "category", "n_rows")
 
 
-def publish_overlap(warehouse: Warehouse) -> DataFrame:
-    """Publish the three views that compare the built catalogues, and count their categories."""
+def publish_comparisons(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish the three views that compare the built catalogues; gives their rows by name."""
     flat, nested = warehouse.flat_modeled, warehouse.nested_modeled
-    artists, labels = views.classified_artists(), views.classified_labels()
-    urls = views.shared_urls(shuffle_partitions(warehouse.spark))
-    artist_rows = publish(warehouse, artists, flat=(flat, "artist"), nested=(nested, "artist"))
-    label_rows = publish(warehouse, labels, flat=(flat, "label"), nested=(nested, "label_final"))
-    url_rows = publish(
-        warehouse,
-        urls,
-        url=(flat, "url"),
-        artist_url=(nested, "artist_url"),
-        label_url=(nested, "label_url"),
-    )
-    counts = {
-        artists.name: _count_categories(artist_rows, "domain", views.overlap_classes("Artists")),
-        labels.name: _count_categories(label_rows, "domain", views.overlap_classes("Labels")),
-        urls.name: _count_categories(url_rows, "url_type", views.URL_TYPES),
+    comparisons = {
+        views.classified_artists(): {"flat": (flat, "artist"), "nested": (nested, "artist")},
+        views.classified_labels(): {"flat": (flat, "label"), "nested": (nested, "label_final")},
+        views.shared_urls(shuffle_partitions(warehouse.spark)): {
+            "url": (flat, "url"),
+            "artist_url": (nested, "artist_url"),
+            "label_url": (nested, "label_url"),
+        },
+    }
+    return {view.name: publish(warehouse, view, **inputs) for view, inputs in comparisons.items()}
+
+
+def publish_overlap(warehouse: Warehouse) -> DataFrame:
+    """:func:`publish_comparisons`, and count the categories of each view."""
+    categories = {
+        "v_classified_artists": ("domain", views.overlap_classes("Artists")),
+        "v_classified_labels": ("domain", views.overlap_classes("Labels")),
+        "v_shared_urls": ("url_type", views.URL_TYPES),
     }
+    shown = publish_comparisons(warehouse)
+    counts = {name: _count_categories(rows, *categories[name]) for name, rows in shown.items()}
     return stack(counts, "view_name")

@@ -74,16 +74,30 @@ def convert_nested_xml(spark: SparkSession, data_dir: str, out: str | None = Non
     return union_all(conversion_report(outcomes[kind], kind) for kind in outcomes)
 
 
+def _build_nested(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    spark = warehouse.spark
+    files = run_for_each(spark, ["artist_json", "label_json"], open_inputs(spark, data_dir).files)
+    return nested_catalog.build_nested_catalog(warehouse, *files.values(), in_parts=True)
+
+
 def build_nested_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build the nested catalogue from the archived JSON files, and count each table's rows and ids.
 
     Stages the documents, leaves out the discredited ones, stores seven relational tables and
     repairs the labels' parents into an eighth, ``label_final``.
     """
-    files = run_for_each(spark, ["artist_json", "label_json"], open_inputs(spark, data_dir).files)
-    return nested_catalog.build_nested_catalog(
-        Warehouse(spark, out), files["artist_json"], files["label_json"], in_parts=True
-    )
+    return _build_nested(Warehouse(spark, out), data_dir)
+
+
+def audit_nested_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build the nested catalogue, and show the stored audit of its eight keys and five links.
+
+    The build takes it on the written tables before any goes live. A generated ``uuid`` that repeats
+    is a fault of the build and stops it; the other findings are faults of the delivered documents.
+    """
+    warehouse = Warehouse(spark, out)
+    _build_nested(warehouse, data_dir)
+    return warehouse.nested_modeled.table("key_audit")
 
 
 def read_work_dump(spark: SparkSession, data_dir: str) -> DataFrame:
