@@ -9,6 +9,7 @@ from linernotes.catalog import reconciliation, views
 from linernotes.catalog.hierarchy import repaired_label_names
 from linernotes.catalog.modeling import band_members
 from linernotes.concurrency import run_together
+from linernotes.jobs import unified_artists
 from linernotes.jobs.label_repair import repair_labels
 from linernotes.jobs.publishing import publish_overlap
 from linernotes.operators.sets import classify_overlap
@@ -35,6 +36,18 @@ def reconcile_catalogs(spark: SparkSession, data_dir: str, out: str | None = Non
     return publish_overlap(warehouse)
 
 
+def build_unified_artists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store one table with every artist of both catalogues once, and what each knows of them.
+
+    A flat and a nested artist share a row only if each is the other's sole namesake, since a wrong
+    merge is harder to undo than a missed one. ``status`` marks the ambiguous ones for review.
+    """
+    data = open_inputs(spark, data_dir)
+    flat = (data.typed(name) for name in ("artist", "area", "recording"))
+    documents = data.documents("artist")
+    return unified_artists.build_unified_artists(Warehouse(spark, out), *flat, documents)
+
+
 def shared_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested person and band names that the flat catalogue has as a name or sort name."""
     data = open_inputs(spark, data_dir)
