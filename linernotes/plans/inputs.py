@@ -10,7 +10,7 @@ from linernotes.catalog import modeling
 from linernotes.errors import TableNotFoundError
 from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.sources.lines import unpack_files
-from linernotes.sources.staged import StagedData
+from linernotes.sources.staged import StagedData, typed_with
 from linernotes.storage import filesystem
 from linernotes.storage.scratch import scratch_path
 from linernotes.storage.warehouse import CATALOG_LAYERS, Warehouse
@@ -57,6 +57,11 @@ class WarehouseInputs(Inputs):
     def typed(self, table: str) -> DataFrame:
         return self.warehouse.flat_modeled.table(table)
 
+    def versions(self, entity: str) -> DataFrame:
+        # Staging keeps no line order, so here the time of the last update decides for all entities.
+        timed = self.raw(entity).withColumn("last_up", F.col("last_up").try_cast("timestamp_ntz"))
+        return typed_with(timed, entity, "last_up")
+
     def documents(self, kind: str) -> DataFrame:
         return self.warehouse.nested_staging.table(kind).drop("file_name")
 

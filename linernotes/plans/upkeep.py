@@ -1,23 +1,63 @@
-"""Plans for everyday work on a warehouse: extracts, rewrites, snapshots and single views."""
+"""Plans for everyday work on a warehouse: refreshes, repairs, extracts and snapshots."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes.catalog import enrichment, views
+from linernotes.catalog.revisions import latest_documents
+from linernotes.concurrency import run_together
+from linernotes.jobs.key_repair import repair_keys
+from linernotes.jobs.nested_catalog import build_from_documents
 from linernotes.jobs.publishing import publish
+from linernotes.jobs.refreshing import refresh_catalog
 from linernotes.operators.cleaning import cleaning_stages
 from linernotes.operators.integrity import audit_row_counts
 from linernotes.operators.sets import stack
 from linernotes.plans.inputs import open_inputs
-from linernotes.schemas.flat import ALBUM_GROUP_TYPE, ENTITIES
+from linernotes.schemas.flat import ALBUM_GROUP_TYPE, CODE_LISTS, ENTITIES
 from linernotes.schemas.nested import DOCUMENTS
+from linernotes.sources.deliveries import FEEDS
 from linernotes.storage.snapshots import snapshot_stages
 from linernotes.storage.warehouse import Warehouse
 
 _GAZETTEER = "place_id long, place_name string, latitude double, longitude double, begin_date date"
 
 
+def refresh_nested_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the catalogues, apply the JSON and XML delivery, and list what the views gain and lose.
+
+    Each id has one document, whatever its quality: first its last staged one, then its last
+    delivered one. The views are those of ``reconcile_catalogs``, so this shows whether a delivery
+    brought the catalogues closer.
+    """
+    data, warehouse = open_inputs(spark, data_dir), Warehouse(spark, out)
+    delivery = {feed: data.lines(feed) for feed in FEEDS}
+    flat = {name: data.typed(name) for name in ("artist", "label", "url")}
+    documents = {kind: latest_documents(data.documents(kind)) for kind in DOCUMENTS}
+    run_together(
+        spark,
+        partial(warehouse.flat_modeled.replace_all, flat),
+        partial(build_from_documents, warehouse, documents),
+    )
+    return refresh_catalog(warehouse, delivery)
+
+
+def repair_flat_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the flat entities with one row per id and no dangling reference, and log the repairs.
+
+    Overlapping loads repeat ids, which multiplies the rows of a join, and lost parents make a join
+    lose rows. An id keeps its last updated row, or its last line if it comes from an archived dump,
+    and a reference without a parent becomes null. The unrepaired tables stay as they are.
+    """
+    data = open_inputs(spark, data_dir)
+    entities = {name: data.versions(name) for name in ENTITIES}
+    code_lists = {name: data.typed(name) for name in CODE_LISTS}
+    return repair_keys(Warehouse(spark, out), entities, code_lists)
+
+
 def stage_documents(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Create the nested staging layer if it is missing, copy the documents there and count them."""
     data, staging = open_inputs(spark, data_dir), Warehouse(spark, out).nested_staging.listed()

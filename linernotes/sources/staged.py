@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from linernotes.operators.cleaning import clean
 from linernotes.schemas import nested
 from linernotes.schemas.flat import CODE_LISTS, ENTITIES, FLAT_TABLES
-from linernotes.sources.dumps import dump_rows
+from linernotes.sources.dumps import dump_rows, parse_dump
+from linernotes.sources.lines import records
 
 # Two flat entities exist only as dump lines in the archive; the others have a table.
 ARCHIVED_DUMPS = ("event", "work")
@@ -34,6 +35,11 @@ TABLE_SCHEMAS = {
 }
 
 
+def typed_with(staged: DataFrame, entity: str, column: str) -> DataFrame:
+    """The cleaned rows of an entity, with one staged column that the model leaves out."""
+    return clean(staged, ENTITIES[entity].modeled_schema.add(staged.schema[column]))
+
+
 @dataclass(frozen=True)
 class StagedData:
     """Both catalogues as they lie in ``folder``."""
@@ -63,6 +69,13 @@ class StagedData:
         """The cleaned rows of a flat entity or code list. Only the columns used are computed."""
         return clean(self.raw(table), FLAT_TABLES[table].modeled_schema)
 
+    def versions(self, entity: str) -> DataFrame:
+        """The cleaned rows of an entity with ``last_up``, or with ``line_id`` if it is archived."""
+        if entity in ARCHIVED_DUMPS:
+            parsed = parse_dump(self.lines(entity), ENTITIES[entity])
+            return typed_with(records(parsed, "line_id"), entity, "line_id")
+        return typed_with(self.raw(entity), entity, "last_up")
+
     def documents(self, kind: str) -> DataFrame:
         """All nested ``artist`` or ``label`` documents, whatever their quality."""
         return self._read(f"nested_{kind}")

@@ -58,5 +58,6 @@ def test_only_open_results_lack_plain_sql():
         "read_event_dump_inferred",
         "read_label_xml",
         "recover_release_groups",
+        "refresh_nested_catalog",
         "trial_clean_area",
     }
