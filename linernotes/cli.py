@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.errors import CatalogError
 from linernotes.jobs import publishing
-from linernotes.jobs.flat_catalog import build_flat_catalog
+from linernotes.jobs.flat_catalog import build_flat_catalog, catalog_status, reload_dump
 from linernotes.jobs.nested_catalog import build_nested_catalog, merge_into_catalog
+from linernotes.jobs.refreshing import refresh_catalog
 from linernotes.jobs.xml_conversion import convert_xml
 from linernotes.plans.registry import Plan, all_plans, topic_of
 from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.session import build_session
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET
+from linernotes.sources.deliveries import read_delivery
 from linernotes.sources.lines import read_lines_in_order
 from linernotes.sources.xml_documents import read_xml_records
 from linernotes.storage.warehouse import Warehouse
@@ -41,12 +43,32 @@ def _build_flat(spark: SparkSession, args: Arguments) -> DataFrame:
     return build_flat_catalog(warehouse, args.dump_dir, args.max_bad, args.only, args.in_parts)
 
 
+def _reload_flat(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace one table of a built flat catalogue from its dump files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return reload_dump(warehouse, args.table, args.files, args.max_bad, args.in_parts)
+
+
+def _flat_status(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Sum up the stored load reports and audits of each flat table."""
+    return catalog_status(Warehouse(spark, args.warehouse))
+
+
 def _build_nested(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the nested catalogue from JSON files."""
     warehouse = Warehouse(spark, args.warehouse)
     return build_nested_catalog(warehouse, args.artists, args.labels, args.max_bad, args.in_parts)
 
 
+def _refresh_nested(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply JSON and XML files to the nested catalogue, and list the changes in the views."""
+    files = {"artist": args.artists, "label": args.labels}
+    if not any(files.values()):
+        raise CatalogError("Name the delivered files with --artists, --labels or both.")
+    delivery = read_delivery(spark, {kind: paths for kind, paths in files.items() if paths})
+    return refresh_catalog(Warehouse(spark, args.warehouse), delivery)
+
+
 def _convert_xml(spark: SparkSession, args: Arguments) -> DataFrame:
     """Convert XML files to JSON files that build-nested can load."""
     outcomes = convert_xml(read_xml_records(spark, args.files, args.kind), args.kind, args.to)
@@ -119,7 +141,16 @@ def _parser() -> argparse.ArgumentParser:
     nested.add_argument("--artists", nargs="+", required=True)
     nested.add_argument("--labels", nargs="+", required=True)
 
-    for build, budget in ((flat, DUMP_BUDGET), (nested, JSON_BUDGET)):
+    reload = add("reload-flat", _reload_flat)
+    reload.add_argument("table", choices=FLAT_TABLES, metavar="table")
+    reload.add_argument("files", nargs="+")
+    add("flat-status", _flat_status)
+
+    refresh = add("refresh-nested", _refresh_nested)
+    refresh.add_argument("--artists", nargs="+")
+    refresh.add_argument("--labels", nargs="+")
+
+    for build, budget in ((flat, DUMP_BUDGET), (reload, DUMP_BUDGET), (nested, JSON_BUDGET)):
         build.add_argument("--max-bad", type=int, default=budget, help="malformed lines per file")
         build.add_argument("--in-parts", action="store_true", help="take each folder as one file")
 

@@ -10,6 +10,7 @@ from linernotes.jobs.publishing import publish
 from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.storage.warehouse import Warehouse
 from tests.helpers import bag
+from tests.made_up_data import dump_line
 
 DUMP_ROWS = {
     "area": [{"area_id": 5, "area_name": "Harbour Town", "area_type": 3, "ended": "f"}],
@@ -29,10 +30,6 @@ ARTIST_XML = (
 )
 
 
-def dump_line(table, row):
-    return "\t".join(str(row.get(column, "\\N")) for column in FLAT_TABLES[table].columns) + "\n"
-
-
 def label_line(label_id, name, **more):
     return json.dumps({"id": {"Val": label_id}, "name": {"Val": name}, **more}) + "\n"
 
@@ -192,6 +189,27 @@ def test_a_stream_links_arriving_urls_to_the_built_catalogue(spark, run, built,
         assert links.collect() == [("https://ada.example/", 11, 7, "Artist")]
 
 
+def test_a_dump_of_any_name_is_reloaded_and_shows_in_the_status(run, built, tmp_path):
+    (tmp_path / "concerts.txt").write_text(dump_line("event", {"event_id": 1, "event_type": 4}))
+    status = run("reload-flat", "event", tmp_path / "concerts.txt", "--warehouse", built)
+    assert ("event", 1, 1, 0, 0, 1, None) in status.collect()
+    assert bag(run("flat-status", "--warehouse", built)) == bag(status)
+
+
+def test_keys_are_repaired_and_artists_unified_in_a_built_warehouse(run, built):
+    log = run("run", "repair_flat_keys", built, f"out={built}")
+    assert bag([("recording", 1, 1, None, ""), ("artist", 3, 0, None, "area_id")]) <= bag(log)
+    unified = run("run", "build_unified_artists", built, f"out={built}")
+    assert bag(unified.select("flat_id", "nested_id")) == bag([(2, 7), (3, None)])
+
+
+def test_json_and_xml_files_refresh_the_views_in_file_order(run, built, tmp_path):
+    (tmp_path / "day-1.json").write_text(label_line(20, "Early") + label_line(21, "Only"))
+    (tmp_path / "day-2.xml").write_text("<label><id>20</id><name>Dusk</name></label>\n")
+    changes = run("refresh-nested", "--labels", tmp_path, "--warehouse", built)
+    assert bag(changes.select("change", "value")) == bag([("added", "Dusk"), ("added", "Only")])
+
+
 def test_plans_are_listed_and_wrong_calls_are_refused(capsys):
     assert main(["plans"]) == 0
     assert "top_start_cities" in capsys.readouterr().out
