@@ -15,14 +15,13 @@ from linernotes.errors import CatalogError
 from linernotes.jobs import publishing
 from linernotes.jobs.flat_catalog import build_flat_catalog, catalog_status, reload_dump
 from linernotes.jobs.nested_catalog import build_nested_catalog, merge_into_catalog
-from linernotes.jobs.refreshing import refresh_catalog
+from linernotes.jobs.refreshing import refresh_from_files
 from linernotes.jobs.xml_conversion import convert_xml
 from linernotes.plans.registry import Plan, all_plans, topic_of
 from linernotes.schemas.flat import FLAT_TABLES
 from linernotes.schemas.nested import DOCUMENTS
 from linernotes.session import build_session
 from linernotes.sources.budget import DUMP_BUDGET, JSON_BUDGET
-from linernotes.sources.deliveries import read_delivery
 from linernotes.sources.lines import read_lines_in_order
 from linernotes.sources.xml_documents import read_xml_records
 from linernotes.storage.warehouse import Warehouse
@@ -62,11 +61,7 @@ def _build_nested(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _refresh_nested(spark: SparkSession, args: Arguments) -> DataFrame:
     """Apply JSON and XML files to the nested catalogue, and list the changes in the views."""
-    files = {"artist": args.artists, "label": args.labels}
-    if not any(files.values()):
-        raise CatalogError("Name the delivered files with --artists, --labels or both.")
-    delivery = read_delivery(spark, {kind: paths for kind, paths in files.items() if paths})
-    return refresh_catalog(Warehouse(spark, args.warehouse), delivery)
+    return refresh_from_files(Warehouse(spark, args.warehouse), args.artists, args.labels)
 
 
 def _convert_xml(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -147,8 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     add("flat-status", _flat_status)
 
     refresh = add("refresh-nested", _refresh_nested)
-    refresh.add_argument("--artists", nargs="+")
-    refresh.add_argument("--labels", nargs="+")
+    refresh.add_argument("--artists", nargs="+", default=())
+    refresh.add_argument("--labels", nargs="+", default=())
 
     for build, budget in ((flat, DUMP_BUDGET), (reload, DUMP_BUDGET), (nested, JSON_BUDGET)):
         build.add_argument("--max-bad", type=int, default=budget, help="malformed lines per file")

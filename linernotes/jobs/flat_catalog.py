@@ -12,7 +12,6 @@ from linernotes.errors import CatalogError
 from linernotes.jobs.loading import load_dumps
 from linernotes.operators.cleaning import clean
 from linernotes.operators.integrity import ForeignKey
-from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import union_by_name
 from linernotes.schemas.flat import CODE_LISTS, FLAT_TABLES
 from linernotes.sources.budget import DUMP_BUDGET

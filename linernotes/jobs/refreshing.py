@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from linernotes.jobs.nested_catalog import apply_delivery
 from linernotes.jobs.publishing import publish_comparisons
 from linernotes.operators.sets import changed_rows, tag_rows, union_by_name
-from linernotes.sources.deliveries import Delivery
+from linernotes.sources.deliveries import Delivery, read_delivery
+from linernotes.sources.lines import Paths
 from linernotes.storage.scratch import materialize
 from linernotes.storage.warehouse import Warehouse
 
@@ -34,3 +35,12 @@ def refresh_catalog(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     apply_delivery(warehouse, delivery)
     changes = changed_rows(before, _shown_rows(warehouse)).select(_CHANGE_COLUMNS)
     return warehouse.reporting.replace("comparison_changes", changes)
+
+
+def refresh_from_files(
+    warehouse: Warehouse, artist_files: Paths = (), label_files: Paths = ()
+) -> DataFrame:
+    """:func:`refresh_catalog` from JSON and XML files; a later path or line revises an earlier."""
+    files = {"artist": artist_files, "label": label_files}
+    delivered = {kind: paths for kind, paths in files.items() if paths}
+    return refresh_catalog(warehouse, read_delivery(warehouse.spark, delivered))
