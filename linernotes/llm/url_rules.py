@@ -7,15 +7,14 @@ from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.llm.staging import settle, settle_measured
+from linernotes.llm.url_combinations import VERDICTS, surplus_rules
 from linernotes.operators.joins import lookup_join
 from linernotes.session import shuffle_partitions
 
-VERDICTS = ("allow", "block")
-
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 
 
@@ -50,17 +49,38 @@ class TokenRule:
 
 
 def _baskets(examples: DataFrame, min_count: int, basket_tokens: int) -> DataFrame:
-    """For each example, its verdict and its most specific frequent tokens."""
-    items = examples.select("example", F.explode("tokens").alias("token"))
-    frequent = items.groupBy("token").count().where(F.col("count") >= min_count)
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    chosen = (
-        lookup_join(items, frequent, ["token"])
-        .groupBy("example")
-        .agg(F.slice(rarest_first, 1, basket_tokens).alias("chosen"))
+    """For each example, its verdict and all its frequent tokens, as ``usual`` or ``surplus``.
+
+    A token is surplus everywhere if any URL has ``basket_tokens`` more common ones beside it.
+    """
+    tokens = examples.select("example", F.explode("tokens").alias("token"))
+    frequent = tokens.groupBy("token").count().where(F.col("count") >= min_count)
+    place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("count"), "token"))
+    items = settle(lookup_join(tokens, frequent, ["token"]).withColumn("place", place))
+    kinds = items.groupBy("token").agg((F.max("place") > basket_tokens).alias("is_surplus"))
+
+    def tokens_where(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col("token"))))
+
+    is_surplus = F.col("is_surplus")
+    return (
+        examples.join(lookup_join(items, kinds, ["token"]), "example", "left")
+        .groupBy("example", "verdict")
+        .agg(tokens_where(~is_surplus).alias("usual"), tokens_where(is_surplus).alias("surplus"))
     )
-    basket = F.array_append(F.coalesce("chosen", F.array()), F.col("verdict"))
-    return examples.join(chosen, "example", "left").select(basket.alias("items"))
+
+
+def _usual_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """``(tokens, verdict, confidence, support)`` of the rules that have only usual tokens."""
+    growth = FPGrowth(
+        minSupport=min_support,
+        minConfidence=min_confidence,
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    model = growth.fit(baskets.select(F.array_append("usual", F.col("verdict")).alias("items")))
+    tokens, verdict = F.col("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict")
+    rules = model.associationRules.select(tokens, verdict, "confidence", "support")
+    return rules.where(F.col("verdict").isin(*VERDICTS))
 
 
 def _without_redundant(rules: Sequence[TokenRule]) -> list[TokenRule]:
@@ -84,14 +104,15 @@ def mine_url_rules(
     min_confidence: float = 0.9,
     rule_tokens: int = 3,
     basket_tokens: int = 12,
+    max_rules: int = 500_000,
 ) -> list[TokenRule]:
     """Rules of up to ``rule_tokens`` tokens from all rows of ``url`` and ``verdict``, best first.
 
     A rule must hold for the share ``min_support`` of the rows and for ``min_examples`` of them.
-    FP-growth lists every frequent subset of a basket, which for one long, often repeated URL would
-    never end. So a URL with more than ``basket_tokens`` frequent tokens is learned from by its
-    rarest ones; matching always uses all. That also bounds the rules, which are collected, by the
-    small subsets of a basket over ``min_support``: 149,000 by default.
+    Support and confidence are exact over all tokens of all rows. FP-growth's work doubles with each
+    token of a basket, so it gets at most ``basket_tokens`` of a URL, and combinations with any
+    other are counted by :mod:`linernotes.llm.url_combinations`; that setting changes no rule. The
+    rules are collected, so more than ``max_rules`` candidates raise ``ValueError``.
 
     Rows whose verdict is neither ``allow`` nor ``block`` are ignored, repeated rows count again,
     and a null URL has no tokens. Too few rows give no rules.
@@ -105,19 +126,20 @@ def mine_url_rules(
     min_count = max(min_examples, math.ceil(min_support * seen["n_examples"]), 1)
     if seen["n_examples"] < min_count:
         return []
-    # FP-growth rounds its share up to a count again.
-    growth = FPGrowth(
-        minSupport=(min_count - 0.5) / seen["n_examples"],
-        minConfidence=min_confidence,
-        numPartitions=shuffle_partitions(labelled.sparkSession),
-    )
-    verdict = F.col("consequent")[0]
-    mined = (
-        growth.fit(settle(_baskets(examples, min_count, basket_tokens)))
-        .associationRules.where(verdict.isin(*VERDICTS) & (F.size("antecedent") <= rule_tokens))
-        .select(F.sort_array("antecedent"), verdict, "confidence", "support")
+    baskets, found = settle_measured(
+        _baskets(examples, min_count, basket_tokens), n_surplus=F.sum(F.size("surplus"))
     )
-    rules = [TokenRule(tuple(tokens), *rest) for tokens, *rest in mined.collect()]
+    # FP-growth rounds its share up to a count again.
+    mined = _usual_rules(baskets, (min_count - 0.5) / seen["n_examples"], min_confidence)
+    if found["n_surplus"]:
+        others = surplus_rules(baskets, min_count, rule_tokens)
+        support = F.col("count") / seen["n_examples"]
+        mined = mined.unionByName(others.withColumn("support", support).drop("count"))
+    is_wanted = (F.size("tokens") <= rule_tokens) & (F.col("confidence") >= min_confidence)
+    mined, found = settle_measured(mined.where(is_wanted), n_rules=F.count("*"))
+    if found["n_rules"] > max_rules:
+        raise ValueError(f"Found {found['n_rules']} rules; raise min_support or max_rules.")
+    rules = [TokenRule(tuple(sorted(tokens)), *rest) for tokens, *rest in mined.collect()]
     return sorted(_without_redundant(rules), key=lambda rule: rule.precedence)
 
 

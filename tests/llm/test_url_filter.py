@@ -50,24 +50,12 @@ def made_up_urls(seed, n_urls):
         yield f"https://{host}.site{chance.randrange(10**6)}.test/{path}/{n}", verdict
 
 
-def test_every_page_is_judged_by_the_longest_site_rule(spark, any_corpus):
-    assert_site_rules_hold(spark, any_corpus)
-
-
-def test_site_rules_fit_whole_labels_and_path_prefixes(spark, tmp_path):
-    hosts = ["com", "a.com", "xcom", "example.com", "badexample.com", "a.WWW.example.com", "É.net"]
-    paths = ["", "/", "/en", "/en/", "/EN/", "/es/x?y=/en/", "?/fr/", "#/en/", "/fr/\ns://a.com/"]
-    urls = [f"s://{host}{path}" for host in hosts for path in paths] + ["s://com/" + "x/" * 50_000]
-    assert_site_rules_hold(spark, write_corpus(tmp_path, pages=enumerate(urls)))
-
-
-def test_mined_rules_are_the_confident_minimal_combinations(spark):
-    labelled = table(spark, [*made_up_urls(1, 600), (None, "block"), ("a://b", None)], LABELLED)
-    judged = labelled.dropna(subset="verdict")
-    examples = judged.select(url_tokens(F.col("url")), "verdict").collect()
+def assert_rules_are_exact(labelled, **options):
+    """Compare the mined rules with those from counting every combination, and return them."""
+    examples = labelled.dropna(subset="verdict").select(url_tokens(F.col("url")), "verdict")
     cases = Counter(
         (part, verdict)
-        for tokens, verdict in examples
+        for tokens, verdict in examples.collect()
         for size in (1, 2, 3)
         for part in combinations(sorted(tokens), size)
     )
@@ -84,9 +72,49 @@ def test_mined_rules_are_the_confident_minimal_combinations(spark):
             for (simpler, same), its_share in confident.items()
         )
     }
-    mined = {(rule.tokens, rule.verdict): rule.confidence for rule in mine_url_rules(labelled)}
-    assert mined == pytest.approx(minimal)
-    assert (("host:free", "path:prize"), "block") in minimal
+    mined = {(rule.tokens, rule.verdict): rule for rule in mine_url_rules(labelled, **options)}
+    assert {key: rule.confidence for key, rule in mined.items()} == pytest.approx(minimal)
+    n_examples = examples.count()
+    assert all(round(rule.support * n_examples) == cases[key] for key, rule in mined.items())
+    return minimal
+
+
+def test_every_page_is_judged_by_the_longest_site_rule(spark, any_corpus):
+    assert_site_rules_hold(spark, any_corpus)
+
+
+def test_site_rules_fit_whole_labels_and_path_prefixes(spark, tmp_path):
+    hosts = ["com", "a.com", "xcom", "example.com", "badexample.com", "a.WWW.example.com", "É.net"]
+    paths = ["", "/", "/en", "/en/", "/EN/", "/es/x?y=/en/", "?/fr/", "#/en/", "/fr/\ns://a.com/"]
+    urls = [f"s://{host}{path}" for host in hosts for path in paths] + ["s://com/" + "x/" * 50_000]
+    assert_site_rules_hold(spark, write_corpus(tmp_path, pages=enumerate(urls)))
+
+
+def test_mined_rules_are_the_confident_minimal_combinations(spark):
+    labelled = table(spark, [*made_up_urls(1, 600), (None, "block"), ("a://b", None)], LABELLED)
+    assert (("host:free", "path:prize"), "block") in assert_rules_are_exact(labelled)
+
+
+def test_every_token_of_a_long_url_counts(spark):
+    tail = "/".join(f"part{n}" for n in range(20))
+    long_urls = [(f"{url}/{tail}", verdict) for url, verdict in made_up_urls(5, 200)]
+    rules = assert_rules_are_exact(table(spark, [*long_urls, *made_up_urls(8, 100)], LABELLED))
+    assert (("host:free", "path:prize"), "block") in rules
+
+
+def test_the_basket_size_changes_no_rule(spark):
+    chance, urls = random.Random(6), []
+    for _ in range(500):
+        words = chance.sample("abcdefgh", chance.randrange(7))
+        is_bad = set("abc") <= set(words) or set("fgh") <= set(words) or chance.random() < 0.02
+        urls.append((f"s://site/{'/'.join(words)}", "block" if is_bad else "allow"))
+    rules = assert_rules_are_exact(table(spark, urls, LABELLED), basket_tokens=5)
+    assert (("path:a", "path:b", "path:c"), "block") in rules
+
+
+def test_too_many_rules_are_refused_instead_of_cut(spark):
+    with pytest.raises(ValueError, match="max_rules"):
+        mine_url_rules(table(spark, made_up_urls(7, 300), LABELLED), max_rules=2)
 
 
 def test_rules_from_document_labels_judge_pages_without_any(spark, tmp_path):
