@@ -19,17 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.links import LINKS, link_components, spanning_links
-from linernotes.llm.ragged import pack_lists, unpack_lists
+from linernotes.llm.projections import directions, passes_for_crowding, passes_needed, sorted_passes
 from linernotes.llm.staging import settle, working_tables
 from linernotes.llm.tiles import rim_tiles
 from linernotes.operators.edge_blocks import lowest_connected
 from linernotes.operators.joins import lookup_join
-from linernotes.operators.ordering import number_rows
 from linernotes.operators.sets import union_all
 from linernotes.session import shuffle_partitions
 
-KEY_BITS = 63
-
 # The sorted order is cut into blocks of this many windows, which overlap by one.
 WINDOWS_PER_BLOCK = 16
 
@@ -39,39 +36,11 @@ BLOCK_VECTORS = 1024
 # Each pass shuffles every vector once; this many share a shuffle, which is then freed.
 PASSES_PER_SHUFFLE = 6
 
-# Keys are not spread evenly, so a pair is taken to meet only if it shares this many more bits.
-_SPARE_BITS = 2
-
-
-def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes let a lone pair right at the threshold meet with the chance ``recall``."""
-    bits = max(math.log2(max(n_vectors, 1) / window), 0) + _SPARE_BITS
-    meets = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(math.log1p(-recall) / math.log1p(-meets))
-
-
-def _directions(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, padded with zeros to one size, and their own sizes."""
-    values, bounds = unpack_lists(pa.chunked_array(vectors).combine_chunks())
-    sizes = np.diff(bounds)
-    matrix = np.zeros((len(sizes), sizes.max()))
-    matrix[np.arange(sizes.max()) < sizes[:, None]] = values
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), sizes
-
-
-def _sort_keys(vectors: pa.Array, passes: range) -> pa.Array:
-    units, _ = _directions(vectors)
-    place_values = 1 << np.arange(KEY_BITS)[::-1]
-    planes = (np.random.default_rng(n).standard_normal((units.shape[1], KEY_BITS)) for n in passes)
-    keys = np.stack([(units @ normals > 0) @ place_values for normals in planes], axis=1)
-    return pack_lists(keys.ravel(), np.arange(len(units) + 1) * len(passes))
-
 
 def _window_links(block: pa.Table, threshold: float, window: int) -> pa.Table:
     """Compare each vector with those in its window, one strip along the diagonal at a time."""
     block = block.sort_by("rank")
-    units, sizes = _directions(block["embedding"])
+    units, sizes = directions(block["embedding"])
     pairs = []
     for first in range(0, len(units), window):
         cosines = units[first : first + window] @ units[first : first + 2 * window].T
@@ -84,19 +53,12 @@ def _window_links(block: pa.Table, threshold: float, window: int) -> pa.Table:
 
 def _run_passes(nodes: DataFrame, passes: range, threshold: float, window: int) -> DataFrame:
     """Links between window neighbours. Blocks are cut by rank, so equal keys are no hot spot."""
-
-    @F.arrow_udf("array<bigint>")
-    def sort_keys(vectors: pa.Array) -> pa.Array:
-        return _sort_keys(vectors, passes)
-
-    size, keys = F.size("embedding").alias("size"), sort_keys("embedding")
-    keyed = nodes.select("node", "digest", size, F.posexplode(keys).alias("pass", "key"))
-    ranked = number_rows(keyed, ["pass", "size", "key", "digest"], "rank")
     # The first vectors of a block also close the one before it.
     block_size = WINDOWS_PER_BLOCK * window
     reach = (F.floor(rank / block_size) for rank in (F.col("rank") - window, F.col("rank")))
     return (
-        ranked.select("node", "rank", F.explode(F.sequence(*reach)).alias("block"))
+        sorted_passes(nodes, passes)
+        .select("node", "rank", F.explode(F.sequence(*reach)).alias("block"))
         .join(nodes.select("node", "embedding"), "node")
         .groupBy("block")
         .applyInArrow(lambda block: _window_links(block, threshold, window), LINKS)
@@ -104,7 +66,7 @@ def _run_passes(nodes: DataFrame, passes: range, threshold: float, window: int)
 
 
 def _tile_counts(tile: pa.Table, threshold: float) -> pa.Table:
-    units, _ = _directions(tile["embedding"])
+    units, _ = directions(tile["embedding"])
     linked = units @ units.T >= threshold
     np.fill_diagonal(linked, False)
     low, high = tile["tile"][0].values()
@@ -120,7 +82,7 @@ def _describe_groups(members: DataFrame, threshold: float, block_vectors: int) -
 
     @F.arrow_udf("boolean")
     def near_pivot(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
-        return pa.array((_directions(vectors)[0] * _directions(pivots)[0]).sum(1) >= core_cosine)
+        return pa.array((directions(vectors)[0] * directions(pivots)[0]).sum(1) >= core_cosine)
 
     pivots = members.groupBy("component").agg(
         F.min_by("embedding", "digest").alias("pivot"), F.min("first_id").alias("group_id")
@@ -166,14 +128,27 @@ def _nodes(rows: DataFrame) -> DataFrame:
     )
 
 
-def _components(nodes: DataFrame, n_passes: int, threshold: float, window: int) -> DataFrame:
-    """``(node, component)`` from the union of the pairs that any pass verifies."""
-    passes = range(n_passes)
-    found = union_all(
-        settle(_run_passes(nodes, passes[first : first + PASSES_PER_SHUFFLE], threshold, window))
-        for first in passes[::PASSES_PER_SHUFFLE]
-    )
-    return link_components(found.distinct())
+def _links(nodes: DataFrame, passes: range, threshold: float, window: int) -> DataFrame:
+    """The union of the links that any of the passes verifies."""
+    starts = range(0, len(passes), PASSES_PER_SHUFFLE)
+    batches = (passes[start : start + PASSES_PER_SHUFFLE] for start in starts)
+    found = union_all(settle(_run_passes(nodes, batch, threshold, window)) for batch in batches)
+    return found.distinct()
+
+
+def _components(nodes: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
+    """``(node, component)`` from the passes that spread-out vectors need, and more if they crowd.
+
+    Crowding is measured on one vector of each group, because a group's own need not meet again.
+    """
+    n_first = passes_needed(nodes.count(), threshold, window, recall)
+    components = link_components(_links(nodes, range(n_first), threshold, window))
+    followers = components.where(F.col("node") != F.col("component"))
+    n_all = passes_for_crowding(nodes.join(followers, "node", "anti"), threshold, window, recall)
+    if n_all <= n_first:
+        return components
+    later = _links(nodes, range(n_first, n_all), threshold, window)
+    return link_components(later.union(components))
 
 
 def near_duplicate_vectors(
@@ -188,9 +163,9 @@ def near_duplicate_vectors(
 
     Two rows are linked if their cosine, in double precision, is at least ``threshold``. No other
     pair is. ``component_id`` is the smallest id that links reach, and ``kept`` tells whether that
-    is the row's own id. By default the number of ``passes`` grows with the table, so that even a
-    pair right at the threshold is found with the chance ``recall``. That takes unrelated vectors
-    to be about orthogonal; embeddings that crowd into a narrow cone need more passes.
+    is the row's own id. By default the number of ``passes`` grows with the table and with how
+    closely unrelated vectors crowd, which is measured on all of them, so that even a pair right at
+    the threshold is found with the chance ``recall``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different sizes never link. Repeated rows link with each other like any equal
@@ -202,9 +177,11 @@ def near_duplicate_vectors(
     rows = vectors.select("vec_id", "embedding", _digest(F.col("embedding")).alias("digest"))
     with working_tables(vectors.sparkSession) as hold:
         nodes = hold(_nodes(rows))
-        n_passes = passes or passes_needed(nodes.count(), threshold, window, recall)
-        members = nodes.join(_components(nodes, n_passes, threshold, window), "node")
-        groups = _describe_groups(hold(members), threshold, block_vectors)
+        if passes:
+            components = link_components(_links(nodes, range(passes), threshold, window))
+        else:
+            components = _components(nodes, threshold, window, recall)
+        groups = _describe_groups(hold(nodes.join(components, "node")), threshold, block_vectors)
         described = settle(nodes.drop("embedding").join(groups, "digest", "left"))
     n_links = F.coalesce("n_near", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     component_id = F.coalesce("group_id", "first_id", "vec_id")

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from linernotes.llm import queries
-from linernotes.llm.embedding_dedup import near_duplicate_vectors, passes_needed
+from linernotes.llm.embedding_dedup import near_duplicate_vectors
+from linernotes.llm.projections import passes_for_crowding, passes_needed
 from tests.helpers import bag
 from tests.llm.components import smallest_reachable
 from tests.llm.made_up_corpus import table, with_clashing_columns
@@ -65,6 +66,19 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     assert len(dropped) >= 0.98 * 500
 
 
+def test_pairs_are_found_where_unrelated_vectors_crowd_into_a_cone(spark):
+    chance = np.random.default_rng(3)
+    axis = chance.standard_normal(128)
+    vectors = [turned(axis, 0.87, chance) for _ in range(2_600)]
+    vectors += [turned(vectors[n], 0.9001, chance) for n in range(400)]
+    rows = list(enumerate(vector.tolist() for vector in vectors))
+    copies = {(own, first) for own, _, first, kept in brute_force(rows) if not kept}
+    groups = near_duplicate_vectors(table(spark, rows, COLUMNS), window=32, recall=0.9)
+    found = {(row.vec_id, row.component_id) for row in groups.where("NOT kept").collect()}
+    assert found <= copies
+    assert len(found) >= 0.9 * len(copies)
+
+
 def test_odd_vectors_ids_and_columns(spark):
     vectors = [None, [], [0.0, -0.0], [1.0, None], [math.inf, 1.0], [math.nan, 1.0], [-1.0, -1.0]]
     rows = list(enumerate(vectors * 2, 10))
@@ -77,3 +91,10 @@ def test_odd_vectors_ids_and_columns(spark):
 def test_passes_grow_slowly_with_the_table():
     few, more, most = (passes_needed(n, 0.9, 256, 0.99) for n in (0, 10**6, 10**9))
     assert 1 <= few < more < most < 6 * more
+
+
+def test_vectors_that_are_spread_out_need_no_further_passes(spark):
+    vectors = np.random.default_rng(4).standard_normal((5_000, 64)).tolist()
+    rows = table(spark, enumerate(vectors), COLUMNS)
+    nodes = rows.selectExpr("vec_id AS node", "vec_id AS digest", "embedding")
+    assert 1 < passes_for_crowding(nodes, 0.9, 32, 0.99) <= passes_needed(5_000, 0.9, 32, 0.99)
