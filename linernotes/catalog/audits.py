@@ -14,6 +14,7 @@ from linernotes.operators.integrity import (
 from linernotes.operators.nesting import flatten_fields
 from linernotes.operators.sets import stack
 from linernotes.schemas.flat import CODE_LISTS, FLAT_TABLES, RELATIONSHIPS
+from linernotes.storage.scratch import materialize_all
 
 # Opens a table by name, from staged data or from a warehouse layer.
 OpenTable = Callable[[str], DataFrame]
@@ -30,22 +31,22 @@ NESTED_FOREIGN_KEYS = [
     ForeignKey("artist", "band_id", "band", "id"),
 ]
 
-# The natural keys that the modeled nested tables might have.
-NESTED_KEY_CANDIDATES = {
-    "label": ["label_id"],
-    "sublabel": ["sub_id"],
-    "band": ["id"],
-    "artist_url": ["url"],
-    "artist": ["id", "band_id"],
-}
+# The natural keys that the modeled nested tables might have, as table.column+column.
+NESTED_KEY_CANDIDATES = [
+    "label.label_id",
+    "sublabel.sub_id",
+    "band.id",
+    "artist_url.url",
+    "artist.id+band_id",
+]
 
 # The keys and links of a built nested catalogue, generated and repaired ones included.
-BUILD_KEYS = {
-    **dict.fromkeys(["artist", "artist_url", "aliases", "variations", "label_url"], "uuid"),
-    "band": "id",
-    "label": "label_id",
-    "label_final": "label_id",
-}
+BUILD_KEYS = [
+    *(f"{table}.uuid" for table in ("artist", "artist_url", "aliases", "variations", "label_url")),
+    "band.id",
+    "label.label_id",
+    "label_final.label_id",
+]
 BUILD_LINKS = [
     ForeignKey("artist_url", "artist_id", "artist", "id"),
     ForeignKey("artist", "band_id", "band", "id"),
@@ -69,7 +70,7 @@ def flat_foreign_keys(
     open_table: OpenTable, links: Sequence[ForeignKey] = FLAT_FOREIGN_KEYS
 ) -> DataFrame:
     """Missing and dangling values along the relationships of the typed flat tables."""
-    return audit_foreign_keys(_open_all(open_table, links), links)
+    return _check_links(open_table, links)
 
 
 def unused_codes(open_table: OpenTable, links: Sequence[ForeignKey] = CODE_LINKS) -> DataFrame:
@@ -80,34 +81,38 @@ def unused_codes(open_table: OpenTable, links: Sequence[ForeignKey] = CODE_LINKS
     return unused.join(codes, ["list_name", "code"])
 
 
+def _check_keys(open_table: OpenTable, candidates: Iterable[str]) -> DataFrame:
+    def key_columns(candidate: str) -> DataFrame:
+        table, columns = candidate.split(".")
+        return open_table(table).select(columns.split("+"))
+
+    return audit_keys({candidate: key_columns(candidate) for candidate in candidates}, "candidate")
+
+
+def _check_links(open_table: OpenTable, links: Sequence[ForeignKey]) -> DataFrame:
+    return audit_foreign_keys(_open_all(open_table, links), list(dict.fromkeys(links)))
+
+
+def _by_relation(link_checks: DataFrame) -> DataFrame:
+    relation = F.concat_ws(".", "child_table", "child_column").alias("relation")
+    return link_checks.select(relation, "n_rows", "n_null_fk", "n_orphans")
+
+
 def nested_primary_keys(open_table: OpenTable) -> DataFrame:
     """Which natural key candidates of the modeled nested tables hold."""
-    candidates = {
-        f"{table}.{'+'.join(key)}": open_table(table).select(*key)
-        for table, key in NESTED_KEY_CANDIDATES.items()
-    }
-    return audit_keys(candidates, "candidate").drop("n_repeated_ids")
+    return _check_keys(open_table, NESTED_KEY_CANDIDATES).drop("n_repeated_ids")
 
 
 def nested_foreign_keys(open_table: OpenTable) -> DataFrame:
     """Missing and dangling values among the modeled nested tables."""
-    audit = audit_foreign_keys(_open_all(open_table, NESTED_FOREIGN_KEYS), NESTED_FOREIGN_KEYS)
-    relation = F.concat_ws(".", "child_table", "child_column").alias("relation")
-    return audit.select(relation, "n_rows", "n_null_fk", "n_orphans")
+    return _by_relation(_check_links(open_table, NESTED_FOREIGN_KEYS))
 
 
-def nested_build_keys(open_table: OpenTable) -> DataFrame:
-    """One row for each ``primary`` and ``foreign`` key of a built nested catalogue.
-
-    ``n_violations`` counts the rows beyond one per distinct value of a primary key, null ones
-    included, and the rows whose foreign key is neither null nor an id of the ``parent``.
-    """
-    keys = audit_keys({name: open_table(name).select(key) for name, key in BUILD_KEYS.items()})
-    key_names = F.map_from_arrays(F.lit(list(BUILD_KEYS)), F.lit(list(BUILD_KEYS.values())))
+def _overview(key_checks: DataFrame, link_checks: DataFrame) -> DataFrame:
     primary = flatten_fields(
-        keys,
-        table_name="table_name",
-        column_name=key_names[F.col("table_name")],
+        key_checks,
+        table_name=F.substring_index("candidate", ".", 1),
+        column_name=F.substring_index("candidate", ".", -1),
         kind=F.lit("primary"),
         parent=F.lit(None).cast("string"),
         n_rows="n_rows",
@@ -115,7 +120,7 @@ def nested_build_keys(open_table: OpenTable) -> DataFrame:
         n_violations=F.col("n_rows") - F.col("n_distinct"),
     )
     foreign = flatten_fields(
-        audit_foreign_keys(_open_all(open_table, BUILD_LINKS), BUILD_LINKS),
+        link_checks,
         table_name="child_table",
         column_name="child_column",
         kind=F.lit("foreign"),
@@ -125,3 +130,32 @@ def nested_build_keys(open_table: OpenTable) -> DataFrame:
         n_violations="n_orphans",
     )
     return primary.unionByName(foreign).withColumn("passed", F.col("n_violations") == 0)
+
+
+def nested_build_audits(open_table: OpenTable) -> dict[str, DataFrame]:
+    """All audits of a built nested catalogue by name. A check that several share is made once.
+
+    ``key_audit`` has one row for each ``primary`` and ``foreign`` key. Its ``n_violations`` counts
+    the rows beyond one per distinct value of a primary key, null ones included, and the rows whose
+    foreign key is neither null nor an id of the ``parent``.
+    """
+    key_checks, link_checks = materialize_all(
+        _check_keys(open_table, [*BUILD_KEYS, *NESTED_KEY_CANDIDATES]),
+        _check_links(open_table, [*BUILD_LINKS, *NESTED_FOREIGN_KEYS]),
+    )
+
+    def of_keys(candidates: list[str]) -> DataFrame:
+        return key_checks.where(F.col("candidate").isin(candidates))
+
+    def of_links(links: list[ForeignKey]) -> DataFrame:
+        names = [f"{link.child}.{link.column}.{link.parent}" for link in links]
+        name = F.concat_ws(".", "child_table", "child_column", "parent")
+        return link_checks.where(name.isin(names))
+
+    return {
+        "key_audit": _overview(of_keys(BUILD_KEYS), of_links(BUILD_LINKS)),
+        "primary_key_audit": of_keys(NESTED_KEY_CANDIDATES).drop("n_repeated_ids"),
+        "foreign_key_audit": _by_relation(of_links(NESTED_FOREIGN_KEYS)),
+        "label_final_key_audit": of_keys(["label_final.label_id"]).drop("candidate"),
+        "label_final_link_audit": link_checks.where(F.col("parent") == "label_final"),
+    }

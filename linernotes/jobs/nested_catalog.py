@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.catalog.audits import nested_build_keys, nested_foreign_keys, nested_primary_keys
+from linernotes.catalog.audits import nested_build_audits
 from linernotes.catalog.modeling import MODELED_TABLES, label_table, sublabel_table
 from linernotes.catalog.revisions import revised_documents
 from linernotes.concurrency import run_together
 from linernotes.errors import KeyViolationError
 from linernotes.jobs import label_delivery
-from linernotes.jobs.label_repair import audit_repair, repair_labels
+from linernotes.jobs.label_repair import repair_labels
 from linernotes.jobs.loading import load_document_files, receive_delivery, store_trusted
 from linernotes.jobs.storing import store_checked
 from linernotes.operators.integrity import audit_key, audit_keys
@@ -55,13 +55,7 @@ def _store_and_repair_labels(modeled: Layer, labels: DataFrame) -> None:
 def _audit(modeled: Layer, tables: dict[str, DataFrame], labels: DataFrame) -> None:
     """Store the audits of the written tables. Only a generated key that repeats is an error."""
     open_table = (tables | {"sublabel": sublabel_table(labels)}).get
-    keys, *_ = run_together(
-        modeled.spark,
-        lambda: modeled.replace("key_audit", nested_build_keys(open_table)),
-        lambda: modeled.replace("primary_key_audit", nested_primary_keys(open_table)),
-        lambda: modeled.replace("foreign_key_audit", nested_foreign_keys(open_table)),
-        partial(audit_repair, modeled, tables["label_final"], tables["label_url"]),
-    )
+    keys = modeled.replace_all(nested_build_audits(open_table))["key_audit"]
     if broken := keys.where("column_name = 'uuid' AND NOT passed").collect():
         raise _repeated_keys(*(row.table_name for row in broken))
 
