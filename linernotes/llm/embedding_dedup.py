@@ -5,6 +5,10 @@ similar vectors tend to share a long prefix (Charikar, "Similarity estimation te
 rounding algorithms", 2002). All vectors are sorted by key, each is compared with a bounded window
 of those after it, and the pairs that are verified in any pass are united into groups.
 
+A group that is larger than the window fills it, and hides the partners of the vectors around it.
+Its members are therefore compared exactly with every outside vector that the triangle inequality
+does not rule out, and the other vectors get passes of their own without those members.
+
 A window cannot see all partners of a vector in a large group, so links are then counted exactly
 within each group. Members within half the threshold's angle of one pivot are all linked with each
 other by the triangle inequality, and only the rest is compared, in tiles. Equal vectors are one
@@ -20,8 +24,8 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.links import LINKS, link_components, spanning_links
 from linernotes.llm.projections import directions, passes_for_crowding, passes_needed, sorted_passes
-from linernotes.llm.staging import settle, working_tables
-from linernotes.llm.tiles import rim_tiles
+from linernotes.llm.staging import settle, settle_measured, working_tables
+from linernotes.llm.tiles import cross_tiles, rim_tiles
 from linernotes.operators.edge_blocks import lowest_connected
 from linernotes.operators.joins import lookup_join
 from linernotes.operators.sets import union_all
@@ -36,6 +40,9 @@ BLOCK_VECTORS = 1024
 # Each pass shuffles every vector once; this many share a shuffle, which is then freed.
 PASSES_PER_SHUFFLE = 6
 
+# Taken off the cosine that bounds a group's reach, so that rounding cannot rule out a partner.
+_REACH_SLACK = 1e-6
+
 
 def _window_links(block: pa.Table, threshold: float, window: int) -> pa.Table:
     """Compare each vector with those in its window, one strip along the diagonal at a time."""
@@ -136,19 +143,94 @@ def _links(nodes: DataFrame, passes: range, threshold: float, window: int) -> Da
     return found.distinct()
 
 
-def _components(nodes: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
+def _cross_cosines(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """The left and the right rows of a tile, and the cosine of each left one to each right one."""
+    units, _ = directions(tile["embedding"])
+    on_left = tile["on_left"].to_numpy()
+    return tile.filter(on_left), tile.filter(~on_left), units[on_left] @ units[~on_left].T
+
+
+def _within_reach(tile: pa.Table) -> pa.Table:
+    pivots, others, cosines = _cross_cosines(tile)
+    groups, reach = pivots["node"].to_numpy(), pivots["reach"].to_numpy()
+    # This skips a group's own members, and compares two large groups from one side only.
+    is_outside = others["home"].to_numpy() < groups[:, None]
+    pivot, other = np.nonzero(is_outside & (cosines >= reach[:, None]))
+    return pa.table({"component": groups[pivot], "node": others["node"].to_numpy()[other]})
+
+
+def _links_to_group(tile: pa.Table, threshold: float) -> pa.Table:
+    _, outsiders, cosines = _cross_cosines(tile)
+    linked = outsiders.filter((cosines >= threshold).any(axis=0))
+    return pa.table({"src": linked["node"], "dst": linked["component"]})
+
+
+def _outside_links(
+    nodes: DataFrame, large: DataFrame, threshold: float, block_vectors: int
+) -> DataFrame:
+    """Links that join each group in ``large`` with every partner of any of its members.
+
+    A partner is no further from the group's pivot than the furthest member plus the threshold's
+    angle. All nodes are held against that ``reach``, and those within it meet all members.
+    """
+
+    @F.arrow_udf("double")
+    def angle(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        cosines = (directions(vectors)[0] * directions(pivots)[0]).sum(1)
+        return pa.array(np.arccos(cosines.clip(-1, 1)))
+
+    vectors, size = nodes.select("node", "embedding"), F.size("embedding").alias("size")
+    members = vectors.join(large, "node")
+    pivots = members.where(F.col("node") == F.col("component"))
+    named = pivots.select("component", F.col("embedding").alias("pivot"))
+    widest = F.least(F.max("angle") + math.acos(threshold), F.lit(math.pi))
+    reaches = (
+        lookup_join(members, named, ["component"])
+        .select("component", angle("embedding", "pivot").alias("angle"))
+        .groupBy("component")
+        .agg((F.cos(widest) - _REACH_SLACK).alias("reach"))
+    )
+    bounds = settle(pivots.join(reaches, "component").select("node", "embedding", size, "reach"))
+    home = F.coalesce("component", F.lit(-1)).alias("home")
+    others = vectors.join(large, "node", "left").select("node", "embedding", size, home)
+    screened = cross_tiles(bounds, others, "size", block_vectors)
+    near = settle(screened.applyInArrow(_within_reach, "component bigint, node bigint"))
+    compared = cross_tiles(members, near.join(vectors, "node"), "component", block_vectors)
+    return settle(compared.applyInArrow(lambda tile: _links_to_group(tile, threshold), LINKS))
+
+
+def _components(
+    nodes: DataFrame,
+    threshold: float,
+    window: int,
+    recall: float,
+    passes: int | None,
+    block_vectors: int,
+) -> DataFrame:
     """``(node, component)`` from the passes that spread-out vectors need, and more if they crowd.
 
-    Crowding is measured on one vector of each group, because a group's own need not meet again.
+    Groups that outgrow the window in the first passes are linked exactly and leave the later ones.
+    Crowding is measured on just the vectors that those later passes sort.
     """
-    n_first = passes_needed(nodes.count(), threshold, window, recall)
+    n_first = passes or passes_needed(nodes.count(), threshold, window, recall)
     components = link_components(_links(nodes, range(n_first), threshold, window))
-    followers = components.where(F.col("node") != F.col("component"))
-    n_all = passes_for_crowding(nodes.join(followers, "node", "anti"), threshold, window, recall)
-    if n_all <= n_first:
+    oversized = components.groupBy("component").count().where(F.col("count") > window)
+    large, seen = settle_measured(
+        lookup_join(components, oversized.drop("count"), ["component"]), n_members=F.count("*")
+    )
+    rest = nodes.join(large, "node", "anti")
+    n_later = passes or passes_for_crowding(rest, threshold, window, recall)
+    found = []
+    if seen["n_members"]:
+        found.append(_outside_links(nodes, large, threshold, block_vectors))
+    else:
+        # The first passes count only if no large group filled their windows.
+        n_later -= n_first
+    if n_later > 0:
+        found.append(_links(rest, range(n_first, n_first + n_later), threshold, window))
+    if not found:
         return components
-    later = _links(nodes, range(n_first, n_all), threshold, window)
-    return link_components(later.union(components))
+    return link_components(union_all([*found, components.toDF("src", "dst")]))
 
 
 def near_duplicate_vectors(
@@ -163,9 +245,10 @@ def near_duplicate_vectors(
 
     Two rows are linked if their cosine, in double precision, is at least ``threshold``. No other
     pair is. ``component_id`` is the smallest id that links reach, and ``kept`` tells whether that
-    is the row's own id. By default the number of ``passes`` grows with the table and with how
-    closely unrelated vectors crowd, which is measured on all of them, so that even a pair right at
-    the threshold is found with the chance ``recall``.
+    is the row's own id. No link is missed to a group in which the first passes unite more than
+    ``window`` distinct vectors. By default the number of ``passes`` grows with the table and with
+    how closely the other vectors crowd, which is measured on all of them, so that on average even
+    a pair of them right at the threshold is found with the chance ``recall``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different sizes never link. Repeated rows link with each other like any equal
@@ -177,10 +260,7 @@ def near_duplicate_vectors(
     rows = vectors.select("vec_id", "embedding", _digest(F.col("embedding")).alias("digest"))
     with working_tables(vectors.sparkSession) as hold:
         nodes = hold(_nodes(rows))
-        if passes:
-            components = link_components(_links(nodes, range(passes), threshold, window))
-        else:
-            components = _components(nodes, threshold, window, recall)
+        components = _components(nodes, threshold, window, recall, passes, block_vectors)
         groups = _describe_groups(hold(nodes.join(components, "node")), threshold, block_vectors)
         described = settle(nodes.drop("embedding").join(groups, "digest", "left"))
     n_links = F.coalesce("n_near", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1

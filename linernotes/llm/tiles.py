@@ -1,9 +1,10 @@
 """Cut a group of any size into bounded tiles, in which members are compared by array code."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linernotes.operators.joins import lookup_join
+from linernotes.session import shuffle_partitions
 
 
 def rim_tiles(members: DataFrame, group: str, weight: Column, block_weight: int) -> DataFrame:
@@ -32,3 +33,26 @@ def rim_tiles(members: DataFrame, group: str, weight: Column, block_weight: int)
         .withColumn("tile", F.struct(low.alias("low"), high.alias("high")))
         .drop("partner")
     )
+
+
+def cross_tiles(left: DataFrame, right: DataFrame, group: str, block_rows: int) -> GroupedData:
+    """Tiles in which each left row meets each right row of its group exactly once.
+
+    Both sides have ``node``, by which they are hashed into blocks of about ``block_rows``. A tile
+    holds one block of each side, told apart by ``on_left``. Either block may be empty.
+    """
+    on_left = F.col("on_left")
+    sides = {"left_block": on_left, "right_block": ~on_left}
+    rows = left.withColumn("on_left", F.lit(True)).unionByName(
+        right.withColumn("on_left", F.lit(False)), allowMissingColumns=True
+    )
+    sizes = rows.groupBy(group).agg(
+        *(F.ceil(F.count_if(side) / block_rows).alias(f"{name}s") for name, side in sides.items())
+    )
+    tiled = lookup_join(rows, sizes.where(F.least("left_blocks", "right_blocks") > 0), [group])
+    for name, side in sides.items():
+        n_blocks = F.col(f"{name}s")
+        own, every = F.pmod(F.xxhash64("node"), n_blocks), F.sequence(F.lit(0), n_blocks - 1)
+        tiled = tiled.withColumn(name, F.explode(F.when(side, F.array(own)).otherwise(every)))
+    tile = [group, *sides]
+    return tiled.repartition(shuffle_partitions(left.sparkSession), *tile).groupBy(*tile)

@@ -79,6 +79,31 @@ def test_pairs_are_found_where_unrelated_vectors_crowd_into_a_cone(spark):
     assert len(found) >= 0.9 * len(copies)
 
 
+def test_partners_of_a_few_members_of_a_large_group_join_it(spark):
+    chance = np.random.default_rng(5)
+    centre = chance.standard_normal(64)
+    vectors = [turned(centre, 0.96, chance) for _ in range(1_500)]
+    vectors += [turned(vectors[n], 0.905, chance) for n in range(200)]
+    vectors += list(chance.standard_normal((2_800, 64)))
+    rows = list(enumerate(vector.tolist() for vector in vectors))
+    groups = near_duplicate_vectors(table(spark, rows, COLUMNS), window=16, block_vectors=400)
+    assert bag(groups) == bag(brute_force(rows))
+
+
+def test_large_groups_unite_over_a_single_pair_but_not_across_sizes(spark):
+    chance = np.random.default_rng(6)
+
+    def at(degrees):
+        return np.pad([math.cos(math.radians(degrees)), math.sin(math.radians(degrees))], (0, 30))
+
+    vectors = [turned(at(degrees), 0.9999, chance) for degrees in (0, 45) for _ in range(200)]
+    vectors += [np.append(vector, 0) for vector in vectors[:100]] + [at(10), at(35)]
+    rows = list(enumerate(vector.tolist() for vector in vectors))
+    options = {"window": 4, "passes": 2, "block_vectors": 64}
+    groups = near_duplicate_vectors(table(spark, rows, COLUMNS), **options)
+    assert bag(groups) == bag(brute_force(rows))
+
+
 def test_odd_vectors_ids_and_columns(spark):
     vectors = [None, [], [0.0, -0.0], [1.0, None], [math.inf, 1.0], [math.nan, 1.0], [-1.0, -1.0]]
     rows = list(enumerate(vectors * 2, 10))
