@@ -6,7 +6,7 @@ never end. Here a combination grows by a token only while a useful rule can stil
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.staging import settle, settle_measured
@@ -16,29 +16,57 @@ from linernotes.operators.sets import union_all
 VERDICTS = ("allow", "block")
 
 
-def _tallies(baskets: DataFrame, min_count: int, rule_tokens: int) -> Iterator[DataFrame]:
+def one_token_shorter(tokens: Column) -> Column:
+    """The parts that lack just one of the distinct tokens, each in their order."""
+    return F.transform(tokens, lambda token: F.array_remove(tokens, token))
+
+
+def _narrower_than_parts(tallies: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Keep a combination if its parts one token shorter are all ``mixed`` and fit more examples.
+
+    The part that lacks a combination's only surplus token is not counted here, so it has no say.
+    """
+    parts = tallies.withColumn("part", F.explode(one_token_shorter(F.col("tokens"))))
+    wider = mixed.select(F.col("tokens").alias("part"), F.col("before").alias("n_wider"))
+    return (
+        lookup_join(parts, wider, ["part"])
+        .where(F.col("n_wider") > F.col("allow") + F.col("block"))
+        .groupBy(*tallies.columns)
+        .count()
+        .where(F.col("count") == F.size("tokens") - (F.col("n_surplus") == 1).cast("int"))
+        .drop("count")
+    )
+
+
+def _tallies(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
     """For each size, the frequent combinations and their number of examples by verdict.
 
-    A combination is left out if its last token excludes no example, and is not extended if all its
-    examples agree: either way, a shorter rule says as much. Surplus tokens come first in a basket,
-    so the combinations that have one are those that start with one.
+    A combination is left out if one of its tokens excludes no example, and is not extended if all
+    its examples agree: either way, a shorter rule says as much. Surplus tokens come first in a
+    basket, so the combinations that have one are those that start with one.
     """
     allow, block = (F.col(verdict) for verdict in VERDICTS)
     is_frequent, is_mixed = F.greatest(allow, block) >= min_count, F.least(allow, block) > 0
     is_narrower = ~F.col("before").eqNullSafe(allow + block)
-    in_order = F.concat("surplus", "usual")
-    items = baskets.select("basket", F.posexplode(in_order).alias("at", "token"))
+    in_order = F.posexplode(F.concat("surplus", "usual")).alias("at", "token")
+    is_surplus = (F.col("at") < F.size("surplus")).alias("is_surplus")
+    items = baskets.select("*", in_order).select("basket", "at", "token", is_surplus)
     held = baskets.select("basket", *VERDICTS, F.posexplode("surplus").alias("last", "token"))
-    held = held.withColumns({"tokens": F.array("token"), "before": F.lit(None).cast("long")})
-    for size in range(1, rule_tokens + 1):
-        tallies, seen = settle_measured(
-            held.groupBy("tokens", "before")
+    held = held.withColumns(
+        {"tokens": F.array("token"), "n_surplus": F.lit(1), "before": F.lit(None).cast("long")}
+    )
+    mixed = None
+    while True:
+        counted = (
+            held.groupBy("tokens", "n_surplus", "before")
             .agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
-            .where(is_frequent & is_narrower),
-            n_mixed=F.count_if(is_mixed),
+            .where(is_frequent & is_narrower)
         )
+        if mixed is not None:
+            counted = _narrower_than_parts(counted, mixed)
+        tallies, seen = settle_measured(counted, n_mixed=F.count_if(is_mixed))
         yield tallies
-        if size == rule_tokens or not seen["n_mixed"]:
+        if not seen["n_mixed"]:
             return
         mixed = tallies.where(is_mixed).select("tokens", (allow + block).alias("before"))
         growing = settle(lookup_join(held.drop("token", "before"), mixed, ["tokens"]))
@@ -46,11 +74,12 @@ def _tallies(baskets: DataFrame, min_count: int, rule_tokens: int) -> Iterator[D
             fanout_join(growing, items, ["basket"])
             .where(F.col("at") > F.col("last"))
             .withColumns({"tokens": F.array_append("tokens", F.col("token")), "last": F.col("at")})
-            .drop("at")
+            .withColumn("n_surplus", F.col("n_surplus") + F.col("is_surplus").cast("int"))
+            .drop("at", "is_surplus")
         )
 
 
-def surplus_rules(baskets: DataFrame, min_count: int, rule_tokens: int) -> DataFrame:
+def surplus_rules(baskets: DataFrame, min_count: int) -> DataFrame:
     """``(tokens, verdict, confidence, count)`` of the frequent rules with a ``surplus`` token.
 
     ``baskets`` has each example's ``verdict`` and its sorted ``usual`` and ``surplus`` tokens.
@@ -63,7 +92,7 @@ def surplus_rules(baskets: DataFrame, min_count: int, rule_tokens: int) -> DataF
         .withColumn("basket", F.monotonically_increasing_id())
     )
     return (
-        union_all(_tallies(distinct, min_count, rule_tokens))
+        union_all(_tallies(distinct, min_count))
         .withColumn("n_fitting", F.col("allow") + F.col("block"))
         .unpivot(["tokens", "n_fitting"], list(VERDICTS), "verdict", "count")
         .where(F.col("count") >= min_count)

@@ -4,14 +4,13 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.llm.staging import settle, settle_measured
-from linernotes.llm.url_combinations import VERDICTS, surplus_rules
+from linernotes.llm.url_combinations import VERDICTS, one_token_shorter, surplus_rules
 from linernotes.operators.joins import lookup_join
 from linernotes.session import shuffle_partitions
 
@@ -83,18 +82,22 @@ def _usual_rules(baskets: DataFrame, min_support: float, min_confidence: float)
     return rules.where(F.col("verdict").isin(*VERDICTS))
 
 
-def _without_redundant(rules: Sequence[TokenRule]) -> list[TokenRule]:
-    """Drop each rule that a part of its tokens implies with at least the same confidence."""
-    confidence = {(rule.tokens, rule.verdict): rule.confidence for rule in rules}
-    return [
-        rule
-        for rule in rules
-        if not any(
-            confidence.get((part, rule.verdict), 0) >= rule.confidence
-            for size in range(1, len(rule.tokens))
-            for part in combinations(rule.tokens, size)
-        )
-    ]
+def _all_shorter(tokens: Column) -> Column:
+    """Every part of the tokens but the whole, each in their order."""
+
+    def with_and_without(parts: Column, token: Column) -> Column:
+        return F.concat(parts, F.transform(parts, lambda part: F.array_append(part, token)))
+
+    parts = F.aggregate(tokens, F.array(F.array()).cast("array<array<string>>"), with_and_without)
+    return F.filter(parts, lambda part: F.size(part) < F.size(tokens))
+
+
+def _without_implied(rules: DataFrame, parts: Column) -> DataFrame:
+    """Drop each rule that one of its ``parts`` implies with at least the same confidence."""
+    bars = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("bar"))
+    compared = lookup_join(rules.withColumn("part", F.explode(parts)), bars, ["part", "verdict"])
+    implied = compared.where(F.col("bar") >= F.col("confidence")).select("tokens", "verdict")
+    return rules.join(implied, ["tokens", "verdict"], "anti")
 
 
 def mine_url_rules(
@@ -102,17 +105,17 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_examples: int = 20,
     min_confidence: float = 0.9,
-    rule_tokens: int = 3,
     basket_tokens: int = 12,
     max_rules: int = 500_000,
 ) -> list[TokenRule]:
-    """Rules of up to ``rule_tokens`` tokens from all rows of ``url`` and ``verdict``, best first.
+    """Rules of any number of tokens from all rows of ``url`` and ``verdict``, best first.
 
     A rule must hold for the share ``min_support`` of the rows and for ``min_examples`` of them.
     Support and confidence are exact over all tokens of all rows. FP-growth's work doubles with each
     token of a basket, so it gets at most ``basket_tokens`` of a URL, and combinations with any
-    other are counted by :mod:`linernotes.llm.url_combinations`; that setting changes no rule. The
-    rules are collected, so more than ``max_rules`` candidates raise ``ValueError``.
+    other are counted by :mod:`linernotes.llm.url_combinations`; that setting changes no rule. A
+    rule is left out if a part of its tokens gives the same verdict with at least its confidence.
+    The others are collected, so more than ``max_rules`` of them raise ``ValueError``.
 
     Rows whose verdict is neither ``allow`` nor ``block`` are ignored, repeated rows count again,
     and a null URL has no tokens. Too few rows give no rules.
@@ -132,15 +135,20 @@ def mine_url_rules(
     # FP-growth rounds its share up to a count again.
     mined = _usual_rules(baskets, (min_count - 0.5) / seen["n_examples"], min_confidence)
     if found["n_surplus"]:
-        others = surplus_rules(baskets, min_count, rule_tokens)
+        others = surplus_rules(baskets, min_count)
         support = F.col("count") / seen["n_examples"]
         mined = mined.unionByName(others.withColumn("support", support).drop("count"))
-    is_wanted = (F.size("tokens") <= rule_tokens) & (F.col("confidence") >= min_confidence)
-    mined, found = settle_measured(mined.where(is_wanted), n_rules=F.count("*"))
+    confident = mined.where(F.col("confidence") >= min_confidence)
+    mined = settle(confident.withColumn("tokens", F.sort_array("tokens")))
+    # The parts of a rule double with each token, so the cheap comparison thins the rules out first.
+    mined = settle(_without_implied(mined, one_token_shorter(F.col("tokens"))))
+    mined, found = settle_measured(
+        _without_implied(mined, _all_shorter(F.col("tokens"))), n_rules=F.count("*")
+    )
     if found["n_rules"] > max_rules:
         raise ValueError(f"Found {found['n_rules']} rules; raise min_support or max_rules.")
-    rules = [TokenRule(tuple(sorted(tokens)), *rest) for tokens, *rest in mined.collect()]
-    return sorted(_without_redundant(rules), key=lambda rule: rule.precedence)
+    rules = [TokenRule(tuple(tokens), *rest) for tokens, *rest in mined.collect()]
+    return sorted(rules, key=lambda rule: rule.precedence)
 
 
 class RuleIndex:

@@ -2,8 +2,8 @@
 
 import random
 import re
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,12 +53,20 @@ def made_up_urls(seed, n_urls):
 def assert_rules_are_exact(labelled, **options):
     """Compare the mined rules with those from counting every combination, and return them."""
     examples = labelled.dropna(subset="verdict").select(url_tokens(F.col("url")), "verdict")
-    cases = Counter(
-        (part, verdict)
-        for tokens, verdict in examples.collect()
-        for size in (1, 2, 3)
-        for part in combinations(sorted(tokens), size)
-    )
+    rows = examples.collect()
+    places = defaultdict(list)
+    for place, (tokens, _) in enumerate(rows):
+        for token in tokens:
+            places[token].append(place)
+
+    def parts(tokens):
+        # Of tokens that always occur together, a second one can add nothing to a rule.
+        choices = defaultdict(lambda: [None])
+        for token in tokens:
+            choices[tuple(places[token])].append(token)
+        return (tuple(sorted(filter(None, chosen))) for chosen in product(*choices.values()))
+
+    cases = Counter((part, verdict) for tokens, verdict in rows for part in parts(tokens) if part)
     confident = {
         (part, verdict): n / (cases[part, "allow"] + cases[part, "block"])
         for (part, verdict), n in cases.items()
@@ -112,6 +120,22 @@ def test_the_basket_size_changes_no_rule(spark):
     assert (("path:a", "path:b", "path:c"), "block") in rules
 
 
+@pytest.mark.parametrize("words, basket_tokens", [("abcd", 12), ("abcde", 3)])
+def test_a_pattern_counts_however_many_tokens_it_takes(spark, words, basket_tokens):
+    paths = [(words, "block"), *((part, "allow") for part in combinations(words, len(words) - 1))]
+    urls = [(f"s://site/{'/'.join(path)}", verdict) for path, verdict in paths] * 25
+    rules = assert_rules_are_exact(table(spark, urls, LABELLED), basket_tokens=basket_tokens)
+    assert (tuple(f"path:{word}" for word in words), "block") in rules
+
+
+def test_a_rule_implied_by_a_much_shorter_one_is_not_collected(spark):
+    counts = {("a", "block"): 900, ("a/b/c", "block"): 46, ("a/b/c", "allow"): 4}
+    counts |= {(path, "allow"): 10 for path in ("a/b", "a/c", "b/c")}
+    urls = [(f"s:///{path}", verdict) for path, verdict in Counter(counts).elements()]
+    rules = assert_rules_are_exact(table(spark, urls, LABELLED), max_rules=1)
+    assert list(rules) == [(("path:a",), "block")]
+
+
 def test_too_many_rules_are_refused_instead_of_cut(spark):
     with pytest.raises(ValueError, match="max_rules"):
         mine_url_rules(table(spark, made_up_urls(7, 300), LABELLED), max_rules=2)
