@@ -1,13 +1,15 @@
 """Judge documents by repetition rules and by how much they resemble trusted text.
 
 Two multinomials over hashed byte n-grams are counted in one scan: one from trusted documents and
-one from the whole raw corpus. A document's score is its mean log-likelihood ratio per n-gram, as in
+one from the raw corpus. A document's score is its mean log-likelihood ratio per n-gram, as in
 Xie et al., "Data selection for language models via importance resampling" (2023), but it is held
 against a threshold instead of being resampled. Byte n-grams see spacing, case and punctuation, and
 work for scripts without spaces. No text is shuffled.
 
 The raw multinomial is weighted to the languages' shares in the trusted text. Otherwise a language
-that happens to have few trusted documents would be taken for junk as a whole.
+that happens to have few trusted documents would be taken for junk as a whole. So a named language
+without any is left out of the raw multinomial, and junk that occurs only there scores about 0. Text
+of unknown language is not spared in this way: it weighs at least its share of the corpus.
 """
 
 from collections import defaultdict
@@ -18,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.documents import whole_text, with_fields
@@ -45,6 +47,8 @@ _RAW_SHARE = 0.05
 _PARTS = 2**20
 # Languages are hashed into this many strata, which bounds the counts that a task holds.
 _STRATA = 64
+# Text of unknown language has one more stratum, which no named language shares.
+_UNKNOWN = _STRATA
 
 _COUNTS = "stratum bigint, bucket bigint, trusted bigint, raw bigint"
 _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
@@ -108,17 +112,36 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch], space: NgramSpace) -> Itera
         yield pa.record_batch(columns, ["stratum", "bucket", "trusted", "raw"])
 
 
+def _stratum(language: Column) -> Column:
+    is_named = ~F.lower(F.trim(language.cast("string"))).isin("", "und")
+    return F.when(is_named, F.pmod(F.xxhash64(language), _STRATA)).otherwise(_UNKNOWN)
+
+
+def _shares(per_stratum: DataFrame) -> list[float]:
+    """For each stratum, the factor on its raw counts; together they give the trusted total."""
+    trusted, raw = sizes = np.zeros((2, _STRATA + 1))
+    for stratum, *sums in per_stratum.groupBy("stratum").sum("trusted", "raw").collect():
+        sizes[:, stratum] = sums
+    expected = trusted.copy()
+    least = trusted.sum() * (raw[_UNKNOWN] / max(raw.sum(), 1))
+    if least > trusted[_UNKNOWN]:
+        expected *= (trusted.sum() - least) / (trusted.sum() - trusted[_UNKNOWN])
+        expected[_UNKNOWN] = least
+    return (expected / np.maximum(raw, 1)).tolist()
+
+
 def fit_quality_model(
     docs: DataFrame,
     trusted_ids: DataFrame,
     max_trusted: int = 200_000,
     space: NgramSpace = NgramSpace(),
 ) -> QualityModel:
-    """Count the raw multinomial over all ``docs`` and the target over those in ``trusted_ids``.
+    """Count the raw multinomial over ``docs`` and the target over those in ``trusted_ids``.
 
     At most ``max_trusted`` values of ``trusted_ids.doc_id`` are used, chosen by hash, which bounds
     their broadcast. Null and unknown ids trust nothing, and without trusted text all scores are 0.
-    A null or missing ``lang`` counts as a language of its own. One row per bucket is collected.
+    A ``lang`` that is missing, null, blank or ``und`` is unknown, and such text always counts. A
+    named language without trusted text has no weight. One row per bucket is collected.
     """
     chosen = (
         trusted_ids.select("doc_id", F.lit(True).alias("trusted"))
@@ -128,7 +151,7 @@ def fit_quality_model(
         .limit(max_trusted)
     )
     language = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    stratum = F.pmod(F.xxhash64(language), _STRATA).alias("stratum")
+    stratum = _stratum(language).alias("stratum")
     sums = [F.sum(name).alias(name) for name in ("trusted", "raw")]
     per_stratum = settle(
         docs.select("doc_id", stratum, whole_text().alias("text"))
@@ -138,10 +161,9 @@ def fit_quality_model(
         .groupBy("stratum", "bucket")
         .agg(*sums)
     )
-    shares = per_stratum.groupBy("stratum").agg((F.sum("trusted") / F.sum("raw")).alias("share"))
+    share = F.lit(_shares(per_stratum))[F.col("stratum").cast("int")]
     totals = (
-        per_stratum.join(F.broadcast(shares), "stratum")
-        .withColumn("expected", F.round(F.col("raw") * F.col("share") * _PARTS).cast("long"))
+        per_stratum.withColumn("expected", F.round(F.col("raw") * share * _PARTS).cast("long"))
         .groupBy("bucket")
         .sum("trusted", "expected")
     )

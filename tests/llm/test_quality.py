@@ -110,3 +110,14 @@ def test_a_language_without_trusted_documents_is_not_taken_for_junk(spark):
     docs = table(spark, rows, "doc_id bigint, text string, lang string")
     model = fit_quality_model(docs, docs.where("doc_id < 15"))
     assert drop_poor_documents(docs, model).count() == 60
+
+
+@pytest.mark.parametrize("unknown, n_trusted", [(None, 0), (" ", 0), ("und", 0), (None, 1)])
+def test_junk_of_unknown_language_is_dropped(spark, unknown, n_trusted):
+    # The garbled text is made up for the test.
+    garbled = str.maketrans("kalomirtesunhf", "#*$%&|<>@^~+=!")
+    rows = [(n, prose(n, 300), "xx") for n in range(60)] + [(60, prose(60, 20), unknown)]
+    rows += [(n, prose(n, 300).translate(garbled), unknown) for n in range(61, 80)]
+    docs = table(spark, rows, "doc_id bigint, text string, lang string")
+    model = fit_quality_model(docs, docs.where(F.col("doc_id") < 60 + n_trusted))
+    assert bag(drop_poor_documents(docs, model).select("doc_id")) == bag((n,) for n in range(61))
