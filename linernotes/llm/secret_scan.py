@@ -62,13 +62,12 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
     """Each match, with how far it ends after the one before. Summing those stays linear."""
     pattern = F.lit(detector.pattern)
     values = F.regexp_extract_all(text, pattern, detector.group)
-    stretches = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), _joined)
+    stretches = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), _stretch)
 
     def describe(value: Column, stretch: Column) -> Column:
         return F.struct(
             F.lit(rank).alias("rank"),
-            F.length(stretch).alias("step"),
-            F.octet_length(stretch).alias("byte_step"),
+            *(stretch[name].alias(name) for name in ("step", "byte_step", "match_length")),
             F.length(value).alias("length"),
             F.octet_length(value).alias("byte_length"),
             F.when(F.length(value) >= detector.min_length, F.sha2(value, 256)).alias("value_hash"),
@@ -78,8 +77,12 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
     return F.when(text.rlike(detector.pattern), F.zip_with(values, stretches, describe))
 
 
-def _joined(gap: Column, match: Column) -> Column:
-    return F.concat(gap, match)
+def _stretch(gap: Column, match: Column) -> Column:
+    return F.struct(
+        (F.length(gap) + F.length(match)).alias("step"),
+        (F.octet_length(gap) + F.octet_length(match)).alias("byte_step"),
+        F.length(match).alias("match_length"),
+    )
 
 
 def _candidates(scanned: DataFrame) -> DataFrame:
@@ -124,6 +127,9 @@ def find_secrets(
     - ``live``: not that widely copied, and random-looking;
     - ``inert``: a placeholder, a plain number or too uniform to be a credential.
 
+    ``start`` and ``end`` enclose the value. The whole match, with any name that the value is
+    assigned to, runs from the code point ``match_start`` to the same end.
+
     ``owner`` defaults to what precedes the first ``/`` of the repository. All null repositories
     count as one, and so do null owners, so neither they nor repeated rows can turn a credential
     into an example. Each repeated row gets its own result, and so does a null id. A null or empty
@@ -153,6 +159,7 @@ def find_secrets(
         "n_repositories",
         "n_owners",
         verdict.alias("verdict"),
+        (F.col("end") - F.col("match_length")).alias("match_start"),
     )
     found = (
         lookup_join(_candidates(scanned), _ownership(scanned), ["value_hash"])
