@@ -1,20 +1,33 @@
 """Guess a release's language from the letters of its title, by naive Bayes.
 
 The model is a table with one weight for each letter group and language that occur together, so it
-holds every training language, however many or rare they are.
+holds every training language, however many or rare they are. Each title is scored inside one task,
+so no row is made per title and language. The weights of the commonest letter groups are broadcast
+for that, and those of all others are joined to the titles that have them.
 """
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linernotes.learning import language_scores
 from linernotes.learning.evaluation import split_by_id
+from linernotes.learning.language_scores import WEIGHT_UNITS, Model, likeliest_slots
 from linernotes.operators.joins import lookup_join
 from linernotes.storage.scratch import materialize, materialize_all
 
+# The scoring code travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(language_scores)
+
 # Each language starts out with this many letter groups, in their shares among all titles. One with
 # few titles thus needs distinctive letters to win, and only groups that it has need a weight.
 BACKGROUND_GRAMS = 1_000
 
+# This many weights are broadcast, 4 bytes each. No prediction depends on the number.
+BROADCAST_WEIGHTS = 4_000_000
+
 
 def _letter_groups(title: Column) -> Column:
     """All of a title cut into pairs of letters and word endings, which give its language away."""
@@ -22,22 +35,17 @@ def _letter_groups(title: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\p{L}{1,3}+ |\p{L}{1,2}+"), 0)
 
 
-def _with_grams(titles: DataFrame) -> DataFrame:
-    """One row per title and hashed ``gram``, with the title's number of them as ``n_grams``."""
-    return (
-        titles.withColumn("grams", _letter_groups(F.col("rel_name")))
-        .withColumns({"n_grams": F.size("grams"), "gram": F.explode("grams")})
-        .withColumn("gram", F.xxhash64("gram"))
-    )
+def _grams() -> Column:
+    """The hashed letter groups of ``rel_name``."""
+    return F.transform(_letter_groups(F.col("rel_name")), lambda group: F.xxhash64(group))
 
 
 def _gram_weights(counts: DataFrame) -> DataFrame:
     """``(gram, language, weight)``: what it adds to the log-likelihood that the language has it."""
     in_any_language = F.sum("count").over(Window.partitionBy("gram"))
     background = BACKGROUND_GRAMS * in_any_language / counts.agg(F.sum("count")).scalar()
-    # Decimals add up alike in any order, so a close call is the same in every run.
     weight = F.log1p(F.col("count") / background).cast("decimal(8, 5)")
-    return counts.select("gram", "language", weight.alias("weight"))
+    return counts.select("gram", "language", (weight * WEIGHT_UNITS).cast("int").alias("weight"))
 
 
 def _language_terms(training: DataFrame) -> DataFrame:
@@ -48,6 +56,54 @@ def _language_terms(training: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_part(common: DataFrame, terms: pa.Table) -> Model:
+    """The weights of the common letter groups as a matrix, with the terms of every language."""
+    hashes, slots, weights = (column.to_numpy() for column in common.toArrow().columns)
+    grams, rows = np.unique(hashes, return_inverse=True)
+    matrix = np.zeros((len(grams), len(terms)), np.int32)
+    matrix[rows, slots] = weights
+    return Model(grams, matrix, terms["prior"].to_numpy(), terms["per_gram"].to_numpy())
+
+
+def _with_rare_weights(names: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add ``rare``: what a title's other letter groups add to each language that has any."""
+    sums = (
+        names.withColumn("gram", F.explode(_grams()))
+        .join(rare, "gram")
+        .groupBy("rel_name", "slot")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("rel_name")
+        .agg(F.collect_list(F.struct("slot", "weight")).alias("rare"))
+    )
+    return names.join(sums, "rel_name", "left")
+
+
+def _guesses(names: DataFrame, counts: DataFrame, terms: pa.Table) -> DataFrame:
+    """``(rel_name, guess)``, where the guess is null if no language has any group of the title."""
+    spark, codes = names.sparkSession, terms["language"].combine_chunks()
+    slots = spark.createDataFrame(pa.table({"language": codes, "slot": np.arange(len(codes))}))
+    weights = _gram_weights(counts).join(slots, "language").select("gram", "slot", "weight")
+    weights = materialize(weights)
+    common = F.broadcast(
+        counts.groupBy("gram")
+        .agg((F.sum("count") * F.count("*")).alias("joined_rows"))
+        .orderBy(F.desc("joined_rows"), "gram")
+        .limit(BROADCAST_WEIGHTS // len(codes))
+        .select("gram")
+    )
+    rare = materialize(weights.join(common, "gram", "left_anti"))
+    model = _broadcast_part(weights.join(common, "gram", "left_semi"), terms)
+    # A broadcast takes no code along, so it holds the plain arrays.
+    arrays = spark.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf(counts.schema["language"].dataType)
+    def guess(grams: pa.Array, rare_weights: pa.Array) -> pa.Array:
+        return codes.take(likeliest_slots(Model(*arrays.value), grams, rare_weights))
+
+    scored = _with_rare_weights(names, rare)
+    return scored.select("rel_name", guess(_grams(), "rare").alias("guess"))
+
+
 def predict_languages(release: DataFrame) -> tuple[DataFrame, int | None]:
     """Predict a language for each distinct id, title and known language.
 
@@ -61,20 +117,17 @@ def predict_languages(release: DataFrame) -> tuple[DataFrame, int | None]:
         .withColumn("split", split_by_id(F.col("rel_id"), language.isNotNull()))
     )
     training = titles.where(F.col("split") == "train").withColumn("language", language)
-    counts = _with_grams(training).groupBy("gram", "language").count()
-    counts, languages = materialize_all(counts, _language_terms(training))
+    counts = training.withColumn("gram", F.explode(_grams())).groupBy("gram", "language").count()
+    counts, languages, names = materialize_all(
+        counts, _language_terms(training), titles.select("rel_name").distinct()
+    )
     commonest = languages.agg(F.max(F.struct("prior", "language"))["language"]).first()[0]
+    if commonest is None:
+        unknown = F.lit(None).cast(languages.schema["language"].dataType)
+        return titles.withColumn("predicted_language", unknown), None
 
-    likelihood = F.col("prior") + F.col("n_grams") * F.col("per_gram") + F.col("evidence")
-    guesses = (
-        _with_grams(titles.select("rel_name").distinct())
-        .join(materialize(_gram_weights(counts)), "gram")
-        .groupBy("rel_name", "n_grams", "language")
-        .agg(F.sum("weight").alias("evidence"))
-        .join(languages, "language")
-        .groupBy("rel_name")
-        .agg(F.max(F.struct(likelihood, "language"))["language"].alias("guess"))
-    )
+    # Of equally likely languages, the one with the greatest code wins.
+    guesses = _guesses(names, counts, languages.toArrow().sort_by([("language", "descending")]))
     predicted = F.coalesce("guess", F.lit(commonest)).alias("predicted_language")
     guessed = lookup_join(titles, guesses, ["rel_name"], "left")
     return guessed.select(*titles.columns, predicted), commonest

@@ -1,9 +1,11 @@
 """Small tools that the tests share."""
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,8 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.session import temporary_settings
+from linernotes.storage import scratch
 from linernotes.storage.filesystem import child_names
 from linernotes.storage.warehouse import Layer
 
@@ -78,6 +82,25 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_moved(build: Callable[[], DataFrame]) -> int:
+    """How many rows are shuffled or stored for a result, by the final plans of all its steps."""
+    write_and_read, counts = scratch.write_and_read, []
+
+    def counted(rows: DataFrame) -> DataFrame:
+        with temporary_settings(rows.sparkSession, LIKE_A_CLUSTER):
+            step = rows.select("*")
+            counts.append(len(step.collect()))
+        with redirect_stdout(StringIO()) as plan:
+            step.explain("formatted")
+        counts.extend(re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue()))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(scratch, "write_and_read", lambda r, path: write_and_read(counted(r), path))
+        counted(build())
+    return round(sum(map(float, counts)))
+
+
 def contents(layer: Layer) -> dict[str, Counter]:
     """The rows of every live table of a layer."""
     names = filter(layer.has_table, child_names(layer.spark, layer.folder))
