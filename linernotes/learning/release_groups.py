@@ -1,6 +1,6 @@
 """Propose a release group for the releases that lost theirs.
 
-Placeholder artists own so many groups that comparing a release with each of them is out of the
+Placeholder artists own so many groups that joining a release to each of them is out of the
 question. So an exact search finds, among the distinct titles of an artist's groups, all that are
 nearest to a release's title once edition notes are set aside. A model learned from the intact links
 then ranks these candidates and gives the best one its score.
@@ -44,9 +44,9 @@ def _one_group_per(groups: DataFrame, *keys: str) -> DataFrame:
 
 
 def _trigram_sets(titles: DataFrame) -> DataFrame:
-    """Each trigram is tied to its artist, so the titles of different artists share none."""
+    """The hashed trigrams of each distinct core title of an artist."""
     trigrams = F.array_distinct(character_grams(F.concat(F.lit(" "), "wording", F.lit(" ")), 3))
-    tokens = F.transform(trigrams, lambda trigram: F.xxhash64("artist_id", trigram))
+    tokens = F.transform(trigrams, lambda trigram: F.xxhash64(trigram))
     cores = titles.select(*_CORE, "wording").distinct()
     return cores.select(F.struct(*_CORE).alias("item"), tokens.alias("tokens"))
 
@@ -57,7 +57,8 @@ def _nearest_groups(cases: DataFrame, groups: DataFrame) -> DataFrame:
     These differ for the model only in their rivalry, so one of each step is enough.
     """
     wanted = lookup_join(cases, groups.select(*_CORE), _CORE, "left_anti")
-    nearest = nearest_sets(*materialize_all(_trigram_sets(wanted), _trigram_sets(groups)))
+    sets = materialize_all(_trigram_sets(wanted), _trigram_sets(groups))
+    nearest = nearest_sets(*sets, within="artist_id")
     found = nearest.select("left_item", "similarity", "right_item.*")
     return (
         lookup_join(found, _one_group_per(groups, *_CORE), _CORE)

@@ -5,6 +5,7 @@ partitions. These operators cover the shapes in which it cannot.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,19 @@ TILE_ROWS = 128
 MAX_TILED_KEYS = 50_000
 
 
+class Tiling(NamedTuple):
+    """Each side of a heavy key is cut into strips of about ``rows``, but ``max_strips`` at most.
+
+    Hashing spreads a few large rows unevenly. If a column numbers a side's rows within their key,
+    they are dealt to the strips in turn instead.
+    """
+
+    rows: int
+    max_strips: int
+    left_number: str | None = None
+    right_number: str | None = None
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -38,7 +52,7 @@ def lookup_join(
     )
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], cut: Tiling) -> DataFrame:
     """For each heavy key, the number of strips that each side is cut into."""
 
     def digests(side: DataFrame, on_left: bool) -> DataFrame:
@@ -50,14 +64,14 @@ def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: i
         return F.greatest(F.count_if(of_side).cast("double"), F.lit(1.0))
 
     def strips(n_rows: str) -> Column:
-        return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(tasks)).cast("int")
+        return F.least(F.ceil(F.col(n_rows) / cut.rows), F.lit(cut.max_strips)).cast("int")
 
     return (
         digests(left, True)
         .union(digests(right, False))
         .groupBy("_digest")
         .agg(size(F.col("on_left")).alias("n_left"), size(~F.col("on_left")).alias("n_right"))
-        .where(F.greatest("n_left", "n_right") > TILE_ROWS)
+        .where(F.greatest("n_left", "n_right") > cut.rows)
         .orderBy(F.desc(F.col("n_left") * F.col("n_right")), "_digest")
         .limit(MAX_TILED_KEYS)
         .select("_digest", strips("n_left").alias("_rows"), strips("n_right").alias("_columns"))
@@ -65,7 +79,11 @@ def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: i
 
 
 def fanout_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tiling: Tiling | None = None,
 ) -> DataFrame:
     """A many-to-many ``inner`` or ``left`` equi-join whose output is spread over all tasks.
 
@@ -73,14 +91,16 @@ def fanout_join(
     input size does not see. So keys are counted first, and a heavy key becomes a grid: a left row
     goes to all tiles of one grid row and a right row to all tiles of one grid column. Each pair
     meets in exactly one tile. Tiles are chosen by hashing the row, so a retried task repeats them.
+    The default ``tiling`` suits small rows whose pairs are cheap.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A fan-out join is 'inner' or 'left', not {how!r}.")
     tasks = shuffle_partitions(left.sparkSession)
-    grids = F.broadcast(_tile_grids(left, right, keys, tasks))
+    tiling = tiling or Tiling(TILE_ROWS, tasks)
+    grids = F.broadcast(_tile_grids(left, right, keys, tiling))
     tile = [*keys, "_row", "_column"]
 
-    def tiled(side: DataFrame, chosen: str, crossed: str) -> DataFrame:
+    def tiled(side: DataFrame, number: str | None, chosen: str, crossed: str) -> DataFrame:
         # A row without a key meets nothing, so any tile will do.
         choices = F.when(has_null(keys), 2**30).otherwise(F.coalesce(f"{chosen}s", F.lit(1)))
         crossings = F.sequence(F.lit(0), F.coalesce(f"{crossed}s", F.lit(1)) - 1)
@@ -89,7 +109,7 @@ def fanout_join(
             .join(grids, "_digest", "left")
             .select(
                 *side.columns,
-                F.pmod(F.xxhash64(*side.columns), choices).cast("int").alias(chosen),
+                F.pmod(number or F.xxhash64(*side.columns), choices).cast("int").alias(chosen),
                 F.explode(crossings).alias(crossed),
             )
             # A fixed task count keeps Spark from merging tiles because their input is small.
@@ -97,8 +117,9 @@ def fanout_join(
         )
 
     right = right.dropna(subset=list(keys))
-    joined = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile, how)
-    return joined.drop("_row", "_column")
+    left_tiles = tiled(left, tiling.left_number, "_row", "_column")
+    right_tiles = tiled(right, tiling.right_number, "_column", "_row")
+    return left_tiles.join(right_tiles, tile, how).drop("_row", "_column")
 
 
 def any_key_join(

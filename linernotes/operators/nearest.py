@@ -1,56 +1,86 @@
-"""Each set's most similar partners, found exactly but without comparing all pairs.
+"""Each set's most similar partners, found exactly and without shuffling or storing pairs of sets.
 
-A set first meets only the partners that share its rarest token. The best of those sets a bar, and
-any partner that reaches the bar must share one of a few more rare tokens. The closer that first
-partner, the fewer tokens have to be looked up.
+Where tokens come from a small vocabulary, even a set's rarest one is shared by a fixed share of all
+others, so any list of candidate pairs grows with the square of the input. Sets are therefore packed
+into small indexed blocks, and the blocks are joined. Pairs of sets exist only inside a task, which
+keeps the best for each left set. A block is sent to a number of tasks that the cluster bounds.
 """
 
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linernotes.functions.text import jaccard
-from linernotes.operators.joins import fanout_join, lookup_join
+from linernotes.operators import set_blocks
+from linernotes.operators.joins import Tiling, fanout_join, lookup_join
 from linernotes.storage.scratch import materialize
 
+# The block code travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(set_blocks)
+
+# The sets of a block have about this many tokens in all. A set is never split, and a small one
+# takes the room of several tokens, which bounds the pairs of sets that two blocks make.
+BLOCK_TOKENS = 8_192
+LEAST_ROOM = 8
+
+# The largest scopes are cut into about this many tiles for each core.
+TILES_PER_CORE = 8
+
+
+def _block_counts(sets: DataFrame, side: str) -> DataFrame:
+    n_blocks = F.ceil(F.sum(F.greatest(F.size("tokens"), F.lit(LEAST_ROOM))) / BLOCK_TOKENS)
+    return sets.groupBy("scope").agg(n_blocks.alias(f"{side}_blocks"))
 
-def _with_rare_first(left: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add ``shared``: the tokens of a set that any partner has, from rare to common."""
-    tokens = left.select("left_item", F.explode("left_tokens").alias("token"))
-    ordered = (
-        lookup_join(tokens, postings.groupBy("token").count(), ["token"])
-        .groupBy("left_item")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared"))
-    )
-    return left.join(ordered, "left_item")
 
+def _blocks(sets: DataFrame, counts: DataFrame, side: str) -> DataFrame:
+    """``(scope, <side>_block, <side>)``: numbered blocks as :mod:`set_blocks` describes them."""
 
-def _best(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("left_item").agg(F.max("similarity").alias("similarity"))
+    def postings(member: Column, place: Column) -> Column:
+        owner = place.alias("owner")
+        return F.transform(member["tokens"], lambda token: F.struct(token.alias("token"), owner))
+
+    number = F.pmod(F.xxhash64("item"), F.col(f"{side}_blocks")).alias(f"{side}_block")
+    block = F.struct(
+        F.col("members.item").alias("items"),
+        F.transform("members", lambda member: F.size(member["tokens"])).alias("sizes"),
+        F.col("index.token").alias("tokens"),
+        F.col("index.owner").alias("owners"),
+    )
+    return (
+        lookup_join(sets, counts, ["scope"])
+        .groupBy("scope", number)
+        .agg(F.collect_list(F.struct("item", "tokens")).alias("members"))
+        .withColumn("index", F.sort_array(F.flatten(F.transform("members", postings))))
+        .select("scope", f"{side}_block", block.alias(side))
+    )
 
 
-def nearest_sets(left: DataFrame, right: DataFrame) -> DataFrame:
+def nearest_sets(left: DataFrame, right: DataFrame, within: str | None = None) -> DataFrame:
     """``(left_item, similarity, right_item)`` for the greatest Jaccard similarity of each left set.
 
     Both inputs are stored ``(item, tokens)``, where ``tokens`` has no repeats. All partners that
-    tie are returned, and a set that shares no token with any has none.
+    tie are returned, and a set that shares no token with any has none. ``within`` names a field of
+    the items in which partners must be equal and not null.
     """
-    right = right.toDF("right_item", "right_tokens")
-    postings = right.select("right_item", F.explode("right_tokens").alias("token"))
-    left = materialize(_with_rare_first(left.toDF("left_item", "left_tokens"), postings))
-
-    def partners(sets: DataFrame, n_tokens: Column) -> DataFrame:
-        probes = sets.select("left_item", F.explode(F.slice("shared", 1, n_tokens)).alias("token"))
-        similarity = jaccard(F.col("left_tokens"), F.col("right_tokens")).alias("similarity")
-        return (
-            fanout_join(probes, postings, ["token"])
-            .select("left_item", "right_item")
-            .distinct()
-            .join(left, "left_item")
-            .join(right, "right_item")
-            .select("left_item", "right_item", similarity)
-        )
-
-    least_overlap = F.ceil(F.col("similarity") * F.size("left_tokens") - 1e-9).cast("int")
-    with_bar = left.join(materialize(_best(partners(left, F.lit(1)))), "left_item")
-    pairs = materialize(partners(with_bar, F.size("shared") - least_overlap + 1))
-    return lookup_join(pairs, _best(pairs), ["left_item", "similarity"], "left_semi")
+    scope = F.col("item")[within] if within else F.lit(0)
+    left, right = (
+        sets.toDF("item", "tokens").where(F.size("tokens") > 0).withColumn("scope", scope)
+        for sets in (left, right)
+    )
+    counts = materialize(_block_counts(left, "left").join(_block_counts(right, "right"), "scope"))
+    strips = math.isqrt(TILES_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+    tiling = Tiling(rows=1, max_strips=strips, left_number="left_block", right_number="right_block")
+    block_pairs = fanout_join(
+        _blocks(left, counts, "left"), _blocks(right, counts, "right"), ["scope"], "inner", tiling
+    )
+    returns = (
+        StructType()
+        .add("left_item", left.schema["item"].dataType)
+        .add("similarity", "double")
+        .add("right_item", right.schema["item"].dataType)
+    )
+    leaders = materialize(block_pairs.mapInArrow(set_blocks.nearest_in_blocks, returns))
+    best = leaders.groupBy("left_item").agg(F.max("similarity").alias("similarity"))
+    return lookup_join(leaders, best, ["left_item", "similarity"], "left_semi")
